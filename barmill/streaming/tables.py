@@ -1,0 +1,98 @@
+"""Partitioned catalog tables that a stream updates, rewriting only the partitions it touches."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Self
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from barmill.sources import warehouse
+
+SHARDS = 16
+
+
+@dataclass(frozen=True)
+class Partitioning:
+    """An integer partition column and the SQL that derives it. It is fixed for a table's life."""
+
+    column: str
+    expression: str
+
+    @classmethod
+    def by_month(cls, day: str = "date") -> Self:
+        """For bars. New ones fall in the last month, so older months are left alone."""
+        return cls("month", f"year({day}) * 100 + month({day})")
+
+    @classmethod
+    def by_week(cls, instant: str) -> Self:
+        """For events, by weeks since 1970."""
+        return cls("week", f"int(floor(unix_seconds({instant}) / 604800))")
+
+    @classmethod
+    def by_shard(cls, key: str, shards: int = SHARDS) -> Self:
+        """For rows without a time. More shards make a small batch cheaper."""
+        return cls("shard", f"int(pmod(xxhash64({key}), {shards}))")
+
+    def value(self) -> Column:
+        return F.expr(self.expression).alias(self.column)
+
+
+@dataclass(frozen=True)
+class LiveTable:
+    """A table with one row per ``keys``, whose partition follows from those keys."""
+
+    name: str
+    schema: str
+    keys: Sequence[str]
+    partitioning: Partitioning
+
+    def create(self, spark: SparkSession) -> Self:
+        """Create the table unless an earlier run has."""
+        column = self.partitioning.column
+        warehouse.create_if_absent(spark, self.name, f"{self.schema}, {column} INT", column)
+        return self
+
+    def partitions_of(self, rows: DataFrame) -> list[int]:
+        """The partitions that rows fall in."""
+        return [row[0] for row in rows.select(self.partitioning.value()).distinct().collect()]
+
+    def read(self, spark: SparkSession, partitions: Sequence[int] | None = None) -> DataFrame:
+        """The rows of the given partitions, or of all."""
+        rows = warehouse.read(spark, self.name)
+        if partitions is not None:
+            rows = rows.where(F.col(self.partitioning.column).isin(list(partitions)))
+        return rows.drop(self.partitioning.column)
+
+    def overwrite(self, partitions: Sequence[int], rows: DataFrame) -> None:
+        """Make ``rows``, which may read this table, the whole content of the given partitions."""
+        if not partitions:
+            return
+        column = self.partitioning.column
+        placed = warehouse.align_to_table(rows.select("*", self.partitioning.value()), self.name)
+        written = Observation()
+        (
+            # Gathers a small partition into one file and splits a large one over many tasks.
+            placed.hint("rebalance", column)
+            .observe(written, F.collect_set(column).alias("partitions"))
+            .write.insertInto(self.name, overwrite=True)
+        )
+        # An overwrite does not touch a partition for which it has no rows.
+        for emptied in set(partitions) - set(written.get["partitions"]):
+            rows.sparkSession.sql(
+                f"ALTER TABLE {warehouse.sql_name(self.name)} "
+                f"DROP IF EXISTS PARTITION ({column} = {emptied})"
+            )
+
+    def upsert(self, rows: DataFrame) -> list[int]:
+        """Insert rows, or replace those with their keys. Returns the partitions touched.
+
+        ``rows`` is read several times, so pass it cached.
+        """
+        partitions = self.partitions_of(rows)
+        # Compared as a struct, a null key matches a null key.
+        key = F.struct(*self.keys).alias("_key")
+        held = self.read(rows.sparkSession, partitions)
+        others = held.select("*", key).join(rows.select(key), "_key", "left_anti").drop("_key")
+        self.overwrite(partitions, others.unionByName(rows))
+        return partitions
