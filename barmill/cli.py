@@ -1,0 +1,237 @@
+"""The command line: ``python -m barmill <command>``, or the same through ``spark-submit``."""
+
+import argparse
+import inspect
+import logging
+import pkgutil
+from collections.abc import Callable, Sequence
+from datetime import UTC, date, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from barmill.insights import contexts, services
+from barmill.insights.inference import choose_model
+from barmill.insights.prompts import DEEP_DIVE, QUESTION, SUMMARY
+from barmill.jobs import incremental
+from barmill.jobs.archiving import archive_snapshots
+from barmill.jobs.daily import run_daily, summarize_run
+from barmill.jobs.ingest import land_snapshot
+from barmill.jobs.rebuild import Layers, clean_and_report, rebuild
+from barmill.operators import reports
+from barmill.plans import inputs, named_queries
+from barmill.runtime import checkpoint
+from barmill.sources import warehouse
+from barmill.sources.datasets import read_input
+from barmill.sources.landing import LandingFolder
+from barmill.sources.quotes import ProviderSource, QuoteSource
+from barmill.sources.watchlists import members, single_watchlist
+
+log = logging.getLogger("barmill")
+
+Options = argparse.Namespace
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command. Returns 0 if it succeeded and 1 if it failed."""
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    if "provider" in options and not options.data and not (options.tickers and options.provider):
+        parser.error("give --data, or both --tickers and --provider")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    log.setLevel(logging.INFO)
+    try:
+        options.command(SparkSession.builder.appName("barmill").getOrCreate(), options)
+    except Exception as error:
+        log.error("%s", error, exc_info=options.traceback)
+        return 1
+    return 0
+
+
+def _run(spark: SparkSession, options: Options) -> None:
+    """Land a snapshot, then rebuild Silver and Gold from it."""
+    layers = _layers(options)
+    landing = LandingFolder(spark, options.landing)
+    result = run_daily(*_fetch_setup(spark, options), options.run_time, landing, layers)
+    summarize_run(spark, result, layers).show(truncate=False, vertical=True)
+
+
+def _ingest(spark: SparkSession, options: Options) -> None:
+    """Land a snapshot, and show the entries that were skipped."""
+    landing = LandingFolder(spark, options.landing)
+    landed = land_snapshot(*_fetch_setup(spark, options), options.run_time, landing)
+    print(f"{landed.n_lines} lines landed at {landed.location}")
+    _emit(landed.skipped, options)
+
+
+def _rebuild(spark: SparkSession, options: Options) -> None:
+    """Replace Silver and Gold from the newest snapshot."""
+    rebuild(_newest_lines(spark, options), _layers(options))
+
+
+def _upsert(spark: SparkSession, options: Options) -> None:
+    """Merge the newest snapshot into Silver and refresh the Gold rows that it affects."""
+    incoming = clean_and_report(_newest_lines(spark, options), save=checkpoint)
+    incremental.refresh_gold(warehouse.read(spark, options.silver), incoming, options.gold)
+    incremental.upsert_silver(incoming, options.silver)
+
+
+def _archive(spark: SparkSession, options: Options) -> None:
+    """Copy new snapshots from the landing folder into the archive table."""
+    archive_snapshots(spark, LandingFolder(spark, options.landing), options.table)
+
+
+def _report(spark: SparkSession, options: Options) -> None:
+    """Report on the Gold table."""
+    gold = warehouse.read(spark, options.gold)
+    if options.name == "recent":
+        rows = reports.recent_days(gold, options.as_of, options.days).orderBy("ticker", "date")
+    elif options.name == "movers":
+        rows = reports.rank_by_return(reports.movers(gold), "avg_return")
+    else:
+        summarize = reports.peak_summary if options.name == "summary" else reports.current_summary
+        rows = reports.rank_by_return(summarize(gold))
+    _emit(rows, options)
+
+
+def _ask(spark: SparkSession, options: Options) -> None:
+    """Ask the language model for a summary of some tickers, an answer or a deep dive into each."""
+    watchlist = single_watchlist(spark, options.tickers)
+    gold = warehouse.read(spark, options.gold).where(F.col("ticker").isin(options.tickers.split(",")))
+    lookup = services.briefings(
+        contexts.watchlist_contexts(watchlist, reports.peak_summary(gold)),
+        contexts.history_tables(reports.recent_days(gold, options.as_of, options.days)),
+    )
+    if options.deep_dive:
+        kind, subjects = DEEP_DIVE, members(watchlist)
+    else:
+        kind = SUMMARY if options.question is None else QUESTION
+        subjects = watchlist.withColumnRenamed("tickers", "ticker")
+    requests = subjects.withColumns(
+        {
+            "request_id": F.col("ticker"),
+            "kind": F.lit(kind),
+            "question": F.lit(options.question).cast("string"),
+        }
+    )
+    for served in services.serve_requests(requests, lookup, choose_model(spark)).collect():
+        if served.error:
+            raise RuntimeError(f"the model failed on {served.request_id}: {served.error}")
+        print(f"{served.request_id}: {served.response or served.status}")
+
+
+def _query(spark: SparkSession, options: Options) -> None:
+    """Run a named query on a folder of input tables."""
+    _emit(named_queries()[options.name](spark, options.data), options)
+
+
+def _fetch_setup(spark: SparkSession, options: Options) -> tuple[DataFrame, QuoteSource]:
+    if options.tickers:
+        watchlists = single_watchlist(spark, options.tickers, options.lookback)
+    else:
+        watchlists = read_input(spark, options.data, "watchlists")
+    if options.provider:
+        return watchlists, ProviderSource(pkgutil.resolve_name(options.provider))
+    return watchlists, inputs.feed_source(spark, options.data)
+
+
+def _newest_lines(spark: SparkSession, options: Options) -> DataFrame:
+    if options.data:
+        return inputs.newest_lines(spark, options.data)
+    landing = LandingFolder(spark, options.landing)
+    return landing.read(landing.newest_name())
+
+
+def _layers(options: Options) -> Layers:
+    return Layers(options.silver, options.gold)
+
+
+def _emit(rows: DataFrame, options: Options) -> None:
+    if options.output:
+        rows.write.parquet(options.output)
+    else:
+        rows.show(options.rows, truncate=False)
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="barmill", description="Daily price bars on Spark.")
+    parser.add_argument("--traceback", action="store_true", help="show where a failure arose")
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def command(
+        action: Callable[[SparkSession, Options], None],
+        *option_groups: Callable[[argparse.ArgumentParser], None],
+    ) -> argparse.ArgumentParser:
+        added = commands.add_parser(
+            action.__name__.lstrip("_"),
+            help=action.__doc__,
+            description=action.__doc__,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
+        added.set_defaults(command=action)
+        for add_options in option_groups:
+            add_options(added)
+        return added
+
+    command(_run, _fetch_options, _table_options)
+    command(_ingest, _fetch_options, _output_options)
+    command(_rebuild, _snapshot_options, _table_options)
+    command(_upsert, _snapshot_options, _table_options)
+
+    archive = command(_archive)
+    archive.add_argument("--landing", required=True, help="folder that holds raw/")
+    archive.add_argument("--table", default="bronze_bars", help="archive table")
+
+    report = command(_report, _gold_options, _output_options)
+    report.add_argument("name", choices=["summary", "latest", "movers", "recent"])
+
+    ask = command(_ask, _gold_options)
+    ask.add_argument("tickers", help="symbols joined by commas")
+    wanted = ask.add_mutually_exclusive_group()
+    wanted.add_argument("--question", help="answer this instead of summarizing")
+    wanted.add_argument("--deep-dive", action="store_true", help="analyse each ticker's last days")
+
+    query = command(_query, _output_options)
+    query.add_argument("name", choices=named_queries(), metavar="name")
+    query.add_argument("--data", required=True, help="folder of input tables")
+    query.epilog = "queries:\n" + "\n".join(
+        f"  {name}\n      {inspect.getdoc(function)}" for name, function in named_queries().items()
+    )
+    return parser
+
+
+def _fetch_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--landing", required=True, help="folder that holds raw/")
+    parser.add_argument("--data", help="folder with the watchlists, the quote feed and its outages")
+    parser.add_argument("--tickers", help="symbols joined by commas, instead of the watchlists")
+    parser.add_argument("--lookback", help="period for --tickers, such as 5d, 3mo or 1y (default)")
+    parser.add_argument("--provider", help="module:callable that makes a client, instead of the feed")
+    parser.add_argument(
+        "--run-time",
+        type=datetime.fromisoformat,
+        default=datetime.now(UTC),
+        help="UTC time that names the snapshot (default: now); repeat it to finish a stopped run",
+    )
+
+
+def _snapshot_options(parser: argparse.ArgumentParser) -> None:
+    origin = parser.add_mutually_exclusive_group(required=True)
+    origin.add_argument("--landing", help="read the newest CSV snapshot of this folder")
+    origin.add_argument("--data", help="read the newest snapshot of this folder's archive")
+
+
+def _table_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--silver", default=Layers.silver, help="Silver table")
+    parser.add_argument("--gold", default=Layers.gold, help="Gold table")
+
+
+def _gold_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--gold", default=Layers.gold, help="Gold table")
+    today = datetime.now(UTC).date()
+    parser.add_argument("--as-of", type=date.fromisoformat, default=today, help="default: today")
+    parser.add_argument("--days", type=int, default=reports.RECENT_DAYS, help="days that are recent")
+
+
+def _output_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--output", help="write all rows to this new Parquet folder")
+    parser.add_argument("--rows", type=int, default=20, help="rows to show without --output")

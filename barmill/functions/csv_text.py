@@ -33,16 +33,10 @@ def first_record(content: Column) -> Column:
 
 
 def split_fields(record: Column) -> Column:
-    """The fields of a record, still in their quotes."""
-    quote_aware = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD_AFTER_COMMA))
-    return F.when(record.contains('"'), quote_aware).otherwise(F.split(record, ","))
-
-
-def unquote(field: Column) -> Column:
-    """A field's text, without its enclosing quotes and with doubled quotes made single."""
-    enclosed = F.regexp_replace(field, rf'^"({_QUOTED_TEXT})"?', "$1")
-    unquoted = F.replace(enclosed, F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), unquoted).otherwise(field)
+    """The fields of a record, without enclosing quotes and with doubled quotes made single."""
+    in_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD_AFTER_COMMA))
+    unquoted = F.transform(in_quotes, _unquote)
+    return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
 
 
 def normalize_name(name: Column) -> Column:
@@ -52,9 +46,7 @@ def normalize_name(name: Column) -> Column:
 
 def header_names(content: Column) -> Column:
     """The normalized column names of a file, in file order; none for an empty file."""
-    fields = split_fields(first_record(content))
-    names = F.transform(fields, lambda field: normalize_name(unquote(field)))
-    return F.coalesce(names, F.array())
+    return F.coalesce(F.transform(split_fields(first_record(content)), normalize_name), F.array())
 
 
 def parse_number(text: Column) -> Column:
@@ -68,5 +60,11 @@ def is_junk(text: Column, number: Column) -> Column:
     return number.isNull() & text.isNotNull() & ~text.isin("", *MISSING_TOKENS)
 
 
+def _unquote(field: Column) -> Column:
+    enclosed = F.regexp_replace(field, rf'^"({_QUOTED_TEXT})"?', "$1")
+    unquoted = F.replace(enclosed, F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), unquoted).otherwise(field)
+
+
 def _without_carriage_return(record: Column) -> Column:
     return F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)

@@ -1,7 +1,7 @@
 """Narratives that are safe to show: the model's text where its figures check out, else a digest.
 
-A model can misquote. Every decimal number in a reply is looked up in the prompt, and a reply that
-cites one that is not there is replaced by a few sentences put together from the metrics.
+A model can misquote. Every decimal number in a reply is looked up in the metrics that the model was
+given. A reply that cites any other is replaced by a few sentences put together from those metrics.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -36,6 +36,7 @@ def write_narratives(
     summary, recent = checkpoint(summary), checkpoint(recent)
     lookup = services.briefings(watchlist_contexts(watchlists, summary), history_tables(recent))
     digests = watchlist_digests(watchlists, summary).union(ticker_digests(recent))
+    lookup = lookup.withColumn("given", figures_in(F.col("briefing")))
     lookup = lookup.join(digests, "subject", "left")
 
     distinct = delivered_once(requests)
@@ -50,7 +51,6 @@ def write_narratives(
     digest = F.coalesce("digest", F.lit(NOTHING_TO_REPORT))
     return (
         replied.where(F.col("status") != "rejected")
-        .withColumn("given", F.when(response.isNotNull(), figures_in(F.col("prompt"))))
         .withColumn("unsupported", unsupported_figures(figures_in(response), F.col("given")))
         .select(
             "request_id",

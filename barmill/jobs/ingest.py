@@ -56,7 +56,7 @@ def land_snapshot(
         log.warning("skipping %d empty and %d failed watchlist entries", n_empty, n_failed)
 
     name = snapshot_name(run_time)
-    landing.write_parts(ingestion.snapshot_lines(requests, delivery, run_time), name)
+    landing.write_parts(ingestion.snapshot_lines(requests, delivery, run_time), name, n_lines)
     on_progress(Milestone.PARTS_WRITTEN)
     landing.mark_complete(name)
     on_progress(Milestone.SNAPSHOT_COMPLETE)

@@ -30,12 +30,12 @@ class LoadError(RuntimeError):
 class Layers:
     """The names of a Silver table and of the Gold table that is derived from it."""
 
-    silver: str
-    gold: str
+    silver: str = "silver_prices"
+    gold: str = "gold_metrics"
 
     @classmethod
     def in_database(cls, database: str) -> Self:
-        return cls(f"{database}.silver_prices", f"{database}.gold_metrics")
+        return cls(f"{database}.{cls.silver}", f"{database}.{cls.gold}")
 
 
 def clean_and_report(lines: DataFrame, save: Callable[[DataFrame], Saved]) -> Saved:

@@ -86,8 +86,8 @@ def bar_symptoms(prices: DataFrame) -> DataFrame:
         "price_spike": F.abs(F.log(close / F.col("local_level"))) / usual_move,
         "outside_range": F.log(beyond_range) / usual_move,
         "wide_range": F.col("range") / F.greatest("usual_range", usual_move),
-        # In tenths, so that against the smallest spread a close must repeat for a week to stand out.
-        "stuck_quote": (F.count("*").over(Window.partitionBy("ticker", "run")) - 1) / 10,
+        # Scaled so that, against the smallest spread, a close stands out after a week unchanged.
+        "stuck_quote": F.log(F.count("*").over(Window.partitionBy("ticker", "run"))) / 5,
         "odd_volume": F.abs(F.col("activity") - F.col("usual_activity")),
     }
     described = prices.withColumns(measures).withColumns(habits).withColumns(symptoms)

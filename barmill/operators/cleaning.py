@@ -81,10 +81,11 @@ def keep_last(
     As an aggregate it shrinks the copies of a much fetched ticker before the shuffle.
     """
     keys = [*by, *BAR_KEY]
-    values = [name for name in typed.columns if name not in (*keys, *order)]
+    values = F.struct(*(name for name in typed.columns if name not in keys))
+    position = F.struct(*order) if len(order) > 1 else F.col(order[0])
     return (
         typed.groupBy(*keys)
-        .agg(F.max(F.struct(*order, *values)).alias("last"), F.count("*").alias("n_lines"))
+        .agg(F.max_by(values, position).alias("last"), F.count("*").alias("n_lines"))
         .select(*keys, "last.*", "n_lines")
     )
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barmill.operators import estimates, history
-from barmill.plans.inputs import archived_lines
+from barmill.plans.inputs import archived_lines, for_parsing
 from barmill.sources import warehouse
 from barmill.sources.archive import newest_names
 from barmill.sources.datasets import read_input
@@ -12,22 +12,22 @@ from barmill.sources.datasets import read_input
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars that were added, changed, expired or removed between the two newest snapshots."""
     lines = archived_lines(spark, data_dir)
-    return history.snapshot_diff(lines, *newest_names(lines, 2))
+    return history.snapshot_diff(for_parsing(lines), *newest_names(lines, 2))
 
 
 def archive_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the fullest clean history that all snapshots together give, and read it back."""
-    return _stored(history.newest_valid_bars(archived_lines(spark, data_dir)), "recovered_prices")
+    return _stored(history.newest_valid_bars(_lines_to_parse(spark, data_dir)), "recovered_prices")
 
 
 def bar_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every version of each bar with the snapshots it was valid in, and read it back."""
-    return _stored(history.bar_versions(archived_lines(spark, data_dir)), "bar_versions")
+    return _stored(history.bar_versions(_lines_to_parse(spark, data_dir)), "bar_versions")
 
 
 def report_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's newest metrics and trend signal as they stood after every run."""
-    return history.replay_reports(archived_lines(spark, data_dir))
+    return history.replay_reports(_lines_to_parse(spark, data_dir))
 
 
 def ticker_coverage_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,12 +38,12 @@ def ticker_coverage_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bars that arrived only after snapshots which covered their stretch had skipped them."""
-    return history.late_bars(archived_lines(spark, data_dir))
+    return history.late_bars(_lines_to_parse(spark, data_dir))
 
 
 def approx_archive_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct tickers and bars per snapshot, and distinct bars gathered so far."""
-    return estimates.archive_cardinality(archived_lines(spark, data_dir))
+    return estimates.archive_cardinality(_lines_to_parse(spark, data_dir))
 
 
 def approx_heavy_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +51,10 @@ def approx_heavy_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.heavy_tickers(archived_lines(spark, data_dir))
 
 
+def _lines_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    return for_parsing(archived_lines(spark, data_dir))
+
+
 def _stored(rows: DataFrame, name: str) -> DataFrame:
     table = f"{warehouse.scratch_database(rows.sparkSession)}.{name}"
     warehouse.replace(rows, table)

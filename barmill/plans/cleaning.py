@@ -7,8 +7,7 @@ from barmill.jobs.quarantine import quarantine_lines
 from barmill.jobs.rebuild import clean_and_report
 from barmill.operators import cleaning, quality
 from barmill.operators.metrics import with_metrics
-from barmill.plans.inputs import archived_lines, newest_lines, newest_prices
-from barmill.runtime import checkpoint
+from barmill.plans.inputs import archived_lines, for_parsing, newest_lines, newest_prices
 from barmill.schemas import ACTION_COLUMNS, BAR_KEY, BRONZE_COLUMNS, GOLD_COLUMNS, SILVER_COLUMNS
 from barmill.sources import warehouse
 from barmill.sources.archive import newest_names
@@ -16,7 +15,10 @@ from barmill.sources.archive import newest_names
 
 def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Silver table of the newest snapshot. Logs how many lines each step removed."""
-    return clean_and_report(newest_lines(spark, data_dir), save=checkpoint)
+    table = f"{warehouse.scratch_database(spark)}.silver_prices"
+    lines = for_parsing(newest_lines(spark, data_dir))
+    clean_and_report(lines, save=lambda prices: warehouse.replace(prices, table))
+    return warehouse.read(spark, table)
 
 
 def filter_volume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +28,7 @@ def filter_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cast_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archived line's UTC day, fetch time and whole volume, or the fault that prevents them."""
-    typed = cleaning.cast_columns(archived_lines(spark, data_dir))
+    typed = cleaning.cast_columns(for_parsing(archived_lines(spark, data_dir)))
     return typed.select("line_id", "date", "ingested_at", "volume", "fault")
 
 
@@ -59,14 +61,15 @@ def filter_high_low(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per snapshot, the lines that each cleaning step removes and those that reach Silver."""
-    return quality.cleaning_funnel(archived_lines(spark, data_dir))
+    return quality.cleaning_funnel(for_parsing(archived_lines(spark, data_dir)))
 
 
 def bar_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort all archived lines into an accepted and a quarantine table, and read the latter back."""
     database = warehouse.scratch_database(spark)
     quarantine = f"{database}.quarantined_lines"
-    quarantine_lines(archived_lines(spark, data_dir), f"{database}.accepted_lines", quarantine)
+    lines = for_parsing(archived_lines(spark, data_dir))
+    quarantine_lines(lines, f"{database}.accepted_lines", quarantine)
     return warehouse.read(spark, quarantine).select("line_id", "blob_name", *BAR_KEY, "reasons")
 
 
@@ -80,7 +83,7 @@ def layer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts, column types and missing values of the newest snapshot in all three layers."""
     lines = newest_lines(spark, data_dir)
     bronze = quality.profile(lines, {"bronze": BRONZE_COLUMNS})
-    refined = with_metrics(cleaning.clean(lines))
+    refined = with_metrics(cleaning.clean(for_parsing(lines)))
     return bronze.union(quality.profile(refined, {"silver": SILVER_COLUMNS, "gold": GOLD_COLUMNS}))
 
 

@@ -8,6 +8,7 @@ from barmill.functions.snapshots import is_snapshot
 from barmill.jobs import deployments
 from barmill.jobs.rebuild import Layers
 from barmill.operators.deployments import screen_files
+from barmill.runtime import spread_over_cores
 from barmill.sources import stored_files, warehouse
 from barmill.sources.datasets import read_input
 from barmill.sources.stored_files import FILE_KEY
@@ -37,13 +38,14 @@ def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every landed snapshot, the reason why it could not be loaded, or null if it could."""
-    return screen_files(_files(spark, data_dir).where(is_snapshot())).verdicts
+    snapshots = _files(spark, data_dir).where(is_snapshot())
+    return screen_files(spread_over_cores(snapshots, "blob_name")).verdicts
 
 
 def csv_archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stack all snapshots in one columnar table, whatever columns each has, and read it back."""
     table = f"{warehouse.scratch_database(spark)}.archive"
-    deployments.compact_archive(_files(spark, data_dir), table)
+    deployments.compact_archive(spread_over_cores(_files(spark, data_dir), "blob_name"), table)
     return warehouse.read(spark, table)
 
 

@@ -3,9 +3,11 @@
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barmill.operators.cleaning import clean
 from barmill.operators.metrics import to_gold
+from barmill.runtime import spread_over_cores
 from barmill.sources.archive import all_snapshots, newest_snapshot
 from barmill.sources.datasets import read_input
 from barmill.sources.quotes import FeedSource
@@ -31,6 +33,11 @@ def archived_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return all_snapshots(read_input(spark, data_dir, "bronze_bars"))
 
 
+def for_parsing(lines: DataFrame) -> DataFrame:
+    """Archived lines on enough tasks to parse them. Neighbours stay together, and so in order."""
+    return spread_over_cores(lines, F.shiftright("line_id", 12))
+
+
 def newest_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the newest archived snapshot."""
     return newest_snapshot(read_input(spark, data_dir, "bronze_bars"))
@@ -38,7 +45,7 @@ def newest_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def newest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Silver table of the newest archived snapshot."""
-    return clean(newest_lines(spark, data_dir))
+    return clean(for_parsing(newest_lines(spark, data_dir)))
 
 
 def feed_source(spark: SparkSession, data_dir: str) -> FeedSource:

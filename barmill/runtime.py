@@ -7,7 +7,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from barmill.sources.storage import StoragePath
 
@@ -62,6 +62,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread_over_cores(scan: DataFrame, key: Column | str) -> DataFrame:
+    """Shuffle a file scan that has too few splits to keep the cores busy. Others stay as they are.
+
+    A few compressed megabytes make one split, yet can hold a million lines of text to parse.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() < cores else scan
+
+
 def send_with_tasks(module_name: str) -> None:
     """Serialize a module's functions into the tasks that use them.
 

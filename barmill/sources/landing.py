@@ -5,32 +5,33 @@ share one header. A folder counts only once it has its ``_SUCCESS`` marker, so a
 while writing is never read.
 """
 
+import math
 import uuid
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barmill.functions.snapshots import SNAPSHOT_PREFIX, NoSnapshotError
+from barmill.functions.csv_text import header_names
+from barmill.functions.snapshots import SNAPSHOT_PREFIX, NoSnapshotError, snapshot_time
 from barmill.schemas import BRONZE_COLUMNS, LINE_ORDER_COLUMNS, SILVER_COLUMNS
 from barmill.sources.fields import parse_numbers
 from barmill.sources.storage import StoragePath
 
 COMPLETE_MARKER = "_SUCCESS"
 REPLACED_PREFIX = "replaced/"
-LINES_PER_PART = 1_000_000
+MAX_LINES_PER_PART = 1_000_000
 
-_QUOTING = {"escape": '"'}
+_DIALECT = {"header": True, "escape": '"'}
 _WRITE_OPTIONS = {
-    **_QUOTING,
-    "header": True,
+    **_DIALECT,
     # Spark trims on writing by default, which would turn a padded ticker into another one.
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
-    "maxRecordsPerFile": LINES_PER_PART,
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
 }
 # With a null marker that no field holds, an empty field reads as null and "" as empty text.
-_READ_OPTIONS = {**_QUOTING, "nullValue": "\0"}
+_READ_OPTIONS = {**_DIALECT, "nullValue": "\0"}
 
 
 class LandingFolder:
@@ -55,19 +56,40 @@ class LandingFolder:
                 return name
         raise NoSnapshotError(f"no complete snapshot under {self._root / SNAPSHOT_PREFIX}")
 
+    def catalog(self) -> DataFrame:
+        """The complete snapshots with their run times and numbers of lines, the newest marked."""
+        is_latest = F.col("blob_name") == self.newest_name()
+        counts = (
+            self._records(name, n_fields=1).agg(
+                F.lit(name).alias("blob_name"), F.count("*").alias("n_lines")
+            )
+            for name in self.snapshot_names()
+        )
+        return reduce(DataFrame.union, counts).select(
+            "blob_name",
+            snapshot_time(F.col("blob_name")).alias("snapshot_time"),
+            "n_lines",
+            is_latest.alias("is_latest"),
+        )
+
     def is_complete(self, name: str) -> bool:
         snapshot = self._root / name
         return snapshot.is_file() or (snapshot / COMPLETE_MARKER).exists()
 
-    def write_parts(self, lines: DataFrame, name: str) -> None:
+    def write_parts(self, lines: DataFrame, name: str, n_lines: int | None = None) -> None:
         """Write a snapshot, which stays invisible until :meth:`mark_complete`.
 
-        Whatever had that name before, whole or half-written, is kept under ``replaced/``.
+        Whatever had that name before, whole or half-written, is kept under ``replaced/``. Given
+        ``n_lines``, even a small snapshot gets a part for every core to read.
         """
+        part_lines = MAX_LINES_PER_PART
+        if n_lines:
+            cores = self._spark.sparkContext.defaultParallelism
+            part_lines = min(part_lines, math.ceil(n_lines / cores))
         snapshot = self._root / name
         if snapshot.exists():
             snapshot.move_to(self._root / f"{REPLACED_PREFIX}{name}.{uuid.uuid4().hex}")
-        lines.write.options(**_WRITE_OPTIONS).csv(str(snapshot))
+        lines.write.options(**_WRITE_OPTIONS, maxRecordsPerFile=part_lines).csv(str(snapshot))
 
     def mark_complete(self, name: str) -> None:
         (self._root / name / COMPLETE_MARKER).touch()
@@ -77,12 +99,7 @@ class LandingFolder:
 
         Raises ``ValueError`` if the header lacks a column that Silver needs.
         """
-        snapshot = self._root / name
-        # Parts are small enough to be read whole, which lets a quoted field span lines. A single
-        # file can be of any size and must stay splittable.
-        options = {**_READ_OPTIONS, "multiLine": not snapshot.is_file()}
-        header = self._spark.read.options(**options).csv(str(snapshot)).first() or ()
-        names = [(field or "").lower().replace(" ", "_") for field in header]
+        names = self._column_names(name)
         missing = sorted(set(SILVER_COLUMNS) - set(names))
         if missing:
             raise ValueError(f"{name} lacks the columns {', '.join(missing)}")
@@ -96,9 +113,7 @@ class LandingFolder:
             order = [field(column).cast("bigint").alias(column) for column in LINE_ORDER_COLUMNS]
         else:
             order = _position_in_files()
-        schema = ", ".join(f"field_{index} STRING" for index in range(len(names)))
-        records = self._spark.read.options(**options, header=True).csv(str(snapshot), schema)
-        return records.select(
+        return self._records(name, len(names)).select(
             F.struct(*order).alias("line_id"),
             *(field(column).alias(column) for column in BRONZE_COLUMNS),
         )
@@ -107,6 +122,19 @@ class LandingFolder:
         """A snapshot as Bronze lines, ready for cleaning."""
         return parse_numbers(self.read_fields(name))
 
+    def _column_names(self, name: str) -> list[str]:
+        text = self._spark.read.text((self._root / name).pattern())
+        header = text.where(F.col("value") != "").select(header_names(F.col("value"))).first()
+        return header[0] if header else []
+
+    def _records(self, name: str, n_fields: int) -> DataFrame:
+        snapshot = self._root / name
+        schema = ", ".join(f"field_{index} STRING" for index in range(n_fields))
+        # Parts are small enough to be read whole, which lets a quoted field span lines. A single
+        # file can be of any size and must stay splittable.
+        reader = self._spark.read.options(**_READ_OPTIONS, multiLine=not snapshot.is_file())
+        return reader.csv(snapshot.pattern(), schema)
+
     def _all_names(self) -> list[str]:
         children = (self._root / SNAPSHOT_PREFIX).child_names()
         return [SNAPSHOT_PREFIX + child for child in children if not child.startswith(("_", "."))]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -21,6 +23,10 @@ class StoragePath:
     def __truediv__(self, child: str) -> StoragePath:
         return StoragePath(self._spark, f"{self}/{child}")
 
+    def pattern(self) -> str:
+        """This path for Spark's readers, which would take brackets and the like as wildcards."""
+        return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(self))
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 

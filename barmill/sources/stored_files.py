@@ -6,7 +6,7 @@ Every file may have a header of its own. All parsing runs in Spark's own express
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barmill.functions.csv_text import header_names, split_fields, split_records, unquote
+from barmill.functions.csv_text import header_names, split_fields, split_records
 from barmill.functions.snapshots import is_snapshot, snapshot_time
 from barmill.schemas import BRONZE_COLUMNS, SILVER_COLUMNS
 from barmill.sources.fields import parse_numbers
@@ -72,10 +72,7 @@ def read_lines(files: DataFrame, *, keep_empty_files: bool = False) -> DataFrame
         *(F.get("_fields", F.col(name)).alias(name) for name in BRONZE_COLUMNS),
         "_header_fault",
     )
-    fields = picked.withColumns(
-        {name: F.nullif(unquote(F.col(name)), F.lit("")) for name in BRONZE_COLUMNS}
-    )
-    lines = parse_numbers(fields)
+    lines = parse_numbers(picked).replace("", None, list(BRONZE_COLUMNS))
     return lines.withColumn("fault", F.coalesce("_header_fault", "fault")).drop("_header_fault")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from barmill.runtime import scratch_folder
+from barmill.runtime import scratch_folder, spread_over_cores
 from barmill.sources.storage import StoragePath
 
 DELIVERIES = 3
@@ -26,15 +26,22 @@ def replay(rows: DataFrame, job: StreamingJob, delivery: Column) -> None:
     when a scheduler runs it periodically.
     """
     spark = rows.sparkSession
-    folder = StoragePath(spark, scratch_folder(spark))
-    waiting, inbox = folder / "waiting", folder / "inbox"
-    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(str(waiting))
+    folder, inbox = (StoragePath(spark, scratch_folder(spark)) for _ in range(2))
+    waiting = folder / "waiting"
+    dealt = spread_over_cores(rows.withColumn("delivery", delivery), rows.columns[0])
+    dealt.write.partitionBy("delivery").parquet(str(waiting))
+
+    def resume() -> None:
+        arrivals = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
+        run_available(job(arrivals.parquet(str(inbox))), str(folder / "progress"))
 
     numbers = [name.partition("=")[2] for name in waiting.child_names() if "=" in name]
     for number in sorted(numbers, key=int):
         (waiting / f"delivery={number}").move_to(inbox / number)
-        arrivals = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
-        run_available(job(arrivals.parquet(str(inbox))), str(folder / "progress"))
+        resume()
+    if not numbers:
+        # Even without rows, the job sets up its tables.
+        resume()
 
 
 def at_random(deliveries: int = DELIVERIES) -> Column:

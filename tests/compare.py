@@ -1,11 +1,15 @@
-"""Comparing results as unordered collections of rows."""
+"""Comparing results as unordered collections of rows, and looking at their plans."""
 
+import io
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
 from importlib import import_module
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
 from barmill.plans import Query
 from barmill.schemas import INPUT_SCHEMAS
@@ -23,7 +27,8 @@ def statement_of(query: Query) -> str | None:
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in INPUT_SCHEMAS:
-            connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+            # Read through Arrow: DuckDB trusts Parquet's minimum and maximum, which leave out NaN.
+            connection.register(table, pq.read_table(f"{data_dir}/{table}.parquet"))
         return connection.sql(statement).to_arrow_table()
 
 
@@ -34,6 +39,24 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     pd.testing.assert_frame_equal(_sorted(actual), _sorted(expected), rtol=1e-10, atol=1e-10)
 
 
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()
+
+
+@contextmanager
+def settings_of(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings that the session has left at their defaults, for the length of a block."""
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
 def _plain_table(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     types = (pa.timestamp("us") if pa.types.is_timestamp(kind) else kind for kind in table.schema.types)

@@ -6,6 +6,8 @@ from pyspark.sql import SparkSession
 
 from barmill.jobs.rebuild import Layers
 from barmill.sources import warehouse
+from tests.builders import SNAPSHOT, line, quote, stored_file
+from tests.odd_tables import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -36,6 +38,26 @@ def sample_dir(data_root):
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def bare_dir(spark, tmp_path_factory):
+    """Tables that are empty, but for one useless row where a job refuses to run without any."""
+    return write_tables(
+        tmp_path_factory.mktemp("bare"),
+        watchlists=[{"watchlist_id": 1, "tickers": "AAA"}],
+        quote_feed=[quote(1, "AAA", days_ago=1, close=None)],
+        feed_outages=[],
+        bronze_bars=[line(1, ticker=None)],
+        blob_files=[stored_file("shop", SNAPSHOT, "")],
+        stored_prices=[],
+        insight_requests=[],
+    )
+
+
 @pytest.fixture
 def database(spark):
     return warehouse.scratch_database(spark)

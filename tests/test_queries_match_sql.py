@@ -1,20 +1,34 @@
-"""Every query that SQL can state gives the rows of that statement on the sample tables."""
+"""Every query that SQL can state gives the rows of that statement, also on odd and bare tables."""
 
 import pytest
 
 from barmill.plans import loading, loading_sql, named_queries
 from tests.compare import assert_same_rows, run_sql, statement_of
 
-STATED = {name: query for name, query in named_queries().items() if statement_of(query)}
+QUERIES = named_queries()
+STATED = [name for name, query in QUERIES.items() if statement_of(query)]
+UNSTATED = [name for name in QUERIES if name not in STATED]
+
+
+@pytest.fixture(params=["sample_dir", "odd_dir", "bare_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_sample_tables(spark, sample_dir, name):
-    query = STATED[name]
-    assert_same_rows(query(spark, sample_dir), run_sql(statement_of(query), sample_dir))
+def test_query_matches_its_statement(spark, data_dir, name):
+    query = QUERIES[name]
+    assert_same_rows(query(spark, data_dir), run_sql(statement_of(query), data_dir))
+
+
+@pytest.mark.parametrize("name", UNSTATED)
+def test_query_keeps_its_columns_without_data(spark, odd_dir, bare_dir, name):
+    filled, bare = (QUERIES[name](spark, folder).toArrow() for folder in (odd_dir, bare_dir))
+    assert filled.num_rows > 0
+    assert (bare.column_names, bare.schema.types) == (filled.column_names, filled.schema.types)
 
 
-def test_run_summary(spark, sample_dir):
-    summary = loading.end_to_end_run(spark, sample_dir)
+def test_run_summary(spark, data_dir):
+    summary = loading.end_to_end_run(spark, data_dir)
     assert summary.first().duration_seconds >= 0
-    assert_same_rows(summary.drop("duration_seconds"), run_sql(loading_sql.RUN_COUNTS, sample_dir))
+    assert_same_rows(summary.drop("duration_seconds"), run_sql(loading_sql.RUN_COUNTS, data_dir))
