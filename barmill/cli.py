@@ -97,7 +97,8 @@ def _report(spark: SparkSession, options: Options) -> None:
 def _ask(spark: SparkSession, options: Options) -> None:
     """Ask the language model for a summary of some tickers, an answer or a deep dive into each."""
     watchlist = single_watchlist(spark, options.tickers)
-    gold = warehouse.read(spark, options.gold).where(F.col("ticker").isin(options.tickers.split(",")))
+    is_listed = F.col("ticker").isin(options.tickers.split(","))
+    gold = warehouse.read(spark, options.gold).where(is_listed)
     lookup = services.briefings(
         contexts.watchlist_contexts(watchlist, reports.peak_summary(gold)),
         contexts.history_tables(reports.recent_days(gold, options.as_of, options.days)),
@@ -205,7 +206,7 @@ def _fetch_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--data", help="folder with the watchlists, the quote feed and its outages")
     parser.add_argument("--tickers", help="symbols joined by commas, instead of the watchlists")
     parser.add_argument("--lookback", help="period for --tickers, such as 5d, 3mo or 1y (default)")
-    parser.add_argument("--provider", help="module:callable that makes a client, instead of the feed")
+    parser.add_argument("--provider", help="module:callable that makes a client; replaces the feed")
     parser.add_argument(
         "--run-time",
         type=datetime.fromisoformat,
@@ -229,7 +230,7 @@ def _gold_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--gold", default=Layers.gold, help="Gold table")
     today = datetime.now(UTC).date()
     parser.add_argument("--as-of", type=date.fromisoformat, default=today, help="default: today")
-    parser.add_argument("--days", type=int, default=reports.RECENT_DAYS, help="days that are recent")
+    parser.add_argument("--days", type=int, default=reports.RECENT_DAYS, help="span of recent days")
 
 
 def _output_options(parser: argparse.ArgumentParser) -> None:

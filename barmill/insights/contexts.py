@@ -48,7 +48,8 @@ def watchlist_contexts(watchlists: DataFrame, summary: DataFrame) -> DataFrame:
     bounded by that single row and does not grow with the universe.
     """
     mean_return = F.col("avg_daily_return")
-    sortable_card = F.struct(mean_return.isNull(), -mean_return, "ticker", metric_card().alias("text"))
+    sort_key = (mean_return.isNull(), -mean_return, "ticker")
+    sortable_card = F.struct(*sort_key, metric_card().alias("text"))
     cards = F.sort_array(F.collect_list("card"))["text"]
     return (
         with_member_rows(watchlists, summary.select("ticker", sortable_card.alias("card")))

@@ -33,7 +33,7 @@ def append_new_days(incoming: DataFrame, table: str) -> int:
 
 
 def upsert_silver(incoming: DataFrame, table: str) -> UpsertResult:
-    """Merge Silver rows into an existing table, whose ``ACTION`` column records what became of each.
+    """Merge Silver rows into an existing table. Its ``ACTION`` column records what became of each.
 
     Nothing is deleted. A failure leaves the table as it was, and a repeat changes no price.
     """

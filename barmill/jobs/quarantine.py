@@ -18,7 +18,9 @@ class QuarantineResult:
     n_quarantined: int
 
 
-def quarantine_lines(lines: DataFrame, accepted_table: str, quarantine_table: str) -> QuarantineResult:
+def quarantine_lines(
+    lines: DataFrame, accepted_table: str, quarantine_table: str
+) -> QuarantineResult:
     """Replace one table with the sound lines, typed, and another with the rest, as they came.
 
     Neither table is switched unless the two add up to the input.

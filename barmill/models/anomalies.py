@@ -32,7 +32,8 @@ class NormalBars:
 
     @classmethod
     def fit(cls, symptoms: DataFrame) -> Self:
-        quantiles = symptoms.agg(*(F.percentile_approx(name, [0.5, 0.95], 2000) for name in SYMPTOMS))
+        sketches = (F.percentile_approx(name, [0.5, 0.95], 2000) for name in SYMPTOMS)
+        quantiles = symptoms.agg(*sketches)
         norms = {}
         for name, found in zip(SYMPTOMS, quantiles.first()):
             median, high = found or (0.0, 0.0)

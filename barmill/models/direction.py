@@ -24,7 +24,7 @@ from barmill.schemas import BAR_KEY
 log = logging.getLogger(__name__)
 
 FEATURES = ("push", "sign", "push_before", "persistence", "drift", "flat_share", "place_in_range")
-# A short history says little about a ticker's habits, so they start out from this many rows of none.
+# A short history says little about a ticker's habits, so this many neutral rows are mixed in.
 PRIOR_ROWS = 50
 
 

@@ -95,10 +95,10 @@ def fill_corporate_actions(bars: DataFrame) -> DataFrame:
     return bars.fillna(0.0, subset=list(ACTION_COLUMNS))
 
 
-def to_silver(last_lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The valid ones among deduplicated lines, in the Silver columns."""
+def to_silver(last_lines: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """The valid ones among deduplicated lines, in the ``carried`` columns and those of Silver."""
     valid = last_lines.where(rules.is_valid_bar())
-    return fill_corporate_actions(valid).select(*by, *SILVER_COLUMNS)
+    return fill_corporate_actions(valid).select(*carried, *SILVER_COLUMNS)
 
 
 def clean(

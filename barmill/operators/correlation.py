@@ -71,7 +71,9 @@ def watchlist_correlations(
     return (
         tiles.groupBy("watchlist_id", "row_chunk", "column_chunk")
         .applyInArrow(correlate, _PAIR_SCHEMA)
-        .groupBy(F.least("one", "other").alias("ticker_a"), F.greatest("one", "other").alias("ticker_b"))
+        .groupBy(
+            F.least("one", "other").alias("ticker_a"), F.greatest("one", "other").alias("ticker_b")
+        )
         .agg(
             F.count("*").alias("n_lists"),
             F.max("n_days").alias("n_days"),

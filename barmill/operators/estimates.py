@@ -37,7 +37,7 @@ def return_quantiles(
 
 
 def archive_cardinality(lines: DataFrame) -> DataFrame:
-    """Estimated distinct tickers and bars per snapshot, and distinct bars up to and including it."""
+    """Estimated distinct tickers and bars per snapshot, and distinct bars in all up to it."""
     sketches = (
         keyed_lines(lines)
         .groupBy("blob_name")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barmill.operators.return_vectors import SeriesBatch, pack_profiles
-from barmill.runtime import cached, checkpoint, send_with_tasks
+from barmill.runtime import checkpoint, send_with_tasks
 
 send_with_tasks(__name__)
 
@@ -30,12 +30,11 @@ def market_factor(prices: DataFrame) -> DataFrame:
 
     The factor's sign makes the loadings add up to zero or more.
     """
-    profiles = pack_profiles(prices)
-    with cached(profiles):
-        days = profiles.select(F.explode("series.day").alias("day")).distinct()
-        calendar = np.sort(days.toArrow()["day"].to_numpy())
-        factor = leading_eigenvector(partial(_times_gram, profiles, calendar), len(calendar))
-        loadings = checkpoint(_loadings(profiles, calendar, factor))
+    profiles = checkpoint(pack_profiles(prices))
+    days = profiles.select(F.explode("series.day").alias("day")).distinct()
+    calendar = np.sort(days.toArrow()["day"].to_numpy())
+    factor = leading_eigenvector(partial(_times_gram, profiles, calendar), len(calendar))
+    loadings = checkpoint(_loadings(profiles, calendar, factor))
     loading = F.col("loading")
     total, share = loadings.agg(F.zeroifnull(F.sum(loading)), F.avg(loading * loading)).first()
     return loadings.select(
@@ -84,7 +83,8 @@ def _times_gram(profiles: DataFrame, calendar: np.ndarray, block: np.ndarray) ->
     schema = ", ".join(["day BIGINT", *(f"{name} DOUBLE" for name in vectors)])
     sums = profiles.mapInArrow(partial_product, schema).groupBy("day").sum(*vectors).toArrow()
     result = np.zeros(block.shape)
-    result[sums["day"].to_numpy()] = np.column_stack([total.to_numpy() for total in sums.columns[1:]])
+    days, *totals = (column.to_numpy() for column in sums.columns)
+    result[days] = np.column_stack(totals)
     return result
 
 

@@ -24,7 +24,9 @@ def clean_each_snapshot(lines: DataFrame) -> DataFrame:
     return cleaning.clean(lines, ["blob_name"], skip_malformed=True)
 
 
-def snapshot_diff(lines: DataFrame, newer: str | None = None, older: str | None = None) -> DataFrame:
+def snapshot_diff(
+    lines: DataFrame, newer: str | None = None, older: str | None = None
+) -> DataFrame:
     """The bars that were ``added``, ``changed``, ``expired`` or ``removed`` between two snapshots.
 
     A bar has expired if it lies before the ticker's first day in the newer snapshot, so it merely

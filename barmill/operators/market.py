@@ -52,7 +52,8 @@ def signal_forward_returns(gold: DataFrame, horizons: Sequence[int] = (1, 7, 30)
     later = {f"close_after_{rows}": F.lead("close", rows).over(series) for rows in horizons}
     outcomes = [
         F.struct(
-            F.lit(rows).alias("horizon"), percent_change(F.col(name), F.col("close")).alias("forward")
+            F.lit(rows).alias("horizon"),
+            percent_change(F.col(name), F.col("close")).alias("forward"),
         )
         for rows, name in zip(horizons, later)
     ]
@@ -77,13 +78,15 @@ def signal_forward_returns(gold: DataFrame, horizons: Sequence[int] = (1, 7, 30)
 def volatility_ranks(gold: DataFrame) -> DataFrame:
     """Each day's tickers ranked by volatility, riskiest first, and the move since the last rank."""
     risks = checkpoint(gold.select(*BAR_KEY, "volatility_30").where(F.isnotnull("volatility_30")))
-    ranked = with_rank(risks, "volatility_30", rank="risk_rank", share="risk_percentile", by=["date"])
+    ranked = with_rank(
+        risks, "volatility_30", rank="risk_rank", share="risk_percentile", by=["date"]
+    )
     rank_before = F.lag("risk_rank").over(series_window())
     return ranked.withColumn("rank_change", F.col("risk_rank") - rank_before)
 
 
 def watchlist_performance(watchlists: DataFrame, prices: DataFrame, index: str) -> DataFrame:
-    """Each list as an equally weighted basket: daily return, level from 100, excess over the index."""
+    """Each list as an equally weighted basket: return, level from 100 and excess over the index."""
     member_returns = salted_join(
         members(watchlists),
         daily_returns(prices),

@@ -80,7 +80,8 @@ def _middle_bins(histogram: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def _pick_middle(inside: DataFrame, by: Sequence[str]) -> DataFrame:
-    lower, upper = (F.get("_sorted", (rank - F.col("_below")).cast("int")) for rank in _middle_ranks())
+    places = ((rank - F.col("_below")).cast("int") for rank in _middle_ranks())
+    lower, upper = (F.get("_sorted", place) for place in places)
     return (
         inside.groupBy(*by, "_total", "_below")
         .agg(F.sort_array(F.collect_list("_value")).alias("_sorted"))

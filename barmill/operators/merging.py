@@ -47,7 +47,7 @@ def mark_touched(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Close and volume per key of either side, ``touched`` where the incoming row changes them."""
     old, new = F.col("old"), F.col("new")
     inputs = F.struct("close", "volume")
-    # Stacked and spread by ticker, the two sides pair up in the shuffle that the metrics need anyway.
+    # Stacked and spread by ticker, the sides pair up in the shuffle that the metrics need anyway.
     return (
         stored.select(*BAR_KEY, inputs.alias("old"))
         .unionByName(incoming.select(*BAR_KEY, inputs.alias("new")), allowMissingColumns=True)

@@ -4,7 +4,9 @@ Silver has one row per ticker and day, so a ticker's window holds at most one ro
 however large the table is. All metrics share one shuffle and one sort.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -15,6 +17,8 @@ from barmill.schemas import GOLD_COLUMNS
 SHORT_FRAME = 7
 LONG_FRAME = 30
 METRIC_PLACES = 4
+# A row's metrics rest on this many earlier rows: the oldest return in its frame needs one more.
+REACH = LONG_FRAME
 
 
 def series_window(by: Sequence[str] = ()) -> WindowSpec:
@@ -54,6 +58,26 @@ def daily_returns(prices: DataFrame) -> DataFrame:
     return returns.where(F.isnotnull("return_pct"))
 
 
+def with_trailing_sums(
+    rows: DataFrame, series: WindowSpec, terms: Mapping[str, Column], n_rows: int
+) -> DataFrame:
+    """Add, under each name, the sum of a term over the last ``n_rows`` rows. Null counts as zero.
+
+    Spark adds up a sliding frame afresh for every row. Summing short blocks first, and then the
+    blocks, takes about ``2 * sqrt(n_rows)`` steps instead. Unlike a difference of running totals,
+    it keeps no rounding error from rows that have left the frame.
+    """
+    block = next(size for size in range(math.isqrt(n_rows), n_rows + 1) if n_rows % size == 0)
+    in_block = trailing(series, block)
+    block_sums = {name: F.sum(F.zeroifnull(term)).over(in_block) for name, term in terms.items()}
+
+    def whole_frame(name: str) -> Column:
+        earlier = (F.lag(name, back, 0.0).over(series) for back in range(block, n_rows, block))
+        return sum(earlier, F.col(name))
+
+    return rows.withColumns(block_sums).withColumns({name: whole_frame(name) for name in terms})
+
+
 def with_metrics(
     prices: DataFrame,
     by: Sequence[str] = (),
@@ -69,19 +93,19 @@ def with_metrics(
     their frames: ``ma_7``, ``ma_30``, ``volatility_30`` and ``volume_avg_30`` by default.
     """
     series = series_window(by)
-    short, long = trailing(series, short_frame), trailing(series, long_frame)
     change = F.col("daily_return_pct")
-
-    # Spark aggregates a sliding frame afresh for every row. Plain sums, with counts taken from the
-    # row number, cost about half as much as ``avg`` and ``stddev_samp`` over the same frames.
-    neighbours = {"_row": F.row_number().over(series), "_previous": F.lag("close").over(series)}
-    sums = {
-        "_close_short": F.sum("close").over(short),
-        "_close_long": F.sum("close").over(long),
-        "_volume": F.sum(F.col("volume").cast("double")).over(long),
-        "_returns": F.sum(change).over(long),
-        "_squares": F.sum(change * change).over(long),
+    nearby = {
+        "_row": F.row_number().over(series),
+        "_previous": F.lag("close").over(series),
+        "_close_short": F.sum("close").over(trailing(series, short_frame)),
     }
+    long_terms = {
+        "_close_long": F.col("close"),
+        "_volume": F.col("volume").cast("double"),
+        "_returns": change,
+        "_squares": change * change,
+    }
+    # Silver has no nulls, so the number of values in a frame follows from the row number.
     n_short = F.least("_row", F.lit(short_frame))
     n_long = F.least("_row", F.lit(long_frame))
     n_returns = F.least(F.col("_row") - 1, F.lit(long_frame))
@@ -91,13 +115,12 @@ def with_metrics(
         f"volatility_{long_frame}": _deviation(F.col("_returns"), F.col("_squares"), n_returns),
         f"volume_avg_{long_frame}": F.col("_volume") / n_long,
     }
-    daily_return = percent_change(F.col("close"), F.col("_previous"))
+    daily_return = round_half_away(percent_change(F.col("close"), F.col("_previous")), places)
+    returns = prices.withColumns(nearby).withColumn("daily_return_pct", daily_return)
     return (
-        prices.withColumns(neighbours)
-        .withColumn("daily_return_pct", round_half_away(daily_return, places))
-        .withColumns(sums)
+        with_trailing_sums(returns, series, long_terms, long_frame)
         .withColumns({name: round_half_away(value, places) for name, value in unrounded.items()})
-        .drop(*neighbours, *sums)
+        .drop(*nearby, *long_terms)
     )
 
 
@@ -106,39 +129,39 @@ def to_gold(prices: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return with_metrics(prices, by).select(*by, *GOLD_COLUMNS)
 
 
-def newest_metrics(prices: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Each ticker's newest row with its metrics, computed from only the rows its frames reach."""
-    recent = prices.withColumn("_age", F.row_number().over(newest_first(by)))
-    reached = recent.where(F.col("_age") <= LONG_FRAME + 1)
-    return with_metrics(reached, by).where(F.col("_age") == 1).drop("_age")
+def newest_metrics(prices: DataFrame, by: Sequence[str] = (), n_rows: int = 1) -> DataFrame:
+    """Each ticker's newest rows with their metrics, from only the rows that their frames reach."""
+    aged = prices.withColumn("_age", F.row_number().over(newest_first(by)))
+    reached = aged.where(F.col("_age") <= n_rows + REACH)
+    return with_metrics(reached, by).where(F.col("_age") <= n_rows).drop("_age")
+
+
+def metrics_since(prices: DataFrame, first_day: date) -> DataFrame:
+    """The rows from a day on with their metrics, from only the rows that their frames reach."""
+    last_reader = F.coalesce(F.lead("date", REACH).over(series_window()), F.lit(first_day))
+    reached = prices.withColumn("_reached", last_reader >= F.lit(first_day)).where("_reached")
+    return with_metrics(reached.drop("_reached")).where(F.col("date") >= F.lit(first_day))
 
 
 def affected_metrics(prices: DataFrame) -> DataFrame:
     """The rows, with fresh metrics, whose frames reach a row that is flagged ``touched``.
 
-    A close enters the next row's return, and that return stays in the volatility for a whole
-    frame, so a change reaches ``LONG_FRAME`` rows ahead. Only those rows and the ones that they
-    look back on go through the frames.
+    Only those rows, and the ones that they look back on, go through the frames.
     """
     series = series_window()
-    touched_row = F.when(F.col("touched"), F.col("_position"))
     position = F.col("_position")
-    marked = prices.withColumn("_position", F.row_number().over(series)).withColumns(
-        {
-            "_since_touch": position - F.max(touched_row).over(so_far(series)),
-            "_since_touch_ahead": position
-            - F.max(touched_row).over(series.rowsBetween(Window.unboundedPreceding, LONG_FRAME)),
-        }
-    )
-    needed = marked.where(F.col("_since_touch_ahead") <= LONG_FRAME)
-    return (
-        with_metrics(needed)
-        .where(F.col("_since_touch") <= LONG_FRAME)
-        .drop("touched", "_position", "_since_touch", "_since_touch_ahead")
-    )
+    last_touch = F.max(F.when(F.col("touched"), position))
+    through_reach = series.rowsBetween(Window.unboundedPreceding, REACH)
+    flags = {
+        "_is_affected": position - last_touch.over(so_far(series)) <= REACH,
+        "_is_needed": position - last_touch.over(through_reach) <= REACH,
+    }
+    flagged = prices.withColumn("_position", F.row_number().over(series)).withColumns(flags)
+    fresh = with_metrics(flagged.where("_is_needed")).where("_is_affected")
+    return fresh.drop("touched", "_position", *flags)
 
 
 def _deviation(total: Column, squares: Column, count: Column) -> Column:
     """Sample standard deviation from a sum and a sum of squares; null below two values."""
-    spread = F.greatest(squares - total * total / count, F.lit(0.0))
-    return F.when(count >= 2, F.sqrt(spread / (count - 1)))
+    spread = F.greatest(squares - F.try_divide(total * total, count), F.lit(0.0))
+    return F.when(count >= 2, F.sqrt(F.try_divide(spread, count - 1)))

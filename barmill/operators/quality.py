@@ -113,10 +113,10 @@ def rows_per_ticker(tables: Mapping[str, DataFrame], by: Sequence[str] = ()) ->
     keys = [*by, "ticker"]
     stacked = reduce(
         DataFrame.union,
-        (rows.select(*keys, F.lit(index).alias("_from")) for index, rows in enumerate(tables.values())),
+        (rows.select(*keys, F.lit(name).alias("_from")) for name, rows in tables.items()),
     )
     return stacked.groupBy(*keys).agg(
-        *(F.count_if(F.col("_from") == index).alias(name) for index, name in enumerate(tables))
+        *(F.count_if(F.col("_from") == name).alias(name) for name in tables)
     )
 
 
@@ -128,7 +128,7 @@ def with_total(counts: DataFrame) -> DataFrame:
 
 
 def series_gaps(prices: DataFrame, as_of: date, longest_step_days: int = 4) -> DataFrame:
-    """Rows after which a series pauses (``hole``) or stops (``ended``) for longer than is normal."""
+    """Rows after which a series pauses (``hole``) or stops (``ended``) for unusually long."""
     series = series_window()
     next_date = F.col("next_date")
     following = {"next_date": F.lead("date").over(series), "next": F.lead("close").over(series)}

@@ -95,9 +95,13 @@ def best_and_worst_per_watchlist(
     )
 
 
+def first_recent_day(as_of: date, days: int = RECENT_DAYS) -> date:
+    return as_of - timedelta(days=days)
+
+
 def is_recent(as_of: date, days: int = RECENT_DAYS) -> Column:
-    """True for rows dated ``days`` calendar days before ``as_of`` or later, with no upper bound."""
-    return F.col("date") >= F.lit(as_of - timedelta(days=days))
+    """True for rows dated ``days`` calendar days before ``as_of`` or at any time after that."""
+    return F.col("date") >= F.lit(first_recent_day(as_of, days))
 
 
 def recent_days(gold: DataFrame, as_of: date, days: int = RECENT_DAYS) -> DataFrame:

@@ -4,7 +4,8 @@ Every function shuffles by ticker at most once, and a ticker has at most one row
 """
 
 import math
-from collections.abc import Mapping, Sequence
+import operator
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -143,22 +144,55 @@ def range_breakouts(
     prices: DataFrame, days: int = YEAR_OF_WEEKS_DAYS, min_past_rows: int = 30
 ) -> DataFrame:
     """Days that close above the highest, or below the lowest, close of the ``days`` before."""
-    past = Window.partitionBy("ticker").orderBy("_day").rangeBetween(-days, -1)
     close = F.col("close")
-    extremes = {
-        "n_past": F.count("*").over(past),
-        "past_high": F.max(close).over(past),
-        "past_low": F.min(close).over(past),
-    }
     kind = F.when(close > F.col("past_high"), "high").when(close < F.col("past_low"), "low")
     return (
-        prices.withColumn("_day", F.unix_date("date"))
-        .withColumns(extremes)
-        .select(*BAR_KEY, close, kind.alias("kind"), *extremes)
+        past_extremes(prices, days)
+        .select(*BAR_KEY, close, kind.alias("kind"), "n_past", "past_high", "past_low")
         .where(F.isnotnull("kind") & (F.col("n_past") >= min_past_rows))
     )
 
 
+def past_extremes(prices: DataFrame, days: int) -> DataFrame:
+    """Each close, with the number, the highest and the lowest of those in the ``days`` before it.
+
+    A sliding frame would go through all those days again for every row. With the calendar cut into
+    blocks of ``days``, a row's past is the start of its own block and the end of the block before.
+    Each row is therefore echoed into the next block, where two running aggregates cover both parts.
+    """
+    day, is_own = F.unix_date("date"), F.col("is_own")
+    placed = {
+        "block": F.floor(day / days) + (~is_own).cast("int"),
+        "place": F.pmod(day, F.lit(days)),
+    }
+    block = Window.partitionBy("ticker", "block")
+    own, echoed = F.when(is_own, F.col("close")), F.when(~is_own, F.col("close"))
+    # An echo sorts before the row in its place, so the day exactly ``days`` earlier is included.
+    before, from_here_on = (
+        block.orderBy(place, is_own).rowsBetween(Window.unboundedPreceding, -1)
+        for place in (F.asc("place"), F.desc("place"))
+    )
+
+    def both_parts(aggregate: Callable[[Column], Column]) -> tuple[Column, Column]:
+        return aggregate(own).over(before), aggregate(echoed).over(from_here_on)
+
+    return (
+        prices.repartition("ticker")
+        .withColumn("is_own", F.explode(F.lit([True, False])))
+        .withColumns(placed)
+        .select(
+            *BAR_KEY,
+            "close",
+            is_own,
+            operator.add(*both_parts(F.count)).alias("n_past"),
+            F.greatest(*both_parts(F.max)).alias("past_high"),
+            F.least(*both_parts(F.min)).alias("past_low"),
+        )
+        .where(is_own)
+        .drop("is_own")
+    )
+
+
 def trend_lines(prices: DataFrame, as_of: date, min_rows: int = 3) -> DataFrame:
     """A least-squares line through each ticker's closes: change per day, and level on ``as_of``."""
     day = F.datediff("date", F.lit(as_of))
@@ -166,13 +200,14 @@ def trend_lines(prices: DataFrame, as_of: date, min_rows: int = 3) -> DataFrame:
     covariance = F.covar_pop("close", day)
     slope = F.try_divide(covariance, F.var_pop(day))
     intercept = F.avg("close") - slope * F.avg(day)
+    r_squared = F.try_divide(slope * covariance, F.var_pop("close"))
     return (
         prices.groupBy("ticker")
         .agg(
             F.count("*").alias("n_rows"),
             F.when(is_flat, 0.0).otherwise(slope).alias("slope"),
             F.when(is_flat, F.min("close")).otherwise(intercept).alias("intercept"),
-            F.when(~is_flat, F.try_divide(slope * covariance, F.var_pop("close"))).alias("r_squared"),
+            F.when(~is_flat, r_squared).alias("r_squared"),
         )
         .where(F.col("n_rows") >= min_rows)
     )
@@ -289,5 +324,6 @@ def exponential_metrics(prices: DataFrame) -> DataFrame:
         *BAR_KEY, "close", (F.col("return_pct") * F.col("return_pct")).alias("squared_return")
     )
     short = with_exponential_means(inputs, {"ema_7": "close"}, SHORT_FRAME)
-    both = with_exponential_means(short, {"ema_30": "close", "variance": "squared_return"}, LONG_FRAME)
+    long_sources = {"ema_30": "close", "variance": "squared_return"}
+    both = with_exponential_means(short, long_sources, LONG_FRAME)
     return both.select(*BAR_KEY, "ema_7", "ema_30", F.sqrt("variance").alias("ew_volatility"))

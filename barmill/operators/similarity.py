@@ -42,7 +42,7 @@ class SearchPlan:
 
     @classmethod
     def for_universe(cls, n_signatures: int, threshold: float, recall: float) -> Self:
-        """Bands grow longer with the universe, which keeps buckets small, and then more in number."""
+        """A larger universe gets longer bands, to keep buckets small, and so needs more of them."""
         differing = max(math.acos(threshold) / math.pi, 1 / SIGNATURE_BITS)
         crowding = max(n_signatures / BUCKET_SIZE, 1)
         band_bits = max(MIN_BAND_BITS, math.ceil(-math.log(crowding, BACKGROUND_AGREEMENT)))
@@ -74,7 +74,8 @@ def _with_signature(profiles: DataFrame) -> DataFrame:
         calendar = SeriesBatch.of(series).calendar()
         planes = _hyperplanes(calendar)
         sides = [
-            batch.profiles().matrix(calendar) @ planes > 0 for batch in SeriesBatch.slices_of(series)
+            batch.profiles().matrix(calendar) @ planes > 0
+            for batch in SeriesBatch.slices_of(series)
         ]
         return _as_lists(np.packbits(np.vstack(sides), axis=1).view(np.int64))
 
@@ -125,9 +126,14 @@ def _compare(candidates: DataFrame, signed: DataFrame) -> DataFrame:
             *(F.col(name).alias(f"{name}_{side}") for name in ("shape", "ticker", "series"))
         )
         pairs = salted_join(
-            pairs, tickers, [f"shape_{side}"], spread_by=[spread_by], rows_per_slice=ENTRIES_PER_SLICE
+            pairs,
+            tickers,
+            [f"shape_{side}"],
+            spread_by=[spread_by],
+            rows_per_slice=ENTRIES_PER_SLICE,
         )
-    is_counted_once = (F.col("shape_a") != F.col("shape_b")) | (F.col("ticker_a") < F.col("ticker_b"))
+    are_twins = F.col("shape_a") == F.col("shape_b")
+    is_counted_once = ~are_twins | (F.col("ticker_a") < F.col("ticker_b"))
     return pairs.where(is_counted_once).select(
         F.least("ticker_a", "ticker_b").alias("ticker_a"),
         F.greatest("ticker_a", "ticker_b").alias("ticker_b"),
@@ -145,7 +151,8 @@ def _hyperplanes(calendar: np.ndarray) -> np.ndarray:
 def _bucket_numbers(words: np.ndarray, plan: SearchPlan) -> np.ndarray:
     """Per signature and band, the band's number followed by the bits that the band samples."""
     bits = np.unpackbits(words.view(np.uint8)).reshape(-1, SIGNATURE_BITS)
-    sampled = np.random.default_rng(_SEED).integers(SIGNATURE_BITS, size=(plan.band_bits, plan.n_bands))
+    generator = np.random.default_rng(_SEED)
+    sampled = generator.integers(SIGNATURE_BITS, size=(plan.band_bits, plan.n_bands))
     numbers = np.arange(plan.n_bands, dtype=np.int64)
     for positions in sampled:
         numbers = numbers * 2 + bits[:, positions]

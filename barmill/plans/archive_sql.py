@@ -20,14 +20,16 @@ SNAPSHOT_DIFF_SQL = f"""
     SELECT ticker, date,
            CASE WHEN o.close IS NULL THEN 'added' WHEN n.close IS NOT NULL THEN 'changed'
                 WHEN date < first_day THEN 'expired' ELSE 'removed' END AS change,
-           o.close AS old_close, n.close AS new_close, o.volume AS old_volume, n.volume AS new_volume
+           o.close AS old_close, n.close AS new_close,
+           o.volume AS old_volume, n.volume AS new_volume
     FROM older o FULL JOIN newer n USING (ticker, date) LEFT JOIN starts USING (ticker)
     WHERE o.bar IS DISTINCT FROM n.bar"""
 
 ARCHIVE_BACKFILL_SQL = f"""
     WITH {ARCHIVE}
     SELECT ticker, date, {NUMBERS}, ingested_at, blob_name FROM lines WHERE valid AND NOT malformed
-    QUALIFY row_number() OVER (PARTITION BY ticker, date ORDER BY blob_name DESC, line_id DESC) = 1"""
+    QUALIFY row_number() OVER (PARTITION BY ticker, date
+                               ORDER BY blob_name DESC, line_id DESC) = 1"""
 
 BAR_VERSION_HISTORY_SQL = f"""
     WITH {_CLEANED},
@@ -70,7 +72,8 @@ TICKER_COVERAGE_CHANGES_SQL = f"""
         SELECT run, ticker, 'vanished', n_lines FROM carried ANTI JOIN present USING (run, ticker))
     SELECT blob_name, ticker, change, n_lines,
            EXISTS (FROM feed_outages o
-                   WHERE o.ticker = changes.ticker AND {in_force(name_time("blob_name"))}) AS in_outage
+                   WHERE o.ticker = changes.ticker AND {in_force(name_time("blob_name"))})
+               AS in_outage
     FROM changes JOIN runs USING (run)"""
 
 LATE_BARS_SQL = f"""

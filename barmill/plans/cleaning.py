@@ -27,7 +27,7 @@ def filter_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cast_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every archived line's UTC day, fetch time and whole volume, or the fault that prevents them."""
+    """Every archived line's UTC day, fetch time and whole volume, or the fault in them."""
     typed = cleaning.cast_columns(for_parsing(archived_lines(spark, data_dir)))
     return typed.select("line_id", "date", "ingested_at", "volume", "fault")
 

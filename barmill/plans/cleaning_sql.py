@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from barmill.plans.inputs_sql import ARCHIVE, NEWEST, gold, without_nan
 from barmill.schemas import BRONZE_COLUMNS, GOLD_COLUMNS, SILVER_COLUMNS
 
-_COMPLETE = "ticker IS NOT NULL AND date IS NOT NULL AND NOT isnan(open + high + low + close + volume)"
+_COMPLETE = """
+    ticker IS NOT NULL AND date IS NOT NULL AND NOT isnan(open + high + low + close + volume)"""
 _NONPOSITIVE = "(open <= 0 OR high <= 0 OR low <= 0 OR close <= 0)"
 
 

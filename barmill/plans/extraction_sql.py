@@ -28,7 +28,8 @@ FILES = f"""
     files AS (
         SELECT *, blob_name = max(blob_name) OVER (PARTITION BY container) AS is_latest,
                list_transform(
-                   list_filter(regexp_split_to_array(content, '\\r?\\n|\\r$'), lambda line: line <> ''),
+                   list_filter(regexp_split_to_array(content, '\\r?\\n|\\r$'),
+                               lambda line: line <> ''),
                    lambda line: list_transform(
                        regexp_extract_all(',' || line, '{_FIELD}', 1),
                        lambda field: if(starts_with(field, '"'),
@@ -88,7 +89,8 @@ CSV_HEADER_DRIFT_SQL = f"""
            CASE WHEN earlier IS NOT NULL THEN {_only_in("names", "earlier")} END AS added,
            CASE WHEN earlier IS NOT NULL THEN {_only_in("earlier", "names")} END AS removed
     FROM (SELECT container, blob_name, names,
-                 lag(names) OVER (PARTITION BY container ORDER BY blob_name) AS earlier FROM headers)"""
+                 lag(names) OVER (PARTITION BY container ORDER BY blob_name) AS earlier
+          FROM headers)"""
 
 SNAPSHOT_VERDICTS_SQL = f"WITH {FILES} SELECT container, blob_name, reason FROM verdicts"
 

@@ -52,7 +52,8 @@ def ingest_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_lookback(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Which quotes fall in each watchlist entry's lookback period."""
     requests = ingestion.fetch_requests(read_input(spark, data_dir, "watchlists"), run_time)
-    quotes = ingestion.fetch_quotes(requests, feed_source(spark, data_dir).deliver(requests, run_time))
+    delivery = feed_source(spark, data_dir).deliver(requests, run_time)
+    quotes = ingestion.fetch_quotes(requests, delivery)
     return quotes.select(*LINE_ORDER_COLUMNS, "ticker", "start", "trade_date")
 
 
@@ -63,7 +64,7 @@ def tag_lineage(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIM
 
 
 def union_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quote feed and the stored prices stacked by column name, with the ``feed`` of each row."""
+    """The quote feed and the stored prices stacked by column name, with each row's ``feed``."""
     quotes = read_input(spark, data_dir, "quote_feed").withColumnRenamed("trade_date", "date")
     return stack_feeds(
         quotes.withColumn("feed", F.lit("quote_feed")),

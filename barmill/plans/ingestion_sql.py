@@ -17,7 +17,8 @@ ENTRIES = rf"""
                    WHEN regexp_full_match(period, '\d{{1,3}}y') THEN to_years(amount)
                END)::DATE AS start,
                start IS NULL
-                   OR ticker IN (SELECT ticker FROM feed_outages WHERE {in_force(RUN_TIME)}) AS failed
+                   OR ticker IN (SELECT ticker FROM feed_outages WHERE {in_force(RUN_TIME)})
+                   AS failed
         FROM listed),
     fetched AS (
         SELECT * FROM entries JOIN quote_feed USING (ticker)
@@ -46,7 +47,8 @@ INGEST_TICKERS_SQL = f"""
     WITH {MEMBERS} SELECT * FROM quote_feed WHERE ticker IN (SELECT ticker FROM members)"""
 
 INGEST_LOOKBACK_SQL = f"""
-    WITH {ENTRIES} SELECT watchlist_id, entry_no, quote_id, ticker, start, trade_date FROM fetched"""
+    WITH {ENTRIES}
+    SELECT watchlist_id, entry_no, quote_id, ticker, start, trade_date FROM fetched"""
 
 TAG_LINEAGE_SQL = f"""
     SELECT quote_id, {BRONZE_FORM}, {RUN_TIME}::VARCHAR AS ingested_at FROM quote_feed"""

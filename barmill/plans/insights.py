@@ -18,7 +18,8 @@ from barmill.insights.narratives import write_narratives
 from barmill.insights.prompts import QUESTION, TOKEN_CAPS
 from barmill.jobs.batch_inference import run_batch
 from barmill.jobs.progress import Milestone, Stopped, stop_at
-from barmill.operators.reports import peak_summary, recent_days
+from barmill.operators.metrics import metrics_since
+from barmill.operators.reports import RECENT_COLUMNS, first_recent_day, peak_summary
 from barmill.plans.inputs import AS_OF, stored_metrics, stored_prices
 from barmill.sources import warehouse
 from barmill.sources.datasets import read_input
@@ -119,4 +120,5 @@ def _summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _recent(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
-    return recent_days(stored_metrics(spark, data_dir), as_of)
+    recent = metrics_since(stored_prices(spark, data_dir), first_recent_day(as_of))
+    return recent.select(*RECENT_COLUMNS)

@@ -58,9 +58,11 @@ TEXTS = f"""{SUMMARY}, {MEMBERS}, {REQUESTS},
                {", ".join(f"{_shown('%.4f', name, 4)} AS {name}" for name in _HISTORY_NUMBERS)}
         FROM recent),
     histories AS (
-        SELECT ticker, count(*) AS n_rows, min(date)::DATE AS first_date, max(date)::DATE AS last_date,
+        SELECT ticker, count(*) AS n_rows,
+               min(date)::DATE AS first_date, max(date)::DATE AS last_date,
                heading || chr(10) || string_agg(line, chr(10) ORDER BY date) AS history
-        FROM (SELECT ticker, date, {_aligned("'{}'")} AS heading, {_aligned("{}")} AS line FROM cells)
+        FROM (SELECT ticker, date, {_aligned("'{}'")} AS heading, {_aligned("{}")} AS line
+              FROM cells)
         GROUP BY ticker, heading),
     informed AS (
         SELECT * REPLACE (coalesce(context, {HEADING}) AS context)
@@ -78,7 +80,8 @@ TICKER_SLICE_SQL = f"""
 
 MARKET_SUMMARY_SQL = f"""
     WITH {TEXTS}
-    SELECT *, {SUMMARY_PROMPT} AS prompt, 1024 AS max_tokens, {RESPONSE} AS response FROM contexts"""
+    SELECT *, {SUMMARY_PROMPT} AS prompt, 1024 AS max_tokens, {RESPONSE} AS response
+    FROM contexts"""
 
 QUESTION_ANSWERS_SQL = f"""
     WITH {TEXTS}
@@ -98,7 +101,8 @@ TICKER_DEEP_DIVE_SQL = f"""
 BATCH_INFERENCE_RESUME_SQL = f"""
     WITH {REQUESTS}
     SELECT request_id, if(length(question) > 4000, 'failed', 'ok') AS status,
-           CASE WHEN status = 'ok' THEN {_digest("You are a market analyst.", "question", "512")} END
+           CASE WHEN status = 'ok'
+                THEN {_digest("You are a market analyst.", "question", "512")} END
                AS response
     FROM requests WHERE kind = 'question' AND question IS NOT NULL"""
 

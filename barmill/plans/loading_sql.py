@@ -50,7 +50,7 @@ TABLE_APPEND_SQL = f"""
     SELECT * REPLACE (date::VARCHAR AS date) FROM (
         FROM stored
         UNION ALL
-        FROM silver ANTI JOIN stored ON stored.ticker = silver.ticker AND stored.date >= silver.date)"""
+        FROM silver n ANTI JOIN stored o ON o.ticker = n.ticker AND o.date >= n.date)"""
 
 TABLE_TRUNCATE_SQL = f"WITH {NEWEST} SELECT * FROM silver"
 
@@ -68,7 +68,8 @@ GOLD_INCREMENTAL_REFRESH_SQL = f"""
     merged AS (
         SELECT ticker, date, coalesce(n.close, o.close) AS close,
                coalesce(n.volume, o.volume) AS volume,
-               o.close IS NULL OR coalesce(n.close <> o.close OR n.volume <> o.volume, false) AS touched
+               o.close IS NULL OR coalesce(n.close <> o.close OR n.volume <> o.volume, false)
+                   AS touched
         FROM stored_prices o FULL JOIN silver n USING (ticker, date)),
     reach AS (
         SELECT ticker, date, bool_or(touched) OVER (series ROWS 30 PRECEDING) AS refreshed

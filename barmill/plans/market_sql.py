@@ -24,7 +24,8 @@ MARKET_BREADTH_SQL = f"""
         SELECT date, count(*) AS n_tickers, count(*) FILTER (daily_return_pct > 0) AS n_up,
                count(*) FILTER (daily_return_pct < 0) AS n_down,
                count(*) FILTER (daily_return_pct = 0) AS n_flat,
-               count(*) FILTER (ma_7 > ma_30) AS n_bullish, median(daily_return_pct) AS median_return
+               count(*) FILTER (ma_7 > ma_30) AS n_bullish,
+               median(daily_return_pct) AS median_return
         FROM gold GROUP BY date)
     SELECT *, sum(n_up - n_down) OVER (ORDER BY date)::BIGINT AS advance_decline FROM days"""
 
@@ -55,7 +56,7 @@ INDEX_BETA_SQL = f"""
         SELECT ticker, count(*) AS n, n >= 30 AND min(market_pct) < max(market_pct) AS can_fit,
                regr_slope(return_pct, market_pct) AS slope,
                regr_intercept(return_pct, market_pct) AS intercept,
-               CASE WHEN min(return_pct) < max(return_pct) THEN corr(return_pct, market_pct) END AS r
+               if(min(return_pct) < max(return_pct), corr(return_pct, market_pct), NULL) AS r
         FROM returns JOIN market USING (date) GROUP BY ticker)
     SELECT ticker, coalesce(n, 0) AS n_days,
            CASE WHEN can_fit THEN if(ticker = '^ZQALL', 1, slope) END AS beta,
@@ -69,7 +70,8 @@ WATCHLIST_PERFORMANCE_SQL = f"""
         SELECT watchlist_id, date, count(*) AS n_members, avg(return_pct) AS return_pct
         FROM members JOIN returns USING (ticker) GROUP BY ALL)
     SELECT baskets.*,
-           100 * product(1 + return_pct / 100) OVER (PARTITION BY watchlist_id ORDER BY date) AS level,
+           100 * product(1 + return_pct / 100) OVER (PARTITION BY watchlist_id ORDER BY date)
+               AS level,
            return_pct - market_pct AS excess_pct
     FROM baskets LEFT JOIN market USING (date)"""
 

@@ -1,4 +1,4 @@
-"""The Gold table, and each of its metrics alone. Spark leaves out the frames that are not selected."""
+"""The Gold table, and each of its metrics alone. Spark skips the frames that are not selected."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from barmill.operators import reports
-from barmill.operators.metrics import to_gold
+from barmill.operators.metrics import newest_metrics, to_gold
 from barmill.operators.ranking import with_position
 from barmill.plans.inputs import AS_OF, stored_metrics, stored_prices
 from barmill.schemas import BAR_KEY
@@ -54,7 +54,8 @@ def recent_trading_days(
     spark: SparkSession, data_dir: str, n_rows: int = reports.RECENT_DAYS
 ) -> DataFrame:
     """The last 30 Gold rows of each ticker, whatever calendar time they span."""
-    return reports.recent_rows(stored_metrics(spark, data_dir), n_rows)
+    newest = newest_metrics(stored_prices(spark, data_dir), n_rows=n_rows)
+    return reports.recent_rows(newest, n_rows)
 
 
 def return_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,7 +35,8 @@ TICKER_LATEST_SQL = f"WITH {_summary('arg_max_null({}, date)')} SELECT * FROM su
 
 MOVERS_SQL = f"""
     WITH {_MOVERS}
-    SELECT *, row_number() OVER (ORDER BY avg_return DESC NULLS LAST, ticker) AS position FROM movers"""
+    SELECT *, row_number() OVER (ORDER BY avg_return DESC NULLS LAST, ticker) AS position
+    FROM movers"""
 
 TOP_BOTTOM_MOVERS_SQL = f"""
     WITH {_MOVERS}

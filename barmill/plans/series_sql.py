@@ -47,7 +47,7 @@ UNUSUAL_MOVES_SQL = f"""
     WITH {GOLD},
     scored AS (
         SELECT ticker, date, daily_return_pct,
-               daily_return_pct / lag(CASE WHEN volatility_30 > 0 THEN volatility_30 END) OVER series
+               daily_return_pct / lag(if(volatility_30 > 0, volatility_30, NULL)) OVER series
                    AS return_score,
                volume / lag(CASE WHEN volume_avg_30 > 0 THEN volume_avg_30 END) OVER series
                    AS volume_ratio
@@ -68,7 +68,8 @@ MAX_DRAWDOWN_SQL = f"""
            max(w.date) FILTER (drawdown > 0) AS trough_date,
            min(p.date) FILTER (drawdown > 0 AND p.date > w.date AND close >= peak) AS recovery_date,
            current_drawdown_pct
-    FROM worst w JOIN stored_prices p USING (ticker) GROUP BY ticker, drawdown, current_drawdown_pct"""
+    FROM worst w JOIN stored_prices p USING (ticker)
+    GROUP BY ticker, drawdown, current_drawdown_pct"""
 
 YEAR_RANGE_BREAKOUTS_SQL = """
     SELECT ticker, date, close, if(close > max(close) OVER past, 'high', 'low') AS kind,

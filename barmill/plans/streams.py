@@ -1,4 +1,4 @@
-"""The streaming jobs, each fed a whole stored table in several deliveries with a restart after each.
+"""The streaming jobs, each fed a whole table in several deliveries with a restart after each.
 
 A query returns the job's table as it stands after the last delivery.
 """
@@ -17,14 +17,14 @@ from barmill.sources import warehouse
 from barmill.sources.datasets import read_input
 from barmill.sources.stored_files import FILE_KEY
 from barmill.streaming import alerts, gold, monitors, quotes, serving, silver
-from barmill.streaming.replay import at_random, in_date_order, replay
+from barmill.streaming.replay import in_date_order, replay
 
 
 def stream_snapshot_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each deployment's Silver rows, kept at its newest loadable snapshot as files arrive."""
     table, verdicts = _scratch_tables(spark, "silver_prices", "snapshot_verdicts")
     files = read_input(spark, data_dir, "blob_files")
-    replay(files, lambda stream: silver.refresh_from_files(stream, table, verdicts), at_random())
+    replay(files, lambda stream: silver.refresh_from_files(stream, table, verdicts))
     return warehouse.read(spark, table).select(*FILE_KEY, *SILVER_COLUMNS)
 
 
@@ -32,7 +32,7 @@ def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver, kept current from arriving lines, with corrections applied and bad days withdrawn."""
     table, withdrawn = _scratch_tables(spark, "silver_prices", "withdrawn_days")
     lines = read_input(spark, data_dir, "bronze_bars")
-    replay(lines, lambda stream: silver.upsert_lines(stream, table, withdrawn), at_random())
+    replay(lines, lambda stream: silver.upsert_lines(stream, table, withdrawn))
     return warehouse.read(spark, table).select(*SILVER_COLUMNS, "blob_name")
 
 
@@ -40,7 +40,7 @@ def stream_gold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold, kept current from arriving bars, with later rows revised when a bar is late."""
     (table,) = _scratch_tables(spark, "gold_metrics")
     bars = stored_prices(spark, data_dir).select(*BAR_KEY, "close", "volume")
-    replay(bars, lambda stream: gold.maintain_metrics(stream, table), at_random())
+    replay(bars, lambda stream: gold.maintain_metrics(stream, table))
     return warehouse.read(spark, table).select(*GOLD_COLUMNS)
 
 
@@ -48,7 +48,7 @@ def stream_latest_quote(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live board of each ticker's newest valid close and its change from the day before."""
     (table,) = _scratch_tables(spark, "quote_board")
     lines = read_input(spark, data_dir, "bronze_bars")
-    replay(lines, lambda stream: quotes.maintain_board(stream, table), at_random())
+    replay(lines, lambda stream: quotes.maintain_board(stream, table))
     return warehouse.read(spark, table).select(*quotes.BOARD_COLUMNS)
 
 
@@ -64,7 +64,7 @@ def stream_ingest_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, tickers and bad bars per five minutes of fetch time, as lines arrive."""
     table, detail = _scratch_tables(spark, "ingest_windows", "ingest_by_ticker")
     lines = read_input(spark, data_dir, "bronze_bars")
-    replay(lines, lambda stream: monitors.monitor_ingestion(stream, table, detail), at_random())
+    replay(lines, lambda stream: monitors.monitor_ingestion(stream, table, detail))
     return warehouse.read(spark, table).drop("week")
 
 
@@ -72,7 +72,7 @@ def stream_request_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct requests and their token budget per hour and kind, from a queue that redelivers."""
     table, detail = _scratch_tables(spark, "demand_windows", "counted_requests")
     requests = read_input(spark, data_dir, "insight_requests")
-    replay(requests, lambda stream: monitors.monitor_demand(stream, table, detail), at_random())
+    replay(requests, lambda stream: monitors.monitor_demand(stream, table, detail))
     return warehouse.read(spark, table).drop("week")
 
 
@@ -86,7 +86,7 @@ def stream_insight_serving(
         briefings(market_context(spark, data_dir), history_text(spark, data_dir, as_of))
     )
     requests = read_input(spark, data_dir, "insight_requests")
-    replay(requests, lambda stream: serving.serve_insights(stream, lookup, table, model), at_random())
+    replay(requests, lambda stream: serving.serve_insights(stream, lookup, table, model))
     return warehouse.read(spark, table).drop("error")
 
 

@@ -11,12 +11,14 @@ from barmill.plans.insights_sql import (
     TEXTS,
 )
 
-_TOKEN_CAP = "CASE kind WHEN 'summary' THEN 1024 WHEN 'question' THEN 512 WHEN 'deep_dive' THEN 768 END"
+_TOKEN_CAP = """
+    CASE kind WHEN 'summary' THEN 1024 WHEN 'question' THEN 512 WHEN 'deep_dive' THEN 768 END"""
 
 STREAM_SNAPSHOT_REFRESH_SQL = f"""
     WITH {FILES},
     chosen AS (
-        SELECT container, max(blob_name) AS blob_name FROM verdicts WHERE reason IS NULL GROUP BY ALL),
+        SELECT container, max(blob_name) AS blob_name
+        FROM verdicts WHERE reason IS NULL GROUP BY container),
     loaded AS (SELECT * FROM lines SEMI JOIN chosen USING (container, blob_name))
     {silver("loaded", by="container, blob_name,")}"""
 
@@ -30,7 +32,8 @@ STREAM_GOLD_METRICS_SQL = f"WITH {GOLD} SELECT * FROM gold"
 
 STREAM_LATEST_QUOTE_SQL = f"""
     SELECT ticker, date, close, volume, lag(date) OVER series AS previous_date,
-           lag(close) OVER series AS previous_close, {change("close", "previous_close")} AS change_pct
+           lag(close) OVER series AS previous_close,
+           {change("close", "previous_close")} AS change_pct
     FROM ({ARCHIVE_BACKFILL_SQL}) WINDOW {SERIES} QUALIFY lead(date) OVER series IS NULL"""
 
 STREAM_TREND_ALERTS_SQL = f"""
@@ -59,7 +62,8 @@ STREAM_INSIGHT_SERVING_SQL = f"""
            CASE WHEN {_TOKEN_CAP} IS NULL OR kind = 'question' AND question IS NULL THEN 'rejected'
                 WHEN kind = 'deep_dive' AND history IS NULL THEN 'no_data'
                 ELSE 'answered' END AS status,
-           CASE WHEN status = 'answered' THEN if(kind = 'deep_dive', n_rows, coalesce(n_tickers, 0)) END
+           CASE WHEN status = 'answered'
+                THEN if(kind = 'deep_dive', n_rows, coalesce(n_tickers, 0)) END
                AS n_items,
            CASE WHEN status = 'answered' THEN {_TOKEN_CAP} END AS max_tokens,
            CASE WHEN status <> 'answered' THEN NULL WHEN kind = 'summary' THEN {SUMMARY_PROMPT}

@@ -62,13 +62,20 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_slots(spark: SparkSession) -> int:
+    """How many tasks can run at once. A cluster that grows on demand is taken at its tuning."""
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true":
+        return shuffle_partitions(spark)
+    return spark.sparkContext.defaultParallelism
+
+
 def spread_over_cores(scan: DataFrame, key: Column | str) -> DataFrame:
     """Shuffle a file scan that has too few splits to keep the cores busy. Others stay as they are.
 
     A few compressed megabytes make one split, yet can hold a million lines of text to parse.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() < cores else scan
+    slots = task_slots(scan.sparkSession)
+    return scan.repartition(slots, key) if 2 * scan.rdd.getNumPartitions() < slots else scan
 
 
 def send_with_tasks(module_name: str) -> None:

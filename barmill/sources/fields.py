@@ -17,7 +17,8 @@ def parse_numbers(fields: DataFrame) -> DataFrame:
     known spelling of "no value".
     """
     numbers = {name: F.col(f"_{name}") for name in BRONZE_NUMBER_COLUMNS}
-    has_junk = reduce(operator.or_, (is_junk(F.col(name), numbers[name]) for name in NUMBER_COLUMNS))
+    junk_fields = (is_junk(F.col(name), numbers[name]) for name in NUMBER_COLUMNS)
+    has_junk = reduce(operator.or_, junk_fields)
     parsed = fields.withColumns({f"_{name}": parse_number(F.col(name)) for name in numbers})
     return parsed.select(
         *(numbers[name].alias(name) if name in numbers else name for name in fields.columns),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from barmill.functions.csv_text import header_names
 from barmill.functions.snapshots import SNAPSHOT_PREFIX, NoSnapshotError, snapshot_time
+from barmill.runtime import task_slots
 from barmill.schemas import BRONZE_COLUMNS, LINE_ORDER_COLUMNS, SILVER_COLUMNS
 from barmill.sources.fields import parse_numbers
 from barmill.sources.storage import StoragePath
@@ -84,8 +85,7 @@ class LandingFolder:
         """
         part_lines = MAX_LINES_PER_PART
         if n_lines:
-            cores = self._spark.sparkContext.defaultParallelism
-            part_lines = min(part_lines, math.ceil(n_lines / cores))
+            part_lines = min(part_lines, math.ceil(n_lines / task_slots(self._spark)))
         snapshot = self._root / name
         if snapshot.exists():
             snapshot.move_to(self._root / f"{REPLACED_PREFIX}{name}.{uuid.uuid4().hex}")

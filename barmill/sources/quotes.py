@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from functools import partial
 from typing import Protocol
 
@@ -16,7 +16,8 @@ from barmill.schemas import BRONZE_NUMBER_COLUMNS, QUOTE_SCHEMA
 
 send_with_tasks(__name__)
 
-_FETCHED_COLUMNS = ["quote_id", "ticker", "trade_date", "utc_offset", *BRONZE_NUMBER_COLUMNS, "error"]
+_QUOTE_COLUMNS = ("quote_id", "ticker", "trade_date", "utc_offset", *BRONZE_NUMBER_COLUMNS)
+_FETCHED_COLUMNS = [*_QUOTE_COLUMNS, "error"]
 
 
 @dataclass(frozen=True)
@@ -112,5 +113,5 @@ def _to_quotes(history: pd.DataFrame) -> pd.DataFrame:
     return numbers.astype({"volume": "Int64"}).assign(
         quote_id=range(len(bars)),
         trade_date=[time.date() for time in times],
-        utc_offset=[time.utcoffset() // pd.Timedelta(minutes=1) if time.tz else 0 for time in times],
+        utc_offset=[(time.utcoffset() or timedelta()) // timedelta(minutes=1) for time in times],
     )

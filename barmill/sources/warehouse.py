@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
-from barmill.runtime import scratch_folder, shuffle_partitions
+from barmill.runtime import scratch_folder, task_slots
 
 
 class MissingTableError(LookupError):
@@ -41,7 +41,7 @@ def scratch_database(spark: SparkSession) -> str:
 def create_if_absent(
     spark: SparkSession, table: str, schema: str, partition_column: str | None = None
 ) -> None:
-    """Create an empty table unless it exists. Overwriting it replaces only the partitions written."""
+    """Create an empty table unless it exists. An overwrite replaces only the partitions written."""
     fields = [(field.name, field.dataType.simpleString()) for field in StructType.fromDDL(schema)]
     definition = f"({_column_definitions(fields)}) USING parquet"
     if partition_column:
@@ -69,9 +69,9 @@ def prepare_for_sink(rows: DataFrame) -> DataFrame:
 def stage(rows: DataFrame, table: str, bucket_by: Sequence[str] = ()) -> StagedTable:
     """Write the next content of ``table`` without changing what its readers see.
 
-    A new table is bucketed by ``bucket_by``, so that windows and aggregates on those columns need
-    no shuffle later. An existing table keeps its layout and gains the columns that it lacks;
-    columns that only the table has are null in the new content.
+    A new table gets one bucket per core by ``bucket_by``, so that windows and aggregates on those
+    columns need no shuffle later. An existing table keeps its layout and gains the columns that it
+    lacks; columns that only the table has are null in the new content.
     """
     spark = rows.sparkSession
     name = f"{table}__{uuid.uuid4().hex[:12]}"
@@ -87,7 +87,7 @@ def stage(rows: DataFrame, table: str, bucket_by: Sequence[str] = ()) -> StagedT
         definition = f"({_column_definitions(rows.dtypes)}) USING parquet"
         if bucket_by:
             columns = ", ".join(_quoted(column.upper()) for column in bucket_by)
-            definition += f" CLUSTERED BY ({columns}) INTO {shuffle_partitions(spark)} BUCKETS"
+            definition += f" CLUSTERED BY ({columns}) INTO {task_slots(spark)} BUCKETS"
     spark.sql(f"CREATE TABLE {sql_name(name)} {definition} LOCATION ?", args=[location])
 
     try:

@@ -47,7 +47,7 @@ def _advance(
     in_order = np.argsort(bars["date"].to_numpy())
     closes = np.concatenate([earlier, bars["close"].to_numpy()[in_order]])
     new = slice(len(earlier), None)
-    short, long = _moving_average(closes, SHORT_FRAME)[new], _moving_average(closes, LONG_FRAME)[new]
+    short, long = (_moving_average(closes, n_rows)[new] for n_rows in (SHORT_FRAME, LONG_FRAME))
     is_bullish = short > long
     state.update((closes[1 - LONG_FRAME :].tolist(), bool(is_bullish[-1])))
 

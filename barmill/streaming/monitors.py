@@ -92,4 +92,5 @@ def monitor_demand(requests: DataFrame, windows_table: str, detail_table: str) -
 
     countable = requests.where(F.isnotnull("requested_at") & F.col("kind").isin(*TOKEN_CAPS))
     window_start = period_start("requested_at", DEMAND_WINDOW_SECONDS).alias("window_start")
-    return for_each_batch(countable.select("request_id", window_start, "kind", "watchlist_id"), recount)
+    placed = countable.select("request_id", window_start, "kind", "watchlist_id")
+    return for_each_batch(placed, recount)

@@ -36,7 +36,8 @@ def maintain_board(lines: DataFrame, board_table: str, shards: int = SHARDS) ->
     A row keeps the two source ``lines`` that it shows. No other line can return to the board, so
     that is all the state a ticker needs.
     """
-    board = LiveTable(board_table, _BOARD_SCHEMA, ["ticker"], Partitioning.by_shard("ticker", shards))
+    by_ticker = Partitioning.by_shard("ticker", shards)
+    board = LiveTable(board_table, _BOARD_SCHEMA, ["ticker"], by_ticker)
     board.create(lines.sparkSession)
 
     def publish(batch: DataFrame) -> None:

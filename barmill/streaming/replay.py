@@ -16,11 +16,12 @@ StreamingJob = Callable[[DataFrame], DataStreamWriter]
 
 def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
     """Start a job from its saved progress, let it take in all that has arrived, and stop it."""
-    writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query.awaitTermination()
 
 
-def replay(rows: DataFrame, job: StreamingJob, delivery: Column) -> None:
-    """Deliver all rows to a job as files, in the order of their ``delivery`` number.
+def replay(rows: DataFrame, job: StreamingJob, delivery: Column | None = None) -> None:
+    """Deliver all rows to a job as files, in the order of their ``delivery`` number or at random.
 
     The job is stopped after each delivery and resumes from its checkpoint for the next, as it does
     when a scheduler runs it periodically.
@@ -28,6 +29,7 @@ def replay(rows: DataFrame, job: StreamingJob, delivery: Column) -> None:
     spark = rows.sparkSession
     folder, inbox = (StoragePath(spark, scratch_folder(spark)) for _ in range(2))
     waiting = folder / "waiting"
+    delivery = at_random() if delivery is None else delivery
     dealt = spread_over_cores(rows.withColumn("delivery", delivery), rows.columns[0])
     dealt.write.partitionBy("delivery").parquet(str(waiting))
 

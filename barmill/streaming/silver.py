@@ -22,7 +22,7 @@ _SOURCE_FILE = "container STRING, blob_name STRING"
 
 
 def upsert_lines(lines: DataFrame, silver_table: str, withdrawn_table: str) -> DataStreamWriter:
-    """Keep, per ticker and day, the latest line of any snapshot, and delete the day if it is invalid.
+    """Keep each ticker and day's latest line of any snapshot, and delete the day if it is invalid.
 
     Each Silver row records its source line, and ``withdrawn_table`` records the invalid ones, so
     that an older line which arrives later neither overwrites nor revives a day. The tables are
@@ -35,20 +35,17 @@ def upsert_lines(lines: DataFrame, silver_table: str, withdrawn_table: str) -> D
     warehouse.create_if_absent(spark, withdrawn_table, f"ticker STRING, date DATE, {_SOURCE_LINE}")
 
     def apply(batch: DataFrame) -> None:
-        with cached(cleaning.keep_last(batch, order=ARCHIVE_ORDER).drop("n_lines")) as arrived:
-            months = silver.partitions_of(arrived)
-            if not months:
-                return
-            # Recorded first: should the job stop here, the repeated batch still deletes these days.
-            invalid = arrived.where(~rules.is_valid_bar()).select(*BAR_KEY, *ARCHIVE_ORDER)
-            warehouse.append_unseen(invalid, withdrawn_table, ARCHIVE_ORDER)
+        with cached(batch):
+            months = silver.partitions_of(batch)
+            invalid = batch.where(~rules.is_valid_bar()).select(*BAR_KEY, *ARCHIVE_ORDER)
+            warehouse.append_unseen(_latest(invalid), withdrawn_table, ARCHIVE_ORDER)
 
+            held = silver.read(batch.sparkSession, months)
             withdrawn = warehouse.read(batch.sparkSession, withdrawn_table)
-            rivals = arrived.unionByName(silver.read(batch.sparkSession, months)).unionByName(
+            rivals = batch.unionByName(held).unionByName(
                 withdrawn.where(by_month.value().isin(months)), allowMissingColumns=True
             )
-            winners = cleaning.keep_last(rivals, order=ARCHIVE_ORDER)
-            silver.overwrite(months, cleaning.to_silver(winners, by=ARCHIVE_ORDER))
+            silver.overwrite(months, cleaning.to_silver(_latest(rivals), ARCHIVE_ORDER))
 
     typed = cleaning.keyed_lines(lines.where(is_snapshot()))
     return for_each_batch(typed.select(*SILVER_COLUMNS, *ARCHIVE_ORDER), apply)
@@ -78,8 +75,13 @@ def refresh_from_files(
         newest = loadable.groupBy("container").agg(F.max("blob_name").alias("blob_name"))
         winners = broadcast_if_small(newest.join(screened.verdicts, list(FILE_KEY), "left_semi"))
         if touched := silver.partitions_of(winners):
-            others = silver.read(batch.sparkSession, touched).join(winners, "container", "left_anti")
+            held = silver.read(batch.sparkSession, touched)
+            others = held.join(winners, "container", "left_anti")
             replacements = screened.silver.join(winners, list(FILE_KEY), "left_semi")
             silver.overwrite(touched, others.unionByName(replacements))
 
     return for_each_batch(files.where(is_snapshot()), apply)
+
+
+def _latest(lines: DataFrame) -> DataFrame:
+    return cleaning.keep_last(lines, order=ARCHIVE_ORDER).drop("n_lines")

@@ -22,7 +22,8 @@ CSV_HEADER = "date,open,high,low,close,volume,dividends,stock_splits,ticker,inge
 
 def arrow_table(name: str, rows: Iterable[dict]) -> pa.Table:
     """Rows of an input table. Columns that a row leaves out are null."""
-    return pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(INPUT_SCHEMAS[name])))
+    schema = to_arrow_schema(StructType.fromDDL(INPUT_SCHEMAS[name]))
+    return pa.Table.from_pylist(list(rows), schema)
 
 
 def table(spark: SparkSession, name: str, rows: Iterable[dict]) -> DataFrame:
@@ -66,7 +67,8 @@ def csv_file(*lines: str, header: str = CSV_HEADER) -> str:
 
 
 def stored_file(container: str, blob_name: str, content: str) -> dict:
-    return {"container": container, "blob_name": blob_name, "uploaded_at": RUN_TIME, "content": content}
+    key = {"container": container, "blob_name": blob_name}
+    return {**key, "uploaded_at": RUN_TIME, "content": content}
 
 
 def quote(quote_id: int, ticker: str, days_ago: int, **changes) -> dict:
@@ -81,7 +83,8 @@ def series(ticker: str, closes: Sequence[float], start: int = 0, step: int = 1)
         {
             "ticker": ticker,
             "date": day(start + step * index),
-            **bar(close, open=close, high=close * 1.01, low=close * 0.99, volume=1000 * (index + 1)),
+            **bar(close, open=close, high=close * 1.01, low=close * 0.99),
+            "volume": 1000 * (index + 1),
         }
         for index, close in enumerate(map(float, closes))
     ]

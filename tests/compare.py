@@ -59,7 +59,8 @@ def settings_of(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[No
 
 def _plain_table(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
-    types = (pa.timestamp("us") if pa.types.is_timestamp(kind) else kind for kind in table.schema.types)
+    without_zone = pa.timestamp("us")
+    types = (without_zone if pa.types.is_timestamp(kind) else kind for kind in table.schema.types)
     return table.cast(pa.schema(zip(table.column_names, types)))
 
 

@@ -155,17 +155,25 @@ def _bronze_bars(random: np.random.Generator) -> list[dict]:
 
 def _blob_files() -> list[dict]:
     lines = [csv_line(on=on, close=10 + on) for on in range(3)]
-    good = csv_file(*lines)
+    good, older = csv_file(*lines), csv_file(csv_line("ÖLD"))
+
+    def with_closes(*spellings: str) -> str:
+        return csv_file(*(csv_line(close=spelling) for spelling in spellings))
+
     contents = {
         "plain": good,
-        "repeats": csv_file(*lines, csv_line(close=12), csv_line(on=1, close="N/A"), csv_line("NA")),
+        "repeats": csv_file(
+            *lines, csv_line(close=12), csv_line(on=1, close="N/A"), csv_line("NA")
+        ),
         "windows": "\r\n" + good.replace("stock_splits", "Stock Splits").replace("\n", "\r\n\r\n"),
-        "quoted": csv_file(csv_line('"A,""B"""', close='" 1.5e1 "', volume="100.0"), csv_line('""')),
+        "quoted": csv_file(
+            csv_line('"A,""B"""', close='" 1.5e1 "', volume="100.0"), csv_line('""')
+        ),
         "extras": csv_file(
             lines[0] + ",99,junk,surplus", lines[1], header=CSV_HEADER + ",Close,capital_gains"
         ),
-        "spellings": csv_file(*(csv_line(on=1, close=text) for text in ("NaN", "null", "+.5", "5."))),
-        "junk": csv_file(*(csv_line(close=text) for text in ("1d", "0x1p3", "inf", "nan", " ", "1_0"))),
+        "spellings": with_closes("NaN", "null", "+.5", "5."),
+        "junk": with_closes("1d", "0x1p3", "inf", "nan", " ", "1_0"),
         "cut_in_date": good + lines[0][:12],
         "cut_in_numbers": good + lines[0][:31],
         "fraction": csv_file(csv_line(volume=0.5)),
@@ -178,7 +186,7 @@ def _blob_files() -> list[dict]:
     files = [stored_file("no_snapshot", "Raw/2025-06-30_00-00-00.csv", good)]
     for container, content in contents.items():
         files.append(stored_file(container, "raw/2025-06-31_00-00-00.csv", content))
-        files.append(stored_file(container, "raw/2025-06-01_12-00-00.csv", csv_file(csv_line("ÖLD"))))
+        files.append(stored_file(container, "raw/2025-06-01_12-00-00.csv", older))
         files.append(stored_file(container, "tmp/notes.txt", "not a snapshot"))
     return files
 

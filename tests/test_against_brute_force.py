@@ -1,11 +1,10 @@
-"""Iterative and approximate operators, against plain single-machine versions of their definitions."""
+"""Iterative and approximate operators, against plain local versions of their definitions."""
 
 import statistics
 
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from barmill.operators import clipping, correlation, estimates, factor, series, similarity
 from barmill.plans import archive, archive_sql, market_sql
@@ -56,7 +55,8 @@ def test_exponential_metrics(prices):
 
 def test_exponential_metrics_over_many_blocks(spark):
     closes = np.random.default_rng(3).uniform(1, 1000, 12_000)
-    assert_exponential_metrics(builders.table(spark, "stored_prices", builders.series("LONG", closes)))
+    rows = builders.series("LONG", closes)
+    assert_exponential_metrics(builders.table(spark, "stored_prices", rows))
 
 
 def test_clipped_volatility(prices):
@@ -91,7 +91,8 @@ def test_the_eigenvector_converges_when_the_runner_up_is_close():
 def assert_search_finds_true_pairs(prices):
     profiles = local_profiles(prices)
     similarities = (profiles @ profiles.T).rename_axis(None).stack()
-    true = {pair: value for pair, value in similarities.items() if pair[0] < pair[1] and value >= 0.8}
+    close_pairs = similarities[similarities >= 0.8]
+    true = {pair: value for pair, value in close_pairs.items() if pair[0] < pair[1]}
     rows = similarity.similar_tickers(prices).collect()
     found = {(row.ticker_a, row.ticker_b): row.similarity for row in rows}
     assert len(found) == len(rows) >= 0.9 * len(true) > 0
@@ -140,7 +141,8 @@ def test_quantile_estimates_are_within_their_rank_error(prices):
 
 
 def test_cardinality_estimates_are_within_three_percent(spark, data_dir):
-    exact = run_sql(archive_sql.EXACT_ARCHIVE_CARDINALITY, data_dir).sort_by("blob_name").to_pandas()
-    found = archive.approx_archive_cardinality(spark, data_dir).orderBy(F.asc("blob_name")).toPandas()
+    counts = run_sql(archive_sql.EXACT_ARCHIVE_CARDINALITY, data_dir)
+    exact = counts.sort_by("blob_name").to_pandas()
+    found = archive.approx_archive_cardinality(spark, data_dir).orderBy("blob_name").toPandas()
     assert list(found["n_lines"]) == list(exact["n_lines"])
     pd.testing.assert_frame_equal(found, exact, check_exact=False, rtol=0.03)

@@ -12,12 +12,11 @@ def tables(layers):
 def test_a_day_at_the_command_line(spark, odd_dir, tmp_path, database, layers, tables, capsys):
     landing = ["--landing", str(tmp_path)]
     fetch = [*landing, "--data", odd_dir, "--lookback", "1mo"]
+    friday, monday = ([*fetch, "--run-time", f"2025-06-{day}T21:30"] for day in (27, 30))
     gold = ["--gold", layers.gold, "--as-of", "2025-06-30"]
     commands = {
-        "raw/2025-06-27_21-30-00.csv": [
-            *["run", *fetch, *tables, "--tickers", "AAA", "--run-time", "2025-06-27T21:30"]
-        ],
-        "UNKNOWN": ["ingest", *fetch, "--tickers", "TWIN,UNKNOWN", "--run-time", "2025-06-30T21:30"],
+        "raw/2025-06-27_21-30-00.csv": ["run", *friday, *tables, "--tickers", "AAA"],
+        "UNKNOWN": ["ingest", *monday, "--tickers", "TWIN,UNKNOWN"],
         "": ["upsert", *landing, *tables],
         "TWIN": ["report", "movers", *gold],
         "2025-06-30": ["report", "recent", *gold, "--rows", "100"],
@@ -36,7 +35,8 @@ def test_a_day_at_the_command_line(spark, odd_dir, tmp_path, database, layers, t
 
 
 def test_a_failed_run_names_its_step_and_returns_1(odd_dir, tmp_path, tables, caplog):
-    arguments = ["run", "--landing", str(tmp_path), "--data", odd_dir, "--tickers", "UNKNOWN", *tables]
+    fetch = ["--landing", str(tmp_path), "--data", odd_dir, "--tickers", "UNKNOWN"]
+    arguments = ["run", *fetch, *tables]
     assert main(arguments) == 1
     assert "step 'ingest' failed" in caplog.text
 

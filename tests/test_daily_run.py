@@ -1,3 +1,4 @@
+from dataclasses import replace
 from datetime import timedelta
 
 import pandas as pd
@@ -126,14 +127,15 @@ def test_tasks_that_die_while_landing_leave_no_snapshot(spark, source, landing,
     dying = source.feed.withColumn("open", F.raise_error("executor lost").cast("double"))
     with pytest.raises(StepFailed, match="step 'ingest' failed"):
         run_daily(
-            single_watchlist(spark, "AAA"), FeedSource(dying, source.outages), RUN_TIME, landing, stocked
+            single_watchlist(spark, "AAA"), replace(source, feed=dying), RUN_TIME, landing, stocked
         )
     assert landing.snapshot_names() == []
     assert held(spark, stocked) == [[("OLD", 1.0)]] * 2
 
 
 @pytest.mark.parametrize(
-    ("step", "content"), [("extract", "just,a,header"), ("transform", csv_file(csv_line(volume=0.5)))]
+    ("step", "content"),
+    [("extract", "just,a,header"), ("transform", csv_file(csv_line(volume=0.5)))],
 )
 def test_a_failing_step_is_named_and_ends_the_run(
     spark, source, landing, stocked, tmp_path, step, content

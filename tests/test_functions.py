@@ -90,6 +90,10 @@ def test_only_decimal_numbers_parse(spark):
     check(spark, csv_text.parse_number, numbers | others)
 
 
+def all_records(content):
+    return F.transform(csv_text.split_records(content), csv_text.split_fields)
+
+
 def as_csv(records, ending):
     written = io.StringIO()
     csv.writer(written, lineterminator=ending).writerows(records)
@@ -105,9 +109,6 @@ def test_csv_text_round_trips(spark, files):
     contents = [as_csv(records, ending) for records, ending in files]
     expected = [[record for record in records if record] for records, _ in files]
 
-    def all_records(content):
-        return F.transform(csv_text.split_records(content), csv_text.split_fields)
-
     def header(content):
         return csv_text.split_fields(csv_text.first_record(content))
 
@@ -118,7 +119,5 @@ def test_csv_text_round_trips(spark, files):
 def test_long_quoted_fields_and_stray_quotes(spark):
     long_field = 'a""\n,' * 50_000
     content = f'"{long_field}",5" disk\nnext,"cut off'
-    (records,) = evaluate(
-        spark, lambda value: F.transform(csv_text.split_records(value), csv_text.split_fields), [content]
-    )
+    (records,) = evaluate(spark, all_records, [content])
     assert records == [[long_field.replace('""', '"'), '5" disk'], ["next", "cut off"]]

@@ -6,7 +6,6 @@ import urllib.request
 
 import pytest
 from pyspark.errors import PythonException
-from pyspark.sql import functions as F
 
 from barmill.insights import contexts, services
 from barmill.insights.clients import HttpChatClient
@@ -77,7 +76,8 @@ def test_history_columns_fit_their_widest_value(gold):
 
 
 def test_the_client_gets_model_name_system_message_and_cap(spark):
-    model, _ = scripted_model(spark, lambda *call: repr(call), name="small", system_message="Be brief.")
+    settings = {"name": "small", "system_message": "Be brief."}
+    model, _ = scripted_model(spark, lambda *call: repr(call), **settings)
     replies = with_responses(prompts_of(spark, ["Why?", None]), model)
     assert values(replies, "response") == [None, "('small', 'Be brief.', 'Why?', 512)"]
 
@@ -87,7 +87,8 @@ def test_a_failed_call_fails_the_job_or_only_its_row(spark):
         spark, lambda _, __, prompt, ___: str(int(prompt)), attempts=3, first_pause_seconds=0
     )
     replies = with_responses_or_errors(prompts_of(spark, ["1", "x"]), model).collect()
-    assert [(row.response, bool(row.error)) for row in sorted(replies)] == [("1", False), (None, True)]
+    outcomes = [(row.response, bool(row.error)) for row in sorted(replies)]
+    assert outcomes == [("1", False), (None, True)]
     assert calls.value == 1 + 3
     with pytest.raises(PythonException, match="invalid literal"):
         with_responses(prompts_of(spark, ["x"]), model).collect()
@@ -95,7 +96,7 @@ def test_a_failed_call_fails_the_job_or_only_its_row(spark):
 
 def test_deep_dives_cost_one_call_per_ticker_with_data(spark, gold):
     asked = enumerate(["A", "A", "A", "UNKNOWN", None])
-    requests = [{"request_id": number, "kind": "deep_dive", "ticker": name} for number, name in asked]
+    requests = [{"request_id": key, "kind": "deep_dive", "ticker": name} for key, name in asked]
     model, calls = scripted_model(spark, lambda *_: "Looks fine.")
     dives = services.dive_into_tickers(table(spark, "insight_requests", requests), gold, model)
     assert [row.response or row.message for row in sorted(dives.collect())] == [
@@ -123,7 +124,8 @@ def test_a_stopped_batch_resumes_without_resending(spark, database):
 
 
 def test_a_reply_that_misquotes_a_figure_is_replaced(spark, gold):
-    replies = ["1. A closed at $110.00; volatility is about 14.1%.", "A gained 42.5% to $110.00.", " "]
+    faithful = "1. A closed at $110.00; volatility is about 14.1%."
+    replies = [faithful, "A gained 42.5% to $110.00.", " "]
     requests = [
         *({"kind": "question", "watchlist_id": 1, "question": reply} for reply in replies),
         {"kind": "deep_dive", "ticker": "UNKNOWN"},

@@ -38,7 +38,10 @@ def test_the_newest_snapshot_is_the_greatest_complete_name(landing, put):
 
 
 def test_columns_bind_by_normalized_name(landing, put):
-    header = "Ticker,Extra Field,Close,Stock Splits,close,date,open,high,low,volume,dividends,Ingested At"
+    header = (
+        "Ticker,Extra Field,Close,Stock Splits,close,date,open,high,low,volume,dividends,"
+        "Ingested At"
+    )
     put("raw/manual copy [1].csv", f'{header}\r\nNA,"x,""y""",5,N/A,6,,1,2,1,100.0,,\r\n\r\n')
     lines = landing.read(landing.newest_name())
     columns = ("ticker", "close", "stock_splits", "volume", "date", "capital_gains", "fault")
@@ -64,7 +67,8 @@ def test_line_order_survives_splits_and_parts(spark, landing, put, database):
         assert values(clean(landing.read("raw/1.csv")), "close") == [400]
         assert archive_snapshots(spark, landing, archive) == ["raw/1.csv", "raw/2.csv"]
     assert archive_snapshots(spark, landing, archive) == []
-    assert values(warehouse.read(spark, archive), "line_id", "close") == [(n, n) for n in range(1, 501)]
+    archived = values(warehouse.read(spark, archive), "line_id", "close")
+    assert archived == [(number, number) for number in range(1, 501)]
 
 
 def test_a_folder_of_deployments_reads_as_stored_files(spark, tmp_path, put):

@@ -19,7 +19,8 @@ def skewed(spark):
     """A third of the rows have one key, and a third have one value."""
     random = np.random.default_rng(5)
     size = 6000
-    spread = np.concatenate([random.standard_cauchy(size // 2), 1 + random.random(size // 2) * 1e-9])
+    wide, narrow = random.standard_cauchy(size // 2), 1 + random.random(size // 2) * 1e-9
+    spread = np.concatenate([wide, narrow])
     frame = {
         "ticker": [f"T{number}" for number in range(size)],
         "key": np.where(random.random(size) < 1 / 3, 0, random.integers(1, 40, size)),
@@ -31,13 +32,17 @@ def skewed(spark):
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_salted_join_equals_a_plain_one(spark, skewed, how):
     crowded = skewed.withColumn("key", F.nullif("key", F.lit(1)))
-    other = spark.createDataFrame([(0, "a"), (0, "b"), (2, "c"), (None, "d")], "key LONG, label STRING")
+    labels = [(0, "a"), (0, "b"), (2, "c"), (None, "d")]
+    other = spark.createDataFrame(labels, "key LONG, label STRING")
     salted = salted_join(crowded, other, ["key"], spread_by=["ticker"], how=how, rows_per_slice=50)
     assert_same_rows(salted, crowded.join(other, "key", how))
 
 
 def test_a_salted_join_spreads_the_hot_key(spark, skewed):
-    no_shortcuts = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    no_shortcuts = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.enabled": "false",
+    }
     with settings_of(spark, no_shortcuts):
         sizes = skewed.groupBy("key").count()
         joined = salted_join(skewed, sizes, ["key"], spread_by=["ticker"], rows_per_slice=200)
@@ -54,7 +59,8 @@ def test_a_side_is_broadcast_only_below_its_size_limit(spark, skewed):
 
 def test_positions_over_many_partitions_equal_row_numbers(spark, skewed):
     order = (F.desc("value"), "ticker")
-    expected = skewed.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("long"))
+    row_number = F.row_number().over(Window.orderBy(*order))
+    expected = skewed.withColumn("position", row_number.cast("long"))
     with settings_of(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         assert_same_rows(with_position(skewed, *order), expected)
 

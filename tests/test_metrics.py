@@ -31,7 +31,10 @@ def test_peak_and_current_summaries_differ(small_gold):
     figures = ("ticker", "latest_close", "latest_volatility", "trend", "position")
     peaks = reports.rank_by_return(reports.peak_summary(small_gold))
     current = reports.rank_by_return(reports.current_summary(small_gold))
-    assert values(peaks, *figures) == [("A", 110, 14.1421, "Bearish", 1), ("B", 50, None, "Bearish", 2)]
+    assert values(peaks, *figures) == [
+        ("A", 110, 14.1421, "Bearish", 1),
+        ("B", 50, None, "Bearish", 2),
+    ]
     assert values(current, *figures) == [("A", 99, 10, "Bearish", 1), ("B", 50, None, "Bearish", 2)]
 
 

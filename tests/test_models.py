@@ -67,9 +67,12 @@ def test_the_volatility_forecast_beats_both_baselines_on_later_dates(prices):
 def test_later_prices_change_no_earlier_prediction(prices, backtest, prediction):
     is_later = F.col("date") > F.lit(date(2025, 4, 1))
     scale = F.when(is_later, F.dayofmonth("date")).otherwise(1)
-    altered = prices.withColumns({name: F.col(name) * scale for name in ("close", "high", "volume")})
+    scaled = {name: F.col(name) * scale for name in ("close", "high", "volume")}
+    altered = prices.withColumns(scaled)
     before, after = (
-        backtest(rows, TRAINING_CUTOFF).predictions.where(~is_later).select("ticker", "date", prediction)
+        backtest(rows, TRAINING_CUTOFF)
+        .predictions.where(~is_later)
+        .select("ticker", "date", prediction)
         for rows in (prices, altered)
     )
     assert_same_rows(after, before)
@@ -121,7 +124,8 @@ def test_planted_faults_are_the_suspicious_bars(spark):
         for number in range(30)
     }
     for row in (row for rows in tickers.values() for row in rows):
-        row.update(volume=int(random.lognormal(12, 0.3)), high=row["close"] * random.uniform(1, 1.03))
+        row["volume"] = int(random.lognormal(12, 0.3))
+        row["high"] = row["close"] * random.uniform(1, 1.03)
     tickers["T0"][50].update({price: tickers["T0"][50][price] * 100 for price in PRICE_COLUMNS})
     tickers["T1"][-1].update({price: tickers["T1"][-1][price] / 100 for price in PRICE_COLUMNS})
     tickers["T2"][9].update(high=tickers["T2"][9]["close"] * 0.99)

@@ -1,6 +1,7 @@
 """Streaming jobs, batch by batch. Each batch is a restart from saved progress."""
 
 import itertools
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -107,7 +108,8 @@ def test_a_container_follows_its_newest_loadable_file(spark, feeder, main, side)
     deliver = feeder("blob_files", lambda stream: silver.refresh_from_files(stream, main, side))
     deliver(snapshot("east", 2, csv_line("TWO")), snapshot("west", 1, csv_line("ONE")))
     deliver(snapshot("east", 1, csv_line("ONE")), snapshot("east", 9, csv_line(close="oops")))
-    assert values(warehouse.read(spark, main), "container", "ticker") == [("east", "TWO"), ("west", "ONE")]
+    held = values(warehouse.read(spark, main), "container", "ticker")
+    assert held == [("east", "TWO"), ("west", "ONE")]
     deliver(snapshot("east", 3, csv_line("THREE")), snapshot("west", 2))
     assert values(warehouse.read(spark, main), "container", "ticker") == [("east", "THREE")]
     rejected = warehouse.read(spark, side).dropna()
@@ -119,7 +121,8 @@ def test_gold_equals_the_metrics_of_all_bars_so_far(spark, feeder, main):
     sparse = series("B", [20 + number % 5 for number in range(40)], start=-3000, step=80)
     deliver = feeder("stored_prices", lambda stream: gold.maintain_metrics(stream, main))
     seen = []
-    for batch in (daily[1:20] + daily[21:290] + sparse[:-1], daily[290:] + sparse[-1:], daily[:21:20]):
+    late = [daily[0], daily[20]]
+    for batch in (daily[1:20] + daily[21:290] + sparse[:-1], daily[290:] + sparse[-1:], late):
         deliver(*batch)
         seen += batch
         expected = to_gold(table(spark, "stored_prices", seen))
@@ -146,7 +149,8 @@ def test_each_crossing_alerts_once_in_the_batch_of_its_bar(spark, feeder, tmp_pa
     raised = []
     for batch in (bars[:35], bars[35:36], bars[36:]):
         deliver(*reversed(batch))
-        raised.append(values(spark.read.schema(alerts.ALERT_SCHEMA).parquet(folder), "date", "trend"))
+        written = spark.read.schema(alerts.ALERT_SCHEMA).parquet(folder)
+        raised.append(values(written, "date", "trend"))
     up, down = (day(35), "Bullish"), (day(38), "Bearish")
     assert raised == [[], [up], [up, down]]
 
@@ -155,8 +159,10 @@ def test_ingestion_counts_grow_with_each_batch(spark, feeder, main, side):
     deliver = feeder("bronze_bars", lambda stream: monitors.monitor_ingestion(stream, main, side))
     deliver(line(1), line(2, ticker=None), line(3, ingested_at="pending"))
     assert values(warehouse.read(spark, main), "n_lines", "n_tickers", "n_bad") == [(2, 1, 1)]
-    deliver(line(4), line(5, ticker=None), line(6, "BBB"), line(7, ingested_at="2020-01-01 00:00:00"))
-    assert values(warehouse.read(spark, main), "n_lines", "n_tickers", "n_bad") == [(1, 1, 0), (5, 2, 2)]
+    years_late = line(7, ingested_at="2020-01-01 00:00:00")
+    deliver(line(4), line(5, ticker=None), line(6, "BBB"), years_late)
+    counts = values(warehouse.read(spark, main), "n_lines", "n_tickers", "n_bad")
+    assert counts == [(1, 1, 0), (5, 2, 2)]
 
 
 def test_a_redelivered_request_counts_once(spark, feeder, main, side):
@@ -185,7 +191,8 @@ def test_only_new_answerable_requests_reach_the_model(spark, feeder, main):
         {"request_id": 2, "kind": "deep_dive", "ticker": "UNKNOWN"},
         {"request_id": 3, "kind": "deep_dive", "ticker": "A"},
     ]
-    deliver = feeder("insight_requests", lambda rows: serving.serve_insights(rows, lookup, main, model))
+    job = partial(serving.serve_insights, briefings=lookup, results_table=main, model=model)
+    deliver = feeder("insight_requests", job)
     deliver(*requests[:2], requests[0])
     deliver(*requests)
     assert values(warehouse.read(spark, main), "request_id", "status", "response") == [

@@ -37,7 +37,9 @@ def test_a_rebuild_keeps_nothing_of_the_old_content(spark, stored, layers):
         assert values(warehouse.read(spark, layers.gold), "daily_return_pct") == [None, 10.0]
 
 
-@pytest.mark.parametrize(("lines", "message"), [([], "no file under raw/"), (MALFORMED, "malformed")])
+@pytest.mark.parametrize(
+    ("lines", "message"), [([], "no file under raw/"), (MALFORMED, "malformed")]
+)
 def test_a_failed_rebuild_leaves_both_tables(spark, stored, layers, lines, message):
     with pytest.raises(Exception, match=message):
         rebuild_from_archive(table(spark, "bronze_bars", lines), layers)
@@ -104,7 +106,8 @@ def test_a_broken_file_fails_only_its_own_container(spark, layers, database):
     ]
     failures = f"{database}.failures"
     assert deployments.rebuild_containers(table(spark, "blob_files", files), layers, failures) == 2
-    assert values(warehouse.read(spark, layers.gold), "container", "ma_7") == [("east", 10), ("west", 20)]
+    gold = warehouse.read(spark, layers.gold)
+    assert values(gold, "container", "ma_7") == [("east", 10), ("west", 20)]
     assert values(warehouse.read(spark, failures), "container", "reason") == [
         ("idle", "no_snapshot"),
         ("junk", "bad_number"),
@@ -120,9 +123,10 @@ def test_extraction_reports_containers_without_a_snapshot(spark, caplog):
 
 
 def test_compaction_adds_each_file_once(spark, database):
-    files = [stored_file("east", f"raw/{n}.csv", csv_file(csv_line(), csv_line())) for n in range(3)]
+    content = csv_file(csv_line(), csv_line())
+    files = [stored_file("east", f"raw/{number}.csv", content) for number in range(3)]
     added = [
-        deployments.compact_archive(table(spark, "blob_files", files[:count]), f"{database}.archive")
+        deployments.compact_archive(table(spark, "blob_files", files[:count]), f"{database}.lines")
         for count in (2, 3, 3)
     ]
     assert added == [4, 2, 0]
