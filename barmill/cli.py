@@ -41,7 +41,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
     try:
-        options.command(SparkSession.builder.appName("barmill").getOrCreate(), options)
+        spark = SparkSession.builder.appName("barmill").getOrCreate()
+        for layer in ("silver", "gold"):
+            if layer in options:
+                warehouse.reattach(spark, getattr(options, layer))
+        options.command(spark, options)
     except Exception as error:
         log.error("%s", error, exc_info=options.traceback)
         return 1

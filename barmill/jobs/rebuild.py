@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
 from typing import Self, TypeVar
@@ -60,11 +61,16 @@ def stage_gold(
 ) -> StagedTable:
     """Derive the next content of a Gold table from staged Silver, and verify that the two agree.
 
-    Silver is bucketed by its series, so computing and writing Gold takes no shuffle.
+    Silver is bucketed by its series, so computing and writing Gold takes no shuffle. On a failure,
+    both are discarded.
     """
-    metrics = to_gold(warehouse.read(spark, silver.name), by)
-    gold = warehouse.stage(metrics, table, bucket_by=[*by, "ticker"])
-    verify_layers(spark, Layers(silver.name, gold.name), by)
+    with ExitStack() as on_failure:
+        on_failure.callback(warehouse.discard, spark, silver)
+        metrics = to_gold(warehouse.read(spark, silver.name), by)
+        gold = warehouse.stage(metrics, table, bucket_by=[*by, "ticker"])
+        on_failure.callback(warehouse.discard, spark, gold)
+        verify_layers(spark, Layers(silver.name, gold.name), by)
+        on_failure.pop_all()
     return gold
 
 

@@ -4,6 +4,7 @@ A window over all tickers would sort them in a single task. Here the order is cu
 are numbered within their range, and each range is shifted by the size of those before it.
 """
 
+import json
 import math
 from collections.abc import Sequence
 
@@ -27,13 +28,15 @@ def with_position(rows: DataFrame, *order: Column | str) -> DataFrame:
                 {"_range": F.spark_partition_id(), "_slot": F.monotonically_increasing_id()}
             )
         )
-    # One row per partition, which bounds both the window and the broadcast.
-    sizes = ordered.groupBy("_range").agg(F.count("*").alias("size"), F.max("_slot").alias("last"))
-    last_position = F.sum("size").over(Window.orderBy("_range"))
-    shifts = sizes.select("_range", (last_position - F.col("last")).alias("_shift"))
-    return ordered.join(F.broadcast(shifts), "_range").select(
-        *rows.columns, (F.col("_slot") + F.col("_shift")).alias("position")
-    )
+    # Slots are consecutive within a partition, so one number per partition makes them positions.
+    ranges = ordered.groupBy("_range").agg(F.count("*"), F.max("_slot")).collect()
+    shifts, last_position = [0] * (max((row[0] for row in ranges), default=0) + 1), 0
+    for index, size, last_slot in sorted(ranges):
+        last_position += size
+        shifts[index] = last_position - last_slot
+    # As JSON the list enters the plan as one constant, however many partitions there are.
+    shift = F.get(F.from_json(F.lit(json.dumps(shifts)), "array<bigint>"), "_range")
+    return ordered.select(*rows.columns, (F.col("_slot") + shift).alias("position"))
 
 
 def with_rank(

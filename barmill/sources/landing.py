@@ -7,12 +7,14 @@ while writing is never read.
 
 import math
 import uuid
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from barmill.functions.csv_text import header_names
+from barmill.functions.csv_text import header_names, split_fields
 from barmill.functions.snapshots import SNAPSHOT_PREFIX, NoSnapshotError, snapshot_time
 from barmill.runtime import task_slots
 from barmill.schemas import BRONZE_COLUMNS, LINE_ORDER_COLUMNS, SILVER_COLUMNS
@@ -61,7 +63,7 @@ class LandingFolder:
         """The complete snapshots with their run times and numbers of lines, the newest marked."""
         is_latest = F.col("blob_name") == self.newest_name()
         counts = (
-            self._records(name, n_fields=1).agg(
+            self._records(name, self._header(name)[0]).agg(
                 F.lit(name).alias("blob_name"), F.count("*").alias("n_lines")
             )
             for name in self.snapshot_names()
@@ -99,7 +101,7 @@ class LandingFolder:
 
         Raises ``ValueError`` if the header lacks a column that Silver needs.
         """
-        names = self._column_names(name)
+        header, names = self._header(name)
         missing = sorted(set(SILVER_COLUMNS) - set(names))
         if missing:
             raise ValueError(f"{name} lacks the columns {', '.join(missing)}")
@@ -113,7 +115,7 @@ class LandingFolder:
             order = [field(column).cast("bigint").alias(column) for column in LINE_ORDER_COLUMNS]
         else:
             order = _position_in_files()
-        return self._records(name, len(names)).select(
+        return self._records(name, header).select(
             F.struct(*order).alias("line_id"),
             *(field(column).alias(column) for column in BRONZE_COLUMNS),
         )
@@ -122,18 +124,31 @@ class LandingFolder:
         """A snapshot as Bronze lines, ready for cleaning."""
         return parse_numbers(self.read_fields(name))
 
-    def _column_names(self, name: str) -> list[str]:
+    def _header(self, name: str) -> tuple[list[str], list[str]]:
+        """A snapshot's column names as they are written, and normalized."""
         text = self._spark.read.text((self._root / name).pattern())
-        header = text.where(F.col("value") != "").select(header_names(F.col("value"))).first()
-        return header[0] if header else []
+        first_line = text.where(F.col("value") != "").select(
+            split_fields(F.col("value")), header_names(F.col("value"))
+        )
+        return first_line.first() or ([], [])
 
-    def _records(self, name: str, n_fields: int) -> DataFrame:
+    def _records(self, name: str, header: Sequence[str]) -> DataFrame:
+        """A snapshot's records as text, in the columns ``field_0``, ``field_1`` and so on."""
         snapshot = self._root / name
-        schema = ", ".join(f"field_{index} STRING" for index in range(n_fields))
-        # Parts are small enough to be read whole, which lets a quoted field span lines. A single
-        # file can be of any size and must stay splittable.
-        reader = self._spark.read.options(**_READ_OPTIONS, multiLine=not snapshot.is_file())
-        return reader.csv(snapshot.pattern(), schema)
+        numbered = [f"field_{index}" for index in range(len(header))]
+        # Given the header's own names, Spark fails on a part that has others. It cannot be given
+        # a name twice.
+        can_check = len({column.lower() for column in header}) == len(header) and all(header)
+        columns = header if can_check else numbered
+        records = self._spark.read.options(**_READ_OPTIONS).csv(
+            snapshot.pattern(),
+            StructType([StructField(column, StringType()) for column in columns]),
+            enforceSchema=not can_check,
+            # Parts are small enough to be read whole, which lets a quoted field span lines. A
+            # single file can be of any size and must stay splittable.
+            multiLine=not snapshot.is_file(),
+        )
+        return records.toDF(*numbered)
 
     def _all_names(self) -> list[str]:
         children = (self._root / SNAPSHOT_PREFIX).child_names()

@@ -49,8 +49,14 @@ class StoragePath:
         if target.exists() or not self._system.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")
 
+    def make_folder(self) -> None:
+        """Create this folder and its parents, unless they exist."""
+        if not self._system.mkdirs(self._path):
+            raise OSError(f"could not create {self}")
+
     def make_temporary_folder(self) -> None:
         """Create a folder that is removed when the application ends. Fails if the path is taken."""
-        if self.exists() or not self._system.mkdirs(self._path):
-            raise OSError(f"could not create {self}")
+        if self.exists():
+            raise FileExistsError(str(self))
+        self.make_folder()
         self._system.deleteOnExit(self._path)

@@ -6,15 +6,21 @@ or the new, and a job that fails before publishing leaves the table as it was. T
 for readers that still use them; removing them is left to the storage's retention policy.
 """
 
+import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from barmill.runtime import scratch_folder, task_slots
+from barmill.sources.storage import StoragePath
+
+PUBLISHED_MARKER = "_PUBLISHED"
+_VERSION_SUFFIX = r"__\d{20}_[0-9a-f]{8}"
 
 
 class MissingTableError(LookupError):
@@ -27,7 +33,6 @@ class StagedTable:
 
     target: str
     name: str
-    location: str
     n_rows: int
 
 
@@ -41,13 +46,20 @@ def scratch_database(spark: SparkSession) -> str:
 def create_if_absent(
     spark: SparkSession, table: str, schema: str, partition_column: str | None = None
 ) -> None:
-    """Create an empty table unless it exists. An overwrite replaces only the partitions written."""
+    """Create a table unless it exists. An overwrite replaces only the partitions written.
+
+    The table takes over the files that an earlier application left in its folder.
+    """
+    if spark.catalog.tableExists(table):
+        return
     fields = [(field.name, field.dataType.simpleString()) for field in StructType.fromDDL(schema)]
     definition = f"({_column_definitions(fields)}) USING parquet"
     if partition_column:
         definition += " OPTIONS (partitionOverwriteMode 'dynamic')"
         definition += f" PARTITIONED BY ({_quoted(partition_column.upper())})"
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {sql_name(table)} {definition}")
+    _create(spark, table, definition)
+    if partition_column:
+        spark.catalog.recoverPartitions(table)
 
 
 def read(spark: SparkSession, table: str) -> DataFrame:
@@ -59,6 +71,11 @@ def read(spark: SparkSession, table: str) -> DataFrame:
     return rows.toDF(*(name.lower() for name in rows.columns))
 
 
+def unseen(rows: DataFrame, table: str, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys a table does not have yet. Only its key columns are read."""
+    return rows.join(read(rows.sparkSession, table), list(keys), "left_anti")
+
+
 def prepare_for_sink(rows: DataFrame) -> DataFrame:
     """Upper-case the column names and spell dates as ``yyyy-MM-dd``, as bulk loaders expect."""
     dates = [field.name for field in rows.schema if isinstance(field.dataType, DateType)]
@@ -66,6 +83,37 @@ def prepare_for_sink(rows: DataFrame) -> DataFrame:
     return with_text_dates.toDF(*(name.upper() for name in rows.columns))
 
 
+def align_to_table(rows: DataFrame, table: str) -> DataFrame:
+    """Give rows the order and types of a table's columns. Names must match, but for case."""
+    columns = rows.sparkSession.table(table).schema
+    unmatched = {name.upper() for name in rows.columns} ^ {name.upper() for name in columns.names}
+    if unmatched:
+        raise ValueError(f"rows and table {table} differ in the columns {sorted(unmatched)}")
+    return rows.select(
+        *(F.col(_quoted(field.name)).cast(field.dataType).alias(field.name) for field in columns)
+    )
+
+
+def append(rows: DataFrame, table: str) -> int:
+    """Add rows to an existing table, matching columns by name. Returns the number loaded."""
+    spark = rows.sparkSession
+    _require(spark, table)
+    aligned = align_to_table(rows, table)
+    layout = _describe(spark, table)
+    if "Num Buckets" in layout:
+        # One task per bucket writes one file. Spark skips this shuffle if the rows already lie so.
+        bucket_columns = layout["Bucket Columns"].strip("[]").split(", ")
+        aligned = aligned.repartition(int(layout["Num Buckets"]), *bucket_columns)
+    written = Observation()
+    aligned.observe(written, F.count("*").alias("n_rows")).write.insertInto(table)
+    return written.get["n_rows"]
+
+
+def append_unseen(rows: DataFrame, table: str, keys: Sequence[str]) -> int:
+    """An :func:`append` that adds nothing when it is repeated."""
+    return append(unseen(rows, table, keys), table)
+
+
 def stage(rows: DataFrame, table: str, bucket_by: Sequence[str] = ()) -> StagedTable:
     """Write the next content of ``table`` without changing what its readers see.
 
@@ -74,11 +122,6 @@ def stage(rows: DataFrame, table: str, bucket_by: Sequence[str] = ()) -> StagedT
     lacks; columns that only the table has are null in the new content.
     """
     spark = rows.sparkSession
-    name = f"{table}__{uuid.uuid4().hex[:12]}"
-    database, _, short_name = name.rpartition(".")
-    home = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
-    location = f"{home}/{short_name}"
-
     if spark.catalog.tableExists(table):
         if "# Partition Information" in _describe(spark, table):
             raise ValueError(f"{table} is partitioned and cannot be replaced in one move")
@@ -88,26 +131,32 @@ def stage(rows: DataFrame, table: str, bucket_by: Sequence[str] = ()) -> StagedT
         if bucket_by:
             columns = ", ".join(_quoted(column.upper()) for column in bucket_by)
             definition += f" CLUSTERED BY ({columns}) INTO {task_slots(spark)} BUCKETS"
-    spark.sql(f"CREATE TABLE {sql_name(name)} {definition} LOCATION ?", args=[location])
 
+    name = f"{table}__{datetime.now(UTC):%Y%m%d%H%M%S%f}_{uuid.uuid4().hex[:8]}"
+    _create(spark, name, definition)
     try:
         _add_missing_columns(name, rows)
-        n_rows = append(_with_blank_columns(rows, name), name)
+        return StagedTable(table, name, append(_with_blank_columns(rows, name), name))
     except Exception:
         _unregister(spark, name)
         raise
-    return StagedTable(table, name, location, n_rows)
 
 
 def publish(spark: SparkSession, staged: StagedTable) -> None:
     """Make staged content the content of its target table."""
-    target = sql_name(staged.target)
-    if not spark.catalog.tableExists(staged.target):
+    folder, target = _folder(spark, staged.name), sql_name(staged.target)
+    if spark.catalog.tableExists(staged.target):
+        _add_missing_columns(staged.target, spark.table(staged.name))
+        spark.sql(f"ALTER TABLE {target} SET LOCATION ?", args=[str(folder)])
+        spark.catalog.refreshTable(staged.target)
+        _unregister(spark, staged.name)
+    else:
         spark.sql(f"ALTER TABLE {sql_name(staged.name)} RENAME TO {target}")
-        return
-    _add_missing_columns(staged.target, spark.table(staged.name))
-    spark.sql(f"ALTER TABLE {target} SET LOCATION ?", args=[staged.location])
-    spark.catalog.refreshTable(staged.target)
+    (folder / PUBLISHED_MARKER).touch()
+
+
+def discard(spark: SparkSession, staged: StagedTable) -> None:
+    """Give up staged content. Its target stays as it is."""
     _unregister(spark, staged.name)
 
 
@@ -118,45 +167,25 @@ def replace(rows: DataFrame, table: str, bucket_by: Sequence[str] = ()) -> int:
     return staged.n_rows
 
 
-def append(rows: DataFrame, table: str) -> int:
-    """Add rows to an existing table, matching columns by name. Returns the number loaded."""
-    spark = rows.sparkSession
-    _require(spark, table)
-    aligned = align_to_table(rows, table)
-    layout = _describe(spark, table)
-    if "Num Buckets" in layout:
-        # One task per bucket writes one file. Spark skips this shuffle if the rows already lie so.
-        bucket_columns = layout["Bucket Columns"].strip("[]").split(", ")
-        aligned = aligned.repartition(int(layout["Num Buckets"]), *bucket_columns)
-    written = Observation()
-    aligned.observe(written, F.count("*").alias("n_rows")).write.insertInto(table)
-    return written.get["n_rows"]
-
-
-def unseen(rows: DataFrame, table: str, keys: Sequence[str]) -> DataFrame:
-    """The rows whose keys a table does not have yet. Only its key columns are read."""
-    return rows.join(read(rows.sparkSession, table), list(keys), "left_anti")
-
-
-def append_unseen(rows: DataFrame, table: str, keys: Sequence[str]) -> int:
-    """An :func:`append` that adds nothing when it is repeated."""
-    return append(unseen(rows, table, keys), table)
-
-
 def truncate(spark: SparkSession, table: str) -> None:
     """Leave an existing table with its columns and no rows."""
     replace(read(spark, table).limit(0), table)
 
 
-def align_to_table(rows: DataFrame, table: str) -> DataFrame:
-    """Give rows the order and types of a table's columns. Names must match, but for case."""
-    columns = rows.sparkSession.table(table).schema
-    unmatched = {name.upper() for name in rows.columns} ^ {name.upper() for name in columns.names}
-    if unmatched:
-        raise ValueError(f"rows and table {table} differ in the columns {sorted(unmatched)}")
-    return rows.select(
-        *(F.col(_quoted(field.name)).cast(field.dataType).alias(field.name) for field in columns)
-    )
+def reattach(spark: SparkSession, table: str) -> None:
+    """Register a table's last published content in a catalog that has forgotten the table.
+
+    Without a metastore, Spark's catalog lasts only as long as the application.
+    """
+    if spark.catalog.tableExists(table):
+        return
+    home, short_name = _home(spark, table)
+    version = re.compile(re.escape(short_name) + _VERSION_SUFFIX)
+    for name in filter(version.fullmatch, reversed(home.child_names())):
+        if (home / name / PUBLISHED_MARKER).exists():
+            statement = f"CREATE TABLE {sql_name(table)} USING parquet LOCATION ?"
+            spark.sql(statement, args=[str(home / name)])
+            return
 
 
 def sql_name(table: str) -> str:
@@ -164,8 +193,27 @@ def sql_name(table: str) -> str:
     return ".".join(map(_quoted, table.split(".")))
 
 
-def _column_definitions(columns: Sequence[tuple[str, str]]) -> str:
-    return ", ".join(f"{_quoted(name.upper())} {kind}" for name, kind in columns)
+def _home(spark: SparkSession, table: str) -> tuple[StoragePath, str]:
+    """The folder of a table's database, and the table's name within that database."""
+    database, _, short_name = table.rpartition(".")
+    location = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
+    return StoragePath(spark, location), short_name.lower()
+
+
+def _folder(spark: SparkSession, table: str) -> StoragePath:
+    home, short_name = _home(spark, table)
+    return home / short_name
+
+
+def _create(spark: SparkSession, table: str, definition: str) -> None:
+    folder = _folder(spark, table)
+    folder.make_folder()
+    spark.sql(f"CREATE TABLE {sql_name(table)} {definition} LOCATION ?", args=[str(folder)])
+
+
+def _unregister(spark: SparkSession, staging_table: str) -> None:
+    # A table with a location of its own is external: dropping it leaves its files alone.
+    spark.sql(f"DROP TABLE {sql_name(staging_table)}")
 
 
 def _require(spark: SparkSession, table: str) -> None:
@@ -173,6 +221,11 @@ def _require(spark: SparkSession, table: str) -> None:
         raise MissingTableError(f"table {table} does not exist")
 
 
+def _describe(spark: SparkSession, table: str) -> dict[str, str]:
+    details = spark.sql(f"DESCRIBE TABLE EXTENDED {sql_name(table)}").collect()
+    return {detail.col_name: detail.data_type for detail in details}
+
+
 def _columns_only_in(rows: DataFrame, other: DataFrame) -> list[tuple[str, str]]:
     shared = {name.upper() for name in other.columns}
     return [(name, kind) for name, kind in rows.dtypes if name.upper() not in shared]
@@ -180,8 +233,7 @@ def _columns_only_in(rows: DataFrame, other: DataFrame) -> list[tuple[str, str]]
 
 def _add_missing_columns(table: str, rows: DataFrame) -> None:
     spark = rows.sparkSession
-    missing = _columns_only_in(rows, spark.table(table))
-    if missing:
+    if missing := _columns_only_in(rows, spark.table(table)):
         spark.sql(f"ALTER TABLE {sql_name(table)} ADD COLUMNS ({_column_definitions(missing)})")
 
 
@@ -190,14 +242,8 @@ def _with_blank_columns(rows: DataFrame, table: str) -> DataFrame:
     return rows.withColumns({name: F.lit(None).cast(kind) for name, kind in blank})
 
 
-def _unregister(spark: SparkSession, staging_table: str) -> None:
-    # A table with a location of its own is external: dropping it leaves its files alone.
-    spark.sql(f"DROP TABLE {sql_name(staging_table)}")
-
-
-def _describe(spark: SparkSession, table: str) -> dict[str, str]:
-    details = spark.sql(f"DESCRIBE TABLE EXTENDED {sql_name(table)}").collect()
-    return {detail.col_name: detail.data_type for detail in details}
+def _column_definitions(columns: Sequence[tuple[str, str]]) -> str:
+    return ", ".join(f"{_quoted(name.upper())} {kind}" for name, kind in columns)
 
 
 def _quoted(name: str) -> str:

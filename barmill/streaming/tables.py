@@ -79,10 +79,7 @@ class LiveTable:
         )
         # An overwrite does not touch a partition for which it has no rows.
         for emptied in set(partitions) - set(written.get["partitions"]):
-            rows.sparkSession.sql(
-                f"ALTER TABLE {warehouse.sql_name(self.name)} "
-                f"DROP IF EXISTS PARTITION ({column} = {emptied})"
-            )
+            self._empty(rows.sparkSession, emptied)
 
     def upsert(self, rows: DataFrame) -> list[int]:
         """Insert rows, or replace those with their keys. Returns the partitions touched.
@@ -96,3 +93,10 @@ class LiveTable:
         others = held.select("*", key).join(rows.select(key), "_key", "left_anti").drop("_key")
         self.overwrite(partitions, others.unionByName(rows))
         return partitions
+
+    def _empty(self, spark: SparkSession, partition: int) -> None:
+        spark.sql(
+            f"INSERT OVERWRITE {warehouse.sql_name(self.name)} "
+            f"PARTITION ({self.partitioning.column} = {partition}) TABLE {{no_rows}}",
+            no_rows=spark.createDataFrame([], self.schema),
+        )

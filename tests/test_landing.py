@@ -57,6 +57,14 @@ def test_a_lacking_column_or_junk_in_a_number_is_an_error(landing, put):
         clean(landing.read("raw/2.csv")).collect()
 
 
+def test_parts_with_different_headers_are_an_error(landing, put):
+    swapped = CSV_HEADER.replace("open,high", "high,open")
+    put("raw/1.csv/part-0.csv", csv_file(csv_line()))
+    put("raw/1.csv/part-1.csv", csv_file(csv_line(), header=swapped))
+    with pytest.raises(Exception, match="header does not conform"):
+        landing.read("raw/1.csv").collect()
+
+
 def test_line_order_survives_splits_and_parts(spark, landing, put, database):
     put("raw/1.csv", csv_file(*(csv_line(close=number) for number in range(1, 401))))
     put("raw/2.csv/part-0.csv", csv_file(csv_line(close=401)))

@@ -78,3 +78,21 @@ def test_truncating_keeps_the_columns(spark, prices, name):
     warehouse.truncate(spark, name)
     assert closes(spark, name) == []
     assert warehouse.read(spark, name).dtypes == prices.dtypes
+
+
+def test_a_forgotten_table_returns_with_its_last_published_content(spark, prices, name):
+    warehouse.replace(prices.where("close > 1"), name)
+    warehouse.stage(prices.where("close > 2"), name)
+    warehouse.replace(prices, f"{name}__other")
+    spark.sql(f"DROP TABLE {name}")
+    warehouse.reattach(spark, name)
+    assert closes(spark, name) == [2, 3]
+
+
+def test_a_recreated_table_takes_over_its_partitions(spark, database):
+    name, schema = f"{database}.monthly", "close DOUBLE, month INT"
+    warehouse.create_if_absent(spark, name, schema, "month")
+    warehouse.append(spark.createDataFrame([(1.0, 1), (2.0, 2)], schema), name)
+    spark.sql(f"DROP TABLE {name}")
+    warehouse.create_if_absent(spark, name, schema, "month")
+    assert closes(spark, name) == [1, 2]
