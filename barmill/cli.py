@@ -22,15 +22,32 @@ from barmill.operators import reports
 from barmill.plans import inputs, named_queries
 from barmill.runtime import checkpoint
 from barmill.sources import warehouse
-from barmill.sources.datasets import read_input
+from barmill.sources.datasets import read_arrivals, read_input
 from barmill.sources.landing import LandingFolder
 from barmill.sources.quotes import ProviderSource, QuoteSource
 from barmill.sources.watchlists import members, single_watchlist
+from barmill.streaming.alerts import append_alerts
+from barmill.streaming.gold import maintain_metrics
+from barmill.streaming.monitors import monitor_demand, monitor_ingestion
+from barmill.streaming.quotes import maintain_board
+from barmill.streaming.replay import run_available
+from barmill.streaming.silver import refresh_from_files, upsert_lines
 
 log = logging.getLogger("barmill")
 
 Options = argparse.Namespace
 
+# Per streaming job: the kind of rows that it reads, and what it writes.
+STREAMS = {
+    "silver": (upsert_lines, "bronze_bars", ("silver_table", "withdrawn_table")),
+    "snapshots": (refresh_from_files, "blob_files", ("silver_table", "verdicts_table")),
+    "gold": (maintain_metrics, "stored_prices", ("gold_table",)),
+    "board": (maintain_board, "bronze_bars", ("board_table",)),
+    "alerts": (append_alerts, "stored_prices", ("folder",)),
+    "ingestion": (monitor_ingestion, "bronze_bars", ("windows_table", "detail_table")),
+    "demand": (monitor_demand, "insight_requests", ("windows_table", "detail_table")),
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. Returns 0 if it succeeded and 1 if it failed."""
@@ -125,6 +142,17 @@ def _ask(spark: SparkSession, options: Options) -> None:
         print(f"{served.request_id}: {served.response or served.status}")
 
 
+def _stream(spark: SparkSession, options: Options) -> None:
+    """Run a streaming job on the Parquet files that arrive in a folder."""
+    job, input_table, outputs = STREAMS[options.job]
+    arrivals = read_arrivals(spark, options.inbox, input_table)
+    writer = job(arrivals, **{output: getattr(options, output) for output in outputs})
+    if options.follow:
+        writer.option("checkpointLocation", options.progress).start().awaitTermination()
+    else:
+        run_available(writer, options.progress)
+
+
 def _query(spark: SparkSession, options: Options) -> None:
     """Run a named query on a folder of input tables."""
     _emit(named_queries()[options.name](spark, options.data), options)
@@ -196,6 +224,8 @@ def _parser() -> argparse.ArgumentParser:
     wanted.add_argument("--question", help="answer this instead of summarizing")
     wanted.add_argument("--deep-dive", action="store_true", help="analyse each ticker's last days")
 
+    command(_stream, _stream_options)
+
     query = command(_query, _output_options)
     query.add_argument("name", choices=named_queries(), metavar="name")
     query.add_argument("--data", required=True, help="folder of input tables")
@@ -225,6 +255,17 @@ def _snapshot_options(parser: argparse.ArgumentParser) -> None:
     origin.add_argument("--data", help="read the newest snapshot of this folder's archive")
 
 
+def _stream_options(parser: argparse.ArgumentParser) -> None:
+    jobs = parser.add_subparsers(dest="job", required=True, metavar="job")
+    for name, (job, input_table, outputs) in STREAMS.items():
+        added = jobs.add_parser(name, help=inspect.getdoc(job).splitlines()[0])
+        added.add_argument("--inbox", required=True, help=f"folder of files like {input_table}")
+        added.add_argument("--progress", required=True, help="shared folder for saved progress")
+        added.add_argument("--follow", action="store_true", help="keep waiting for new files")
+        for output in outputs:
+            added.add_argument(f"--{output.replace('_', '-')}", required=True)
+
+
 def _table_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--silver", default=Layers.silver, help="Silver table")
     parser.add_argument("--gold", default=Layers.gold, help="Gold table")

@@ -49,6 +49,11 @@ def header_names(content: Column) -> Column:
     return F.coalesce(F.transform(split_fields(first_record(content)), normalize_name), F.array())
 
 
+def names_only_in(names: Column, others: Column) -> Column:
+    """The distinct names that ``others`` lacks, sorted and joined by commas."""
+    return F.array_join(F.sort_array(F.array_except(names, others)), ",")
+
+
 def parse_number(text: Column) -> Column:
     """A finite decimal number, with optional sign, exponent and surrounding spaces; else null."""
     number = text.try_cast("double")

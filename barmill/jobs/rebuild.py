@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from barmill.jobs.progress import Milestone, ProgressHook, log_progress
 from barmill.operators.cleaning import clean
 from barmill.operators.metrics import to_gold
-from barmill.operators.quality import rows_per_ticker
 from barmill.sources import warehouse
 from barmill.sources.archive import newest_snapshot
 from barmill.sources.warehouse import StagedTable
@@ -89,17 +88,19 @@ def publish_layers(
 
 
 def verify_layers(spark: SparkSession, layers: Layers, by: Sequence[str] = ()) -> None:
-    """Raise ``LoadError`` unless every ticker has as many rows in Gold as in Silver."""
-    tables = {"silver": layers.silver, "gold": layers.gold}
-    counts = rows_per_ticker({key: warehouse.read(spark, name) for key, name in tables.items()}, by)
-    n_silver, n_gold, n_differing = counts.agg(
-        F.sum("silver"), F.sum("gold"), F.count_if(F.col("silver") != F.col("gold"))
-    ).first()
-    if n_differing:
-        raise LoadError(
-            f"{layers.silver} ({n_silver} rows) and {layers.gold} ({n_gold} rows) "
-            f"disagree on {n_differing} tickers"
+    """Raise ``LoadError`` unless each ticker has the same days and closes in Silver and Gold."""
+    keys = [*by, "ticker"]
+    silver, gold = (
+        warehouse.read(spark, table).select(
+            *keys, F.lit(weight).alias("weight"), F.xxhash64("date", "close").alias("fingerprint")
         )
+        for table, weight in ((layers.silver, 1), (layers.gold, -1))
+    )
+    # Rows that both tables have cancel out, in the count as in the fingerprint.
+    differs = (F.sum("weight") != 0) | (F.bit_xor("fingerprint") != 0)
+    per_ticker = silver.union(gold).groupBy(*keys).agg(differs.alias("differs"))
+    if n_differing := per_ticker.where("differs").count():
+        raise LoadError(f"{layers.silver} and {layers.gold} disagree on {n_differing} tickers")
 
 
 def rebuild(lines: DataFrame, layers: Layers) -> int:

@@ -1,15 +1,18 @@
-"""Cleaning the files of many deployments at once, so that a broken file affects only its own."""
+"""Checking and cleaning the files of many deployments at once. None affects another."""
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barmill.functions.csv_text import header_names, names_only_in
+from barmill.functions.snapshots import is_snapshot, snapshot_time
 from barmill.operators import cleaning
-from barmill.operators.joins import broadcast_if_small
+from barmill.operators.joins import broadcast_if_small, salted_join
+from barmill.operators.ranking import with_position
 from barmill.runtime import checkpoint
 from barmill.schemas import SILVER_COLUMNS
-from barmill.sources.stored_files import FILE_KEY, read_lines
+from barmill.sources.stored_files import FILE_KEY, missing_columns, read_lines
 
 
 @dataclass(frozen=True)
@@ -34,3 +37,43 @@ def screen_files(files: DataFrame) -> ScreenedFiles:
     rejected = days.where(F.isnotnull("fault")).select(*FILE_KEY).distinct()
     loadable = days.join(broadcast_if_small(rejected), list(FILE_KEY), "left_anti")
     return ScreenedFiles(verdicts, cleaning.to_silver(loadable, FILE_KEY))
+
+
+def snapshot_catalog(files: DataFrame) -> DataFrame:
+    """Each container's snapshots in name order, with run time and size, and the newest marked."""
+    sizes = _numbered_snapshots(files, F.octet_length("content").cast("bigint").alias("n_bytes"))
+    spans = sizes.groupBy("container").agg(
+        F.min("position").alias("first"), F.max("position").alias("last")
+    )
+    return salted_join(sizes, spans, ["container"], spread_by=["blob_name"]).select(
+        *FILE_KEY,
+        (F.col("position") - F.col("first") + 1).cast("int").alias("position"),
+        (F.col("position") == F.col("last")).alias("is_latest"),
+        snapshot_time(F.col("blob_name")).alias("snapshot_time"),
+        "n_bytes",
+    )
+
+
+def header_drift(files: DataFrame) -> DataFrame:
+    """Per snapshot, the Silver columns that it lacks and the columns that it gained and lost.
+
+    ``added`` and ``removed`` compare with the container's previous snapshot and are null for its
+    first.
+    """
+    names, before = F.col("names"), F.col("before")
+    headers = _numbered_snapshots(files, header_names(F.col("content")).alias("names"))
+    handed_on = headers.select(
+        "container", (F.col("position") + 1).alias("position"), names.alias("before")
+    )
+    return headers.join(handed_on, ["container", "position"], "left").select(
+        *FILE_KEY,
+        F.size(names).alias("n_columns"),
+        missing_columns(names).alias("missing"),
+        names_only_in(names, before).alias("added"),
+        names_only_in(before, names).alias("removed"),
+    )
+
+
+def _numbered_snapshots(files: DataFrame, fact: Column) -> DataFrame:
+    """A fact per snapshot, numbered across containers so that a huge one spans many tasks."""
+    return with_position(files.where(is_snapshot()).select(*FILE_KEY, fact), *FILE_KEY)

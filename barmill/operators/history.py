@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from barmill.functions.snapshots import snapshot_time
 from barmill.functions.times import is_in_force, utc_day
 from barmill.operators import cleaning
-from barmill.operators.joins import broadcast_if_small
+from barmill.operators.joins import broadcast_if_small, salted_join
 from barmill.operators.metrics import newest_metrics, trend_signal
 from barmill.runtime import checkpoint
 from barmill.schemas import BAR_KEY, NUMBER_COLUMNS, SILVER_COLUMNS
@@ -120,40 +120,16 @@ def coverage_changes(lines: DataFrame, outages: DataFrame) -> DataFrame:
     Any line counts here, even a malformed one. ``in_outage`` says whether the provider was down
     for the ticker when that snapshot was taken.
     """
-    presence = checkpoint(lines.groupBy("blob_name", "ticker").agg(F.count("*").alias("n_lines")))
-    # One row per run, whatever the size of the runs.
-    run_order = Window.orderBy("blob_name")
-    runs = (
-        presence.select("blob_name")
+    key = ["blob_name", "ticker"]
+    presence = checkpoint(lines.groupBy(*key).agg(F.count("*").alias("n_lines")))
+    changes = checkpoint(_comings_and_goings(presence))
+    explained = (
+        salted_join(outages, changes, ["ticker"], spread_by=["starts_at", "ends_at"])
+        .where(is_in_force(snapshot_time(F.col("blob_name"))))
+        .select(*key, F.lit(True).alias("in_outage"))
         .distinct()
-        .withColumn("run_before", F.lag("blob_name").over(run_order))
-        .withColumn("run_after", F.lead("blob_name").over(run_order))
-    )
-
-    own_runs = Window.partitionBy("ticker").orderBy("blob_name")
-    seen = (
-        presence.where(F.isnotnull("ticker"))
-        .join(broadcast_if_small(runs), "blob_name")
-        .withColumn("seen_before", F.lag("blob_name").over(own_runs))
-        .withColumn("seen_after", F.lead("blob_name").over(own_runs))
-    )
-    arrival = F.when(
-        ~F.col("run_before").eqNullSafe(F.col("seen_before")),
-        F.when(F.isnull("seen_before"), "new").otherwise("returned"),
-    )
-    departure = F.when(~F.col("run_after").eqNullSafe(F.col("seen_after")), "vanished")
-    events = F.array(
-        F.struct("blob_name", arrival.alias("change")),
-        F.struct(F.col("run_after").alias("blob_name"), departure.alias("change")),
-    )
-    changes = seen.select(F.inline(events), "ticker", "n_lines").where(F.isnotnull("change"))
-
-    was_down = is_in_force(snapshot_time(F.col("blob_name")))
-    return (
-        changes.join(outages.select("ticker", "starts_at", "ends_at").distinct(), "ticker", "left")
-        .groupBy("blob_name", "ticker", "change", "n_lines")
-        .agg((F.count_if(was_down) > 0).alias("in_outage"))
     )
+    return changes.join(explained, key, "left").fillna({"in_outage": False})
 
 
 def late_bars(lines: DataFrame) -> DataFrame:
@@ -176,3 +152,33 @@ def late_bars(lines: DataFrame) -> DataFrame:
         .agg(F.count("*").cast("int").alias("n_missed"))
         .withColumn("delay_days", F.datediff(utc_day(snapshot_time(F.col("first_blob"))), "date"))
     )
+
+
+def _comings_and_goings(presence: DataFrame) -> DataFrame:
+    """A ticker came or went where its own previous or next snapshot is not that of the archive."""
+    # One row per run, whatever the size of the runs.
+    run_order = Window.orderBy("blob_name")
+    runs = (
+        presence.select("blob_name")
+        .distinct()
+        .withColumn("run_before", F.lag("blob_name").over(run_order))
+        .withColumn("run_after", F.lead("blob_name").over(run_order))
+    )
+    own_runs = Window.partitionBy("ticker").orderBy("blob_name")
+    seen = (
+        presence.where(F.isnotnull("ticker"))
+        .join(broadcast_if_small(runs), "blob_name")
+        .withColumn("seen_before", F.lag("blob_name").over(own_runs))
+        .withColumn("seen_after", F.lead("blob_name").over(own_runs))
+    )
+    arrival = F.when(
+        ~F.col("run_before").eqNullSafe(F.col("seen_before")),
+        F.when(F.isnull("seen_before"), "new").otherwise("returned"),
+    )
+    departure = F.when(~F.col("run_after").eqNullSafe(F.col("seen_after")), "vanished")
+    events = F.array(
+        F.struct("blob_name", arrival.alias("change")),
+        F.struct(F.col("run_after").alias("blob_name"), departure.alias("change")),
+    )
+    changes = seen.select("ticker", "n_lines", F.inline(events)).where(F.isnotnull("change"))
+    return changes.select("blob_name", "ticker", "change", "n_lines")

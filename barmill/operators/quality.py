@@ -108,14 +108,13 @@ def profile(rows: DataFrame, layers: Mapping[str, Sequence[str]]) -> DataFrame:
     return counts.select(F.inline(F.array(*report)))
 
 
-def rows_per_ticker(tables: Mapping[str, DataFrame], by: Sequence[str] = ()) -> DataFrame:
+def rows_per_ticker(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per ticker, null included, with a column of row counts for each named table."""
-    keys = [*by, "ticker"]
     stacked = reduce(
         DataFrame.union,
-        (rows.select(*keys, F.lit(name).alias("_from")) for name, rows in tables.items()),
+        (rows.select("ticker", F.lit(name).alias("_from")) for name, rows in tables.items()),
     )
-    return stacked.groupBy(*keys).agg(
+    return stacked.groupBy("ticker").agg(
         *(F.count_if(F.col("_from") == name).alias(name) for name in tables)
     )
 

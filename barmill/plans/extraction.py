@@ -5,23 +5,23 @@ from pyspark.sql import functions as F
 
 from barmill.functions.csv_text import header_names
 from barmill.functions.snapshots import is_snapshot
-from barmill.jobs import deployments
+from barmill.jobs.deployments import compact_archive, extract_newest, rebuild_containers
 from barmill.jobs.rebuild import Layers
-from barmill.operators.deployments import screen_files
+from barmill.operators import deployments
 from barmill.runtime import spread_over_cores
-from barmill.sources import stored_files, warehouse
+from barmill.sources import warehouse
 from barmill.sources.datasets import read_input
 from barmill.sources.stored_files import FILE_KEY
 
 
 def extract_latest_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of each deployment's newest snapshot, read by its header into typed columns."""
-    return deployments.extract_newest(_files(spark, data_dir)).drop("capital_gains", "fault")
+    return extract_newest(_files(spark, data_dir)).drop("capital_gains", "fault")
 
 
 def snapshot_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each deployment's snapshots in name order, with run times and sizes, the newest marked."""
-    return stored_files.snapshot_catalog(_files(spark, data_dir))
+    return deployments.snapshot_catalog(_files(spark, data_dir))
 
 
 def normalize_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,19 +33,19 @@ def normalize_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Silver columns that each snapshot lacks, and how its header differs from the last."""
-    return stored_files.header_drift(_files(spark, data_dir))
+    return deployments.header_drift(_files(spark, data_dir))
 
 
 def snapshot_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every landed snapshot, the reason why it could not be loaded, or null if it could."""
     snapshots = _files(spark, data_dir).where(is_snapshot())
-    return screen_files(spread_over_cores(snapshots, "blob_name")).verdicts
+    return deployments.screen_files(spread_over_cores(snapshots, "blob_name")).verdicts
 
 
 def csv_archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stack all snapshots in one columnar table, whatever columns each has, and read it back."""
     table = f"{warehouse.scratch_database(spark)}.archive"
-    deployments.compact_archive(spread_over_cores(_files(spark, data_dir), "blob_name"), table)
+    compact_archive(spread_over_cores(_files(spark, data_dir), "blob_name"), table)
     return warehouse.read(spark, table)
 
 
@@ -53,7 +53,7 @@ def container_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild Silver and Gold for all deployments at once, and read Gold back."""
     database = warehouse.scratch_database(spark)
     layers = Layers.in_database(database)
-    deployments.rebuild_containers(_files(spark, data_dir), layers, f"{database}.failed_containers")
+    rebuild_containers(_files(spark, data_dir), layers, f"{database}.failed_containers")
     return warehouse.read(spark, layers.gold)
 
 

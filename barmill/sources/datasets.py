@@ -8,3 +8,8 @@ from barmill.schemas import INPUT_SCHEMAS
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read ``<data_dir>/<table>.parquet``, a file or a folder of files, by its declared schema."""
     return spark.read.schema(INPUT_SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
+
+
+def read_arrivals(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """The stream of Parquet files that arrive in a folder, with the columns of an input table."""
+    return spark.readStream.schema(INPUT_SCHEMAS[table]).parquet(folder)

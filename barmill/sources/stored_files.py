@@ -1,13 +1,14 @@
 """The stored files of many deployments, as rows of ``container``, ``blob_name`` and ``content``.
 
-Every file may have a header of its own. All parsing runs in Spark's own expressions.
+Every file may have a header of its own. A file is one value of one row, so it is small enough for
+the task that reads that row to parse it, in Spark's own expressions.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barmill.functions.csv_text import header_names, split_fields, split_records
-from barmill.functions.snapshots import is_snapshot, snapshot_time
+from barmill.functions.csv_text import header_names, names_only_in, split_fields, split_records
+from barmill.functions.snapshots import is_snapshot
 from barmill.schemas import BRONZE_COLUMNS, SILVER_COLUMNS
 from barmill.sources.fields import parse_numbers
 from barmill.sources.storage import StoragePath
@@ -49,7 +50,7 @@ def read_lines(files: DataFrame, *, keep_empty_files: bool = False) -> DataFrame
     line of nulls, so that its header is still judged.
     """
     names = F.col("_names")
-    missing = _joined(_missing_columns(names))
+    missing = missing_columns(names)
     records = F.col("_records")
     headed = files.select(
         *FILE_KEY,
@@ -76,46 +77,6 @@ def read_lines(files: DataFrame, *, keep_empty_files: bool = False) -> DataFrame
     return lines.withColumn("fault", F.coalesce("_header_fault", "fault")).drop("_header_fault")
 
 
-def snapshot_catalog(files: DataFrame) -> DataFrame:
-    """Each container's snapshots in name order, with run time and size, and the newest marked."""
-    in_order = Window.partitionBy("container").orderBy("blob_name")
-    sizes = files.where(is_snapshot()).select(
-        *FILE_KEY, F.octet_length("content").cast("bigint").alias("n_bytes")
-    )
-    return sizes.select(
-        *FILE_KEY,
-        F.row_number().over(in_order).alias("position"),
-        F.lead("blob_name").over(in_order).isNull().alias("is_latest"),
-        snapshot_time(F.col("blob_name")).alias("snapshot_time"),
-        "n_bytes",
-    )
-
-
-def header_drift(files: DataFrame) -> DataFrame:
-    """Per snapshot, the Silver columns that it lacks and the columns that it gained and lost.
-
-    ``added`` and ``removed`` compare with the container's previous snapshot and are null for its
-    first.
-    """
-    names, before = F.col("names"), F.col("before")
-    in_order = Window.partitionBy("container").orderBy("blob_name")
-    return (
-        files.where(is_snapshot())
-        .select(*FILE_KEY, header_names(F.col("content")).alias("names"))
-        .withColumn("before", F.lag(names).over(in_order))
-        .select(
-            *FILE_KEY,
-            F.size(names).alias("n_columns"),
-            _joined(_missing_columns(names)).alias("missing"),
-            _joined(F.array_except(names, before)).alias("added"),
-            _joined(F.array_except(before, names)).alias("removed"),
-        )
-    )
-
-
-def _missing_columns(names: Column) -> Column:
-    return F.array_except(F.lit(list(SILVER_COLUMNS)), names)
-
-
-def _joined(names: Column) -> Column:
-    return F.array_join(F.sort_array(names), ",")
+def missing_columns(names: Column) -> Column:
+    """The Silver columns that a header lacks, joined by commas; empty text if it has them all."""
+    return names_only_in(F.lit(list(SILVER_COLUMNS)), names)

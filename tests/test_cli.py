@@ -2,6 +2,7 @@ import pytest
 
 from barmill.cli import main
 from barmill.sources import warehouse
+from tests.builders import line, table, values
 
 
 @pytest.fixture
@@ -46,3 +47,11 @@ def test_a_query_writes_to_a_new_folder_only(spark, odd_dir, tmp_path):
     arguments = ["query", "top_bottom_movers", "--data", odd_dir, "--output", output]
     assert [main(arguments), main(arguments)] == [0, 1]
     assert spark.read.parquet(output).count() == 6
+
+
+def test_a_stream_takes_in_what_has_arrived(spark, tmp_path, database):
+    inbox = tmp_path / "inbox"
+    table(spark, "bronze_bars", [line(1), line(2, on=1, close=11.0)]).write.parquet(str(inbox))
+    folders = ["--inbox", str(inbox), "--progress", str(tmp_path / "progress")]
+    assert main(["stream", "board", *folders, "--board-table", f"{database}.board"]) == 0
+    assert values(warehouse.read(spark, f"{database}.board"), "change_pct") == [10.0]

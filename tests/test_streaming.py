@@ -10,8 +10,9 @@ from pyspark.errors import StreamingQueryException
 from barmill.insights import contexts, services
 from barmill.operators.metrics import to_gold
 from barmill.operators.reports import peak_summary
-from barmill.schemas import GOLD_COLUMNS, INPUT_SCHEMAS
+from barmill.schemas import GOLD_COLUMNS
 from barmill.sources import warehouse
+from barmill.sources.datasets import read_arrivals
 from barmill.sources.watchlists import single_watchlist
 from barmill.streaming import alerts, gold, monitors, quotes, serving, silver
 from barmill.streaming.replay import run_available
@@ -44,8 +45,7 @@ def feeder(spark, tmp_path):
 
     def for_job(input_table, job):
         def run():
-            stream = spark.readStream.schema(INPUT_SCHEMAS[input_table]).parquet(str(inbox))
-            run_available(job(stream), str(progress))
+            run_available(job(read_arrivals(spark, str(inbox), input_table)), str(progress))
 
         def deliver(*rows):
             number = next(batch_numbers)

@@ -52,6 +52,9 @@ def test_verification_compares_the_layers_per_ticker(spark, stored, layers):
     warehouse.replace(to_gold(stored.replace("GONE", "OTHER")), layers.gold)
     with pytest.raises(LoadError, match="2 tickers"):
         verify_layers(spark, layers)
+    warehouse.replace(to_gold(stored.replace(9.0, 8.0)), layers.gold)
+    with pytest.raises(LoadError, match="1 tickers"):
+        verify_layers(spark, layers)
 
 
 def test_only_new_days_are_appended_and_only_once(spark, stored, incoming, layers):
