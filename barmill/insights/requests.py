@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from barmill.functions.times import utc_day
 from barmill.insights.prompts import DEEP_DIVE, QUESTION
-from barmill.operators.joins import newest_before, salted_join
+from barmill.operators.joins import lookup_join, newest_before, salted_join
 from barmill.operators.reports import RECENT_COLUMNS
 
 # A run of the characters that symbols are made of. Trailing dots and hyphens are punctuation.
@@ -42,15 +42,19 @@ def ticker_mentions(requests: DataFrame, prices: DataFrame) -> DataFrame:
     tokens = (
         questions(requests)
         .select("request_id", F.explode(runs).alias("run"))
-        .groupBy("request_id", F.rtrim("run", F.lit(_PUNCTUATION)).alias("ticker"))
-        .agg(F.count("*").alias("n_mentions"))
-        .where(F.col("ticker") != "")
+        .select("request_id", F.rtrim("run", F.lit(_PUNCTUATION)).alias("ticker"))
+    )
+    newest = (
+        prices.where(F.col("ticker") != "")
+        .groupBy("ticker")
+        .agg(F.max("date").alias("latest_date"), F.max_by("close", "date").alias("latest_close"))
     )
-    newest = prices.groupBy("ticker").agg(
-        F.max("date").alias("latest_date"), F.max_by("close", "date").alias("latest_close")
+    return (
+        lookup_join(tokens, newest, ["ticker"], spread_by=["request_id"])
+        .groupBy("request_id", *newest.columns)
+        .agg(F.count("*").alias("n_mentions"))
+        .select("request_id", "ticker", "n_mentions", "latest_date", "latest_close")
     )
-    mentions = salted_join(tokens, newest, ["ticker"], spread_by=["request_id"])
-    return mentions.select("request_id", "ticker", "n_mentions", "latest_date", "latest_close")
 
 
 def metrics_as_of_request(requests: DataFrame, gold: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from barmill.insights.contexts import CONTEXT_HEADING, history_tables
 from barmill.insights.inference import Model, with_responses, with_responses_or_errors
 from barmill.insights.prompts import DEEP_DIVE, QUESTION, SUMMARY, TOKEN_CAPS
 from barmill.insights.requests import deep_dives, only_requested, questions
-from barmill.operators.joins import salted_join
+from barmill.operators.joins import lookup_join, salted_join
 
 
 def summarize_markets(contexts: DataFrame, model: Model = Model()) -> DataFrame:
@@ -40,7 +40,7 @@ def dive_into_tickers(requests: DataFrame, recent: DataFrame, model: Model = Mod
     analyses = with_responses(_with_prompt(histories, DEEP_DIVE, prompt), model)
     message = F.when(F.isnull("history"), prompts.no_data_message(F.col("ticker")))
     return (
-        salted_join(asked, analyses, ["ticker"], spread_by=["request_id"], how="left")
+        lookup_join(asked, analyses, ["ticker"], spread_by=["request_id"], how="left")
         .select("request_id", *analyses.columns, message.alias("message"))
         .fillna({"n_rows": 0})
     )

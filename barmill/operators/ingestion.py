@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barmill.functions.numeric import nan_to_null
 from barmill.functions.times import as_utc, format_local_midnight, format_utc_time, lookback_start
-from barmill.operators.joins import ENTRIES_PER_SLICE, salted_join
+from barmill.operators.joins import ENTRIES_PER_SLICE, lookup_join, salted_join
 from barmill.schemas import BRONZE_COLUMNS, BRONZE_NUMBER_COLUMNS, LINE_ORDER_COLUMNS
 from barmill.sources.quotes import Delivery
 from barmill.sources.watchlists import entries
@@ -28,17 +28,22 @@ def fetch_status(requests: DataFrame, delivery: Delivery) -> DataFrame:
 
     Bars are counted once per distinct ticker and period, not once per entry.
     """
-    per_day = delivery.quotes.groupBy("ticker", "trade_date").count()
-    periods = (
-        requests.select("ticker", "start", "end")
-        .distinct()
-        .join(per_day, "ticker", "left")
+    periods = requests.select("ticker", "start", "end").distinct()
+    quotes = delivery.quotes.select("quote_id", "ticker", "trade_date")
+    bar_counts = (
+        lookup_join(quotes, periods, ["ticker"], spread_by=["quote_id"])
+        .where(_is_in_period())
         .groupBy("ticker", "start")
-        .agg(F.sum(F.when(_is_in_period(), F.col("count"))).alias("n_bars"))
-        .join(delivery.failures.withColumn("is_down", F.lit(True)), "ticker", "left")
+        .agg(F.count("*").alias("n_bars"))
+    )
+    failures = delivery.failures.withColumn("is_down", F.lit(True))
+    outcomes = (
+        periods.drop("end")
+        .join(bar_counts, ["ticker", "start"], "left")
+        .join(failures, "ticker", "left")
     )
     counted = salted_join(
-        requests, periods, ["ticker", "start"], spread_by=["watchlist_id", "entry_no"], how="left"
+        requests, outcomes, ["ticker", "start"], spread_by=["watchlist_id", "entry_no"], how="left"
     )
     failed = F.isnull("start") | F.isnotnull("is_down")
     return counted.select(

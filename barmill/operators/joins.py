@@ -67,12 +67,23 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> Dat
     is joined by shuffle as usual.
     """
     stored = checkpoint(rows)
-    row_bytes = F.lit(_FIELD_BYTES * (len(stored.columns) + 1)).cast("bigint")
-    for field in stored.schema:
-        if isinstance(field.dataType, StringType):
-            row_bytes = row_bytes + F.zeroifnull(F.octet_length(field.name))
-    n_bytes = stored.agg(F.zeroifnull(F.sum(row_bytes))).first()[0]
-    return F.broadcast(stored) if n_bytes <= max_bytes else stored
+    return F.broadcast(stored) if _size_in_bytes(stored) <= max_bytes else stored
+
+
+def lookup_join(
+    crowded: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    *,
+    spread_by: Sequence[str],
+    how: str = "inner",
+    max_bytes: int = BROADCAST_BYTES,
+) -> DataFrame:
+    """Compute a flat ``lookup`` once, and join it by broadcast if it fits, else with salt."""
+    stored = checkpoint(lookup)
+    if _size_in_bytes(stored) <= max_bytes:
+        return crowded.join(F.broadcast(stored), list(keys), how)
+    return salted_join(crowded, stored, keys, spread_by=spread_by, how=how)
 
 
 def newest_before(probes: DataFrame, series: DataFrame, day: str) -> DataFrame:
@@ -101,3 +112,12 @@ def newest_before(probes: DataFrame, series: DataFrame, day: str) -> DataFrame:
         .where("_is_probe")
         .select("ticker", day, "_row.*")
     )
+
+
+def _size_in_bytes(rows: DataFrame) -> int:
+    """The size in memory of rows without nested columns."""
+    row_bytes = F.lit(_FIELD_BYTES * (len(rows.columns) + 1)).cast("bigint")
+    for field in rows.schema:
+        if isinstance(field.dataType, StringType):
+            row_bytes = row_bytes + F.zeroifnull(F.octet_length(field.name))
+    return rows.agg(F.zeroifnull(F.sum(row_bytes))).first()[0]

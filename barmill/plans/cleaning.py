@@ -8,6 +8,7 @@ from barmill.jobs.rebuild import clean_and_report
 from barmill.operators import cleaning, quality
 from barmill.operators.metrics import with_metrics
 from barmill.plans.inputs import archived_lines, for_parsing, newest_lines, newest_prices
+from barmill.runtime import checkpoint, finer_splits
 from barmill.schemas import ACTION_COLUMNS, BAR_KEY, BRONZE_COLUMNS, GOLD_COLUMNS, SILVER_COLUMNS
 from barmill.sources import warehouse
 from barmill.sources.archive import newest_names
@@ -16,8 +17,9 @@ from barmill.sources.archive import newest_names
 def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Silver table of the newest snapshot. Logs how many lines each step removed."""
     table = f"{warehouse.scratch_database(spark)}.silver_prices"
-    lines = for_parsing(newest_lines(spark, data_dir))
-    clean_and_report(lines, save=lambda prices: warehouse.replace(prices, table))
+    with finer_splits(spark):
+        lines = for_parsing(newest_lines(spark, data_dir))
+        clean_and_report(lines, save=lambda prices: warehouse.replace(prices, table))
     return warehouse.read(spark, table)
 
 
@@ -76,15 +78,19 @@ def bar_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days of the newest snapshot whose repeated lines disagree, and those lost that way."""
     lines = archived_lines(spark, data_dir)
-    return quality.duplicate_conflicts(lines.where(lines.blob_name.isin(newest_names(lines, 1))))
+    newest = lines.where(lines.blob_name.isin(newest_names(lines, 1)))
+    with finer_splits(spark):
+        return checkpoint(quality.duplicate_conflicts(for_parsing(newest)))
 
 
 def layer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts, column types and missing values of the newest snapshot in all three layers."""
     lines = newest_lines(spark, data_dir)
     bronze = quality.profile(lines, {"bronze": BRONZE_COLUMNS})
-    refined = with_metrics(cleaning.clean(for_parsing(lines)))
-    return bronze.union(quality.profile(refined, {"silver": SILVER_COLUMNS, "gold": GOLD_COLUMNS}))
+    with finer_splits(spark):
+        refined = with_metrics(cleaning.clean(for_parsing(lines)))
+        upper_layers = quality.profile(refined, {"silver": SILVER_COLUMNS, "gold": GOLD_COLUMNS})
+        return checkpoint(bronze.union(upper_layers))
 
 
 def rows_per_ticker(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from barmill.plans.inputs import (
     stored_metrics,
     stored_prices,
 )
-from barmill.runtime import scratch_folder
+from barmill.runtime import checkpoint, finer_splits, scratch_folder
 from barmill.sources import warehouse
 from barmill.sources.datasets import read_input
 from barmill.sources.landing import LandingFolder
@@ -53,7 +53,8 @@ def warehouse_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace tables that hold the stored prices from the newest snapshot, and read Gold back."""
     layers = _scratch_layers(spark)
     load_prices(stored_prices(spark, data_dir), layers)
-    rebuild_from_archive(read_input(spark, data_dir, "bronze_bars"), layers)
+    with finer_splits(spark):
+        rebuild_from_archive(read_input(spark, data_dir, "bronze_bars"), layers)
     return warehouse.read(spark, layers.gold)
 
 
@@ -61,7 +62,8 @@ def load_verification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload both tables, then count rows before, raw lines and rows now, per ticker and in all."""
     layers = _scratch_layers(spark)
     lines = newest_lines(spark, data_dir)
-    rebuild(lines, layers)
+    with finer_splits(spark):
+        rebuild(lines, layers)
     counted = {
         "rows_before": stored_prices(spark, data_dir),
         "rows_raw": lines,
@@ -80,7 +82,8 @@ def table_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the newest snapshot's new days to a table of the stored prices, and read it back."""
     table = _scratch_layers(spark).silver
     warehouse.replace(prepare_for_sink(spark, data_dir), table)
-    incremental.append_new_days(newest_prices(spark, data_dir), table)
+    with finer_splits(spark):
+        incremental.append_new_days(newest_prices(spark, data_dir), table)
     return warehouse.read(spark, table)
 
 
@@ -89,7 +92,8 @@ def table_truncate(spark: SparkSession, data_dir: str) -> DataFrame:
     table = _scratch_layers(spark).silver
     warehouse.replace(stored_prices(spark, data_dir), table)
     warehouse.truncate(spark, table)
-    warehouse.append(newest_prices(spark, data_dir), table)
+    with finer_splits(spark):
+        warehouse.append(newest_prices(spark, data_dir), table)
     return warehouse.read(spark, table)
 
 
@@ -97,7 +101,8 @@ def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the newest snapshot into a table of the stored prices, and read it back."""
     table = _scratch_layers(spark).silver
     warehouse.replace(stored_prices(spark, data_dir), table)
-    incremental.upsert_silver(newest_prices(spark, data_dir), table)
+    with finer_splits(spark):
+        incremental.upsert_silver(newest_prices(spark, data_dir), table)
     return warehouse.read(spark, table)
 
 
@@ -105,18 +110,25 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the Gold rows that the newest snapshot can affect, and read the table back."""
     table = _scratch_layers(spark).gold
     warehouse.replace(stored_metrics(spark, data_dir), table)
-    incremental.refresh_gold(stored_prices(spark, data_dir), newest_prices(spark, data_dir), table)
+    with finer_splits(spark):
+        incremental.refresh_gold(*_old_and_new(spark, data_dir), table)
     return warehouse.read(spark, table)
 
 
 def restatement_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which tickers' stored closes the newest snapshot has corrected or restated."""
-    return merging.restatements(stored_prices(spark, data_dir), newest_prices(spark, data_dir))
+    with finer_splits(spark):
+        return checkpoint(merging.restatements(*_old_and_new(spark, data_dir)))
 
 
 def split_rebase_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored prices, rescaled for the splits that the newest snapshot announces."""
-    return merging.rebase_for_splits(stored_prices(spark, data_dir), newest_prices(spark, data_dir))
+    with finer_splits(spark):
+        return merging.rebase_for_splits(*_old_and_new(spark, data_dir))
+
+
+def _old_and_new(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return stored_prices(spark, data_dir), newest_prices(spark, data_dir)
 
 
 def _scratch_layers(spark: SparkSession) -> Layers:

@@ -1,10 +1,10 @@
-"""What jobs need from the cluster: shared scratch space, checkpoints and caching."""
+"""What jobs need from the cluster: shared scratch space, checkpoints and enough tasks."""
 
 import sys
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from barmill.sources.storage import StoragePath
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SPLITS_PER_CORE = 8
+_MIN_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -57,6 +59,22 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings to the queries that run within a block, and put the old ones back after it."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of pieces that the session is tuned to cut its data into."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -78,6 +96,17 @@ def spread_over_cores(scan: DataFrame, key: Column | str) -> DataFrame:
     return scan.repartition(slots, key) if 2 * scan.rdd.getNumPartitions() < slots else scan
 
 
+def finer_splits(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block for queries that read a small part of a table, such as one snapshot of the archive.
+
+    Spark cuts a table of a few gigabytes into one split per core before it skips the row groups
+    that a filter rules out, which can leave all the work to one or two tasks. Larger tables have
+    many splits anyway and are not affected.
+    """
+    splits = spark.conf.get(_MIN_SPLITS_SETTING, None) or str(SPLITS_PER_CORE * task_slots(spark))
+    return session_settings(spark, {_MIN_SPLITS_SETTING: splits})
+
+
 def send_with_tasks(module_name: str) -> None:
     """Serialize a module's functions into the tasks that use them.
 

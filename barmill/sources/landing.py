@@ -23,6 +23,7 @@ from barmill.sources.storage import StoragePath
 
 COMPLETE_MARKER = "_SUCCESS"
 REPLACED_PREFIX = "replaced/"
+MIN_LINES_PER_PART = 10_000
 MAX_LINES_PER_PART = 1_000_000
 
 _DIALECT = {"header": True, "escape": '"'}
@@ -83,11 +84,10 @@ class LandingFolder:
         """Write a snapshot, which stays invisible until :meth:`mark_complete`.
 
         Whatever had that name before, whole or half-written, is kept under ``replaced/``. Given
-        ``n_lines``, even a small snapshot gets a part for every core to read.
+        ``n_lines``, a snapshot of middling size still gets a part for every core to read.
         """
-        part_lines = MAX_LINES_PER_PART
-        if n_lines:
-            part_lines = min(part_lines, math.ceil(n_lines / task_slots(self._spark)))
+        per_core = math.ceil(n_lines / task_slots(self._spark)) if n_lines else MAX_LINES_PER_PART
+        part_lines = min(max(per_core, MIN_LINES_PER_PART), MAX_LINES_PER_PART)
         snapshot = self._root / name
         if snapshot.exists():
             snapshot.move_to(self._root / f"{REPLACED_PREFIX}{name}.{uuid.uuid4().hex}")

@@ -18,9 +18,9 @@ FILE_KEY = ("container", "blob_name")
 
 def read_folder(spark: SparkSession, root: str) -> DataFrame:
     """The files under ``<root>/<container>/<blob_name>`` as a table of stored files."""
-    folder = str(StoragePath(spark, root))
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    parts = F.split(F.substr("path", F.lit(len(folder) + 2)), "/", 2)
+    folder = StoragePath(spark, root)
+    files = spark.read.load(folder.pattern(), "binaryFile", recursiveFileLookup=True)
+    parts = F.split(F.substr("path", F.lit(len(f"{folder}/") + 1)), "/", 2)
     return files.where(F.size(parts) == 2).select(
         parts[0].alias("container"),
         parts[1].alias("blob_name"),

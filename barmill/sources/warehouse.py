@@ -46,16 +46,12 @@ def scratch_database(spark: SparkSession) -> str:
 def create_if_absent(
     spark: SparkSession, table: str, schema: str, partition_column: str | None = None
 ) -> None:
-    """Create a table unless it exists. An overwrite replaces only the partitions written.
-
-    The table takes over the files that an earlier application left in its folder.
-    """
+    """Create a table unless it exists. It takes over what an earlier run left in its folder."""
     if spark.catalog.tableExists(table):
         return
     fields = [(field.name, field.dataType.simpleString()) for field in StructType.fromDDL(schema)]
     definition = f"({_column_definitions(fields)}) USING parquet"
     if partition_column:
-        definition += " OPTIONS (partitionOverwriteMode 'dynamic')"
         definition += f" PARTITIONED BY ({_quoted(partition_column.upper())})"
     _create(spark, table, definition)
     if partition_column:

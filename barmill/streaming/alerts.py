@@ -5,6 +5,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -15,6 +16,8 @@ from barmill.runtime import send_with_tasks
 send_with_tasks(__name__)
 
 ALERT_SCHEMA = "ticker STRING, date DATE, trend STRING, close DOUBLE, ma_7 DOUBLE, ma_30 DOUBLE"
+# Inside the state function a date is a day number, which pandas handles far faster than an object.
+_CROSSING_SCHEMA = ALERT_SCHEMA.replace("DATE", "INT")
 _STATE_SCHEMA = "closes ARRAY<DOUBLE>, is_bullish BOOLEAN"
 
 
@@ -25,11 +28,12 @@ def trend_alerts(bars: DataFrame) -> DataFrame:
     ticker's state is its trend and the closes that its next frame reaches back to.
     """
     return (
-        bars.select("ticker", "date", "close")
+        bars.select("ticker", F.unix_date("date").alias("date"), "close")
         .groupBy("ticker")
         .applyInPandasWithState(
-            _advance, ALERT_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+            _advance, _CROSSING_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
         )
+        .withColumn("date", F.date_from_unix_date("date"))
     )
 
 
@@ -44,7 +48,8 @@ def _advance(
     # A first row has equal averages and so is bearish: starting from bearish raises nothing for it.
     earlier, was_bullish = state.get if state.exists else ([], False)
     bars = pd.concat(batches)
-    in_order = np.argsort(bars["date"].to_numpy())
+    days = bars["date"].to_numpy()
+    in_order = np.argsort(days)
     closes = np.concatenate([earlier, bars["close"].to_numpy()[in_order]])
     new = slice(len(earlier), None)
     short, long = (_moving_average(closes, n_rows)[new] for n_rows in (SHORT_FRAME, LONG_FRAME))
@@ -56,7 +61,7 @@ def _advance(
         yield pd.DataFrame(
             {
                 "ticker": key[0],
-                "date": bars["date"].to_numpy()[in_order][crossed],
+                "date": days[in_order][crossed],
                 "trend": np.where(is_bullish[crossed], "Bullish", "Bearish"),
                 "close": closes[new][crossed],
                 "ma_7": short[crossed],

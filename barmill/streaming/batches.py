@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from barmill.runtime import session_settings
+
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
@@ -17,12 +19,7 @@ def for_each_batch(
     def handle_adaptively(batch: DataFrame, _batch_id: int) -> None:
         # A stateful stream turns adaptive execution off in its own copy of the session. The batch
         # is planned by now, and the queries on it need their skew handling back.
-        settings = batch.sparkSession.conf
-        for_the_stream = settings.get(_ADAPTIVE)
-        settings.set(_ADAPTIVE, adaptive)
-        try:
+        with session_settings(batch.sparkSession, {_ADAPTIVE: adaptive}):
             handle(batch)
-        finally:
-            settings.set(_ADAPTIVE, for_the_stream)
 
     return stream.writeStream.outputMode(output_mode).foreachBatch(handle_adaptively)

@@ -7,9 +7,11 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from barmill.runtime import session_settings
 from barmill.sources import warehouse
 
 SHARDS = 16
+_ONLY_WRITTEN_PARTITIONS = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
 
 
 @dataclass(frozen=True)
@@ -20,9 +22,9 @@ class Partitioning:
     expression: str
 
     @classmethod
-    def by_month(cls, day: str = "date") -> Self:
+    def by_month(cls) -> Self:
         """For bars. New ones fall in the last month, so older months are left alone."""
-        return cls("month", f"year({day}) * 100 + month({day})")
+        return cls("month", "year(date) * 100 + month(date)")
 
     @classmethod
     def by_week(cls, instant: str) -> Self:
@@ -57,12 +59,10 @@ class LiveTable:
         """The partitions that rows fall in."""
         return [row[0] for row in rows.select(self.partitioning.value()).distinct().collect()]
 
-    def read(self, spark: SparkSession, partitions: Sequence[int] | None = None) -> DataFrame:
-        """The rows of the given partitions, or of all."""
-        rows = warehouse.read(spark, self.name)
-        if partitions is not None:
-            rows = rows.where(F.col(self.partitioning.column).isin(list(partitions)))
-        return rows.drop(self.partitioning.column)
+    def read(self, spark: SparkSession, partitions: Sequence[int]) -> DataFrame:
+        """The rows of the given partitions."""
+        column = self.partitioning.column
+        return warehouse.read(spark, self.name).where(F.col(column).isin(*partitions)).drop(column)
 
     def overwrite(self, partitions: Sequence[int], rows: DataFrame) -> None:
         """Make ``rows``, which may read this table, the whole content of the given partitions."""
@@ -70,13 +70,12 @@ class LiveTable:
             return
         column = self.partitioning.column
         placed = warehouse.align_to_table(rows.select("*", self.partitioning.value()), self.name)
+        # Gathers a small partition into one file and splits a large one over many tasks.
+        balanced = placed.hint("rebalance", column)
         written = Observation()
-        (
-            # Gathers a small partition into one file and splits a large one over many tasks.
-            placed.hint("rebalance", column)
-            .observe(written, F.collect_set(column).alias("partitions"))
-            .write.insertInto(self.name, overwrite=True)
-        )
+        observed = balanced.observe(written, F.collect_set(column).alias("partitions"))
+        with session_settings(rows.sparkSession, _ONLY_WRITTEN_PARTITIONS):
+            observed.write.insertInto(self.name, overwrite=True)
         # An overwrite does not touch a partition for which it has no rows.
         for emptied in set(partitions) - set(written.get["partitions"]):
             self._empty(rows.sparkSession, emptied)

@@ -22,10 +22,10 @@ from barmill.jobs.batch_inference import run_batch
 from barmill.jobs.progress import Milestone, Stopped, stop_at
 from barmill.operators.metrics import to_gold
 from barmill.operators.reports import peak_summary
+from barmill.runtime import session_settings
 from barmill.sources import warehouse
 from barmill.sources.watchlists import single_watchlist
 from tests.builders import scripted_model, series, table, values
-from tests.compare import settings_of
 
 
 @pytest.fixture
@@ -162,7 +162,7 @@ def test_the_session_can_name_a_model_server(spark, monkeypatch):
     monkeypatch.setattr(urllib.request, "urlopen", answer)
     url = "http://models.invalid/v1/chat/completions"
     assert choose_model(spark) == Model()
-    with settings_of(spark, {URL_SETTING: url, NAME_SETTING: "small"}):
+    with session_settings(spark, {URL_SETTING: url, NAME_SETTING: "small"}):
         model = choose_model(spark)
     assert model.connect() == HttpChatClient(url)
     assert model.connect().chat(model.name, "Be brief.", "Trend?", 9) == "Flat."

@@ -4,10 +4,10 @@ from pyspark.errors import PySparkException
 from barmill.functions.snapshots import NoSnapshotError
 from barmill.jobs.archiving import archive_snapshots
 from barmill.operators.cleaning import clean
+from barmill.runtime import session_settings
 from barmill.sources import stored_files, warehouse
 from barmill.sources.landing import LandingFolder
 from tests.builders import CSV_HEADER, csv_file, csv_line, values
-from tests.compare import settings_of
 
 
 @pytest.fixture
@@ -71,7 +71,7 @@ def test_line_order_survives_splits_and_parts(spark, landing, put, database):
     put("raw/2.csv/part-1.csv", csv_file(*(csv_line(close=number) for number in range(402, 501))))
     put("raw/2.csv/_SUCCESS", "")
     archive = f"{database}.archive"
-    with settings_of(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
         assert values(clean(landing.read("raw/1.csv")), "close") == [400]
         assert archive_snapshots(spark, landing, archive) == ["raw/1.csv", "raw/2.csv"]
     assert archive_snapshots(spark, landing, archive) == []

@@ -7,11 +7,12 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from barmill.operators.components import connected_components
-from barmill.operators.joins import broadcast_if_small, salted_join
+from barmill.operators.joins import broadcast_if_small, lookup_join, salted_join
 from barmill.operators.medians import exact_median
 from barmill.operators.ranking import with_position, with_rank
+from barmill.runtime import session_settings
 from tests.builders import values
-from tests.compare import assert_same_rows, plan_of, settings_of
+from tests.compare import assert_same_rows, plan_of
 
 
 @pytest.fixture(scope="module")
@@ -43,7 +44,7 @@ def test_a_salted_join_spreads_the_hot_key(spark, skewed):
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.enabled": "false",
     }
-    with settings_of(spark, no_shortcuts):
+    with session_settings(spark, no_shortcuts):
         sizes = skewed.groupBy("key").count()
         joined = salted_join(skewed, sizes, ["key"], spread_by=["ticker"], rows_per_slice=200)
         tasks = joined.withColumn("task", F.spark_partition_id()).where("key = 0")
@@ -51,17 +52,27 @@ def test_a_salted_join_spreads_the_hot_key(spark, skewed):
 
 
 def test_a_side_is_broadcast_only_below_its_size_limit(spark, skewed):
-    with settings_of(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         for max_bytes, fits in [(10**6, True), (10**5, False)]:
             joined = skewed.join(broadcast_if_small(skewed, max_bytes), "ticker")
             assert ("BroadcastHashJoin" in plan_of(joined)) == fits
 
 
+@pytest.mark.parametrize("max_bytes", [0, 10**6])
+def test_a_lookup_is_salted_if_it_is_too_large_to_broadcast(skewed, max_bytes):
+    sizes = skewed.groupBy("key").count().where("key % 2 = 0")
+    joined = lookup_join(
+        skewed, sizes, ["key"], spread_by=["ticker"], how="left", max_bytes=max_bytes
+    )
+    assert ("_salt" in plan_of(joined)) == (max_bytes == 0)
+    assert_same_rows(joined, skewed.join(sizes, "key", "left"))
+
+
 def test_positions_over_many_partitions_equal_row_numbers(spark, skewed):
     order = (F.desc("value"), "ticker")
     row_number = F.row_number().over(Window.orderBy(*order))
     expected = skewed.withColumn("position", row_number.cast("long"))
-    with settings_of(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         assert_same_rows(with_position(skewed, *order), expected)
 
 

@@ -37,3 +37,12 @@ def test_a_block_releases_only_the_cache_that_it_made(spark):
             pass
         assert rows.storageLevel.useMemory
     assert not rows.storageLevel.useMemory
+
+
+def test_settings_are_put_back_after_a_failure(spark):
+    before = spark.conf.getAll
+    changed = {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.enabled": "false"}
+    with pytest.raises(ZeroDivisionError), runtime.session_settings(spark, changed):
+        assert runtime.shuffle_partitions(spark) == 3
+        raise ZeroDivisionError
+    assert spark.conf.getAll == before
