@@ -26,7 +26,7 @@ def run_batch(
     prompts_per_wave: int = PROMPTS_PER_WAVE,
     on_progress: ProgressHook = log_progress,
 ) -> int:
-    """Save one result per ``request_id``, ``prompt`` and ``max_tokens``. Returns the number sent.
+    """Save a result for each distinct ``request_id`` with its ``prompt``. Returns the number sent.
 
     A failed call is saved with status ``failed`` and does not stop the others. Prompts go out in
     waves that are saved one by one, and requests that the table has already are never sent again,

@@ -1,4 +1,8 @@
-"""Bring existing tables up to date from a new snapshot, keeping the history that they hold."""
+"""Bring existing tables up to date from a new snapshot, keeping the history that they hold.
+
+A snapshot restates whole histories, so its changes reach nearly every file of a table. An upsert
+therefore writes the table anew and switches to it in one move.
+"""
 
 import logging
 from dataclasses import dataclass

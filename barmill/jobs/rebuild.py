@@ -103,7 +103,7 @@ def verify_layers(spark: SparkSession, layers: Layers, by: Sequence[str] = ()) -
         raise LoadError(f"{layers.silver} and {layers.gold} disagree on {n_differing} tickers")
 
 
-def rebuild(lines: DataFrame, layers: Layers) -> int:
+def rebuild_from_lines(lines: DataFrame, layers: Layers) -> int:
     """Replace both tables from the lines of one snapshot. Returns the rows that each now holds.
 
     Both are computed and verified before either is switched, so a malformed line or a lost job
@@ -116,8 +116,8 @@ def rebuild(lines: DataFrame, layers: Layers) -> int:
 
 
 def rebuild_from_archive(archive: DataFrame, layers: Layers) -> int:
-    """:func:`rebuild` from the newest snapshot of the archive."""
-    return rebuild(newest_snapshot(archive), layers)
+    """:func:`rebuild_from_lines` with the newest snapshot of the archive."""
+    return rebuild_from_lines(newest_snapshot(archive), layers)
 
 
 def load_prices(prices: DataFrame, layers: Layers, by: Sequence[str] = ()) -> int:

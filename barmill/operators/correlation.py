@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 from barmill.operators.components import connected_components
 from barmill.operators.joins import ENTRIES_PER_SLICE, salted_join
 from barmill.operators.market import MIN_COMMON_DAYS
-from barmill.operators.return_vectors import SERIES_PER_MATRIX, SeriesBatch, pack_returns
+from barmill.operators.return_vectors import SeriesBatch, pack_returns
 from barmill.runtime import checkpoint, send_with_tasks
 from barmill.sources.watchlists import distinct_tickers
 
 send_with_tasks(__name__)
 
 LINK_CORRELATION = 0.7
-TICKERS_PER_CHUNK = SERIES_PER_MATRIX // 2
+TICKERS_PER_CHUNK = 128
 # A variance this small against the sum of squares that it came from has lost most of its digits.
 _CANCELLATION = 1e-6
 _PAIR_SCHEMA = "one STRING, other STRING, n_days BIGINT, correlation DOUBLE"

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barmill.operators.return_vectors import SeriesBatch, pack_profiles
+from barmill.operators.return_vectors import pack_profiles, profile_matrices
 from barmill.runtime import checkpoint, send_with_tasks
 
 send_with_tasks(__name__)
@@ -69,36 +69,28 @@ def leading_eigenvector(multiply: Callable[[np.ndarray], np.ndarray], size: int)
 
 def _times_gram(profiles: DataFrame, calendar: np.ndarray, block: np.ndarray) -> np.ndarray:
     """``P'P`` times a block with one row per calendar day. Each task sends one partial product."""
-    width = block.shape[1]
+    vectors = [f"vector_{index}" for index in range(block.shape[1])]
+    schema = ", ".join(["day BIGINT", *(f"{name} DOUBLE" for name in vectors)])
 
     def partial_product(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         product = np.zeros(block.shape)
         for batch in batches:
-            for rows, matrix in _matrices(batch["series"], calendar):
-                product[rows] += matrix.T @ (matrix @ block[rows])
+            for matrix, days in profile_matrices(batch["series"], calendar):
+                product[days] += matrix.T @ (matrix @ block[days])
         used = np.flatnonzero(product.any(axis=1))
-        yield pa.record_batch({"day": used, **{f"v{i}": product[used, i] for i in range(width)}})
+        yield pa.record_batch({"day": used, **dict(zip(vectors, product[used].T))})
 
-    vectors = [f"v{i}" for i in range(width)]
-    schema = ", ".join(["day BIGINT", *(f"{name} DOUBLE" for name in vectors)])
     sums = profiles.mapInArrow(partial_product, schema).groupBy("day").sum(*vectors).toArrow()
+    places, *totals = (column.to_numpy() for column in sums.columns)
     result = np.zeros(block.shape)
-    days, *totals = (column.to_numpy() for column in sums.columns)
-    result[days] = np.column_stack(totals)
+    result[places] = np.column_stack(totals)
     return result
 
 
 def _loadings(profiles: DataFrame, calendar: np.ndarray, factor: np.ndarray) -> DataFrame:
     @F.arrow_udf("double")
     def loading(series: pa.Array) -> pa.Array:
-        parts = [matrix @ factor[rows] for rows, matrix in _matrices(series, calendar)]
+        parts = [matrix @ factor[days] for matrix, days in profile_matrices(series, calendar)]
         return pa.array(np.concatenate(parts))
 
     return profiles.select("ticker", loading("series").alias("loading"))
-
-
-def _matrices(series: pa.Array, calendar: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Slices of profiles, each over just its own days, with those days' places in the calendar."""
-    for batch in SeriesBatch.slices_of(series):
-        own_days = batch.calendar()
-        yield np.searchsorted(calendar, own_days), batch.profiles().matrix(own_days)

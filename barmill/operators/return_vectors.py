@@ -18,7 +18,7 @@ from barmill.runtime import send_with_tasks
 send_with_tasks(__name__)
 
 MIN_PROFILE_RETURNS = 30
-SERIES_PER_MATRIX = 256
+MAX_MATRIX_CELLS = 1_000_000
 
 
 def pack_returns(prices: DataFrame, min_returns: int) -> DataFrame:
@@ -54,24 +54,23 @@ class SeriesBatch:
         days, values = (points.field(name).to_numpy() for name in ("day", "value"))
         return cls(len(series), owners, days, values)
 
-    @classmethod
-    def slices_of(cls, series: pa.Array) -> Iterator[Self]:
-        """Batches that are small enough to lay out as dense matrices."""
-        for start in range(0, len(series), SERIES_PER_MATRIX):
-            yield cls.of(series.slice(start, SERIES_PER_MATRIX))
-
     def sums(self, terms: np.ndarray) -> np.ndarray:
         """Add up one term per point, series by series."""
         return np.bincount(self.owners, weights=terms, minlength=self.size)
 
-    def centered(self) -> Self:
-        means = self.sums(self.values) / np.bincount(self.owners, minlength=self.size)
-        return replace(self, values=self.values - means[self.owners])
-
     def profiles(self) -> Self:
         """Each series less its mean and scaled to length 1, so that only its shape is left."""
-        values = self.centered().values
-        return replace(self, values=values / np.sqrt(self.sums(values**2))[self.owners])
+        means = self.sums(self.values) / np.bincount(self.owners, minlength=self.size)
+        centered = self.values - means[self.owners]
+        return replace(self, values=centered / np.sqrt(self.sums(centered**2))[self.owners])
+
+    def dot(self, other: Self) -> np.ndarray:
+        """The dot product of each series with the one in the same row of another batch."""
+        points = ((batch.owners << 32) + batch.days for batch in (self, other))
+        _, here, there = np.intersect1d(*points, assume_unique=True, return_indices=True)
+        products = np.zeros(len(self.values))
+        products[here] = self.values[here] * other.values[there]
+        return self.sums(products)
 
     def calendar(self) -> np.ndarray:
         return np.unique(self.days)
@@ -81,3 +80,17 @@ class SeriesBatch:
         dense = np.full((self.size, len(calendar)), absent)
         dense[self.owners, np.searchsorted(calendar, self.days)] = self.values
         return dense
+
+
+def profile_matrices(
+    series: pa.Array, calendar: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The profiles of packed series as dense matrices of bounded size, in order.
+
+    A matrix has columns for just its own days, and comes with those days' places in ``calendar``.
+    """
+    step = max(MAX_MATRIX_CELLS // len(calendar), 1)
+    for start in range(0, len(series), step):
+        batch = SeriesBatch.of(series.slice(start, step))
+        own_days = batch.calendar()
+        yield batch.profiles().matrix(own_days), np.searchsorted(calendar, own_days)

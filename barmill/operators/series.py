@@ -1,34 +1,14 @@
-"""Analysis of each ticker's own history: trends, extremes, roll-ups and period returns.
+"""The shape of each ticker's own history: spells, unusual days, trend lines and filled gaps."""
 
-Every function shuffles by ticker at most once, and a ticker has at most one row per calendar day.
-"""
-
-import math
-import operator
-from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barmill.functions.numeric import percent_change, ratio_to_positive
-from barmill.functions.times import lookback_start
-from barmill.operators.metrics import (
-    LONG_FRAME,
-    SHORT_FRAME,
-    series_window,
-    so_far,
-    trend_signal,
-    with_metrics,
-    with_returns,
-)
+from barmill.operators.metrics import series_window, so_far, trend_signal, with_metrics
 from barmill.schemas import BAR_KEY
 
-STANDARD_LOOKBACKS = ("1d", "5d", "1mo", "1y")
-YEAR_OF_WEEKS_DAYS = 364
-# An exponential weight this small is far below what a double can add to the newer terms.
-NEGLIGIBLE_WEIGHT = 1e-150
-
 
 def runs_of(rows: DataFrame, column: str, *figures: Column) -> DataFrame:
     """One row per longest stretch of a ticker's consecutive rows that are equal in ``column``.
@@ -104,95 +84,6 @@ def unusual_moves(prices: DataFrame, threshold: float = 3.0) -> DataFrame:
     )
 
 
-def max_drawdown(prices: DataFrame) -> DataFrame:
-    """Each ticker's worst fall from a peak, the day it regained that peak, and its fall today."""
-    series = series_window()
-    peak, close = F.col("peak"), F.col("close")
-    drawdown = (peak - close) / peak * 100
-    # An episode lasts from a day at the peak up to the next one, which is its recovery.
-    episodes = (
-        prices.withColumn("peak", F.max(close).over(so_far(series)))
-        .withColumn("peak_date", F.max(F.when(close == peak, F.col("date"))).over(so_far(series)))
-        .groupBy("ticker", "peak_date")
-        .agg(
-            F.min(F.struct((-drawdown).alias("loss"), "date")).alias("trough"),
-            F.max_by(drawdown, "date").alias("last_drawdown"),
-        )
-    )
-    recovery = F.lead("peak_date").over(Window.partitionBy("ticker").orderBy("peak_date"))
-    worst = F.col("worst")
-    has_fallen = worst.trough.loss < 0
-    return (
-        episodes.withColumn("recovery_date", recovery)
-        .groupBy("ticker")
-        .agg(
-            F.min(F.struct("trough", "peak_date", "recovery_date")).alias("worst"),
-            F.max_by("last_drawdown", "peak_date").alias("current_drawdown_pct"),
-        )
-        .select(
-            "ticker",
-            F.abs(worst.trough.loss).alias("max_drawdown_pct"),
-            F.when(has_fallen, worst.peak_date).alias("peak_date"),
-            F.when(has_fallen, worst.trough.date).alias("trough_date"),
-            F.when(has_fallen, worst.recovery_date).alias("recovery_date"),
-            "current_drawdown_pct",
-        )
-    )
-
-
-def range_breakouts(
-    prices: DataFrame, days: int = YEAR_OF_WEEKS_DAYS, min_past_rows: int = 30
-) -> DataFrame:
-    """Days that close above the highest, or below the lowest, close of the ``days`` before."""
-    close = F.col("close")
-    kind = F.when(close > F.col("past_high"), "high").when(close < F.col("past_low"), "low")
-    return (
-        past_extremes(prices, days)
-        .select(*BAR_KEY, close, kind.alias("kind"), "n_past", "past_high", "past_low")
-        .where(F.isnotnull("kind") & (F.col("n_past") >= min_past_rows))
-    )
-
-
-def past_extremes(prices: DataFrame, days: int) -> DataFrame:
-    """Each close, with the number, the highest and the lowest of those in the ``days`` before it.
-
-    A sliding frame would go through all those days again for every row. With the calendar cut into
-    blocks of ``days``, a row's past is the start of its own block and the end of the block before.
-    Each row is therefore echoed into the next block, where two running aggregates cover both parts.
-    """
-    day, is_own = F.unix_date("date"), F.col("is_own")
-    placed = {
-        "block": F.floor(day / days) + (~is_own).cast("int"),
-        "place": F.pmod(day, F.lit(days)),
-    }
-    block = Window.partitionBy("ticker", "block")
-    own, echoed = F.when(is_own, F.col("close")), F.when(~is_own, F.col("close"))
-    # An echo sorts before the row in its place, so the day exactly ``days`` earlier is included.
-    before, from_here_on = (
-        block.orderBy(place, is_own).rowsBetween(Window.unboundedPreceding, -1)
-        for place in (F.asc("place"), F.desc("place"))
-    )
-
-    def both_parts(aggregate: Callable[[Column], Column]) -> tuple[Column, Column]:
-        return aggregate(own).over(before), aggregate(echoed).over(from_here_on)
-
-    return (
-        prices.repartition("ticker")
-        .withColumn("is_own", F.explode(F.lit([True, False])))
-        .withColumns(placed)
-        .select(
-            *BAR_KEY,
-            "close",
-            is_own,
-            operator.add(*both_parts(F.count)).alias("n_past"),
-            F.greatest(*both_parts(F.max)).alias("past_high"),
-            F.least(*both_parts(F.min)).alias("past_low"),
-        )
-        .where(is_own)
-        .drop("is_own")
-    )
-
-
 def trend_lines(prices: DataFrame, as_of: date, min_rows: int = 3) -> DataFrame:
     """A least-squares line through each ticker's closes: change per day, and level on ``as_of``."""
     day = F.datediff("date", F.lit(as_of))
@@ -211,119 +102,3 @@ def trend_lines(prices: DataFrame, as_of: date, min_rows: int = 3) -> DataFrame:
         )
         .where(F.col("n_rows") >= min_rows)
     )
-
-
-def period_bars(prices: DataFrame, grains: Sequence[str] = ("week", "month")) -> DataFrame:
-    """Daily bars rolled up into longer ones, with the return since the ticker's previous period."""
-    periods = [
-        F.struct(F.lit(grain).alias("grain"), F.trunc("date", grain).alias("period_start"))
-        for grain in grains
-    ]
-    previous = F.lag("close").over(Window.partitionBy("ticker", "grain").orderBy("period_start"))
-    return (
-        prices.select("*", F.inline(F.array(*periods)))
-        .groupBy("ticker", "grain", "period_start")
-        .agg(
-            F.min_by("open", "date").alias("open"),
-            F.max("high").alias("high"),
-            F.min("low").alias("low"),
-            F.max_by("close", "date").alias("close"),
-            F.sum("volume").alias("volume"),
-            F.sum("dividends").alias("dividends"),
-            F.count("*").alias("n_days"),
-        )
-        .withColumn("return_pct", percent_change(F.col("close"), previous))
-    )
-
-
-def trailing_returns(
-    prices: DataFrame, as_of: date, lookbacks: Sequence[str] = STANDARD_LOOKBACKS
-) -> DataFrame:
-    """Each ticker's return over periods that end on ``as_of``, as ``return_<lookback>``.
-
-    The price on a day is the last close up to that day, however old.
-    """
-
-    def return_since(lookback: str) -> Column:
-        start = lookback_start(F.lit(lookback), as_of)
-        price_then = F.max_by("close", F.when(F.col("date") <= start, F.col("date")))
-        return percent_change(F.max_by("close", "date"), price_then).alias(f"return_{lookback}")
-
-    return (
-        prices.where(F.col("date") <= F.lit(as_of))
-        .groupBy("ticker")
-        .agg(
-            F.max("date").alias("price_date"),
-            F.max_by("close", "date").alias("close"),
-            *map(return_since, lookbacks),
-        )
-    )
-
-
-def corporate_actions(prices: DataFrame) -> DataFrame:
-    """Dividends and splits per ticker and year, with the yield on the year's last close."""
-    dividend = F.when(F.col("dividends") > 0, F.col("dividends"))
-    split = F.when(F.col("stock_splits") > 0, F.col("stock_splits"))
-    return (
-        prices.groupBy("ticker", F.year("date").alias("year"))
-        .agg(
-            F.count(dividend).alias("n_dividends"),
-            F.coalesce(F.sum(dividend), F.lit(0.0)).alias("dividend_total"),
-            F.count(split).alias("n_splits"),
-            F.coalesce(F.product(split), F.lit(1.0)).alias("split_factor"),
-            F.max_by("close", "date").alias("last_close"),
-        )
-        .where(F.col("n_dividends") + F.col("n_splits") > 0)
-        .withColumn("yield_pct", F.col("dividend_total") / F.col("last_close") * 100)
-    )
-
-
-def with_exponential_means(rows: DataFrame, sources: Mapping[str, str], span: int) -> DataFrame:
-    """Add a column per entry of ``sources``: the exponentially weighted mean of the named column.
-
-    A mean starts at the column's first value and then moves ``2 / (span + 1)`` of the way to each
-    new one. Only a ticker's leading rows may be null.
-
-    That recurrence is a running sum of terms scaled by ``decay ** -step``. The scale would
-    overflow on a long series, so steps restart in blocks and each block takes over the closing sum
-    of the one before. Over a whole block a weight falls to ``NEGLIGIBLE_WEIGHT``.
-    """
-    if span < 2:
-        raise ValueError("an exponential mean spans at least two rows")
-    gain = 2 / (span + 1)
-    decay = 1 - gain
-    block_rows = math.ceil(math.log(NEGLIGIBLE_WEIGHT) / math.log(decay))
-    series = series_window()
-    step = F.col("_index") % block_rows
-    in_block = so_far(Window.partitionBy("ticker", "_block").orderBy("date"))
-    earlier = Window.partitionBy("ticker").orderBy("_block", "date")
-    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
-
-    terms, sums, means = {}, {}, {}
-    for name, source in sources.items():
-        term, in_block_sum = F.col(f"_term_{name}"), F.col(f"_sum_{name}")
-        is_first = F.lag(source).over(series).isNull()
-        terms[f"_term_{name}"] = F.when(is_first, 1.0).otherwise(gain) * F.col(source)
-        sums[f"_sum_{name}"] = F.sum(term / F.col("_weight")).over(in_block) * F.col("_weight")
-        carried = F.last(F.when(step == block_rows - 1, in_block_sum), ignorenulls=True)
-        means[name] = in_block_sum + F.zeroifnull(carried.over(earlier)) * F.col("_weight") * decay
-
-    blocks = {"_block": F.floor(F.col("_index") / block_rows), "_weight": F.pow(decay, step)}
-    return (
-        rows.withColumns({"_index": F.row_number().over(series) - 1, **terms})
-        .withColumns(blocks)
-        .withColumns(sums)
-        .withColumns(means)
-        .select(*rows.columns, *sources)
-    )
-
-
-def exponential_metrics(prices: DataFrame) -> DataFrame:
-    """Exponentially weighted counterparts of Gold's two moving averages and of its volatility."""
-    inputs = with_returns(prices).select(
-        *BAR_KEY, "close", (F.col("return_pct") * F.col("return_pct")).alias("squared_return")
-    )
-    short = with_exponential_means(inputs, {"ema_7": "close"}, SHORT_FRAME)
-    long_sources = {"ema_30": "close", "variance": "squared_return"}
-    both = with_exponential_means(short, long_sources, LONG_FRAME)
-    return both.select(*BAR_KEY, "ema_7", "ema_30", F.sqrt("variance").alias("ew_volatility"))

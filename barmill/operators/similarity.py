@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barmill.operators.joins import ENTRIES_PER_SLICE, salted_join
-from barmill.operators.return_vectors import SeriesBatch, pack_profiles
+from barmill.operators.return_vectors import SeriesBatch, pack_profiles, profile_matrices
 from barmill.runtime import checkpoint, send_with_tasks
 
 send_with_tasks(__name__)
@@ -29,6 +29,8 @@ SIGNATURE_BITS = 64 * SIGNATURE_WORDS
 BACKGROUND_AGREEMENT = 0.56
 BUCKET_SIZE = 16
 MIN_BAND_BITS = 12
+# A small universe has few true pairs to spare, and can afford more bands than its recall needs.
+MIN_BANDS = 96
 _SEED = 7
 
 
@@ -48,7 +50,8 @@ class SearchPlan:
         band_bits = max(MIN_BAND_BITS, math.ceil(-math.log(crowding, BACKGROUND_AGREEMENT)))
         n_bands = math.ceil(math.log1p(-recall) / math.log1p(-((1 - differing) ** band_bits)))
         spread = math.sqrt(SIGNATURE_BITS * differing * (1 - differing))
-        return cls(n_bands, band_bits, math.ceil(SIGNATURE_BITS * differing + 3 * spread))
+        max_distance = math.ceil(SIGNATURE_BITS * differing + 3 * spread)
+        return cls(max(n_bands, MIN_BANDS), band_bits, max_distance)
 
 
 def similar_tickers(prices: DataFrame, threshold: float = 0.8, recall: float = 0.98) -> DataFrame:
@@ -73,10 +76,7 @@ def _with_signature(profiles: DataFrame) -> DataFrame:
     def signature(series: pa.Array) -> pa.Array:
         calendar = SeriesBatch.of(series).calendar()
         planes = _hyperplanes(calendar)
-        sides = [
-            batch.profiles().matrix(calendar) @ planes > 0
-            for batch in SeriesBatch.slices_of(series)
-        ]
+        sides = [matrix @ planes[days] > 0 for matrix, days in profile_matrices(series, calendar)]
         return _as_lists(np.packbits(np.vstack(sides), axis=1).view(np.int64))
 
     signed = profiles.withColumn("signature", signature("series"))
@@ -117,8 +117,8 @@ def _compare(candidates: DataFrame, signed: DataFrame) -> DataFrame:
 
     @F.arrow_udf("double")
     def similarity(series_a: pa.Array, series_b: pa.Array) -> pa.Array:
-        slices = zip(SeriesBatch.slices_of(series_a), SeriesBatch.slices_of(series_b))
-        return pa.array(np.concatenate([_dot_products(one, other) for one, other in slices]))
+        one, other = (SeriesBatch.of(series).profiles() for series in (series_a, series_b))
+        return pa.array(one.dot(other))
 
     pairs = candidates
     for side, spread_by in (("a", "shape_b"), ("b", "ticker_a")):
@@ -145,7 +145,7 @@ def _compare(candidates: DataFrame, signed: DataFrame) -> DataFrame:
 def _hyperplanes(calendar: np.ndarray) -> np.ndarray:
     """One row of normal vectors per day. Seeded by the day, so that all tasks draw the same."""
     generators = (np.random.default_rng([_SEED, day]) for day in calendar.astype(np.uint32))
-    return np.vstack([generator.standard_normal(SIGNATURE_BITS) for generator in generators])
+    return np.vstack([draw.standard_normal(SIGNATURE_BITS, np.float32) for draw in generators])
 
 
 def _bucket_numbers(words: np.ndarray, plan: SearchPlan) -> np.ndarray:
@@ -159,11 +159,6 @@ def _bucket_numbers(words: np.ndarray, plan: SearchPlan) -> np.ndarray:
     return numbers
 
 
-def _dot_products(one: SeriesBatch, other: SeriesBatch) -> np.ndarray:
-    calendar = np.union1d(one.days, other.days)
-    return (one.profiles().matrix(calendar) * other.profiles().matrix(calendar)).sum(axis=1)
-
-
 def _as_lists(matrix: np.ndarray) -> pa.ListArray:
     offsets = np.arange(0, matrix.size + 1, matrix.shape[1], dtype=np.int32)
     return pa.ListArray.from_arrays(offsets, matrix.ravel())

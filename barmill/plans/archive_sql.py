@@ -91,7 +91,7 @@ APPROX_HEAVY_TICKERS_SQL = f"""
     FROM archive WHERE ticker IS NOT NULL GROUP BY ticker QUALIFY est_lines * 100 >= total_lines"""
 
 # The true counts behind the estimates of ``approx_archive_cardinality``.
-EXACT_ARCHIVE_CARDINALITY = f"""
+EXACT_ARCHIVE_CARDINALITY_SQL = f"""
     WITH {ARCHIVE}, {_KEYED}
     SELECT blob_name, count(*) AS n_lines, count(DISTINCT ticker) AS est_tickers,
            count(DISTINCT (ticker, date)) AS est_bars,

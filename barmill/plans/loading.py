@@ -9,7 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from barmill.jobs import incremental
 from barmill.jobs.daily import run_daily, summarize_run
 from barmill.jobs.progress import Milestone, Stopped, stop_at
-from barmill.jobs.rebuild import Layers, load_prices, rebuild, rebuild_from_archive, verify_layers
+from barmill.jobs.rebuild import (
+    Layers,
+    load_prices,
+    rebuild_from_archive,
+    rebuild_from_lines,
+    verify_layers,
+)
 from barmill.operators import merging, quality
 from barmill.plans.inputs import (
     RUN_TIME,
@@ -63,7 +69,7 @@ def load_verification(spark: SparkSession, data_dir: str) -> DataFrame:
     layers = _scratch_layers(spark)
     lines = newest_lines(spark, data_dir)
     with finer_splits(spark):
-        rebuild(lines, layers)
+        rebuild_from_lines(lines, layers)
     counted = {
         "rows_before": stored_prices(spark, data_dir),
         "rows_raw": lines,

@@ -13,7 +13,7 @@ _DAILY_RUN = f"""{ENTRIES},
     gold AS ({gold("silver")})"""
 
 # A run's summary without its duration, which no statement can know.
-RUN_COUNTS = f"""
+RUN_COUNTS_SQL = f"""
     WITH {_DAILY_RUN}
     SELECT 'raw/2025-06-30_21-30-00.csv' AS blob_name,
            (SELECT count(*) FROM landed) AS rows_ingested,

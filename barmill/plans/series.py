@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barmill.operators import clipping, quality, series
+from barmill.operators import clipping, exponential, extremes, periods, quality, series
 from barmill.operators.reports import is_recent
 from barmill.plans.inputs import AS_OF, stored_metrics, stored_prices
 
@@ -36,12 +36,12 @@ def unusual_moves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's worst loss from a peak, and when it recovered."""
-    return series.max_drawdown(stored_prices(spark, data_dir))
+    return extremes.max_drawdown(stored_prices(spark, data_dir))
 
 
 def year_range_breakouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a ticker closed at a new 52-week high or low."""
-    return series.range_breakouts(stored_prices(spark, data_dir))
+    return extremes.range_breakouts(stored_prices(spark, data_dir))
 
 
 def price_trend_fit(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -51,22 +51,22 @@ def price_trend_fit(spark: SparkSession, data_dir: str, as_of: date = AS_OF) ->
 
 def period_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly and monthly bars with their returns."""
-    return series.period_bars(stored_prices(spark, data_dir))
+    return periods.period_bars(stored_prices(spark, data_dir))
 
 
 def trailing_returns(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each ticker's return over one day, five days, one month and one year."""
-    return series.trailing_returns(stored_prices(spark, data_dir), as_of)
+    return periods.trailing_returns(stored_prices(spark, data_dir), as_of)
 
 
 def corporate_action_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dividends and splits per ticker and year, with dividend yield."""
-    return series.corporate_actions(stored_prices(spark, data_dir))
+    return periods.corporate_actions(stored_prices(spark, data_dir))
 
 
 def ema_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exponentially weighted averages and volatility, which react faster than Gold's."""
-    return series.exponential_metrics(stored_prices(spark, data_dir))
+    return exponential.exponential_metrics(stored_prices(spark, data_dir))
 
 
 def clipped_volatility(spark: SparkSession, data_dir: str) -> DataFrame:

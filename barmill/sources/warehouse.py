@@ -3,7 +3,7 @@
 A table is replaced in two moves: :func:`stage` writes the new content to a folder of its own, and
 :func:`publish` points the table at that folder in one catalog update. Readers see the old content
 or the new, and a job that fails before publishing leaves the table as it was. The old files stay
-for readers that still use them; removing them is left to the storage's retention policy.
+for readers that still use them; :func:`superseded_folders` lists them for whoever cleans up.
 """
 
 import re
@@ -175,13 +175,17 @@ def reattach(spark: SparkSession, table: str) -> None:
     """
     if spark.catalog.tableExists(table):
         return
-    home, short_name = _home(spark, table)
-    version = re.compile(re.escape(short_name) + _VERSION_SUFFIX)
-    for name in filter(version.fullmatch, reversed(home.child_names())):
-        if (home / name / PUBLISHED_MARKER).exists():
-            statement = f"CREATE TABLE {sql_name(table)} USING parquet LOCATION ?"
-            spark.sql(statement, args=[str(home / name)])
-            return
+    if published := _published_folders(spark, table):
+        statement = f"CREATE TABLE {sql_name(table)} USING parquet LOCATION ?"
+        spark.sql(statement, args=[str(published[-1])])
+
+
+def superseded_folders(spark: SparkSession, table: str) -> list[str]:
+    """The folders staged for a table before its current one. They can go once no reader is left."""
+    _require(spark, table)
+    current = _describe(spark, table)["Location"].rpartition("/")[2]
+    folders = _version_folders(spark, table)
+    return [str(folders[name]) for name in folders if current in folders and name < current]
 
 
 def sql_name(table: str) -> str:
@@ -201,6 +205,18 @@ def _folder(spark: SparkSession, table: str) -> StoragePath:
     return home / short_name
 
 
+def _version_folders(spark: SparkSession, table: str) -> dict[str, StoragePath]:
+    """The folders that were ever staged for a table, by name and oldest first."""
+    home, short_name = _home(spark, table)
+    version = re.compile(re.escape(short_name) + _VERSION_SUFFIX)
+    return {name: home / name for name in home.child_names() if version.fullmatch(name)}
+
+
+def _published_folders(spark: SparkSession, table: str) -> list[StoragePath]:
+    folders = _version_folders(spark, table).values()
+    return [folder for folder in folders if (folder / PUBLISHED_MARKER).exists()]
+
+
 def _create(spark: SparkSession, table: str, definition: str) -> None:
     folder = _folder(spark, table)
     folder.make_folder()

@@ -6,11 +6,13 @@ Entries are taken as written, neither trimmed nor case-folded. A null list has n
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+SINGLE_ID = 1
+
 
 def single_watchlist(spark: SparkSession, tickers: str, lookback: str | None = None) -> DataFrame:
     """A watchlist table of one row, for a run that is set up with just a list of tickers."""
-    return spark.range(1, 2).select(
-        F.col("id").alias("watchlist_id"),
+    return spark.range(1).select(
+        F.lit(SINGLE_ID).cast("bigint").alias("watchlist_id"),
         F.lit(tickers).alias("tickers"),
         F.lit(lookback).cast("string").alias("lookback"),
     )

@@ -33,8 +33,11 @@ class Partitioning:
 
     @classmethod
     def by_shard(cls, key: str, shards: int = SHARDS) -> Self:
-        """For rows without a time. More shards make a small batch cheaper."""
-        return cls("shard", f"int(pmod(xxhash64({key}), {shards}))")
+        """For rows without a time. More shards make a small batch cheaper.
+
+        The column is named after the count, so a restart with another count fails on its columns.
+        """
+        return cls(f"shard_of_{shards}", f"int(pmod(xxhash64({key}), {shards}))")
 
     def value(self) -> Column:
         return F.expr(self.expression).alias(self.column)

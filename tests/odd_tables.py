@@ -55,9 +55,9 @@ MALFORMED = [
 ]
 
 
-def write_tables(folder: Path, **replacements: list[dict]) -> str:
+def write_tables(folder: Path, seed: int = 11, **replacements: list[dict]) -> str:
     """Write the tables as Parquet files; a keyword gives one of them other rows."""
-    random = np.random.default_rng(11)
+    random = np.random.default_rng(seed)
     tables = {
         "watchlists": _watchlists(),
         "quote_feed": _quote_feed(random),

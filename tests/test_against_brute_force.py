@@ -6,11 +6,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from barmill.operators import clipping, correlation, estimates, factor, series, similarity
+from barmill.operators import clipping, correlation, estimates, exponential, factor, similarity
 from barmill.plans import archive, archive_sql, market_sql
 from barmill.plans.inputs import stored_prices
 from barmill.sources.datasets import read_input
-from tests import builders
+from tests.builders import closes_of, series, table
 from tests.compare import assert_same_rows, run_sql
 
 
@@ -39,7 +39,7 @@ def local_profiles(prices):
 
 def assert_exponential_metrics(prices):
     frame = local_returns(prices).assign(square=lambda rows: rows["change"] ** 2)
-    found = series.exponential_metrics(prices).toPandas().sort_values(["ticker", "date"])
+    found = exponential.exponential_metrics(prices).toPandas().sort_values(["ticker", "date"])
 
     def recurrence(column, span):
         return frame.groupby("ticker")[column].ewm(span=span, adjust=False).mean().to_numpy()
@@ -55,8 +55,8 @@ def test_exponential_metrics(prices):
 
 def test_exponential_metrics_over_many_blocks(spark):
     closes = np.random.default_rng(3).uniform(1, 1000, 12_000)
-    rows = builders.series("LONG", closes)
-    assert_exponential_metrics(builders.table(spark, "stored_prices", rows))
+    rows = series("LONG", closes)
+    assert_exponential_metrics(table(spark, "stored_prices", rows))
 
 
 def test_clipped_volatility(prices):
@@ -114,9 +114,9 @@ def test_similar_tickers_near_the_threshold_and_among_many_twins(spark):
     rows = [
         row
         for level, (ticker, returns) in enumerate(shapes.items(), start=1)
-        for row in builders.series(ticker, builders.closes_of(returns, first=level))
+        for row in series(ticker, closes_of(returns, first=level))
     ]
-    assert_search_finds_true_pairs(builders.table(spark, "stored_prices", rows))
+    assert_search_finds_true_pairs(table(spark, "stored_prices", rows))
 
 
 def test_small_tiles_give_the_same_correlations(spark, data_dir, prices):
@@ -141,7 +141,7 @@ def test_quantile_estimates_are_within_their_rank_error(prices):
 
 
 def test_cardinality_estimates_are_within_three_percent(spark, data_dir):
-    counts = run_sql(archive_sql.EXACT_ARCHIVE_CARDINALITY, data_dir)
+    counts = run_sql(archive_sql.EXACT_ARCHIVE_CARDINALITY_SQL, data_dir)
     exact = counts.sort_by("blob_name").to_pandas()
     found = archive.approx_archive_cardinality(spark, data_dir).orderBy("blob_name").toPandas()
     assert list(found["n_lines"]) == list(exact["n_lines"])

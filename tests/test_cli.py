@@ -1,8 +1,22 @@
+import re
+
 import pytest
 
 from barmill.cli import main
+from barmill.jobs.rebuild import Layers, load_prices
 from barmill.sources import warehouse
-from tests.builders import line, table, values
+from tests.builders import day, line, series, table, values
+
+
+@pytest.fixture
+def barmill(spark, capsys):
+    """Runs a command that must succeed, and gives what it printed."""
+
+    def run(*arguments):
+        assert main(list(map(str, arguments))) == 0
+        return capsys.readouterr().out
+
+    return run
 
 
 @pytest.fixture
@@ -10,38 +24,57 @@ def tables(layers):
     return ["--silver", layers.silver, "--gold", layers.gold]
 
 
-def test_a_day_at_the_command_line(spark, odd_dir, tmp_path, database, layers, tables, capsys):
-    landing = ["--landing", str(tmp_path)]
-    fetch = [*landing, "--data", odd_dir, "--lookback", "1mo"]
-    friday, monday = ([*fetch, "--run-time", f"2025-06-{day}T21:30"] for day in (27, 30))
-    gold = ["--gold", layers.gold, "--as-of", "2025-06-30"]
-    commands = {
-        "raw/2025-06-27_21-30-00.csv": ["run", *friday, *tables, "--tickers", "AAA"],
-        "UNKNOWN": ["ingest", *monday, "--tickers", "TWIN,UNKNOWN"],
-        "": ["upsert", *landing, *tables],
-        "TWIN": ["report", "movers", *gold],
-        "2025-06-30": ["report", "recent", *gold, "--rows", "100"],
-        "AAA,TWIN: ": ["ask", "AAA,TWIN", *gold, "--question", "Which is calmer?"],
-        "UNKNOWN: no_data": ["ask", "AAA,UNKNOWN", *gold, "--deep-dive"],
-    }
-    for expected, arguments in commands.items():
-        assert main(arguments) == 0
-        assert expected in capsys.readouterr().out
-    assert warehouse.read(spark, layers.gold).select("ticker").distinct().count() == 2
-
-    assert main(["rebuild", *landing, *tables]) == 0
-    assert warehouse.read(spark, layers.gold).select("ticker").distinct().count() == 1
-    assert main(["archive", *landing, "--table", f"{database}.archive"]) == 0
-    assert warehouse.read(spark, f"{database}.archive").select("blob_name").distinct().count() == 2
+@pytest.fixture(scope="module")
+def gold(spark):
+    """The options that name a loaded Gold table."""
+    layers = Layers.in_database(warehouse.scratch_database(spark))
+    load_prices(table(spark, "stored_prices", series("AAA", [20, 12.5])), layers)
+    return ["--gold", layers.gold, "--as-of", day(2), "--days", 1]
+
+
+def test_from_fetching_to_loading(spark, barmill, odd_dir, tmp_path, database, layers, tables):
+    def loaded_tickers():
+        return set(values(warehouse.read(spark, layers.gold), "ticker"))
+
+    landing = ["--landing", tmp_path]
+    fetch = [*landing, "--data", odd_dir, "--lookback", "1mo", "--run-time"]
+    summary = barmill("run", *fetch, "2025-06-27T21:30", "--tickers", "AAA", *tables)
+    assert "raw/2025-06-27_21-30-00.csv" in summary
+    assert "UNKNOWN" in barmill("ingest", *fetch, "2025-06-30T21:30", "--tickers", "TWIN,UNKNOWN")
+
+    barmill("upsert", *landing, *tables)
+    assert loaded_tickers() == {"AAA", "TWIN"}
+    barmill("rebuild", *landing, *tables)
+    assert loaded_tickers() == {"TWIN"}
+    assert len(barmill("superseded", *tables).splitlines()) == 4
+
+    barmill("archive", *landing, "--table", f"{database}.archive")
+    assert len(set(values(warehouse.read(spark, f"{database}.archive"), "blob_name"))) == 2
 
 
 def test_a_failed_run_names_its_step_and_returns_1(odd_dir, tmp_path, tables, caplog):
     fetch = ["--landing", str(tmp_path), "--data", odd_dir, "--tickers", "UNKNOWN"]
-    arguments = ["run", *fetch, *tables]
-    assert main(arguments) == 1
+    assert main(["run", *fetch, *tables]) == 1
     assert "step 'ingest' failed" in caplog.text
 
 
+@pytest.mark.parametrize(
+    ("name", "close"), [("summary", 20.0), ("movers", 20.0), ("latest", 12.5), ("recent", 12.5)]
+)
+def test_reports(barmill, gold, name, close):
+    (row,) = (row for row in barmill("report", name, *gold).splitlines() if "AAA" in row)
+    assert f"|{close}" in row
+
+
+def test_asking_the_stand_in(barmill, gold):
+    digest = "[0-9a-f]{64}"
+    summary = barmill("ask", "AAA", *gold)
+    answer = barmill("ask", "AAA", *gold, "--question", "Up?")
+    assert re.fullmatch(f"({digest}\n){{2}}", summary + answer) and summary != answer
+    dives = barmill("ask", "AAA,ZZZ", *gold, "--deep-dive")
+    assert re.fullmatch(f"AAA: {digest}\nZZZ: No data found for ticker ZZZ.\n", dives)
+
+
 def test_a_query_writes_to_a_new_folder_only(spark, odd_dir, tmp_path):
     output = str(tmp_path / "movers")
     arguments = ["query", "top_bottom_movers", "--data", odd_dir, "--output", output]
@@ -49,9 +82,18 @@ def test_a_query_writes_to_a_new_folder_only(spark, odd_dir, tmp_path):
     assert spark.read.parquet(output).count() == 6
 
 
-def test_a_stream_takes_in_what_has_arrived(spark, tmp_path, database):
-    inbox = tmp_path / "inbox"
-    table(spark, "bronze_bars", [line(1), line(2, on=1, close=11.0)]).write.parquet(str(inbox))
-    folders = ["--inbox", str(inbox), "--progress", str(tmp_path / "progress")]
-    assert main(["stream", "board", *folders, "--board-table", f"{database}.board"]) == 0
-    assert values(warehouse.read(spark, f"{database}.board"), "change_pct") == [10.0]
+def test_a_stream_takes_in_what_has_arrived(spark, barmill, tmp_path, database):
+    inbox, board = str(tmp_path / "inbox"), f"{database}.board"
+    table(spark, "bronze_bars", [line(1), line(2, on=1, close=11.0)]).write.parquet(inbox)
+    folders = ["--inbox", inbox, "--progress", tmp_path / "progress"]
+    barmill("stream", "board", *folders, "--board-table", board)
+    assert values(warehouse.read(spark, board), "change_pct") == [10.0]
+
+
+def test_serving_requests(spark, barmill, gold, odd_dir, tmp_path, database):
+    inbox, results = str(tmp_path / "inbox"), f"{database}.results"
+    request = {"request_id": 1, "kind": "summary", "watchlist_id": 0}
+    table(spark, "insight_requests", [request]).write.parquet(inbox)
+    folders = ["--inbox", inbox, "--progress", tmp_path / "progress", "--data", odd_dir]
+    barmill("serve", *folders, *gold, "--table", results)
+    assert values(warehouse.read(spark, results), "status", "n_items") == [("answered", 1)]

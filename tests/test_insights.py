@@ -166,5 +166,6 @@ def test_the_session_can_name_a_model_server(spark, monkeypatch):
         model = choose_model(spark)
     assert model.connect() == HttpChatClient(url)
     assert model.connect().chat(model.name, "Be brief.", "Trend?", 9) == "Flat."
+    # Chat turns that are made up for this test.
     turns = [{"role": "system", "content": "Be brief."}, {"role": "user", "content": "Trend?"}]
     assert sent == [(url, {"model": "small", "max_tokens": 9, "messages": turns})]

@@ -31,4 +31,5 @@ def test_query_keeps_its_columns_without_data(spark, odd_dir, bare_dir, name):
 def test_run_summary(spark, data_dir):
     summary = loading.end_to_end_run(spark, data_dir)
     assert summary.first().duration_seconds >= 0
-    assert_same_rows(summary.drop("duration_seconds"), run_sql(loading_sql.RUN_COUNTS, data_dir))
+    expected = run_sql(loading_sql.RUN_COUNTS_SQL, data_dir)
+    assert_same_rows(summary.drop("duration_seconds"), expected)

@@ -89,6 +89,15 @@ def test_a_forgotten_table_returns_with_its_last_published_content(spark, prices
     assert closes(spark, name) == [2, 3]
 
 
+def test_only_folders_older_than_the_current_one_are_superseded(spark, prices, name):
+    assert warehouse.superseded_folders(spark, name) == []
+    old_file = warehouse.read(spark, name).inputFiles()[0]
+    warehouse.replace(prices, name)
+    warehouse.stage(prices, name)
+    (superseded,) = warehouse.superseded_folders(spark, name)
+    assert superseded.split("/")[-1] == old_file.split("/")[-2]
+
+
 def test_a_recreated_table_takes_over_its_partitions(spark, database):
     name, schema = f"{database}.monthly", "close DOUBLE, month INT"
     warehouse.create_if_absent(spark, name, schema, "month")
