@@ -7,6 +7,8 @@ as arrays instead, so that fields can be picked by the position of their name in
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from barmill.functions.numeric import nan_to_null
+
 # The spellings of "no value" that a number field may hold.
 MISSING_TOKENS = ("NaN", "NA", "N/A", "null")
 
@@ -15,7 +17,8 @@ _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD_IN_FILE = rf'(?:"{_QUOTED_TEXT}"?+)?+[^,\n]*+'
 _RECORD = rf"(?=[^\n])({_FIELD_IN_FILE}(?:,{_FIELD_IN_FILE})*+)"
 _FIELD_AFTER_COMMA = rf',((?:"{_QUOTED_TEXT}"?+)?+[^,]*+)'
-_DECIMAL = r"^ *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z"
+# Among texts of just these characters, Spark's cast accepts exactly the decimal numbers.
+_NUMBER_CHARACTERS = r"^[0-9.eE+ -]*+\z"
 
 
 def split_records(content: Column) -> Column:
@@ -56,8 +59,9 @@ def names_only_in(names: Column, others: Column) -> Column:
 
 def parse_number(text: Column) -> Column:
     """A finite decimal number, with optional sign, exponent and surrounding spaces; else null."""
-    number = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL) & (F.abs(number) < float("inf")), number)
+    number = F.when(text.rlike(_NUMBER_CHARACTERS), text.try_cast("double"))
+    # An exponent that overflows gives infinity, and infinity times zero is NaN.
+    return nan_to_null(number + number * 0)
 
 
 def is_junk(text: Column, number: Column) -> Column:

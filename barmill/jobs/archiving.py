@@ -19,7 +19,7 @@ def archive_snapshots(spark: SparkSession, landing: LandingFolder, table: str) -
     Each snapshot becomes a partition. Lines are numbered in file order, continuing from the
     archive's last ``line_id``. Text that is no number is archived as null.
     """
-    warehouse.create_if_absent(spark, table, INPUT_SCHEMAS["bronze_bars"], "blob_name")
+    warehouse.create_if_absent(spark, table, INPUT_SCHEMAS["bronze_bars"], ["blob_name"])
     # One row per run.
     last_ids = dict(warehouse.read(spark, table).groupBy("blob_name").max("line_id").collect())
     last_id = max(last_ids.values(), default=0)

@@ -37,6 +37,9 @@ def salted_join(
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a salted join is inner or left, not {how}")
+    if crowded.select(*keys).dtypes != other.select(*keys).dtypes:
+        # Equal values of different types hash differently, and their rows would miss each other.
+        raise TypeError(f"the keys {list(keys)} must have the same types on both sides")
     key_hash = F.xxhash64(*keys)
     most_slices = F.lit(shuffle_partitions(crowded.sparkSession))
     hot_keys = F.broadcast(

@@ -94,7 +94,7 @@ class LandingFolder:
         lines.write.options(**_WRITE_OPTIONS, maxRecordsPerFile=part_lines).csv(str(snapshot))
 
     def mark_complete(self, name: str) -> None:
-        (self._root / name / COMPLETE_MARKER).touch()
+        (self._root / name / COMPLETE_MARKER).create_file()
 
     def read_fields(self, name: str) -> DataFrame:
         """A snapshot's Bronze columns as text, bound by header name, and each line's ``line_id``.

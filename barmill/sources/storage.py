@@ -1,8 +1,9 @@
-"""Names and markers on any file system that Spark can read. No file content passes through here."""
+"""Names and markers on any file system that Spark can read. No data passes through here."""
 
 from __future__ import annotations
 
 import re
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -39,9 +40,14 @@ class StoragePath:
             return []
         return sorted(child.getPath().getName() for child in self._system.listStatus(self._path))
 
-    def touch(self) -> None:
-        """Create an empty file. Fails if the path is taken."""
-        self._system.create(self._path, False).close()
+    def create_file(self, text: str = "") -> None:
+        """Write a small file. Fails if the path is taken."""
+        with closing(self._system.create(self._path, False)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self) -> str:
+        with closing(self._system.open(self._path)) as stream:
+            return stream.readAllBytes().decode()
 
     def move_to(self, target: StoragePath) -> None:
         """Rename this path. Fails if the target is taken."""

@@ -6,10 +6,11 @@ or the new, and a job that fails before publishing leaves the table as it was. T
 for readers that still use them; :func:`superseded_folders` lists them for whoever cleans up.
 """
 
+import dataclasses
+import json
 import re
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -18,7 +19,16 @@ from pyspark.sql.types import DateType, StructType
 
 from barmill.runtime import scratch_folder, task_slots
 from barmill.sources.storage import StoragePath
-
+from barmill.sources.table_layout import (
+    TableLayout,
+    column_list,
+    columns_only_in,
+    quoted,
+    sql_name,
+    table_details,
+)
+
+# Written into a folder when it is published. It holds the table's layout.
 PUBLISHED_MARKER = "_PUBLISHED"
 _VERSION_SUFFIX = r"__\d{20}_[0-9a-f]{8}"
 
@@ -27,12 +37,13 @@ class MissingTableError(LookupError):
     """A job needs a table that does not exist."""
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class StagedTable:
     """New content for ``target``, readable as the table ``name`` until it is published."""
 
     target: str
     name: str
+    layout: TableLayout
     n_rows: int
 
 
@@ -44,17 +55,14 @@ def scratch_database(spark: SparkSession) -> str:
 
 
 def create_if_absent(
-    spark: SparkSession, table: str, schema: str, partition_column: str | None = None
+    spark: SparkSession, table: str, schema: str, partition_by: Sequence[str] = ()
 ) -> None:
     """Create a table unless it exists. It takes over what an earlier run left in its folder."""
     if spark.catalog.tableExists(table):
         return
     fields = [(field.name, field.dataType.simpleString()) for field in StructType.fromDDL(schema)]
-    definition = f"({_column_definitions(fields)}) USING parquet"
-    if partition_column:
-        definition += f" PARTITIONED BY ({_quoted(partition_column.upper())})"
-    _create(spark, table, definition)
-    if partition_column:
+    _create(spark, table, TableLayout(fields, partition_by), _folder(spark, table))
+    if partition_by:
         spark.catalog.recoverPartitions(table)
 
 
@@ -86,7 +94,7 @@ def align_to_table(rows: DataFrame, table: str) -> DataFrame:
     if unmatched:
         raise ValueError(f"rows and table {table} differ in the columns {sorted(unmatched)}")
     return rows.select(
-        *(F.col(_quoted(field.name)).cast(field.dataType).alias(field.name) for field in columns)
+        *(F.col(quoted(field.name)).cast(field.dataType).alias(field.name) for field in columns)
     )
 
 
@@ -95,11 +103,10 @@ def append(rows: DataFrame, table: str) -> int:
     spark = rows.sparkSession
     _require(spark, table)
     aligned = align_to_table(rows, table)
-    layout = _describe(spark, table)
-    if "Num Buckets" in layout:
+    layout = TableLayout.of(spark, table)
+    if layout.bucket_by:
         # One task per bucket writes one file. Spark skips this shuffle if the rows already lie so.
-        bucket_columns = layout["Bucket Columns"].strip("[]").split(", ")
-        aligned = aligned.repartition(int(layout["Num Buckets"]), *bucket_columns)
+        aligned = aligned.repartition(layout.n_buckets, *layout.bucket_by)
     written = Observation()
     aligned.observe(written, F.count("*").alias("n_rows")).write.insertInto(table)
     return written.get["n_rows"]
@@ -119,20 +126,20 @@ def stage(rows: DataFrame, table: str, bucket_by: Sequence[str] = ()) -> StagedT
     """
     spark = rows.sparkSession
     if spark.catalog.tableExists(table):
-        if "# Partition Information" in _describe(spark, table):
-            raise ValueError(f"{table} is partitioned and cannot be replaced in one move")
-        definition = f"LIKE {sql_name(table)}"
+        held = TableLayout.of(spark, table)
+        if held.partition_by or held.file_format != "parquet":
+            raise ValueError(f"{table} is partitioned or not Parquet, and cannot be switched")
+        columns = [*held.columns, *columns_only_in(rows.dtypes, held.columns)]
+        layout = dataclasses.replace(held, columns=columns)
     else:
-        definition = f"({_column_definitions(rows.dtypes)}) USING parquet"
-        if bucket_by:
-            columns = ", ".join(_quoted(column.upper()) for column in bucket_by)
-            definition += f" CLUSTERED BY ({columns}) INTO {task_slots(spark)} BUCKETS"
+        layout = TableLayout(rows.dtypes, bucket_by=bucket_by, n_buckets=task_slots(spark))
+    blank = columns_only_in(layout.columns, rows.dtypes)
+    padded = rows.withColumns({name: F.lit(None).cast(kind) for name, kind in blank})
 
     name = f"{table}__{datetime.now(UTC):%Y%m%d%H%M%S%f}_{uuid.uuid4().hex[:8]}"
-    _create(spark, name, definition)
+    _create(spark, name, layout, _folder(spark, name))
     try:
-        _add_missing_columns(name, rows)
-        return StagedTable(table, name, append(_with_blank_columns(rows, name), name))
+        return StagedTable(table, name, layout, append(padded, name))
     except Exception:
         _unregister(spark, name)
         raise
@@ -140,15 +147,16 @@ def stage(rows: DataFrame, table: str, bucket_by: Sequence[str] = ()) -> StagedT
 
 def publish(spark: SparkSession, staged: StagedTable) -> None:
     """Make staged content the content of its target table."""
-    folder, target = _folder(spark, staged.name), sql_name(staged.target)
-    if spark.catalog.tableExists(staged.target):
-        _add_missing_columns(staged.target, spark.table(staged.name))
-        spark.sql(f"ALTER TABLE {target} SET LOCATION ?", args=[str(folder)])
-        spark.catalog.refreshTable(staged.target)
-        _unregister(spark, staged.name)
+    folder, target = _folder(spark, staged.name), staged.target
+    if spark.catalog.tableExists(target):
+        if added := columns_only_in(staged.layout.columns, spark.table(target).dtypes):
+            spark.sql(f"ALTER TABLE {sql_name(target)} ADD COLUMNS ({column_list(added)})")
+        spark.sql(f"ALTER TABLE {sql_name(target)} SET LOCATION ?", args=[str(folder)])
+        spark.catalog.refreshTable(target)
     else:
-        spark.sql(f"ALTER TABLE {sql_name(staged.name)} RENAME TO {target}")
-    (folder / PUBLISHED_MARKER).touch()
+        _create(spark, target, staged.layout, folder)
+    (folder / PUBLISHED_MARKER).create_file(json.dumps(dataclasses.asdict(staged.layout)))
+    _unregister(spark, staged.name)
 
 
 def discard(spark: SparkSession, staged: StagedTable) -> None:
@@ -175,24 +183,21 @@ def reattach(spark: SparkSession, table: str) -> None:
     """
     if spark.catalog.tableExists(table):
         return
-    if published := _published_folders(spark, table):
-        statement = f"CREATE TABLE {sql_name(table)} USING parquet LOCATION ?"
-        spark.sql(statement, args=[str(published[-1])])
+    for folder in reversed(_version_folders(spark, table).values()):
+        marker = folder / PUBLISHED_MARKER
+        if marker.exists() and (layout := marker.read_text()):
+            _create(spark, table, TableLayout(**json.loads(layout)), folder)
+            return
 
 
 def superseded_folders(spark: SparkSession, table: str) -> list[str]:
     """The folders staged for a table before its current one. They can go once no reader is left."""
     _require(spark, table)
-    current = _describe(spark, table)["Location"].rpartition("/")[2]
+    current = dict(table_details(spark, table))["Location"].rpartition("/")[2]
     folders = _version_folders(spark, table)
     return [str(folders[name]) for name in folders if current in folders and name < current]
 
 
-def sql_name(table: str) -> str:
-    """A table's dotted name, quoted for use in a statement."""
-    return ".".join(map(_quoted, table.split(".")))
-
-
 def _home(spark: SparkSession, table: str) -> tuple[StoragePath, str]:
     """The folder of a table's database, and the table's name within that database."""
     database, _, short_name = table.rpartition(".")
@@ -212,15 +217,10 @@ def _version_folders(spark: SparkSession, table: str) -> dict[str, StoragePath]:
     return {name: home / name for name in home.child_names() if version.fullmatch(name)}
 
 
-def _published_folders(spark: SparkSession, table: str) -> list[StoragePath]:
-    folders = _version_folders(spark, table).values()
-    return [folder for folder in folders if (folder / PUBLISHED_MARKER).exists()]
-
-
-def _create(spark: SparkSession, table: str, definition: str) -> None:
-    folder = _folder(spark, table)
+def _create(spark: SparkSession, table: str, layout: TableLayout, folder: StoragePath) -> None:
     folder.make_folder()
-    spark.sql(f"CREATE TABLE {sql_name(table)} {definition} LOCATION ?", args=[str(folder)])
+    statement = f"CREATE TABLE {sql_name(table)} {layout.declaration()} LOCATION ?"
+    spark.sql(statement, args=[str(folder)])
 
 
 def _unregister(spark: SparkSession, staging_table: str) -> None:
@@ -231,32 +231,3 @@ def _unregister(spark: SparkSession, staging_table: str) -> None:
 def _require(spark: SparkSession, table: str) -> None:
     if not spark.catalog.tableExists(table):
         raise MissingTableError(f"table {table} does not exist")
-
-
-def _describe(spark: SparkSession, table: str) -> dict[str, str]:
-    details = spark.sql(f"DESCRIBE TABLE EXTENDED {sql_name(table)}").collect()
-    return {detail.col_name: detail.data_type for detail in details}
-
-
-def _columns_only_in(rows: DataFrame, other: DataFrame) -> list[tuple[str, str]]:
-    shared = {name.upper() for name in other.columns}
-    return [(name, kind) for name, kind in rows.dtypes if name.upper() not in shared]
-
-
-def _add_missing_columns(table: str, rows: DataFrame) -> None:
-    spark = rows.sparkSession
-    if missing := _columns_only_in(rows, spark.table(table)):
-        spark.sql(f"ALTER TABLE {sql_name(table)} ADD COLUMNS ({_column_definitions(missing)})")
-
-
-def _with_blank_columns(rows: DataFrame, table: str) -> DataFrame:
-    blank = _columns_only_in(rows.sparkSession.table(table), rows)
-    return rows.withColumns({name: F.lit(None).cast(kind) for name, kind in blank})
-
-
-def _column_definitions(columns: Sequence[tuple[str, str]]) -> str:
-    return ", ".join(f"{_quoted(name.upper())} {kind}" for name, kind in columns)
-
-
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"

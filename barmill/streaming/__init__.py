@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep tables current as rows arrive.
 
 Each job takes a streaming DataFrame and returns a ``DataStreamWriter``. The caller adds the
-checkpoint location and the trigger, and starts it. No row is dropped for being late, and a batch
-that is delivered again after a failure changes nothing.
+checkpoint location and the trigger, and starts it. A batch that is delivered again after a failure
+changes nothing. There are no watermarks: only the alerts ignore a row for being late.
 """

@@ -18,14 +18,15 @@ send_with_tasks(__name__)
 ALERT_SCHEMA = "ticker STRING, date DATE, trend STRING, close DOUBLE, ma_7 DOUBLE, ma_30 DOUBLE"
 # Inside the state function a date is a day number, which pandas handles far faster than an object.
 _CROSSING_SCHEMA = ALERT_SCHEMA.replace("DATE", "INT")
-_STATE_SCHEMA = "closes ARRAY<DOUBLE>, is_bullish BOOLEAN"
+_STATE_SCHEMA = "last_day INT, closes ARRAY<DOUBLE>, is_bullish BOOLEAN"
 
 
 def trend_alerts(bars: DataFrame) -> DataFrame:
     """The stream of days on which a ticker's trend differs from that of its previous row.
 
-    A batch may hold its bars in any order, but none older than a bar of an earlier batch. A
-    ticker's state is its trend and the closes that its next frame reaches back to.
+    A batch may hold its bars in any order. An alert cannot be taken back, so a bar that is no newer
+    than one of an earlier batch is ignored. A ticker's state is its last day, its trend and the
+    closes that its next frame reaches back to.
     """
     return (
         bars.select("ticker", F.unix_date("date").alias("date"), "close")
@@ -46,24 +47,28 @@ def _advance(
     key: tuple[str], batches: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
     # A first row has equal averages and so is bearish: starting from bearish raises nothing for it.
-    earlier, was_bullish = state.get if state.exists else ([], False)
+    last_day, earlier, was_bullish = state.get if state.exists else (-np.inf, [], False)
     bars = pd.concat(batches)
-    days = bars["date"].to_numpy()
-    in_order = np.argsort(days)
-    closes = np.concatenate([earlier, bars["close"].to_numpy()[in_order]])
-    new = slice(len(earlier), None)
-    short, long = (_moving_average(closes, n_rows)[new] for n_rows in (SHORT_FRAME, LONG_FRAME))
+    days, places = np.unique(bars["date"], return_index=True)
+    is_new = days > last_day
+    if not is_new.any():
+        return
+    days, arrived = days[is_new], bars["close"].to_numpy()[places[is_new]]
+
+    closes = np.concatenate([earlier, arrived])
+    short = _moving_average(closes, SHORT_FRAME)[len(earlier) :]
+    long = _moving_average(closes, LONG_FRAME)[len(earlier) :]
     is_bullish = short > long
-    state.update((closes[1 - LONG_FRAME :].tolist(), bool(is_bullish[-1])))
+    state.update((int(days[-1]), closes[1 - LONG_FRAME :].tolist(), bool(is_bullish[-1])))
 
     crossed = np.diff(is_bullish, prepend=was_bullish)
     if crossed.any():
         yield pd.DataFrame(
             {
                 "ticker": key[0],
-                "date": days[in_order][crossed],
+                "date": days[crossed],
                 "trend": np.where(is_bullish[crossed], "Bullish", "Bearish"),
-                "close": closes[new][crossed],
+                "close": arrived[crossed],
                 "ma_7": short[crossed],
                 "ma_30": long[crossed],
             }

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from barmill.runtime import session_settings
 from barmill.sources import warehouse
+from barmill.sources.table_layout import sql_name
 
 SHARDS = 16
 _ONLY_WRITTEN_PARTITIONS = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
@@ -55,7 +56,7 @@ class LiveTable:
     def create(self, spark: SparkSession) -> Self:
         """Create the table unless an earlier run has."""
         column = self.partitioning.column
-        warehouse.create_if_absent(spark, self.name, f"{self.schema}, {column} INT", column)
+        warehouse.create_if_absent(spark, self.name, f"{self.schema}, {column} INT", [column])
         return self
 
     def partitions_of(self, rows: DataFrame) -> list[int]:
@@ -98,7 +99,7 @@ class LiveTable:
 
     def _empty(self, spark: SparkSession, partition: int) -> None:
         spark.sql(
-            f"INSERT OVERWRITE {warehouse.sql_name(self.name)} "
+            f"INSERT OVERWRITE {sql_name(self.name)} "
             f"PARTITION ({self.partitioning.column} = {partition}) TABLE {{no_rows}}",
             no_rows=spark.createDataFrame([], self.schema),
         )

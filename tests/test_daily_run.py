@@ -59,6 +59,15 @@ def test_empty_and_failing_entries_are_skipped_and_reported(spark, source, landi
     ]
 
 
+def test_any_ticker_survives_the_snapshot(spark, landing):
+    # Deliberately broken symbols, made up for this test.
+    tickers = sorted(["", " ", '"', '""', "\\", '\\"', "\t", "a\rb", "a\r\nb", "\n", "\ufeff", "#"])
+    quotes = [quote(number, ticker, days_ago=1) for number, ticker in enumerate(tickers)]
+    feed = FeedSource(table(spark, "quote_feed", quotes), table(spark, "feed_outages", []))
+    land_snapshot(single_watchlist(spark, ",".join(tickers)), feed, RUN_TIME, landing)
+    assert values(landing.read(NAME), "ticker") == tickers
+
+
 def test_nothing_is_landed_if_nothing_is_fetched(spark, source, landing, tmp_path):
     with pytest.raises(NothingFetchedError):
         land_snapshot(single_watchlist(spark, "NONE,DOWN"), source, RUN_TIME, landing)

@@ -3,8 +3,10 @@ from pyspark.errors import PySparkException
 
 from barmill.functions.snapshots import NoSnapshotError
 from barmill.jobs.archiving import archive_snapshots
+from barmill.jobs.rebuild import rebuild_from_lines
 from barmill.operators.cleaning import clean
 from barmill.runtime import session_settings
+from barmill.schemas import GOLD_COLUMNS
 from barmill.sources import stored_files, warehouse
 from barmill.sources.landing import LandingFolder
 from tests.builders import CSV_HEADER, csv_file, csv_line, values
@@ -57,6 +59,16 @@ def test_a_lacking_column_or_junk_in_a_number_is_an_error(landing, put):
         clean(landing.read("raw/2.csv")).collect()
 
 
+def test_a_snapshot_without_lines_empties_the_tables(spark, landing, put, layers, caplog):
+    put("raw/1.csv", csv_file())
+    with caplog.at_level("INFO", "barmill"):
+        assert rebuild_from_lines(landing.read("raw/1.csv"), layers) == 0
+    assert "kept 0 of 0 lines" in caplog.text
+    spark.sql(f"DROP TABLE {layers.gold}")
+    warehouse.reattach(spark, layers.gold)
+    assert warehouse.read(spark, layers.gold).columns == list(GOLD_COLUMNS)
+
+
 def test_parts_with_different_headers_are_an_error(landing, put):
     swapped = CSV_HEADER.replace("open,high", "high,open")
     put("raw/1.csv/part-0.csv", csv_file(csv_line()))

@@ -39,6 +39,12 @@ def test_a_salted_join_equals_a_plain_one(spark, skewed, how):
     assert_same_rows(salted, crowded.join(other, "key", how))
 
 
+def test_a_salted_join_refuses_keys_of_different_types(skewed):
+    narrow = skewed.select(F.col("key").cast("int"))
+    with pytest.raises(TypeError, match="same types"):
+        salted_join(skewed, narrow, ["key"], spread_by=["ticker"])
+
+
 def test_a_salted_join_spreads_the_hot_key(spark, skewed):
     no_shortcuts = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -147,7 +147,7 @@ def test_each_crossing_alerts_once_in_the_batch_of_its_bar(spark, feeder, tmp_pa
     bars = series("A", [*[10] * 35, 20, 10, 1, 1])
     deliver = feeder("stored_prices", lambda stream: alerts.append_alerts(stream, folder))
     raised = []
-    for batch in (bars[:35], bars[35:36], bars[36:]):
+    for batch in (bars[:35], bars[35:36], bars[30:]):
         deliver(*reversed(batch))
         written = spark.read.schema(alerts.ALERT_SCHEMA).parquet(folder)
         raised.append(values(written, "date", "trend"))

@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barmill.sources import warehouse
+from barmill.sources.table_layout import TableLayout
 from tests.builders import day, series, table, values
 
 
@@ -87,6 +88,7 @@ def test_a_forgotten_table_returns_with_its_last_published_content(spark, prices
     spark.sql(f"DROP TABLE {name}")
     warehouse.reattach(spark, name)
     assert closes(spark, name) == [2, 3]
+    assert TableLayout.of(spark, name).bucket_by == ["TICKER"]
 
 
 def test_only_folders_older_than_the_current_one_are_superseded(spark, prices, name):
@@ -100,8 +102,8 @@ def test_only_folders_older_than_the_current_one_are_superseded(spark, prices, n
 
 def test_a_recreated_table_takes_over_its_partitions(spark, database):
     name, schema = f"{database}.monthly", "close DOUBLE, month INT"
-    warehouse.create_if_absent(spark, name, schema, "month")
+    warehouse.create_if_absent(spark, name, schema, ["month"])
     warehouse.append(spark.createDataFrame([(1.0, 1), (2.0, 2)], schema), name)
     spark.sql(f"DROP TABLE {name}")
-    warehouse.create_if_absent(spark, name, schema, "month")
+    warehouse.create_if_absent(spark, name, schema, ["month"])
     assert closes(spark, name) == [1, 2]
