@@ -110,8 +110,13 @@ def _stream(parser: ArgumentParser) -> None:
         purpose = f"{inspect.getdoc(job.build).splitlines()[0]} Reads rows like {job.reads}."
         subparser = subparsers.add_parser(name, help=purpose, description=purpose)
         _arrivals(subparser)
-        for output in job.outputs:
-            subparser.add_argument(f"--{output.replace('_', '-')}", required=True)
+        for setting in job.settings():
+            subparser.add_argument(
+                f"--{setting.name.replace('_', '-')}",
+                type=setting.annotation,
+                default=setting.default,
+                required=setting.default is setting.empty,
+            )
 
 
 def _serve(parser: ArgumentParser) -> None:

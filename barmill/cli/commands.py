@@ -1,5 +1,6 @@
 """What each command does. A function's name and docstring are those of its command."""
 
+import inspect
 from argparse import Namespace
 from collections.abc import Callable
 from pkgutil import resolve_name
@@ -35,21 +36,24 @@ from barmill.streaming.silver import refresh_from_files, upsert_lines
 
 
 class StreamJob(NamedTuple):
-    """A streaming job, the input table whose kind of rows it reads, and its output parameters."""
+    """A streaming job, and the input table whose kind of rows it reads."""
 
     build: Callable[..., DataStreamWriter]
     reads: str
-    outputs: tuple[str, ...]
+
+    def settings(self) -> list[inspect.Parameter]:
+        """The job's parameters after the stream itself. Each is an option of its command."""
+        return list(inspect.signature(self.build).parameters.values())[1:]
 
 
 STREAM_JOBS = {
-    "silver": StreamJob(upsert_lines, "bronze_bars", ("silver_table", "withdrawn_table")),
-    "snapshots": StreamJob(refresh_from_files, "blob_files", ("silver_table", "verdicts_table")),
-    "gold": StreamJob(maintain_metrics, "stored_prices", ("gold_table",)),
-    "board": StreamJob(maintain_board, "bronze_bars", ("board_table",)),
-    "alerts": StreamJob(append_alerts, "stored_prices", ("folder",)),
-    "ingestion": StreamJob(monitor_ingestion, "bronze_bars", ("windows_table", "detail_table")),
-    "demand": StreamJob(monitor_demand, "insight_requests", ("windows_table", "detail_table")),
+    "silver": StreamJob(upsert_lines, "bronze_bars"),
+    "snapshots": StreamJob(refresh_from_files, "blob_files"),
+    "gold": StreamJob(maintain_metrics, "stored_prices"),
+    "board": StreamJob(maintain_board, "bronze_bars"),
+    "alerts": StreamJob(append_alerts, "stored_prices"),
+    "ingestion": StreamJob(monitor_ingestion, "bronze_bars"),
+    "demand": StreamJob(monitor_demand, "insight_requests"),
 }
 
 
@@ -128,8 +132,8 @@ def stream(spark: SparkSession, options: Namespace) -> None:
     """Run a streaming job on the Parquet files that arrive in a folder."""
     job = STREAM_JOBS[options.job]
     arrivals = read_arrivals(spark, options.inbox, job.reads)
-    writer = job.build(arrivals, **{output: getattr(options, output) for output in job.outputs})
-    _start(writer, options)
+    settings = {setting.name: getattr(options, setting.name) for setting in job.settings()}
+    _start(job.build(arrivals, **settings), options)
 
 
 def serve(spark: SparkSession, options: Namespace) -> None:

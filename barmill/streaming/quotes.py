@@ -22,6 +22,7 @@ BOARD_COLUMNS = (
     "previous_close",
     "change_pct",
 )
+_LINES_PER_STRETCH = 100_000
 _LINE = ("date", *ARCHIVE_ORDER, "close", "volume")
 _BOARD_SCHEMA = (
     "ticker STRING, date DATE, close DOUBLE, volume BIGINT, previous_date DATE, "
@@ -41,7 +42,7 @@ def maintain_board(lines: DataFrame, board_table: str, shards: int = SHARDS) ->
     board.create(lines.sparkSession)
 
     def publish(batch: DataFrame) -> None:
-        with cached(_two_newest_days(batch)) as arrived:
+        with cached(_two_newest_days(_contenders(batch))) as arrived:
             if touched := board.partitions_of(arrived):
                 shown = board.read(batch.sparkSession, touched).select("ticker", F.inline("lines"))
                 board.overwrite(touched, _board_rows(_two_newest_days(shown.unionByName(arrived))))
@@ -50,6 +51,16 @@ def maintain_board(lines: DataFrame, board_table: str, shards: int = SHARDS) ->
     return for_each_batch(valid.select("ticker", *_LINE), publish)
 
 
+def _contenders(lines: DataFrame) -> DataFrame:
+    """The lines of a ticker's two newest days within each stretch of the archive.
+
+    Spark drops all other lines before the shuffle, and the stretches split a much fetched ticker.
+    """
+    stretched = lines.withColumn("stretch", F.floor(F.col("line_id") / _LINES_PER_STRETCH))
+    aged = stretched.withColumn("age", F.dense_rank().over(newest_first(["stretch"])))
+    return aged.where(F.col("age") <= 2).select(*lines.columns)
+
+
 def _two_newest_days(lines: DataFrame) -> DataFrame:
     bars = cleaning.keep_last(lines, order=ARCHIVE_ORDER)
     aged = bars.withColumn("age", F.row_number().over(newest_first()))
