@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from barmill.insights.ad_hoc import Analyst
 from barmill.insights.contexts import history_tables, watchlist_contexts
 from barmill.insights.inference import choose_model
-from barmill.insights.services import briefings
+from barmill.insights.routing import briefings
 from barmill.jobs import incremental
 from barmill.jobs.archiving import archive_snapshots
 from barmill.jobs.daily import run_daily, summarize_run

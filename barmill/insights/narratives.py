@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from barmill.functions import text
 from barmill.functions.numeric import HALF_TOLERANCE, percent_change
-from barmill.insights import services
+from barmill.insights import routing
 from barmill.insights.contexts import history_tables, watchlist_contexts, with_member_rows
 from barmill.insights.inference import Model
 from barmill.insights.requests import delivered_once
@@ -34,17 +34,17 @@ def write_narratives(
     the wording of a question.
     """
     summary, recent = checkpoint(summary), checkpoint(recent)
-    lookup = services.briefings(watchlist_contexts(watchlists, summary), history_tables(recent))
+    lookup = routing.briefings(watchlist_contexts(watchlists, summary), history_tables(recent))
     digests = watchlist_digests(watchlists, summary).union(ticker_digests(recent))
     lookup = lookup.withColumn("given", figures_in(F.col("briefing")))
     lookup = lookup.join(digests, "subject", "left")
 
     distinct = delivered_once(requests)
     if model is None:
-        replied = services.route_requests(distinct, lookup)
+        replied = routing.route_requests(distinct, lookup)
         replied = replied.withColumn("response", F.lit(None).cast("string"))
     else:
-        replied = services.serve_requests(distinct, lookup, model)
+        replied = routing.serve_requests(distinct, lookup, model)
 
     response = F.col("response")
     is_trusted = (F.size("unsupported") == 0) & (F.trim(response) != "")
@@ -99,7 +99,7 @@ def watchlist_digests(watchlists: DataFrame, summary: DataFrame) -> DataFrame:
         extreme(F.max, "latest_volatility"),
     )
     known = with_member_rows(watchlists, summary).where(F.isnotnull("trend"))
-    return known.groupBy(services.watchlist_subject().alias("subject")).agg(digest.alias("digest"))
+    return known.groupBy(routing.watchlist_subject().alias("subject")).agg(digest.alias("digest"))
 
 
 def ticker_digests(recent: DataFrame) -> DataFrame:
@@ -121,4 +121,4 @@ def ticker_digests(recent: DataFrame) -> DataFrame:
         text.percent(largest_move["daily_return_pct"]),
         largest_move["date"].cast("string"),
     )
-    return recent.groupBy(services.ticker_subject().alias("subject")).agg(digest.alias("digest"))
+    return recent.groupBy(routing.ticker_subject().alias("subject")).agg(digest.alias("digest"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from barmill.functions.times import utc_day
 from barmill.insights.prompts import DEEP_DIVE, QUESTION
-from barmill.operators.joins import lookup_join, newest_before, salted_join
+from barmill.operators.joins import lookup_join, newest_before, only_tickers_of, salted_join
 from barmill.operators.reports import RECENT_COLUMNS
 
 # A run of the characters that symbols are made of. Trailing dots and hyphens are punctuation.
@@ -32,8 +32,7 @@ def deep_dives(requests: DataFrame) -> DataFrame:
 
 def only_requested(rows: DataFrame, requests: DataFrame) -> DataFrame:
     """Keep the rows whose ticker is the subject of a deep dive."""
-    subjects = requests.where(F.col("kind") == DEEP_DIVE).select("ticker").distinct()
-    return rows.join(subjects, "ticker", "left_semi")
+    return only_tickers_of(rows, requests.where(F.col("kind") == DEEP_DIVE))
 
 
 def ticker_mentions(requests: DataFrame, prices: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barmill.functions.numeric import nan_to_null
 from barmill.functions.times import as_utc, format_local_midnight, format_utc_time, lookback_start
-from barmill.operators.joins import ENTRIES_PER_SLICE, lookup_join, salted_join
+from barmill.operators.joins import ENTRIES_PER_SLICE, broadcast_if_small, lookup_join, salted_join
 from barmill.schemas import BRONZE_COLUMNS, BRONZE_NUMBER_COLUMNS, LINE_ORDER_COLUMNS
 from barmill.sources.quotes import Delivery
 from barmill.sources.watchlists import entries
@@ -58,11 +58,11 @@ def fetch_status(requests: DataFrame, delivery: Delivery) -> DataFrame:
 
 def fetch_quotes(requests: DataFrame, delivery: Delivery) -> DataFrame:
     """One row per entry and quote in its period. Entries that fail are skipped."""
-    served = requests.where(F.isnotnull("start"))
-    quotes = delivery.quotes.join(delivery.failures, "ticker", "left_anti")
+    failed = broadcast_if_small(delivery.failures.select("ticker"))
+    served = requests.where(F.isnotnull("start")).join(failed, "ticker", "left_anti")
     return salted_join(
         served,
-        quotes,
+        delivery.quotes,
         ["ticker"],
         spread_by=["watchlist_id", "entry_no"],
         rows_per_slice=ENTRIES_PER_SLICE,

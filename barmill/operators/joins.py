@@ -89,6 +89,12 @@ def lookup_join(
     return salted_join(crowded, stored, keys, spread_by=spread_by, how=how)
 
 
+def only_tickers_of(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Keep the rows whose ticker occurs in ``wanted``."""
+    tickers = broadcast_if_small(wanted.select("ticker").distinct())
+    return rows.join(tickers, "ticker", "left_semi").select(*rows.columns)
+
+
 def newest_before(probes: DataFrame, series: DataFrame, day: str) -> DataFrame:
     """For each distinct ``ticker`` and ``day``, the newest row of ``series`` dated before that day.
 

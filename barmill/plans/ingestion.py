@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from barmill.functions.times import parse_utc_time
 from barmill.jobs.ingest import land_snapshot
 from barmill.operators import ingestion
+from barmill.operators.joins import only_tickers_of
 from barmill.plans.inputs import RUN_TIME, feed_source, stored_prices
 from barmill.runtime import scratch_folder
 from barmill.schemas import BRONZE_COLUMNS, BRONZE_NUMBER_COLUMNS, LINE_ORDER_COLUMNS
 from barmill.sources.datasets import read_input
 from barmill.sources.landing import LandingFolder
 from barmill.sources.quotes import stack_feeds
-from barmill.sources.watchlists import only_watched
+from barmill.sources.watchlists import members
 
 
 def ingest_land_snapshot(
@@ -46,7 +47,7 @@ def ingest_status(spark: SparkSession, data_dir: str, run_time: datetime = RUN_T
 def ingest_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's whole history of every ticker that is on a watchlist."""
     feed = read_input(spark, data_dir, "quote_feed")
-    return only_watched(feed, read_input(spark, data_dir, "watchlists")).select(*feed.columns)
+    return only_tickers_of(feed, members(read_input(spark, data_dir, "watchlists")))
 
 
 def ingest_lookback(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:

@@ -5,13 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from barmill.operators import reports
+from barmill.operators.joins import only_tickers_of
 from barmill.operators.metrics import newest_metrics, to_gold
 from barmill.operators.ranking import with_position
 from barmill.plans.inputs import AS_OF, stored_metrics, stored_prices
 from barmill.schemas import BAR_KEY
 from barmill.sources import warehouse
 from barmill.sources.datasets import read_input
-from barmill.sources.watchlists import only_watched
+from barmill.sources.watchlists import members
 
 
 def ticker_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +66,7 @@ def return_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ticker_preview(spark: SparkSession, data_dir: str, n_rows: int = 5) -> DataFrame:
     """The first five Gold rows of every watched ticker, which show how its metrics warm up."""
+    listed = members(read_input(spark, data_dir, "watchlists"))
+    watched = only_tickers_of(stored_prices(spark, data_dir), listed)
     # Metrics look only backward, so later rows can be left behind before the shuffle.
-    earliest = reports.first_rows(stored_prices(spark, data_dir), n_rows)
-    watched = only_watched(earliest, read_input(spark, data_dir, "watchlists"))
-    return reports.first_rows(to_gold(watched), n_rows)
+    return reports.first_rows(to_gold(reports.first_rows(watched, n_rows)), n_rows)

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from barmill.insights.inference import Model, choose_model
-from barmill.insights.services import briefings
+from barmill.insights.routing import briefings
 from barmill.plans.inputs import AS_OF, stored_prices
 from barmill.plans.insights import history_text, market_context
 from barmill.runtime import checkpoint, scratch_folder

@@ -33,8 +33,3 @@ def distinct_tickers() -> Column:
 def members(watchlists: DataFrame) -> DataFrame:
     """One row per list and distinct entry."""
     return watchlists.select("watchlist_id", F.explode(distinct_tickers()).alias("ticker"))
-
-
-def only_watched(rows: DataFrame, watchlists: DataFrame) -> DataFrame:
-    """Keep the rows whose ticker is on any list."""
-    return rows.join(members(watchlists).select("ticker").distinct(), "ticker", "left_semi")

@@ -5,7 +5,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from barmill.insights.inference import Model
 from barmill.insights.requests import delivered_once
-from barmill.insights.services import serve_requests
+from barmill.insights.routing import serve_requests
 from barmill.runtime import checkpoint
 from barmill.sources import warehouse
 from barmill.streaming.batches import for_each_batch

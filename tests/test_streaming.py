@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from barmill.insights import contexts, services
+from barmill.insights import contexts, routing
 from barmill.operators.metrics import to_gold
 from barmill.operators.reports import peak_summary
 from barmill.schemas import GOLD_COLUMNS
@@ -179,7 +179,7 @@ def test_a_redelivered_request_counts_once(spark, feeder, main, side):
 
 def test_only_new_answerable_requests_reach_the_model(spark, feeder, main):
     metrics = to_gold(table(spark, "stored_prices", series("A", [1, 2])))
-    lookup = services.briefings(
+    lookup = routing.briefings(
         contexts.watchlist_contexts(single_watchlist(spark, "A"), peak_summary(metrics)),
         contexts.history_tables(metrics),
     )
