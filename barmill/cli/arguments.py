@@ -63,6 +63,8 @@ def _snapshot(parser: ArgumentParser) -> None:
     origin = parser.add_mutually_exclusive_group(required=True)
     origin.add_argument("--landing", help="read the newest CSV snapshot of this folder")
     origin.add_argument("--data", help="read the newest snapshot of this folder's archive")
+    for rule, effect in commands.OPTIONAL_RULES.items():
+        parser.add_argument(_flag(rule), action="store_true", help=effect)
 
 
 def _layers(parser: ArgumentParser) -> None:
@@ -112,7 +114,7 @@ def _stream(parser: ArgumentParser) -> None:
         _arrivals(subparser)
         for setting in job.settings():
             subparser.add_argument(
-                f"--{setting.name.replace('_', '-')}",
+                _flag(setting.name),
                 type=setting.annotation,
                 default=setting.default,
                 required=setting.default is setting.empty,
@@ -130,3 +132,7 @@ def _query(parser: ArgumentParser) -> None:
     parser.add_argument("--data", required=True, help="folder of input tables")
     purposes = (f"  {name}\n      {inspect.getdoc(query)}" for name, query in queries.items())
     parser.epilog = "\n".join(["queries:", *purposes])
+
+
+def _flag(parameter: str) -> str:
+    return "--" + parameter.replace("_", "-")

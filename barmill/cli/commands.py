@@ -46,6 +46,12 @@ class StreamJob(NamedTuple):
         return list(inspect.signature(self.build).parameters.values())[1:]
 
 
+OPTIONAL_RULES = {
+    "skip_malformed": "leave out malformed lines instead of failing",
+    "lenient_times": "also read bare days and times without a zone, as UTC",
+    "drop_negative_volume": "treat negative volume as invalid",
+}
+
 STREAM_JOBS = {
     "silver": StreamJob(upsert_lines, "bronze_bars"),
     "snapshots": StreamJob(refresh_from_files, "blob_files"),
@@ -75,15 +81,16 @@ def ingest(spark: SparkSession, options: Namespace) -> None:
 
 def rebuild(spark: SparkSession, options: Namespace) -> None:
     """Replace Silver and Gold from the newest snapshot."""
+    layers = _layers(spark, options)
     with finer_splits(spark):
-        rebuild_from_lines(_newest_lines(spark, options), _layers(spark, options))
+        rebuild_from_lines(_newest_lines(spark, options), layers, **_rules(options))
 
 
 def upsert(spark: SparkSession, options: Namespace) -> None:
     """Merge the newest snapshot into Silver and refresh the Gold rows that it affects."""
     layers = _layers(spark, options)
     with finer_splits(spark):
-        incoming = clean_and_report(_newest_lines(spark, options), save=checkpoint)
+        incoming = clean_and_report(_newest_lines(spark, options), checkpoint, **_rules(options))
     incremental.refresh_gold(warehouse.read(spark, layers.silver), incoming, layers.gold)
     incremental.upsert_silver(incoming, layers.silver)
 
@@ -170,6 +177,10 @@ def _newest_lines(spark: SparkSession, options: Namespace) -> DataFrame:
     return landing.read(landing.newest_name())
 
 
+def _rules(options: Namespace) -> dict[str, bool]:
+    return {rule: getattr(options, rule) for rule in OPTIONAL_RULES}
+
+
 def _layers(spark: SparkSession, options: Namespace) -> Layers:
     warehouse.reattach(spark, options.silver)
     warehouse.reattach(spark, options.gold)

@@ -9,9 +9,11 @@ SECONDS_PER_DAY = 86_400
 DEFAULT_LOOKBACK = "1y"
 
 # Spark's cast checks that a time is real but accepts many spellings, so a pattern pins the form.
-_DAY_AND_TIME = r"^(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d"
+_DAY = r"^(?!0000)\d{4}-\d\d-\d\d"
+_DAY_AND_TIME = _DAY + r" \d\d:\d\d:\d\d"
 _BAR_TIME = _DAY_AND_TIME + r"[+-]\d\d:\d\d\z"
 _UTC_TIME = _DAY_AND_TIME + r"(\.\d{1,6})?\z"
+_ENDS_IN_ZONE = r":\d\d(\.\d+)? ?(Z|UTC|[+-]\d\d(:?\d\d)?)\z"
 _LOOKBACK = r"^(\d{1,3})(d|mo|y)\z"
 
 
@@ -30,6 +32,17 @@ def parse_utc_time(text: Column) -> Column:
     return F.when(text.rlike(_UTC_TIME), F.concat(text, F.lit("Z")).try_cast("timestamp"))
 
 
+def parse_any_time(text: Column) -> Column:
+    """The instant in an ISO day, or day and time with seconds. Without a zone it is UTC."""
+    trimmed = F.trim(text)
+    left_out = (
+        F.when(trimmed.rlike(_ENDS_IN_ZONE), "")
+        .when(trimmed.contains(":"), "Z")
+        .otherwise(" 00:00:00Z")
+    )
+    return F.when(trimmed.rlike(_DAY), F.concat(trimmed, left_out).try_cast("timestamp"))
+
+
 def format_utc_time(moment: datetime) -> str:
     """The text that :func:`parse_utc_time` reads back as ``moment``."""
     return as_utc(moment).replace(tzinfo=None).isoformat(sep=" ")

@@ -38,10 +38,13 @@ class Layers:
         return cls(f"{database}.{cls.silver}", f"{database}.{cls.gold}")
 
 
-def clean_and_report(lines: DataFrame, save: Callable[[DataFrame], Saved]) -> Saved:
-    """Clean one snapshot and ``save`` the result. What each step removed is counted on the way."""
+def clean_and_report(lines: DataFrame, save: Callable[[DataFrame], Saved], **rules: bool) -> Saved:
+    """Clean one snapshot and ``save`` the result. What each step removed is counted on the way.
+
+    Here and below, ``rules`` are the optional ones of :func:`barmill.operators.cleaning.clean`.
+    """
     report = Observation()
-    saved = save(clean(lines, report=report))
+    saved = save(clean(lines, report=report, **rules))
     log.info(
         "kept %(n_kept)d of %(n_lines)d lines; removed %(n_duplicate)d duplicates, %(n_missing)d "
         "with nulls, %(n_nonpositive)d with a bad price and %(n_inverted)d with high below low",
@@ -50,9 +53,10 @@ def clean_and_report(lines: DataFrame, save: Callable[[DataFrame], Saved]) -> Sa
     return saved
 
 
-def stage_silver(lines: DataFrame, table: str) -> StagedTable:
+def stage_silver(lines: DataFrame, table: str, **rules: bool) -> StagedTable:
     """Clean one snapshot into the next content of a Silver table."""
-    return clean_and_report(lines, partial(warehouse.stage, table=table, bucket_by=["ticker"]))
+    stage = partial(warehouse.stage, table=table, bucket_by=["ticker"])
+    return clean_and_report(lines, stage, **rules)
 
 
 def stage_gold(
@@ -103,14 +107,14 @@ def verify_layers(spark: SparkSession, layers: Layers, by: Sequence[str] = ()) -
         raise LoadError(f"{layers.silver} and {layers.gold} disagree on {n_differing} tickers")
 
 
-def rebuild_from_lines(lines: DataFrame, layers: Layers) -> int:
+def rebuild_from_lines(lines: DataFrame, layers: Layers, **rules: bool) -> int:
     """Replace both tables from the lines of one snapshot. Returns the rows that each now holds.
 
     Both are computed and verified before either is switched, so a malformed line or a lost job
     leaves them as they were.
     """
     spark = lines.sparkSession
-    silver = stage_silver(lines, layers.silver)
+    silver = stage_silver(lines, layers.silver, **rules)
     publish_layers(spark, silver, stage_gold(spark, silver, layers.gold))
     return silver.n_rows
 

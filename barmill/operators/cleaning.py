@@ -11,15 +11,20 @@ from pyspark.sql import functions as F
 
 from barmill.functions import rules
 from barmill.functions.numeric import is_fractional
-from barmill.functions.times import parse_bar_time, parse_utc_time, utc_day
+from barmill.functions.times import parse_any_time, parse_bar_time, parse_utc_time, utc_day
 from barmill.schemas import ACTION_COLUMNS, BAR_KEY, SILVER_COLUMNS
 
 
-def with_parsed_times(lines: DataFrame) -> DataFrame:
-    """Add ``day``, the UTC day of ``date``, and ``fetched_at``. Unreadable text gives null."""
+def with_parsed_times(lines: DataFrame, *, lenient: bool = False) -> DataFrame:
+    """Add ``day``, the UTC day of ``date``, and ``fetched_at``. Unreadable text gives null.
+
+    Only the spellings that a run lands are readable, unless ``lenient`` admits other ISO ones.
+    """
+    read_date = parse_any_time if lenient else parse_bar_time
+    read_fetch_time = parse_any_time if lenient else parse_utc_time
     parsed = F.struct(
-        utc_day(parse_bar_time(F.col("date"))).alias("day"),
-        parse_utc_time(F.col("ingested_at")).alias("fetched_at"),
+        utc_day(read_date(F.col("date"))).alias("day"),
+        read_fetch_time(F.col("ingested_at")).alias("fetched_at"),
     )
     # Parsing is the dearest work per line. As plain columns it would be copied into every filter
     # that reads them; as the output of a one-row generator it runs once.
@@ -35,7 +40,7 @@ def format_faults() -> dict[str, Column]:
     }
 
 
-def cast_columns(lines: DataFrame) -> DataFrame:
+def cast_columns(lines: DataFrame, *, lenient_times: bool = False) -> DataFrame:
     """Give ``date``, ``ingested_at`` and ``volume`` their Silver types.
 
     ``fault`` says why a line is malformed and is null otherwise. A fault that the reader of the
@@ -51,7 +56,8 @@ def cast_columns(lines: DataFrame) -> DataFrame:
         "volume": F.when(~is_fractional(volume), volume.try_cast("bigint")),
         "fault": F.coalesce(*faults),
     }
-    return with_parsed_times(lines).withColumns(typed).drop("day", "fetched_at")
+    parsed = with_parsed_times(lines, lenient=lenient_times)
+    return parsed.withColumns(typed).drop("day", "fetched_at")
 
 
 def drop_malformed(typed: DataFrame) -> DataFrame:
@@ -106,17 +112,19 @@ def clean(
     by: Sequence[str] = (),
     *,
     skip_malformed: bool = False,
+    lenient_times: bool = False,
     drop_negative_volume: bool = False,
     report: Observation | None = None,
 ) -> DataFrame:
     """Turn Bronze lines into Silver rows.
 
     Duplicates go before validation, so an invalid last line withdraws its day even if an earlier
-    line was valid. A malformed line fails the job unless ``skip_malformed`` is set. ``report``
-    receives the :func:`removal_counts` when the result is first computed.
+    line was valid. A malformed line fails the job unless ``skip_malformed`` is set. With
+    ``lenient_times``, a bare day or a time without a zone is not malformed. ``report`` receives the
+    :func:`removal_counts` when the result is first computed.
     """
     handle_malformed = drop_malformed if skip_malformed else fail_on_malformed
-    typed = handle_malformed(cast_columns(lines))
+    typed = handle_malformed(cast_columns(lines, lenient_times=lenient_times))
     last_lines = keep_last(typed.select(*by, *SILVER_COLUMNS, "line_id"), by)
     if report is not None:
         last_lines = last_lines.observe(report, *removal_counts(malformed=F.lit(False)))

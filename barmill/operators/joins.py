@@ -104,7 +104,13 @@ def newest_before(probes: DataFrame, series: DataFrame, day: str) -> DataFrame:
     """
     values = [name for name in series.columns if name != "ticker"]
     asked = probes.select("ticker", day).distinct().withColumn("_is_probe", F.lit(True))
-    known = series.select(
+    # A row that the next one has replaced before the earliest probe can match none.
+    earliest = probes.agg(F.min(day)).scalar()
+    next_date = F.lead("date").over(Window.partitionBy("ticker").orderBy("date"))
+    in_reach = series.withColumn("_next", next_date).where(
+        F.isnull("_next") | (F.col("_next") >= earliest)
+    )
+    known = in_reach.select(
         "ticker",
         F.col("date").alias(day),
         F.lit(False).alias("_is_probe"),

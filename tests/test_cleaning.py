@@ -63,6 +63,21 @@ def test_a_malformed_line_fails_the_job_unless_skipped(spark, fault, fields):
     assert values(cleaned(spark, lines, skip_malformed=True), "close") == [10.0]
 
 
+def test_other_spellings_of_time_are_opt_in(spark):
+    spellings = {
+        "2025-01-06": day(0),
+        " 2025-01-07 23:59:59.5 ": day(1),
+        "2025-01-08T23:00:00Z": day(2),
+        "2025-01-10T00:00:00+0900": day(3),
+        "2025-01-10 23:00:00-05:00": day(5),
+    }
+    lines = [line(number, date=text, ingested_at=text) for number, text in enumerate(spellings)]
+    assert values(cleaned(spark, lines, lenient_times=True), "date") == list(spellings.values())
+    assert cleaned(spark, lines, skip_malformed=True).isEmpty()
+    with pytest.raises(PySparkException, match="bad_date"):
+        cleaned(spark, [line(1, date="12:00:00")], lenient_times=True).collect()
+
+
 def test_a_later_filter_cannot_hide_a_malformed_line(spark):
     silver = cleaned(spark, [line(1), line(2, ticker=None, date="soon")])
     with pytest.raises(PySparkException, match="malformed line 2"):

@@ -5,7 +5,7 @@ import pytest
 from barmill.cli import main
 from barmill.jobs.rebuild import Layers, load_prices
 from barmill.sources import warehouse
-from tests.builders import day, line, series, table, values
+from tests.builders import csv_file, day, line, series, table, values
 
 
 @pytest.fixture
@@ -52,6 +52,14 @@ def test_from_fetching_to_loading(spark, barmill, odd_dir, tmp_path, database, l
     assert len(set(values(warehouse.read(spark, f"{database}.archive"), "blob_name"))) == 2
 
 
+def test_a_file_with_bare_days_needs_lenient_times(spark, tmp_path, layers, tables):
+    (tmp_path / "raw").mkdir()
+    (tmp_path / "raw" / "1.csv").write_text(csv_file("2025-01-06,1,2,1,1,5,0,0,AAA,2025-01-07"))
+    arguments = ["rebuild", "--landing", str(tmp_path), *tables]
+    assert [main(arguments), main([*arguments, "--lenient-times"])] == [1, 0]
+    assert values(warehouse.read(spark, layers.gold), "date") == [day(0)]
+
+
 def test_a_failed_run_names_its_step_and_returns_1(odd_dir, tmp_path, tables, caplog):
     fetch = ["--landing", str(tmp_path), "--data", odd_dir, "--tickers", "UNKNOWN"]
     assert main(["run", *fetch, *tables]) == 1
