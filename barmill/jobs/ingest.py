@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from barmill.functions.snapshots import snapshot_name
 from barmill.jobs.progress import Milestone, ProgressHook, log_progress
 from barmill.operators import ingestion
+from barmill.runtime import checkpoint
 from barmill.sources.landing import LandingFolder
 from barmill.sources.quotes import QuoteSource
 
@@ -44,11 +45,13 @@ def land_snapshot(
     """
     requests = ingestion.fetch_requests(watchlists, run_time)
     delivery = source.deliver(requests, run_time)
-    statuses = ingestion.fetch_status(requests, delivery)
+    outcomes = checkpoint(ingestion.fetch_outcomes(requests, delivery))
 
-    status = F.col("status")
-    n_lines, n_empty, n_failed = statuses.agg(
-        F.zeroifnull(F.sum("n_rows")), F.count_if(status == "empty"), F.count_if(status == "failed")
+    status, n_entries = F.col("status"), F.col("n_entries")
+    n_lines, n_empty, n_failed = outcomes.agg(
+        F.zeroifnull(F.sum(n_entries * F.col("n_rows"))),
+        F.zeroifnull(F.sum(F.when(status == "empty", n_entries))),
+        F.zeroifnull(F.sum(F.when(status == "failed", n_entries))),
     ).first()
     if n_lines == 0:
         raise NothingFetchedError(f"no bar fetched: {n_empty} entries empty, {n_failed} failed")
@@ -60,4 +63,5 @@ def land_snapshot(
     on_progress(Milestone.PARTS_WRITTEN)
     landing.mark_complete(name)
     on_progress(Milestone.SNAPSHOT_COMPLETE)
-    return LandedSnapshot(name, landing.location(name), n_lines, statuses.where(status != "ok"))
+    skipped = ingestion.entry_status(requests, outcomes.where(status != "ok"))
+    return LandedSnapshot(name, landing.location(name), n_lines, skipped)

@@ -23,12 +23,12 @@ def fetch_requests(watchlists: DataFrame, run_time: datetime) -> DataFrame:
     return entries(watchlists).withColumns(period).drop("lookback")
 
 
-def fetch_status(requests: DataFrame, delivery: Delivery) -> DataFrame:
-    """Say for each entry whether it is ``ok``, ``empty`` or ``failed``, and count its bars.
+def fetch_outcomes(requests: DataFrame, delivery: Delivery) -> DataFrame:
+    """Per distinct ticker and period: whether it is ``ok``, ``empty`` or ``failed``, and its bars.
 
-    Bars are counted once per distinct ticker and period, not once per entry.
+    ``n_entries`` counts the entries that ask for it.
     """
-    periods = requests.select("ticker", "start", "end").distinct()
+    periods = requests.groupBy("ticker", "start", "end").agg(F.count("*").alias("n_entries"))
     quotes = delivery.quotes.select("quote_id", "ticker", "trade_date")
     bar_counts = (
         lookup_join(quotes, periods, ["ticker"], spread_by=["quote_id"])
@@ -36,26 +36,33 @@ def fetch_status(requests: DataFrame, delivery: Delivery) -> DataFrame:
         .groupBy("ticker", "start")
         .agg(F.count("*").alias("n_bars"))
     )
-    failures = delivery.failures.withColumn("is_down", F.lit(True))
-    outcomes = (
-        periods.drop("end")
-        .join(bar_counts, ["ticker", "start"], "left")
-        .join(failures, "ticker", "left")
-    )
-    counted = salted_join(
-        requests, outcomes, ["ticker", "start"], spread_by=["watchlist_id", "entry_no"], how="left"
-    )
     failed = F.isnull("start") | F.isnotnull("is_down")
-    return counted.select(
-        "watchlist_id",
-        "entry_no",
-        "ticker",
-        F.when(failed, "failed").when(F.col("n_bars") > 0, "ok").otherwise("empty").alias("status"),
-        F.when(failed, 0).otherwise(F.zeroifnull("n_bars")).alias("n_rows"),
-        F.when(F.isnull("start"), "unreadable lookback").otherwise(F.col("error")).alias("error"),
+    outcome = {
+        "status": F.when(failed, "failed").when(F.col("n_bars") > 0, "ok").otherwise("empty"),
+        "n_rows": F.when(failed, 0).otherwise(F.zeroifnull("n_bars")),
+        "error": F.when(F.isnull("start"), "unreadable lookback").otherwise(F.col("error")),
+    }
+    return (
+        periods.join(bar_counts, ["ticker", "start"], "left")
+        .join(delivery.failures.withColumn("is_down", F.lit(True)), "ticker", "left")
+        .withColumns(outcome)
+        .select("ticker", "start", "n_entries", *outcome)
     )
 
 
+def entry_status(requests: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Each entry with its :func:`fetch_outcomes` row."""
+    entry = ["watchlist_id", "entry_no"]
+    # As a struct, the null start of an unreadable lookback matches as well.
+    period = F.struct("ticker", "start").alias("period")
+    return salted_join(
+        requests.select(*entry, period),
+        outcomes.select(period, "ticker", "status", "n_rows", "error"),
+        ["period"],
+        spread_by=entry,
+    ).drop("period")
+
+
 def fetch_quotes(requests: DataFrame, delivery: Delivery) -> DataFrame:
     """One row per entry and quote in its period. Entries that fail are skipped."""
     failed = broadcast_if_small(delivery.failures.select("ticker"))

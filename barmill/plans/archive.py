@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barmill.operators import estimates, history
 from barmill.plans.inputs import archived_lines, for_parsing
+from barmill.runtime import checkpoint, finer_splits
 from barmill.sources import warehouse
 from barmill.sources.archive import newest_names
 from barmill.sources.datasets import read_input
@@ -12,7 +13,8 @@ from barmill.sources.datasets import read_input
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars that were added, changed, expired or removed between the two newest snapshots."""
     lines = archived_lines(spark, data_dir)
-    return history.snapshot_diff(for_parsing(lines), *newest_names(lines, 2))
+    with finer_splits(spark):
+        return checkpoint(history.snapshot_diff(for_parsing(lines), *newest_names(lines, 2)))
 
 
 def archive_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,7 +41,8 @@ def ingest_status(spark: SparkSession, data_dir: str, run_time: datetime = RUN_T
     """Whether each watchlist entry's fetch succeeds, is empty or fails, and its number of bars."""
     requests = ingestion.fetch_requests(read_input(spark, data_dir, "watchlists"), run_time)
     delivery = feed_source(spark, data_dir).deliver(requests, run_time)
-    return ingestion.fetch_status(requests, delivery).drop("error")
+    outcomes = ingestion.fetch_outcomes(requests, delivery)
+    return ingestion.entry_status(requests, outcomes).drop("error")
 
 
 def ingest_tickers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -107,9 +107,10 @@ def finer_splits(spark: SparkSession) -> AbstractContextManager[None]:
     return session_settings(spark, {_MIN_SPLITS_SETTING: splits})
 
 
-def send_with_tasks(module_name: str) -> None:
-    """Serialize a module's functions into the tasks that use them.
+def send_with_tasks(*module_names: str) -> None:
+    """Serialize these modules' functions into the tasks that use them.
 
     Executors then need numpy, pandas and pyarrow, but no installation of this package.
     """
-    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+    for name in module_names:
+        cloudpickle.register_pickle_by_value(sys.modules[name])

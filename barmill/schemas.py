@@ -45,3 +45,8 @@ INPUT_SCHEMAS = {
         "ticker STRING, question STRING"
     ),
 }
+
+
+def normalized(column_name: str) -> str:
+    """A column name as the layers spell it: in lower case, with an underscore for each space."""
+    return column_name.lower().replace(" ", "_")

@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from barmill.functions.csv_text import header_names, split_fields
+from barmill.functions.csv_text import split_fields
 from barmill.functions.snapshots import SNAPSHOT_PREFIX, NoSnapshotError, snapshot_time
 from barmill.runtime import task_slots
-from barmill.schemas import BRONZE_COLUMNS, LINE_ORDER_COLUMNS, SILVER_COLUMNS
+from barmill.schemas import BRONZE_COLUMNS, LINE_ORDER_COLUMNS, SILVER_COLUMNS, normalized
 from barmill.sources.fields import parse_numbers
 from barmill.sources.storage import StoragePath
 
@@ -64,7 +64,7 @@ class LandingFolder:
         """The complete snapshots with their run times and numbers of lines, the newest marked."""
         is_latest = F.col("blob_name") == self.newest_name()
         counts = (
-            self._records(name, self._header(name)[0]).agg(
+            self._records(name, self._header(name)).agg(
                 F.lit(name).alias("blob_name"), F.count("*").alias("n_lines")
             )
             for name in self.snapshot_names()
@@ -101,7 +101,8 @@ class LandingFolder:
 
         Raises ``ValueError`` if the header lacks a column that Silver needs.
         """
-        header, names = self._header(name)
+        header = self._header(name)
+        names = [normalized(column) for column in header]
         missing = sorted(set(SILVER_COLUMNS) - set(names))
         if missing:
             raise ValueError(f"{name} lacks the columns {', '.join(missing)}")
@@ -124,13 +125,11 @@ class LandingFolder:
         """A snapshot as Bronze lines, ready for cleaning."""
         return parse_numbers(self.read_fields(name))
 
-    def _header(self, name: str) -> tuple[list[str], list[str]]:
-        """A snapshot's column names as they are written, and normalized."""
+    def _header(self, name: str) -> list[str]:
+        """A snapshot's column names as they are written."""
         text = self._spark.read.text((self._root / name).pattern())
-        first_line = text.where(F.col("value") != "").select(
-            split_fields(F.col("value")), header_names(F.col("value"))
-        )
-        return first_line.first() or ([], [])
+        first_line = text.where(F.col("value") != "").select(split_fields(F.col("value"))).first()
+        return first_line[0] if first_line else []
 
     def _records(self, name: str, header: Sequence[str]) -> DataFrame:
         """A snapshot's records as text, in the columns ``field_0``, ``field_1`` and so on."""

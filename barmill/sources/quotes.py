@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from barmill.functions.times import as_utc, is_in_force
 from barmill.runtime import checkpoint, send_with_tasks
-from barmill.schemas import BRONZE_NUMBER_COLUMNS, QUOTE_SCHEMA
+from barmill.schemas import BRONZE_NUMBER_COLUMNS, QUOTE_SCHEMA, normalized
 
-send_with_tasks(__name__)
+send_with_tasks(__name__, normalized.__module__)
 
 _QUOTE_COLUMNS = ("quote_id", "ticker", "trade_date", "utc_offset", *BRONZE_NUMBER_COLUMNS)
 _FETCHED_COLUMNS = [*_QUOTE_COLUMNS, "error"]
@@ -107,7 +107,7 @@ def _fetch_all(
 def _to_quotes(history: pd.DataFrame) -> pd.DataFrame:
     if history.empty:
         return history
-    bars = history.reset_index().rename(columns=lambda name: str(name).lower().replace(" ", "_"))
+    bars = history.reset_index().rename(columns=lambda name: normalized(str(name)))
     times = [pd.Timestamp(value) for value in bars["date"]]
     numbers = bars.reindex(columns=list(BRONZE_NUMBER_COLUMNS)).astype("float64")
     return numbers.astype({"volume": "Int64"}).assign(
