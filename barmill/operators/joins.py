@@ -2,9 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from barmill.runtime import checkpoint, shuffle_partitions
 
@@ -64,7 +64,7 @@ def salted_join(
 
 
 def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Compute a flat join side once, measure it, and mark it for broadcast only if it fits.
+    """Compute a join side once, measure it, and mark it for broadcast only if it fits.
 
     Knowing the size before planning spares the other side its shuffle. A side that does not fit
     is joined by shuffle as usual.
@@ -82,7 +82,7 @@ def lookup_join(
     how: str = "inner",
     max_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
-    """Compute a flat ``lookup`` once, and join it by broadcast if it fits, else with salt."""
+    """Compute ``lookup`` once, and join it by broadcast if it fits, else with salt."""
     stored = checkpoint(lookup)
     if _size_in_bytes(stored) <= max_bytes:
         return crowded.join(F.broadcast(stored), list(keys), how)
@@ -130,9 +130,19 @@ def newest_before(probes: DataFrame, series: DataFrame, day: str) -> DataFrame:
 
 
 def _size_in_bytes(rows: DataFrame) -> int:
-    """The size in memory of rows without nested columns."""
-    row_bytes = F.lit(_FIELD_BYTES * (len(rows.columns) + 1)).cast("bigint")
-    for field in rows.schema:
-        if isinstance(field.dataType, StringType):
-            row_bytes = row_bytes + F.zeroifnull(F.octet_length(field.name))
+    """The size that rows take in memory."""
+    row_bytes = _value_bytes(F.struct("*"), rows.schema)
     return rows.agg(F.zeroifnull(F.sum(row_bytes))).first()[0]
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    slot = F.lit(_FIELD_BYTES).cast("bigint")
+    if isinstance(kind, (StringType, BinaryType)):
+        return slot + F.zeroifnull(F.octet_length(value))
+    if isinstance(kind, StructType):
+        return sum((_value_bytes(value[field.name], field.dataType) for field in kind), slot)
+    if isinstance(kind, ArrayType):
+        element = kind.elementType
+        total = F.aggregate(value, slot, lambda size, item: size + _value_bytes(item, element))
+        return F.coalesce(total, slot)
+    return slot
