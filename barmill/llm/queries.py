@@ -10,7 +10,7 @@ from itertools import cycle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barmill.llm import mixing, token_shards, warc
+from barmill.llm import decontamination, mixing, quality_rules, simhash, token_shards, warc
 from barmill.llm.corpus import read_table
 from barmill.runtime import scratch_folder
 
@@ -24,19 +24,19 @@ def repeating_weights(sources: list[mixing.Source]) -> dict[mixing.Source, int]:
     return dict(zip(sources, cycle(SOURCE_WEIGHTS)))
 
 
-def stored_token_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Write token shards to a scratch folder, and describe each document as it is read back."""
-    spark = docs.sparkSession
+def stored_token_digests(
+    docs: DataFrame, folder: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write token shards to a new folder, and describe each document as it is read back."""
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
-    folder = scratch_folder(spark)
     token_shards.write_token_shards(docs, folder, tokenizer, end_id=END_ID)
-    stored = token_shards.read_token_shards(spark, folder)
+    stored = token_shards.read_token_shards(docs.sparkSession, folder)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def token_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document's token ids lie in the stored shards, and their checksum."""
-    return stored_token_digests(read_table(spark, data_dir, "documents"))
+    return stored_token_digests(read_table(spark, data_dir, "documents"), scratch_folder(spark))
 
 
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,3 +60,31 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix.documents.join(taken, "doc_id", "left").select(
         "doc_id", "size", "source_size", "target", F.zeroifnull("taken").alias("taken"), "source"
     )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's statistics, and whether the base rules and the outlier test keep it."""
+    return quality_rules.judge_documents(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+        "distance",
+    )
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint in hexadecimal, and its group of near duplicates."""
+    groups = simhash.near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds an item of the benchmark."""
+    return decontamination.flag_documents(
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    )
