@@ -23,6 +23,27 @@ def bounded_slices(
             first = stop
 
 
+def summed_by_key(
+    tables: Iterable[pa.Table], key: str, max_rows: int = 2**20
+) -> Iterator[pa.RecordBatch]:
+    """Add up the other columns by ``key`` as far as ``max_rows`` allows, to lighten a shuffle."""
+
+    def merged() -> list[pa.RecordBatch]:
+        values = [name for name in pending[0].column_names if name != key]
+        groups = pa.concat_tables(pending).group_by(key, use_threads=False)
+        sums = groups.aggregate([(name, "sum") for name in values])
+        return sums.rename_columns({f"{name}_sum": name for name in values}).to_batches()
+
+    pending = []
+    for table in tables:
+        pending.append(table)
+        if sum(map(len, pending)) >= max_rows:
+            yield from merged()
+            pending.clear()
+    if pending:
+        yield from merged()
+
+
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """Where consecutive pieces of these sizes start, and where the last one ends."""
     return np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))

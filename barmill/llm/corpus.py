@@ -40,15 +40,16 @@ def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return rows.join(ids, rows["doc_id"] == ids["id"], "left_anti")
 
 
-def binary_labels(labels: DataFrame, name: str) -> DataFrame:
-    """One boolean ``label`` per ``doc_id``. Nulls say nothing; a 1 overrules a 0."""
-    known = labels.select(F.col("doc_id").cast("bigint"), F.col(name).cast("boolean")).dropna()
-    return known.groupBy("doc_id").agg(F.max(name).alias("label"))
-
+def labelled_sample(rows: DataFrame, labels: DataFrame, name: str, at_most: int) -> DataFrame:
+    """Up to ``at_most`` of the rows that have a label, each with a boolean ``label``.
 
-def random_documents(rows: DataFrame, at_most: int) -> DataFrame:
-    """A sample that depends on the ids alone, in a random order that does too."""
-    return rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(at_most)
+    Null labels say nothing, and a 1 overrules a 0. The sample is the rows with the least ``draw``,
+    a hash of their id.
+    """
+    known = labels.select(F.col("doc_id").cast("bigint"), F.col(name).cast("boolean")).dropna()
+    settled = known.groupBy("doc_id").agg(F.max(name).alias("label"))
+    drawn = rows.join(settled, "doc_id").withColumn("draw", F.xxhash64("doc_id"))
+    return drawn.orderBy("draw").limit(at_most)
 
 
 def in_fold(fold: int, n_folds: int) -> Column:

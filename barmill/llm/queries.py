@@ -7,16 +7,28 @@ import os
 from datetime import UTC, datetime
 from itertools import cycle
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barmill.llm import decontamination, mixing, quality_rules, simhash, token_shards, warc
-from barmill.llm.corpus import read_table
+from barmill.llm import (
+    decontamination,
+    language_model,
+    mixing,
+    quality_classifier,
+    quality_rules,
+    simhash,
+    suffix_dedup,
+    token_shards,
+    toxicity,
+    warc,
+)
+from barmill.llm.corpus import in_fold, read_table
 from barmill.runtime import scratch_folder
 
 TOKENIZER_NAME = "byte_bpe_50k.json"
 END_ID = 0
 SOURCE_WEIGHTS = (5, 2, 1)
+DECISION_SCORE = 0.7
 
 
 def repeating_weights(sources: list[mixing.Source]) -> dict[mixing.Source, int]:
@@ -88,3 +100,49 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontamination.flag_documents(
         read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
     )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What removing every repeated string of 100 bytes takes from each document."""
+    return suffix_dedup.remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability under a model of six sevenths of the corpus."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(2, 7)
+    model = language_model.train(docs.where(~held_out))
+    return language_model.score(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being good, learnt from three quarters of the labels."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(2, 4)
+    model = quality_classifier.train(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return _with_decision(quality_classifier.score(docs, model), held_out)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, learnt from two thirds of the labels."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(1, 3)
+    model = toxicity.train(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    scored = toxicity.score(docs, model).withColumn("n_offending", F.size("offending"))
+    return _with_decision(scored, held_out, "n_sentences", "n_offending")
+
+
+def _with_decision(scored: DataFrame, held_out: Column, *others: str) -> DataFrame:
+    predicted = (F.col("score") >= DECISION_SCORE).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, *others)

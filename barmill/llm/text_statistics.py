@@ -45,7 +45,7 @@ def with_statistics(docs: DataFrame) -> DataFrame:
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in bounded_slices(batches):
-            counts, measured = _statistics(rows["text"]), rows.drop_columns("text")
+            counts, measured = statistics_of(rows["text"]), rows.drop_columns("text")
             for name in STATISTICS:
                 measured = measured.append_column(name, pa.array(counts[name].astype(np.int64)))
             yield measured
@@ -59,7 +59,8 @@ def share(count: str, of: str = "n_words") -> Column:
     return F.col(count) / F.greatest(of, F.lit(1))
 
 
-def _statistics(texts: pa.Array) -> dict[str, np.ndarray]:
+def statistics_of(texts: pa.Array) -> dict[str, np.ndarray]:
+    """The ``STATISTICS`` of one batch of texts."""
     words, lines = split_words(texts), split_lines(texts)
     vocabulary = words.vocabulary
     chars, symbols = pc.utf8_length(vocabulary).to_numpy(), _count_symbols(vocabulary)
