@@ -2,9 +2,10 @@
 
 The estimate is the mean and scatter of the most concentrated part of a group. It is found by the
 concentration steps of Rousseeuw and Van Driessen (1999): take the part nearest to the current
-estimate, estimate again from it, and repeat while the determinant falls. The identity matrix is
-added to every scatter, as in the regularised MCD of Boudt et al. (2020), so that constant
-coordinates and masses of equal vectors do no harm.
+estimate, estimate again from it, and repeat while the determinant falls. This is done from several
+starts at once, and the least determinant wins. The identity matrix is added to every scatter, as in
+the regularised MCD of Boudt et al. (2020), so that constant coordinates and masses of equal vectors
+do no harm.
 
 Every step covers all rows, yet no group is sorted or gathered. Tasks sum the moments of their
 vectors in thin shells around the centre, and the nearest part is the sum of the inner shells.
@@ -33,11 +34,9 @@ _ROWS_PER_TASK = 2_000_000
 _SHELLS_PER_OCTAVE = 8
 _N_SHELLS = 24 * _SHELLS_PER_OCTAVE
 _MAX_OPEN_GROUPS = 256
-_SHELL_SUMS = "group string, steps int, log_det double, shells binary, moments binary"
-_ESTIMATES = (
-    "group string, centre array<double>, whitening array<double>, log_det double, steps int, "
-    "settled boolean"
-)
+_SEARCH = "group string, start bigint, log_det double"
+_SHELL_SUMS = f"{_SEARCH}, shells binary, moments binary"
+_ESTIMATES = f"{_SEARCH}, centre array<double>, whitening array<double>, settled boolean"
 
 
 def fit(rows: DataFrame, n_dims: int, support: float = SUPPORT) -> DataFrame:
@@ -47,8 +46,7 @@ def fit(rows: DataFrame, n_dims: int, support: float = SUPPORT) -> DataFrame:
     inverse of the scatter's Cholesky factor, row by row. A group that is not ``settled`` after
     ``MAX_STEPS`` keeps its last estimate, with a warning.
     """
-    mean = F.array(*(F.avg(F.col("vector")[dim]) for dim in range(n_dims)))
-    starts = checkpoint(rows.groupBy("group").agg(mean.alias("centre"), F.count("*").alias("size")))
+    starts = checkpoint(rows.groupBy("group").agg(_starts(n_dims), F.count("*").alias("size")))
     n_groups, n_rows = starts.agg(F.count("*"), F.zeroifnull(F.sum("size"))).first()
 
     block = F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / _BLOCK_ROWS))
@@ -60,10 +58,9 @@ def fit(rows: DataFrame, n_dims: int, support: float = SUPPORT) -> DataFrame:
     )
     estimates = starts.select(
         "group",
-        "centre",
+        F.posexplode("centres").alias("start", "centre"),
         F.lit(np.eye(n_dims).ravel()).alias("whitening"),
         F.lit(math.inf).alias("log_det"),
-        F.lit(0).alias("steps"),
         F.lit(False).alias("settled"),
     )
 
@@ -80,9 +77,11 @@ def fit(rows: DataFrame, n_dims: int, support: float = SUPPORT) -> DataFrame:
         merged = estimates.where("settled").unionByName(moved)
         estimates = checkpoint(merged.coalesce(task_slots(rows.sparkSession)))
         if not (n_moving := estimates.where(~F.col("settled")).count()):
-            return estimates
-    logging.getLogger(__name__).warning("the estimates of %d groups have not settled", n_moving)
-    return estimates
+            break
+    else:
+        logging.getLogger(__name__).warning("%d estimates have not settled", n_moving)
+    least = F.min_by(F.struct("*"), F.struct(F.round("log_det", 6), "start"))
+    return checkpoint(estimates.groupBy("group").agg(least.alias("least")).select("least.*"))
 
 
 def with_distance(rows: DataFrame, estimates: DataFrame, n_dims: int) -> DataFrame:
@@ -116,6 +115,15 @@ def _chi_squared_level(value: float, degrees: int) -> float:
     return total
 
 
+def _starts(n_dims: int) -> Column:
+    """The centres to start from: the median, the mean, and one member at random."""
+    coordinates = [F.col("vector")[dim] for dim in range(n_dims)]
+    # Rounding hides the small differences between one run's approximate median and the next's.
+    median = F.array(*(F.rint(F.percentile_approx(value, 0.5, 1000)) for value in coordinates))
+    mean = F.array(*map(F.avg, coordinates))
+    return F.array(median, mean, F.min_by("vector", F.xxhash64("id"))).alias("centres")
+
+
 def _join_groups(
     rows: DataFrame, by_group: DataFrame, n_groups: int, n_dims: int, how: str = "inner"
 ) -> DataFrame:
@@ -126,14 +134,14 @@ def _join_groups(
 
 
 def _shell_sums(batches: Iterator[pa.RecordBatch], n_dims: int) -> Iterator[pa.RecordBatch]:
-    """Per group and shell, the sum of the outer products of ``(1, vector)``."""
+    """Per group, start and shell, the sum of the outer products of ``(1, vector)``."""
     sums = defaultdict(lambda: np.zeros((_N_SHELLS, (n_dims + 1) ** 2)))
 
     def flush() -> Iterator[pa.RecordBatch]:
         while sums:
-            (group, steps, log_det), moments = sums.popitem()
+            (group, start, log_det), moments = sums.popitem()
             shells = np.flatnonzero(moments[:, 0])
-            row = {"group": [group], "steps": pa.array([steps], pa.int32()), "log_det": [log_det]}
+            row = {"group": [group], "start": [start], "log_det": [log_det]}
             packed = {"shells": [shells.tobytes()], "moments": [moments[shells].tobytes()]}
             yield pa.record_batch(row | packed)
 
@@ -148,8 +156,9 @@ def _shell_sums(batches: Iterator[pa.RecordBatch], n_dims: int) -> Iterator[pa.R
             shells = np.clip(octaves * _SHELLS_PER_OCTAVE + _N_SHELLS / 2, 0, _N_SHELLS - 1)
             lifted = np.insert(vectors, 0, 1.0, axis=1)
             products = np.einsum("ni,nj->nij", lifted, lifted).reshape(len(lifted), -1)
-            key = tuple(block[name].as_py() for name in ("group", "steps", "log_det"))
-            np.add.at(sums[key], shells.astype(np.int64), products)
+            key = tuple(block[name].as_py() for name in ("group", "start", "log_det"))
+            for total, column in zip(sums[key].T, products.T):
+                total += np.bincount(shells.astype(np.int64), column, _N_SHELLS)
             if len(sums) > _MAX_OPEN_GROUPS:
                 yield from flush()
     yield from flush()
@@ -177,10 +186,10 @@ def _next_estimate(
     return pa.record_batch(
         {
             "group": [sums["group"]],
+            "start": [sums["start"]],
+            "log_det": [log_det],
             "centre": [centre],
             "whitening": [np.linalg.inv(np.linalg.cholesky(scatter)).ravel()],
-            "log_det": [log_det],
-            "steps": pa.array([sums["steps"] + 1], pa.int32()),
             "settled": [bool(log_det > sums["log_det"] - _SETTLED_LOG_DETERMINANT)],
         }
     )
