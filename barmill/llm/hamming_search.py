@@ -75,15 +75,16 @@ def spanning_links(
     partitions = _count_keys(fingerprints, groups, size)
     planned = checkpoint(_with_thresholds(fingerprints, partitions, radius, crowded_cost))
 
-    crowded = planned.where(F.isnull("thresholds"))
+    is_crowded = F.isnull("thresholds")
+    crowded, uncrowded = planned.where(is_crowded), planned.where(~is_crowded)
     meeting_points = _halfway(crowded, near)
     if near == far:
         # All that meet at one point are within the radius of each other, so one stands for all.
-        least = F.min_by("fingerprint", "node").alias("fingerprint")
-        meeting_points = meeting_points.groupBy("part", "key").agg(F.min("node").alias("node"), least)
+        least = (F.min_by(name, "node").alias(name) for name in ("node", "fingerprint"))
+        meeting_points = meeting_points.groupBy("part", "key").agg(*least)
     index = _index(planned, partitions, crowded_cost).unionByName(meeting_points)
     probes = [
-        _probes(planned, part, bits, _affordable_threshold(len(bits), radius, crowded_cost))
+        _probes(uncrowded, part, bits, _affordable_threshold(len(bits), radius, crowded_cost))
         for part, bits in enumerate(groups)
     ]
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("found")))
