@@ -55,6 +55,11 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], sizes)
 
 
+def byte_table(characters: str) -> np.ndarray:
+    """For each of the 256 bytes, whether it occurs in these characters."""
+    return np.isin(np.arange(256), list(characters.encode()))
+
+
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of non-null texts end to end, and the bounds of each text in them."""
     _, offsets, data = (wide := texts.cast(pa.large_binary())).buffers()

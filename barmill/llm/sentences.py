@@ -7,7 +7,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from barmill.llm.batches import Pieces, bounds_of, cut_bytes, flat_bytes, ranges, split_words
+from barmill.llm.batches import (
+    Pieces,
+    bounds_of,
+    byte_table,
+    cut_bytes,
+    flat_bytes,
+    ranges,
+    split_words,
+)
 
 SHORTEST_STEM_BYTES = 3
 LONGEST_STEM_BYTES = 12
@@ -55,19 +63,16 @@ def split_sentences(texts: pa.Array) -> Sentences:
     data, text_bounds = flat_bytes(texts)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:] = data == ord("\n")
-    is_cut[2:] |= _byte_table(".!?")[data[:-1]] & (data[1:] == ord(" "))
+    is_cut[2:] |= byte_table(".!?")[data[:-1]] & (data[1:] == ord(" "))
     is_cut[text_bounds] = True
     cuts = np.flatnonzero(is_cut)
     owners = np.searchsorted(text_bounds, cuts[:-1], "right") - 1
 
-    blanks = np.where(_byte_table(punctuation), ord(" "), np.arange(256)).astype(np.uint8)
+    blanks = np.where(byte_table(punctuation), ord(" "), np.arange(256)).astype(np.uint8)
     words = split_words(cut_bytes(blanks[data], cuts))
     features = _word_features(pc.utf8_lower(pc.utf8_trim(words.vocabulary, _QUOTES_AND_DASHES)))
-    return Sentences(cut_bytes(data, cuts), owners, cuts[:-1] - text_bounds[owners], words, *features)
-
-
-def _byte_table(characters: str) -> np.ndarray:
-    return np.isin(np.arange(256), list(characters.encode()))
+    starts = cuts[:-1] - text_bounds[owners]
+    return Sentences(cut_bytes(data, cuts), owners, starts, words, *features)
 
 
 def _word_features(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:

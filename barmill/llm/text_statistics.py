@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from barmill.llm.batches import (
-    Pieces,
     bounded_slices,
+    byte_table,
     count_words,
     flat_bytes,
     split_lines,
@@ -91,8 +91,7 @@ def statistics_of(texts: pa.Array) -> dict[str, np.ndarray]:
 
 def _count_symbols(words: pa.Array) -> np.ndarray:
     data, bounds = flat_bytes(words)
-    is_symbol = np.isin(np.arange(256), list(SYMBOLS.encode()))
-    return np.diff(np.searchsorted(np.flatnonzero(is_symbol[data]), bounds))
+    return np.diff(np.searchsorted(np.flatnonzero(byte_table(SYMBOLS)[data]), bounds))
 
 
 def _pair_codes(first: np.ndarray, second: np.ndarray) -> np.ndarray:

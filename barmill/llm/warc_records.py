@@ -19,6 +19,7 @@ _GZIP_WINDOW = 31
 _VERSION_LINE = re.compile(rb"WARC/\d\.\d{1,2}\r\n")
 _POSSIBLE_START = re.compile(re.escape(_GZIP_MAGIC) + b"|" + _VERSION_LINE.pattern)
 _HEADER_END = re.compile(_BLANK_LINE)
+_CONTROL_BYTE = re.compile(rb"[\x00-\x08\x0b\x0c\x0e-\x1f]")
 _LONGEST_MARK = 16
 # The fields that the standard demands of every record, and the digests that are verified.
 _REQUIRED_FIELDS = {"warc-type", "warc-record-id", "warc-date", "content-length"}
@@ -154,7 +155,8 @@ def _parse_header(header: bytes) -> dict[str, str]:
     names = [name.lower() for name, _, _ in parts]
     fields = {name: value.strip() for name, (_, _, value) in zip(names, parts)}
     if (
-        not all(colon for _, colon, _ in parts)
+        _CONTROL_BYTE.search(header)
+        or not all(colon for _, colon, _ in parts)
         or any(names.count(name) != 1 for name in _REQUIRED_FIELDS)
         or not re.fullmatch("[0-9]{1,18}", fields["content-length"])
     ):
