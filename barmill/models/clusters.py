@@ -1,5 +1,7 @@
 """Segments of tickers that are alike in return, risk and liquidity."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +11,8 @@ from barmill.operators.metrics import with_returns
 from barmill.operators.ranking import with_rank
 from barmill.runtime import checkpoint
 
+log = logging.getLogger(__name__)
+
 LEVELS = ("return_level", "risk_level", "volume_level")
 MIN_RETURNS = 30
 # K-means can settle in a poor split or leave a cluster empty, so it starts afresh until the
@@ -61,4 +65,9 @@ def _fit(points: DataFrame, n_clusters: int) -> KMeansModel:
         starts.append((n_empty, unexplained, seed, model))
         if n_empty == 0 and unexplained <= 1 - GOOD_EXPLAINED_SHARE:
             break
-    return min(starts)[-1]
+    n_empty, unexplained, _, model = min(starts)
+    if n_empty:
+        raise ArithmeticError(f"each of {MAX_STARTS} starts left a cluster empty")
+    if unexplained > 1 - GOOD_EXPLAINED_SHARE:
+        log.warning("the best clusters explain only %.0f%% of the spread", 100 - 100 * unexplained)
+    return model

@@ -26,6 +26,7 @@ log = logging.getLogger(__name__)
 FEATURES = ("push", "sign", "push_before", "persistence", "drift", "flat_share", "place_in_range")
 # A short history says little about a ticker's habits, so this many neutral rows are mixed in.
 PRIOR_ROWS = 50
+MAX_ITERATIONS = 500
 
 
 def backtest_direction(prices: DataFrame, cutoff: date) -> Backtest:
@@ -76,7 +77,9 @@ def _fit(training: DataFrame) -> Column:
     if n_up in (0, n_examples):
         return F.lit((n_up + 1) / (n_examples + 2))
     labelled = with_feature_vector(training, FEATURES).withColumn("label", _label())
-    model = LogisticRegression(regParam=1e-3, tol=1e-5, maxIter=50).fit(labelled)
+    model = LogisticRegression(regParam=1e-3, tol=1e-5, maxIter=MAX_ITERATIONS).fit(labelled)
+    if model.summary.totalIterations >= MAX_ITERATIONS:
+        raise ArithmeticError(f"the direction model did not converge in {MAX_ITERATIONS} steps")
     return 1 / (1 + F.exp(-linear_score(model.intercept, model.coefficients, FEATURES)))
 
 

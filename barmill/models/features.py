@@ -7,10 +7,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barmill.operators.metrics import series_window, so_far, trailing, with_returns
+from barmill.operators.metrics import LONG_FRAME, series_window, so_far, trailing, with_returns
 
 # A daily move beyond this many percent is a jump or a misquote, and says little about the next.
+# A wild ticker's limit is instead so many times its own typical move, so no level is out of reach.
 LARGEST_ORDINARY_MOVE = 15.0
+TYPICAL_MOVES_PER_JUMP = 6.0
 
 
 @dataclass(frozen=True)
@@ -22,11 +24,17 @@ class Backtest:
 
 
 def with_move_sizes(prices: DataFrame) -> DataFrame:
-    """Add ``return_pct``, its capped size ``move``, and the number of returns so far."""
+    """Add ``return_pct``, its size ``move`` up to the ``ordinary_limit``, and ``n_returns``."""
     n_returns = F.row_number().over(series_window()) - 1
     size = F.abs("return_pct")
-    move = F.when(size > LARGEST_ORDINARY_MOVE, LARGEST_ORDINARY_MOVE).otherwise(size)
-    return with_returns(prices).withColumn("n_returns", n_returns).withColumn("move", move)
+    typical_move = F.expm1(recent_mean(F.log1p(size), LONG_FRAME))
+    limit = F.greatest(F.lit(LARGEST_ORDINARY_MOVE), TYPICAL_MOVES_PER_JUMP * typical_move)
+    return (
+        with_returns(prices)
+        .withColumn("n_returns", n_returns)
+        .withColumn("ordinary_limit", limit)
+        .withColumn("move", F.when(size.isNotNull(), F.least(size, "ordinary_limit")))
+    )
 
 
 def recent_mean(value: Column | str, n_rows: int) -> Column:

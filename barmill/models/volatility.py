@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from barmill.functions.numeric import clip, percent_change
 from barmill.models.features import (
-    LARGEST_ORDINARY_MOVE,
     Backtest,
     lifetime_mean,
     linear_score,
@@ -21,6 +20,7 @@ from barmill.models.features import (
     with_feature_vector,
     with_move_sizes,
 )
+from barmill.operators.medians import exact_median
 from barmill.operators.metrics import LONG_FRAME, series_window, with_metrics
 from barmill.runtime import checkpoint
 from barmill.schemas import BAR_KEY
@@ -43,7 +43,7 @@ def backtest_volatility(prices: DataFrame, cutoff: date, horizon: int = HORIZON)
     """
     examples = checkpoint(_examples(prices, horizon))
     training = examples.where(F.col("known_on") < F.lit(cutoff))
-    training_median = training.agg(F.percentile_approx("realized", 0.5)).first()[0]
+    training_median = _medians(training.select("realized"))["realized"]
     forecast = F.col("volatility_30") if training_median is None else _fit(training)
     held_out = examples.where(F.col("date") >= F.lit(cutoff)).withColumn("forecast", forecast)
 
@@ -52,18 +52,21 @@ def backtest_volatility(prices: DataFrame, cutoff: date, horizon: int = HORIZON)
         "trailing_volatility_error": F.col("volatility_30"),
         "training_median_error": F.lit(training_median).cast("double"),
     }
-    errors = (
-        F.percentile_approx(F.abs(guess - F.col("realized")), 0.5).alias(name)
-        for name, guess in guesses.items()
-    )
-    quality = held_out.agg(*errors).first().asDict()
+    errors = (F.abs(guess - F.col("realized")).alias(name) for name, guess in guesses.items())
+    quality = _medians(held_out.select(*errors))
     log.info("volatility model, from %s on: %s", cutoff, quality)
     return Backtest(held_out.select(*BAR_KEY, "realized", "forecast"), quality)
 
 
+def _medians(rows: DataFrame) -> dict[str, float | None]:
+    """The exact median of each column."""
+    stacked = rows.unpivot([], rows.columns, "name", "value")
+    return dict.fromkeys(rows.columns) | dict(exact_median(stacked, ["name"], "value").collect())
+
+
 def _examples(prices: DataFrame, horizon: int) -> DataFrame:
     series = series_window()
-    day_range = F.least(percent_change(F.col("high"), F.col("low")), F.lit(LARGEST_ORDINARY_MOVE))
+    day_range = F.least(percent_change(F.col("high"), F.col("low")), "ordinary_limit")
     levels = {
         "last_week": recent_mean("move", 5),
         "last_weeks": recent_mean("move", LONG_FRAME),

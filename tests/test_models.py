@@ -55,7 +55,7 @@ def test_the_volatility_forecast_beats_both_baselines_on_later_dates(prices):
     errors = backtest.quality
     assert (found["forecast"] >= 0).all() and np.isfinite(found["forecast"]).all()
     assert errors["model_error"] == pytest.approx(
-        (found["forecast"] - found["realized"]).abs().median(), rel=0.01
+        (found["forecast"] - found["realized"]).abs().median(), rel=1e-12
     )
     assert errors["model_error"] < 0.95 * errors["trailing_volatility_error"]
     assert errors["model_error"] < 0.95 * errors["training_median_error"]
@@ -88,6 +88,13 @@ def test_predictions_stay_in_range_with_little_or_nothing_to_learn(spark, closes
     assert forecasts and all(0 <= forecast < np.inf for forecast in forecasts)
 
 
+def test_a_forecast_can_be_as_wild_as_its_ticker(spark):
+    prices = table(spark, "stored_prices", series("WILD", [1, 3] * 40))
+    held_out = backtest_volatility(prices, day(50)).predictions.toPandas()
+    assert held_out["realized"].min() > 100
+    np.testing.assert_allclose(held_out["forecast"], held_out["realized"], rtol=0.1)
+
+
 def test_clusters_are_compact_in_exact_levels(prices):
     returns = local_returns(prices).groupby("ticker")["change"]
     volume = prices.select("ticker", "volume").toPandas().groupby("ticker")["volume"].mean()
