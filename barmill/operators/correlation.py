@@ -1,8 +1,9 @@
 """Correlation between tickers that share a watchlist, and the groups that it ties together.
 
-A list is cut into chunks, and each two chunks form a tile that one task correlates with matrix
+A long list is cut into chunks, and each two chunks form a tile that one task correlates with matrix
 products. A tile has a fixed greatest size, so a long list spreads over the cluster, and a series
-is shuffled once per tile rather than once per pair.
+is shuffled once per tile rather than once per pair. Short lists repeat each other's pairs, so each
+of their distinct pairs is computed once, many at a time.
 """
 
 import numpy as np
@@ -21,9 +22,11 @@ send_with_tasks(__name__)
 
 LINK_CORRELATION = 0.7
 TICKERS_PER_CHUNK = 128
+SHORT_LIST = 6
 # A variance this small against the sum of squares that it came from has lost most of its digits.
 _CANCELLATION = 1e-6
-_PAIR_SCHEMA = "one STRING, other STRING, n_days BIGINT, correlation DOUBLE"
+_FIT_SCHEMA = "n_days BIGINT, correlation DOUBLE"
+_PAIR_SCHEMA = f"one STRING, other STRING, {_FIT_SCHEMA}"
 
 
 def watchlist_correlations(
@@ -39,43 +42,20 @@ def watchlist_correlations(
     It is null if either ticker's returns are all equal on those days. With ``min_correlation``,
     weaker pairs never leave their tile.
     """
-    listed = watchlists.select("watchlist_id", distinct_tickers().alias("members")).select(
-        "watchlist_id",
-        F.floor((F.size("members") - 1) / chunk_size).alias("last_chunk"),
-        F.posexplode("members").alias("place", "ticker"),
-    )
-    chunk = F.floor(F.col("place") / chunk_size)
-    tiles = (
-        salted_join(
-            listed,
-            pack_returns(prices, min_days),
-            ["ticker"],
-            spread_by=["watchlist_id"],
-            rows_per_slice=ENTRIES_PER_SLICE,
-        )
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), "last_chunk")))
-        .select(
-            "watchlist_id",
-            F.least(chunk, "partner").alias("row_chunk"),
-            F.greatest(chunk, "partner").alias("column_chunk"),
-            (chunk <= F.col("partner")).alias("is_row"),
-            (chunk >= F.col("partner")).alias("is_column"),
-            "ticker",
-            "series",
-        )
-    )
-
-    def correlate(tile: pa.Table) -> pa.Table:
-        return _correlate_tile(tile, min_days, min_correlation)
-
+    packed = checkpoint(pack_returns(prices, min_days))
+    lists = watchlists.select("watchlist_id", distinct_tickers().alias("members"))
+    is_short = F.size("members") <= SHORT_LIST
+    short = _by_pairs(lists.where(is_short), packed).where(F.col("n_days") >= min_days)
+    if min_correlation is not None:
+        short = short.where(F.col("correlation") >= min_correlation)
+    long = _by_tiles(lists.where(~is_short), packed, min_days, min_correlation, chunk_size)
     return (
-        tiles.groupBy("watchlist_id", "row_chunk", "column_chunk")
-        .applyInArrow(correlate, _PAIR_SCHEMA)
+        short.unionByName(long.withColumn("n_lists", F.lit(1)))
         .groupBy(
             F.least("one", "other").alias("ticker_a"), F.greatest("one", "other").alias("ticker_b")
         )
         .agg(
-            F.count("*").alias("n_lists"),
+            F.sum("n_lists").alias("n_lists"),
             F.max("n_days").alias("n_days"),
             F.max("correlation").alias("correlation"),
         )
@@ -112,6 +92,65 @@ def correlation_groups(
     )
 
 
+def _with_series(rows: DataFrame, packed: DataFrame, key: str, spread_by: str) -> DataFrame:
+    return salted_join(rows, packed, [key], spread_by=[spread_by], rows_per_slice=ENTRIES_PER_SLICE)
+
+
+def _by_pairs(lists: DataFrame, packed: DataFrame) -> DataFrame:
+    @F.arrow_udf(_FIT_SCHEMA)
+    def correlate(one: pa.Array, other: pa.Array) -> pa.Array:
+        n_days, correlation = SeriesBatch.of(one).correlations(SeriesBatch.of(other))
+        columns = [pa.array(n_days), pa.array(correlation, mask=np.isnan(correlation))]
+        return pa.StructArray.from_arrays(columns, ["n_days", "correlation"])
+
+    pairs = (
+        lists.withColumn("one", F.explode("members"))
+        .withColumn("other", F.explode("members"))
+        .where(F.col("one") < F.col("other"))
+        .groupBy("one", "other")
+        .agg(F.count("*").alias("n_lists"))
+    )
+    for side, opposite in (("one", "other"), ("other", "one")):
+        pairs = _with_series(pairs, packed.toDF(side, f"{side}_series"), side, spread_by=opposite)
+    # Marked so that the filters on its result do not evaluate it again.
+    fit = correlate.asNondeterministic()("one_series", "other_series")
+    return pairs.withColumn("fit", fit).select("one", "other", "n_lists", "fit.*")
+
+
+def _by_tiles(
+    lists: DataFrame,
+    packed: DataFrame,
+    min_days: int,
+    min_correlation: float | None,
+    chunk_size: int,
+) -> DataFrame:
+    listed = lists.select(
+        "watchlist_id",
+        F.floor((F.size("members") - 1) / chunk_size).alias("last_chunk"),
+        F.posexplode("members").alias("place", "ticker"),
+    )
+    chunk = F.floor(F.col("place") / chunk_size)
+    tiles = (
+        _with_series(listed, packed, "ticker", spread_by="watchlist_id")
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), "last_chunk")))
+        .select(
+            "watchlist_id",
+            F.least(chunk, "partner").alias("row_chunk"),
+            F.greatest(chunk, "partner").alias("column_chunk"),
+            (chunk <= F.col("partner")).alias("is_row"),
+            (chunk >= F.col("partner")).alias("is_column"),
+            "ticker",
+            "series",
+        )
+    )
+
+    def correlate(tile: pa.Table) -> pa.Table:
+        return _correlate_tile(tile, min_days, min_correlation)
+
+    by_tile = tiles.groupBy("watchlist_id", "row_chunk", "column_chunk")
+    return by_tile.applyInArrow(correlate, _PAIR_SCHEMA)
+
+
 def _correlate_tile(tile: pa.Table, min_days: int, min_correlation: float | None) -> pa.Table:
     batch = SeriesBatch.of(tile["series"].combine_chunks())
     returns = batch.matrix(batch.calendar(), absent=np.nan)

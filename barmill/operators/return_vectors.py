@@ -56,7 +56,7 @@ class SeriesBatch:
 
     def sums(self, terms: np.ndarray) -> np.ndarray:
         """Add up one term per point, series by series."""
-        return np.bincount(self.owners, weights=terms, minlength=self.size)
+        return np.bincount(self.owners, weights=terms, minlength=self.size).astype(float)
 
     def profiles(self) -> Self:
         """Each series less its mean and scaled to length 1, so that only its shape is left."""
@@ -66,11 +66,30 @@ class SeriesBatch:
 
     def dot(self, other: Self) -> np.ndarray:
         """The dot product of each series with the one in the same row of another batch."""
+        own, theirs = self._on_common_days(other)
+        return own.sums(own.values * theirs.values)
+
+    def correlations(self, other: Self) -> tuple[np.ndarray, np.ndarray]:
+        """Row by row, the number of common days and Pearson's correlation on them.
+
+        It is NaN where the values of either series are all equal on those days.
+        """
+        own, theirs = self._on_common_days(other)
+        firsts = np.searchsorted(own.owners, own.owners)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            # Less its first value, a constant series is exactly zero.
+            shape, their_shape = (
+                replace(batch, values=batch.values - batch.values[firsts]).profiles().values
+                for batch in (own, theirs)
+            )
+            correlations = own.sums(shape * their_shape)
+        return np.bincount(own.owners, minlength=self.size), np.clip(correlations, -1.0, 1.0)
+
+    def _on_common_days(self, other: Self) -> tuple[Self, Self]:
         points = ((batch.owners << 32) + batch.days for batch in (self, other))
         _, here, there = np.intersect1d(*points, assume_unique=True, return_indices=True)
-        products = np.zeros(len(self.values))
-        products[here] = self.values[here] * other.values[there]
-        return self.sums(products)
+        own = type(self)(self.size, self.owners[here], self.days[here], self.values[here])
+        return own, replace(own, values=other.values[there])
 
     def calendar(self) -> np.ndarray:
         return np.unique(self.days)

@@ -3,13 +3,11 @@
 Each profile gets a signature: on which side it lies of many random hyperplanes (Charikar,
 "Similarity Estimation Techniques from Rounding Algorithms", 2002). Similar profiles agree on most
 bits. Signatures that agree on a whole band of bits meet in a bucket, those that differ in few bits
-overall become candidates, and only candidates are compared by their returns.
+of a sample become candidates, and only candidates are compared by their returns.
 """
 
 import math
-import operator
 from dataclasses import dataclass
-from functools import reduce
 from typing import Self
 
 import numpy as np
@@ -17,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barmill.operators.joins import ENTRIES_PER_SLICE, salted_join
+from barmill.operators.joins import ENTRIES_PER_SLICE, lookup_join, salted_join
 from barmill.operators.return_vectors import SeriesBatch, pack_profiles, profile_matrices
 from barmill.runtime import checkpoint, send_with_tasks
 
@@ -29,8 +27,10 @@ SIGNATURE_BITS = 64 * SIGNATURE_WORDS
 BACKGROUND_AGREEMENT = 0.56
 BUCKET_SIZE = 16
 MIN_BAND_BITS = 12
-# A small universe has few true pairs to spare, and can afford more bands than its recall needs.
-MIN_BANDS = 96
+# Only so much of a signature travels to each of its buckets, to tell near from far there.
+SKETCH_WORDS = 4
+SKETCH_BITS = 64 * SKETCH_WORDS
+SIGNATURES_PER_CHUNK = 512
 _SEED = 7
 
 
@@ -49,23 +49,30 @@ class SearchPlan:
         crowding = max(n_signatures / BUCKET_SIZE, 1)
         band_bits = max(MIN_BAND_BITS, math.ceil(-math.log(crowding, BACKGROUND_AGREEMENT)))
         n_bands = math.ceil(math.log1p(-recall) / math.log1p(-((1 - differing) ** band_bits)))
-        spread = math.sqrt(SIGNATURE_BITS * differing * (1 - differing))
-        max_distance = math.ceil(SIGNATURE_BITS * differing + 3 * spread)
-        return cls(max(n_bands, MIN_BANDS), band_bits, max_distance)
-
-
-def similar_tickers(prices: DataFrame, threshold: float = 0.8, recall: float = 0.98) -> DataFrame:
+        spread = math.sqrt(SKETCH_BITS * differing * (1 - differing))
+        return cls(n_bands, band_bits, math.ceil(SKETCH_BITS * differing + 3.5 * spread))
+
+
+def similar_tickers(
+    prices: DataFrame,
+    threshold: float = 0.8,
+    recall: float = 0.995,
+    *,
+    plan: SearchPlan | None = None,
+    chunk_size: int = SIGNATURES_PER_CHUNK,
+) -> DataFrame:
     """Pairs of tickers whose return profiles have a dot product of at least ``threshold``.
 
     Every pair returned is a true one, with its exact ``similarity``. A pair right at the threshold
     is found with a chance of about ``recall``, a closer one more surely, and equal profiles always.
+    That holds for a universe of any size, unless a ``plan`` overrides the one made for it.
     """
     signed = checkpoint(_with_signature(pack_profiles(prices)))
     # Tickers with one signature enter the buckets as one, so that twins cannot crowd them.
     signatures = checkpoint(signed.groupBy("shape", "signature").count())
-    plan = SearchPlan.for_universe(signatures.count(), threshold, recall)
+    plan = plan or SearchPlan.for_universe(signatures.count(), threshold, recall)
     twins = signatures.where(F.col("count") > 1).select("shape", "shape")
-    candidates = checkpoint(_near_signatures(signatures, plan).union(twins))
+    candidates = checkpoint(_near_signatures(signatures, plan, chunk_size).union(twins))
     return _compare(candidates, signed).where(F.col("similarity") >= threshold)
 
 
@@ -83,31 +90,37 @@ def _with_signature(profiles: DataFrame) -> DataFrame:
     return signed.withColumn("shape", F.xxhash64("signature"))
 
 
-def _near_signatures(signatures: DataFrame, plan: SearchPlan) -> DataFrame:
-    """``shape_a`` and ``shape_b`` of signatures that share a bucket and differ in few bits."""
+def _near_signatures(signatures: DataFrame, plan: SearchPlan, chunk_size: int) -> DataFrame:
+    """``shape_a`` and ``shape_b`` of signatures that share a bucket and differ in few bits.
+
+    Each bucket is gathered once and compared within itself. One that is larger than ``chunk_size``
+    is cut into chunks, and each two chunks are gathered instead.
+    """
 
     @F.arrow_udf("array<bigint>")
     def buckets(signature: pa.Array) -> pa.Array:
         return _as_lists(_bucket_numbers(signature.flatten().to_numpy(), plan))
 
-    with_buckets = checkpoint(signatures.withColumn("buckets", buckets("signature")))
-    one, other = (
-        with_buckets.select(
-            F.explode("buckets").alias("bucket"),
-            F.col("shape").alias(f"shape_{side}"),
-            F.col("signature").alias(f"bits_{side}"),
-        )
-        for side in "ab"
-    )
-    bits_a, bits_b = F.col("bits_a"), F.col("bits_b")
-    distance = reduce(
-        operator.add,
-        (F.bit_count(bits_a[word].bitwiseXOR(bits_b[word])) for word in range(SIGNATURE_WORDS)),
-    )
+    words = [f"word_{index}" for index in range(SKETCH_WORDS)]
+    sketch = (F.col("signature")[index].alias(word) for index, word in enumerate(words))
+    bucketed = checkpoint(signatures.select("shape", *sketch, buckets("signature").alias("bucket")))
+    entries = bucketed.withColumn("bucket", F.explode("bucket"))
+    n_chunks = F.ceil(F.count("*") / chunk_size).alias("n_chunks")
+    large = entries.groupBy("bucket").agg(n_chunks).where(F.col("n_chunks") > 1)
+    n_chunks = F.coalesce("n_chunks", F.lit(1))
+    chunk, partner = F.pmod("shape", n_chunks), F.explode(F.sequence(F.lit(0), n_chunks - 1))
+
+    one, other = F.col("one"), F.col("other")
+    distance = sum(F.bit_count(one[word].bitwiseXOR(other[word])) for word in words)
     return (
-        salted_join(one, other, ["bucket"], spread_by=["shape_a"], rows_per_slice=ENTRIES_PER_SLICE)
-        .where((F.col("shape_a") < F.col("shape_b")) & (distance <= plan.max_distance))
-        .select("shape_a", "shape_b")
+        lookup_join(entries, large, ["bucket"], spread_by=["shape"], how="left")
+        .withColumn("partner", partner)
+        .groupBy("bucket", F.least(chunk, "partner"), F.greatest(chunk, "partner"))
+        .agg(F.collect_list(F.struct("shape", *words)).alias("members"))
+        .withColumn("one", F.explode("members"))
+        .withColumn("other", F.explode("members"))
+        .where((one["shape"] < other["shape"]) & (distance <= plan.max_distance))
+        .select(one["shape"].alias("shape_a"), other["shape"].alias("shape_b"))
         .distinct()
     )
 

@@ -88,14 +88,14 @@ def test_the_eigenvector_converges_when_the_runner_up_is_close():
     assert abs(vector[-1]) == pytest.approx(1, abs=1e-10)
 
 
-def assert_search_finds_true_pairs(prices):
+def assert_search_finds_true_pairs(prices, **settings):
     profiles = local_profiles(prices)
     similarities = (profiles @ profiles.T).rename_axis(None).stack()
     close_pairs = similarities[similarities >= 0.8]
     true = {pair: value for pair, value in close_pairs.items() if pair[0] < pair[1]}
-    rows = similarity.similar_tickers(prices).collect()
+    rows = similarity.similar_tickers(prices, **settings).collect()
     found = {(row.ticker_a, row.ticker_b): row.similarity for row in rows}
-    assert len(found) == len(rows) >= 0.9 * len(true) > 0
+    assert len(found) == len(rows) >= 0.97 * len(true) > 0
     assert found == pytest.approx({pair: true[pair] for pair in found})
     assert {pair for pair, value in true.items() if value > 1 - 1e-9} <= set(found)
 
@@ -104,7 +104,11 @@ def test_similar_tickers(prices):
     assert_search_finds_true_pairs(prices)
 
 
-def test_similar_tickers_near_the_threshold_and_among_many_twins(spark):
+@pytest.mark.parametrize(
+    "settings",
+    [{}, {"chunk_size": 1}, {"plan": similarity.SearchPlan.for_universe(10**6, 0.8, 0.995)}],
+)
+def test_similar_tickers_near_the_threshold_and_among_many_twins(spark, settings):
     random = np.random.default_rng(4)
     shapes = {f"TWIN{number}": np.sin(np.arange(60)) for number in range(60)}
     shapes["MIRROR"] = -shapes["TWIN0"]
@@ -116,7 +120,7 @@ def test_similar_tickers_near_the_threshold_and_among_many_twins(spark):
         for level, (ticker, returns) in enumerate(shapes.items(), start=1)
         for row in series(ticker, closes_of(returns, first=level))
     ]
-    assert_search_finds_true_pairs(table(spark, "stored_prices", rows))
+    assert_search_finds_true_pairs(table(spark, "stored_prices", rows), **settings)
 
 
 def test_small_tiles_give_the_same_correlations(spark, data_dir, prices):
