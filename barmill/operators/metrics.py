@@ -93,34 +93,29 @@ def with_metrics(
     their frames: ``ma_7``, ``ma_30``, ``volatility_30`` and ``volume_avg_30`` by default.
     """
     series = series_window(by)
-    change = F.col("daily_return_pct")
     nearby = {
         "_row": F.row_number().over(series),
         "_previous": F.lag("close").over(series),
         "_close_short": F.sum("close").over(trailing(series, short_frame)),
     }
-    long_terms = {
-        "_close_long": F.col("close"),
-        "_volume": F.col("volume").cast("double"),
-        "_returns": change,
-        "_squares": change * change,
-    }
+    long_terms = {"_close_long": F.col("close"), "_volume": F.col("volume").cast("double")}
+    deviation = F.stddev_samp("daily_return_pct").over(trailing(series, long_frame))
     # Silver has no nulls, so the number of values in a frame follows from the row number.
     n_short = F.least("_row", F.lit(short_frame))
     n_long = F.least("_row", F.lit(long_frame))
-    n_returns = F.least(F.col("_row") - 1, F.lit(long_frame))
     unrounded = {
         f"ma_{short_frame}": F.col("_close_short") / n_short,
         f"ma_{long_frame}": F.col("_close_long") / n_long,
-        f"volatility_{long_frame}": _deviation(F.col("_returns"), F.col("_squares"), n_returns),
+        f"volatility_{long_frame}": F.col("_deviation"),
         f"volume_avg_{long_frame}": F.col("_volume") / n_long,
     }
     daily_return = round_half_away(percent_change(F.col("close"), F.col("_previous")), places)
     returns = prices.withColumns(nearby).withColumn("daily_return_pct", daily_return)
+    returns = returns.withColumn("_deviation", deviation)
     return (
         with_trailing_sums(returns, series, long_terms, long_frame)
         .withColumns({name: round_half_away(value, places) for name, value in unrounded.items()})
-        .drop(*nearby, *long_terms)
+        .drop(*nearby, *long_terms, "_deviation")
     )
 
 
@@ -159,9 +154,3 @@ def affected_metrics(prices: DataFrame) -> DataFrame:
     flagged = prices.withColumn("_position", F.row_number().over(series)).withColumns(flags)
     fresh = with_metrics(flagged.where("_is_needed")).where("_is_affected")
     return fresh.drop("touched", "_position", *flags)
-
-
-def _deviation(total: Column, squares: Column, count: Column) -> Column:
-    """Sample standard deviation from a sum and a sum of squares; null below two values."""
-    spread = F.greatest(squares - F.try_divide(total * total, count), F.lit(0.0))
-    return F.when(count >= 2, F.sqrt(F.try_divide(spread, count - 1)))

@@ -27,6 +27,12 @@ def test_frames_count_rows_and_give_values_before_they_are_full(small_gold):
     ]
 
 
+def test_equal_returns_have_no_volatility_however_large(spark):
+    closes = [101.234567**day for day in range(35)]
+    gold = metrics.to_gold(table(spark, "stored_prices", series("A", closes)))
+    assert set(values(gold, "volatility_30")) == {None, 0}
+
+
 def test_peak_and_current_summaries_differ(small_gold):
     figures = ("ticker", "latest_close", "latest_volatility", "trend", "position")
     peaks = reports.rank_by_return(reports.peak_summary(small_gold))
