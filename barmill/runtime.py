@@ -19,7 +19,8 @@ _MIN_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as the cluster names it.
 
-    Only a local session may leave it unset, and then gets a temporary folder.
+    Only a local session may leave it unset, and then gets one folder per application in Spark's
+    own scratch space, which goes when the application ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -27,7 +28,11 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    return tempfile.mkdtemp(prefix="barmill-")
+    local_space = spark.conf.get("spark.local.dir", tempfile.gettempdir()).split(",")[0]
+    own = StoragePath(spark, local_space) / f"barmill-{context.applicationId}"
+    if not own.exists():
+        own.make_temporary_folder()
+    return str(own)
 
 
 def scratch_folder(spark: SparkSession) -> str:

@@ -22,6 +22,11 @@ def test_a_cluster_never_falls_back_to_a_local_folder(master):
         runtime.shared_folder(session_like(master, {}))
 
 
+def test_a_local_session_keeps_to_one_folder(spark):
+    assert runtime.shared_folder(spark) == runtime.shared_folder(spark)
+    assert spark.sparkContext.applicationId in runtime.shared_folder(spark)
+
+
 def test_an_existing_folder_is_never_made_temporary_or_moved_onto(spark, tmp_path):
     taken = StoragePath(spark, str(tmp_path))
     with pytest.raises(OSError):
