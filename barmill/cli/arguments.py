@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from datetime import UTC, date, datetime
 
 from barmill.cli import commands
+from barmill.functions.snapshots import DEFAULT_PREFIX
 from barmill.jobs.rebuild import Layers
 from barmill.operators.reports import RECENT_DAYS
 from barmill.plans import named_queries
@@ -15,13 +16,16 @@ def parse(arguments: Sequence[str] | None) -> Namespace:
     """The options of a command line, with the function to run as ``command``."""
     parser = ArgumentParser(prog="barmill", description="Daily price bars on Spark.")
     parser.add_argument("--traceback", action="store_true", help="show where a failure arose")
+    parser.set_defaults(prefix=DEFAULT_PREFIX, lookback=None)
     subparsers = parser.add_subparsers(required=True, metavar="command")
     for command, *option_groups in (
-        (commands.run, _fetch, _layers),
-        (commands.ingest, _fetch, _output),
-        (commands.rebuild, _snapshot, _layers),
-        (commands.upsert, _snapshot, _layers),
-        (commands.archive, _archive),
+        (commands.run, _fetch, _period, _prefix, _layers),
+        (commands.ingest, _fetch, _period, _prefix, _output),
+        (commands.update, _fetch, _layers, _output),
+        (commands.extract, _deployments, _output),
+        (commands.rebuild, _snapshot, _prefix, _layers),
+        (commands.upsert, _snapshot, _prefix, _layers),
+        (commands.archive, _archive, _prefix),
         (commands.superseded, _layers),
         (commands.report, _report, _recent_gold, _output),
         (commands.ask, _ask, _recent_gold),
@@ -42,6 +46,8 @@ def parse(arguments: Sequence[str] | None) -> Namespace:
     options = parser.parse_args(arguments)
     if "provider" in options and not options.data and not (options.tickers and options.provider):
         parser.error("give --data, or both --tickers and --provider")
+    if "deep_dive" in options and options.deep_dive and not options.tickers:
+        parser.error("--deep-dive needs tickers")
     return options
 
 
@@ -49,8 +55,8 @@ def _fetch(parser: ArgumentParser) -> None:
     parser.add_argument("--landing", required=True, help="folder that holds raw/")
     parser.add_argument("--data", help="folder with the watchlists, the quote feed and its outages")
     parser.add_argument("--tickers", help="symbols joined by commas; replaces the watchlists")
-    parser.add_argument("--lookback", help="period for --tickers, such as 5d, 3mo or 1y (default)")
     parser.add_argument("--provider", help="module:callable that makes a client; replaces the feed")
+    parser.add_argument("--clients", type=int, help="provider clients at once (default: cores)")
     parser.add_argument(
         "--run-time",
         type=datetime.fromisoformat,
@@ -59,6 +65,19 @@ def _fetch(parser: ArgumentParser) -> None:
     )
 
 
+def _period(parser: ArgumentParser) -> None:
+    parser.add_argument("--lookback", help="period for --tickers, such as 5d, 3mo or 1y (default)")
+    parser.add_argument("--period", help="replaces the lookback of every list; also ytd or max")
+
+
+def _prefix(parser: ArgumentParser) -> None:
+    parser.add_argument("--prefix", default=DEFAULT_PREFIX, help="snapshots' folder in --landing")
+
+
+def _deployments(parser: ArgumentParser) -> None:
+    parser.add_argument("deployments", help="folder with one landing folder per deployment")
+
+
 def _snapshot(parser: ArgumentParser) -> None:
     origin = parser.add_mutually_exclusive_group(required=True)
     origin.add_argument("--landing", help="read the newest CSV snapshot of this folder")
@@ -100,7 +119,7 @@ def _report(parser: ArgumentParser) -> None:
 
 
 def _ask(parser: ArgumentParser) -> None:
-    parser.add_argument("tickers", help="symbols joined by commas")
+    parser.add_argument("tickers", nargs="?", help="symbols joined by commas (default: all)")
     wanted = parser.add_mutually_exclusive_group()
     wanted.add_argument("--question", help="answer this instead of summarizing")
     wanted.add_argument("--deep-dive", action="store_true", help="analyse each ticker's last days")

@@ -3,21 +3,24 @@
 import inspect
 from argparse import Namespace
 from collections.abc import Callable
+from datetime import datetime
 from pkgutil import resolve_name
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from barmill.insights.ad_hoc import Analyst
+from barmill.insights.ad_hoc import Analyst, MarketAnalyst
 from barmill.insights.contexts import history_tables, watchlist_contexts
 from barmill.insights.inference import choose_model
 from barmill.insights.routing import briefings
 from barmill.jobs import incremental
 from barmill.jobs.archiving import archive_snapshots
 from barmill.jobs.daily import run_daily, summarize_run
+from barmill.jobs.deployments import extract_newest_in_folder
 from barmill.jobs.ingest import land_snapshot
-from barmill.jobs.rebuild import Layers, clean_and_report, rebuild_from_lines
+from barmill.jobs.rebuild import Layers, clean_and_report, read_recent, rebuild_from_lines
+from barmill.jobs.top_up import top_up
 from barmill.operators import reports
 from barmill.plans import inputs, named_queries
 from barmill.runtime import checkpoint, finer_splits
@@ -66,19 +69,30 @@ STREAM_JOBS = {
 def run(spark: SparkSession, options: Namespace) -> None:
     """Land a snapshot, then rebuild Silver and Gold from it."""
     layers = _layers(spark, options)
-    landing = LandingFolder(spark, options.landing)
-    result = run_daily(*_fetch_setup(spark, options), options.run_time, landing, layers)
+    result = run_daily(*_fetch_setup(spark, options), layers, period=options.period)
     summarize_run(spark, result, layers).show(truncate=False, vertical=True)
 
 
 def ingest(spark: SparkSession, options: Namespace) -> None:
     """Land a snapshot, and show the entries that were skipped."""
-    landing = LandingFolder(spark, options.landing)
-    landed = land_snapshot(*_fetch_setup(spark, options), options.run_time, landing)
+    landed = land_snapshot(*_fetch_setup(spark, options), period=options.period)
     print(f"{landed.n_lines} lines landed at {landed.location}")
     _emit(landed.skipped, options)
 
 
+def update(spark: SparkSession, options: Namespace) -> None:
+    """Fetch only new days and restated histories into Silver and Gold, and show failed tickers."""
+    _emit(top_up(*_fetch_setup(spark, options), _layers(spark, options)).skipped, options)
+
+
+def extract(spark: SparkSession, options: Namespace) -> None:
+    """Read the newest snapshot of each deployment in a folder, and list those that have none."""
+    extraction = extract_newest_in_folder(spark, options.deployments)
+    _emit(extraction.lines, options)
+    for (container,) in extraction.without_snapshot.toLocalIterator():
+        print(f"no snapshot in {container}")
+
+
 def rebuild(spark: SparkSession, options: Namespace) -> None:
     """Replace Silver and Gold from the newest snapshot."""
     layers = _layers(spark, options)
@@ -91,13 +105,13 @@ def upsert(spark: SparkSession, options: Namespace) -> None:
     layers = _layers(spark, options)
     with finer_splits(spark):
         incoming = clean_and_report(_newest_lines(spark, options), checkpoint, **_rules(options))
-    incremental.refresh_gold(warehouse.read(spark, layers.silver), incoming, layers.gold)
+    incremental.refresh_gold(incoming, layers.silver, layers.gold)
     incremental.upsert_silver(incoming, layers.silver)
 
 
 def archive(spark: SparkSession, options: Namespace) -> None:
     """Copy new snapshots from the landing folder into the archive table."""
-    archive_snapshots(spark, LandingFolder(spark, options.landing), options.table)
+    archive_snapshots(spark, _landing(spark, options), options.table)
 
 
 def superseded(spark: SparkSession, options: Namespace) -> None:
@@ -119,13 +133,14 @@ def report(spark: SparkSession, options: Namespace) -> None:
         case "movers":
             rows = reports.rank_by_return(reports.movers(gold), "avg_return")
         case "recent":
-            rows = reports.recent_days(gold, options.as_of, options.days).orderBy("ticker", "date")
+            rows = _recent(spark, options).orderBy("ticker", "date")
     _emit(rows, options)
 
 
 def ask(spark: SparkSession, options: Namespace) -> None:
-    """Ask the language model for a summary of some tickers, an answer or a deep dive into each."""
-    analyst = Analyst(_gold(spark, options), options.tickers, choose_model(spark))
+    """Ask the language model for a summary of some or all tickers, an answer, or deep dives."""
+    gold, model, tickers = _gold(spark, options), choose_model(spark), options.tickers
+    analyst = Analyst(gold, tickers, model) if tickers else MarketAnalyst(gold, model)
     if options.deep_dive:
         for ticker, analysis in analyst.deep_dives(options.as_of, options.days).items():
             print(f"{ticker}: {analysis}")
@@ -148,7 +163,7 @@ def serve(spark: SparkSession, options: Namespace) -> None:
     gold, watchlists = _gold(spark, options), read_input(spark, options.data, "watchlists")
     lookup = briefings(
         watchlist_contexts(watchlists, reports.peak_summary(gold)),
-        history_tables(reports.recent_days(gold, options.as_of, options.days)),
+        history_tables(_recent(spark, options)),
     )
     requests = read_arrivals(spark, options.inbox, "insight_requests")
     writer = serve_insights(requests, checkpoint(lookup), options.table, choose_model(spark))
@@ -160,20 +175,28 @@ def query(spark: SparkSession, options: Namespace) -> None:
     _emit(named_queries()[options.name](spark, options.data), options)
 
 
-def _fetch_setup(spark: SparkSession, options: Namespace) -> tuple[DataFrame, QuoteSource]:
+def _landing(spark: SparkSession, options: Namespace) -> LandingFolder:
+    return LandingFolder(spark, options.landing, options.prefix)
+
+
+def _fetch_setup(
+    spark: SparkSession, options: Namespace
+) -> tuple[DataFrame, QuoteSource, datetime, LandingFolder]:
     if options.tickers:
         watchlists = single_watchlist(spark, options.tickers, options.lookback)
     else:
         watchlists = read_input(spark, options.data, "watchlists")
     if options.provider:
-        return watchlists, ProviderSource(resolve_name(options.provider))
-    return watchlists, inputs.feed_source(spark, options.data)
+        source = ProviderSource(resolve_name(options.provider), options.clients)
+    else:
+        source = inputs.feed_source(spark, options.data)
+    return watchlists, source, options.run_time, _landing(spark, options)
 
 
 def _newest_lines(spark: SparkSession, options: Namespace) -> DataFrame:
     if options.data:
         return inputs.newest_lines(spark, options.data)
-    landing = LandingFolder(spark, options.landing)
+    landing = _landing(spark, options)
     return landing.read(landing.newest_name())
 
 
@@ -192,6 +215,10 @@ def _gold(spark: SparkSession, options: Namespace) -> DataFrame:
     return warehouse.read(spark, options.gold)
 
 
+def _recent(spark: SparkSession, options: Namespace) -> DataFrame:
+    return read_recent(spark, options.gold, options.as_of, options.days)
+
+
 def _start(writer: DataStreamWriter, options: Namespace) -> None:
     if options.follow:
         writer.option("checkpointLocation", options.progress).start().awaitTermination()

@@ -35,6 +35,12 @@ def first_record(content: Column) -> Column:
     return F.nullif(_without_carriage_return(record), F.lit(""))
 
 
+def ends_within_quotes(line: Column) -> Column:
+    """True if a line that starts a record leaves a quoted field open."""
+    left_open = rf'^(?:(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{_QUOTED_TEXT}\z'
+    return line.contains('"') & line.rlike(left_open)
+
+
 def split_fields(record: Column) -> Column:
     """The fields of a record, without enclosing quotes and with doubled quotes made single."""
     in_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD_AFTER_COMMA))

@@ -1,5 +1,6 @@
 """How snapshots are named. A name holds the run time, so a greater name is a newer snapshot."""
 
+import re
 from datetime import datetime
 
 from pyspark.sql import Column
@@ -7,17 +8,20 @@ from pyspark.sql import functions as F
 
 from barmill.functions.times import as_utc, parse_utc_time
 
-SNAPSHOT_PREFIX = "raw/"
-_TIMED_NAME = rf"^{SNAPSHOT_PREFIX}(\d{{4}}-\d\d-\d\d)_(\d\d)-(\d\d)-(\d\d)\.csv\z"
+DEFAULT_PREFIX = "raw"
+SNAPSHOT_PREFIX = f"{DEFAULT_PREFIX}/"
+# A snapshot that many tasks wrote is a folder of parts, and gets its marker when all are there.
+PART_PREFIX = "part-"
+COMPLETE_MARKER = "_SUCCESS"
 
 
 class NoSnapshotError(FileNotFoundError):
     """There is no snapshot to read."""
 
 
-def snapshot_name(run_time: datetime) -> str:
+def snapshot_name(run_time: datetime, prefix: str = DEFAULT_PREFIX) -> str:
     """The name of the snapshot that a run lands, such as ``raw/2025-06-30_21-30-00.csv``."""
-    return f"{SNAPSHOT_PREFIX}{as_utc(run_time):%Y-%m-%d_%H-%M-%S}.csv"
+    return f"{prefix}/{as_utc(run_time):%Y-%m-%d_%H-%M-%S}.csv"
 
 
 def is_snapshot() -> Column:
@@ -25,7 +29,8 @@ def is_snapshot() -> Column:
     return F.col("blob_name").startswith(SNAPSHOT_PREFIX)
 
 
-def snapshot_time(name: Column) -> Column:
+def snapshot_time(name: Column, prefix: str = DEFAULT_PREFIX) -> Column:
     """The run time in a snapshot's name; null if the name holds no real time."""
-    time_text = F.regexp_replace(name, _TIMED_NAME, "$1 $2:$3:$4")
-    return F.when(name.rlike(_TIMED_NAME), parse_utc_time(time_text))
+    timed = rf"^{re.escape(prefix)}/(\d{{4}}-\d\d-\d\d)_(\d\d)-(\d\d)-(\d\d)\.csv\z"
+    time_text = F.regexp_replace(name, timed, "$1 $2:$3:$4")
+    return F.when(name.rlike(timed), parse_utc_time(time_text))

@@ -1,5 +1,6 @@
 """Reading and writing the times that bars and snapshots carry. Days and hours are those of UTC."""
 
+import re
 from datetime import UTC, date, datetime
 
 from pyspark.sql import Column
@@ -14,7 +15,8 @@ _DAY_AND_TIME = _DAY + r" \d\d:\d\d:\d\d"
 _BAR_TIME = _DAY_AND_TIME + r"[+-]\d\d:\d\d\z"
 _UTC_TIME = _DAY_AND_TIME + r"(\.\d{1,6})?\z"
 _ENDS_IN_ZONE = r":\d\d(\.\d+)? ?(Z|UTC|[+-]\d\d(:?\d\d)?)\z"
-_LOOKBACK = r"^(\d{1,3})(d|mo|y)\z"
+_PERIOD = r"(\d{1,3})(d|mo|y)"
+_LOOKBACK = rf"^{_PERIOD}\z"
 
 
 def as_utc(moment: datetime) -> datetime:
@@ -85,6 +87,16 @@ def lookback_start(lookback: Column, end: date) -> Column:
     )
 
 
+def period_start_day(period: str, end: date) -> Column:
+    """:func:`lookback_start` for one period, which may also be ``ytd`` or ``max``."""
+    named = {"ytd": date(end.year - 1, 12, 31), "max": date.min}
+    if period in named:
+        return F.lit(named[period].isoformat()).cast("date")
+    if not re.fullmatch(_PERIOD, period, re.ASCII):
+        raise ValueError(f"{period!r} is no period such as 5d, 3mo, 1y, ytd or max")
+    return lookback_start(F.lit(period), end)
+
+
 def is_in_force(instant: Column) -> Column:
     """True if an outage covers an instant: from ``starts_at`` up to, but not at, ``ends_at``.
 

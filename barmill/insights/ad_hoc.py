@@ -1,14 +1,14 @@
-"""Insights on a few tickers that someone names directly, without a watchlist or a request queue."""
+"""Insights on a few named tickers or on all of them, without a watchlist or a request queue."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barmill.insights import services
+from barmill.insights import services, universe
 from barmill.insights.contexts import watchlist_contexts
 from barmill.insights.inference import Model
-from barmill.insights.prompts import DEEP_DIVE, QUESTION
+from barmill.insights.prompts import DEEP_DIVE, NO_OVERVIEW, QUESTION
 from barmill.operators.reports import RECENT_DAYS, peak_summary, recent_days
 from barmill.schemas import INPUT_SCHEMAS
 from barmill.sources.watchlists import SINGLE_ID, single_watchlist
@@ -47,3 +47,21 @@ class Analyst:
     def _requests(self, *requests: dict) -> DataFrame:
         numbered = [{"request_id": number, **request} for number, request in enumerate(requests)]
         return self._spark.createDataFrame(numbered, INPUT_SCHEMAS["insight_requests"])
+
+
+class MarketAnalyst:
+    """A model that is briefed on every ticker of a Gold table."""
+
+    def __init__(self, gold: DataFrame, model: Model = Model()):
+        self._gold = gold
+        self._model = model.with_replies_table(gold.sparkSession)
+
+    def summary(self) -> str:
+        """A summary of the whole market."""
+        levels = universe.summarize_universe(self._gold, self._model)
+        final = levels.where("is_final").first()
+        return final.response if final else NO_OVERVIEW
+
+    def answer(self, question: str) -> str:
+        """An answer to a free-text question about it."""
+        return universe.answer_about_universe(question, self._gold, self._model).first().response

@@ -35,6 +35,19 @@ def metric_card() -> Column:
     return F.concat(*pieces, F.lit("\n" + "-" * RULE_WIDTH))
 
 
+def sortable_card() -> Column:
+    """A summary row's ``card``, in a form that sorts the best mean return first."""
+    mean_return = F.col("avg_daily_return")
+    sort_key = (mean_return.isNull(), -mean_return, "ticker")
+    return F.struct(*sort_key, metric_card().alias("text")).alias("card")
+
+
+def joined_cards() -> Column:
+    """An aggregate: the ``context`` of a bounded group of :func:`sortable_card` values."""
+    cards = F.sort_array(F.collect_list("card"))["text"]
+    return F.concat_ws("\n", F.lit(CONTEXT_HEADING), cards).alias("context")
+
+
 def with_member_rows(watchlists: DataFrame, per_ticker: DataFrame) -> DataFrame:
     """``watchlist_id`` beside the row of each member. Unknown members and empty lists get nulls."""
     listed = watchlists.select("watchlist_id", F.explode_outer(distinct_tickers()).alias("ticker"))
@@ -47,17 +60,10 @@ def watchlist_contexts(watchlists: DataFrame, summary: DataFrame) -> DataFrame:
     A card is rendered once per ticker. A context has one per entry of its own list, so it is
     bounded by that single row and does not grow with the universe.
     """
-    mean_return = F.col("avg_daily_return")
-    sort_key = (mean_return.isNull(), -mean_return, "ticker")
-    sortable_card = F.struct(*sort_key, metric_card().alias("text"))
-    cards = F.sort_array(F.collect_list("card"))["text"]
     return (
-        with_member_rows(watchlists, summary.select("ticker", sortable_card.alias("card")))
+        with_member_rows(watchlists, summary.select("ticker", sortable_card()))
         .groupBy("watchlist_id")
-        .agg(
-            F.count("card").alias("n_tickers"),
-            F.concat_ws("\n", F.lit(CONTEXT_HEADING), cards).alias("context"),
-        )
+        .agg(F.count("card").alias("n_tickers"), joined_cards())
     )
 
 

@@ -1,8 +1,9 @@
 """Sending a column of prompts to a language model, from the executors."""
 
 import time
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import Self
 
@@ -12,30 +13,36 @@ from pyspark.sql import functions as F
 
 from barmill.insights.clients import ChatClient, DigestClient, HttpChatClient
 from barmill.insights.prompts import SYSTEM_MESSAGE
-from barmill.runtime import send_with_tasks
+from barmill.runtime import send_with_tasks, task_slots
+from barmill.sources import warehouse
 
 send_with_tasks(__name__)
 
 URL_SETTING = "spark.barmill.model.url"
 NAME_SETTING = "spark.barmill.model.name"
 PARALLELISM_SETTING = "spark.barmill.model.parallelism"
+CALLS_SETTING = "spark.barmill.model.callsPerTask"
+REPLIES_SETTING = "spark.barmill.model.repliesTable"
 
 
 @dataclass(frozen=True)
 class Model:
     """A language model and how to call it. The default is the stand-in ``DigestClient``.
 
-    ``connect`` makes one client per task. ``parallelism`` fixes the number of tasks, and so of
-    calls in flight; without it, prompts are sent from wherever they were built. A failed call is
-    tried ``attempts`` times in all, with a pause that doubles.
+    ``connect`` makes one client per task, which has up to ``calls_per_task`` calls in flight.
+    ``parallelism`` fixes the number of tasks; without it, prompts are sent from wherever they were
+    built. A failed call is tried ``attempts`` times in all, with a pause that doubles. Replies are
+    kept in ``replies_table``, so name one to resume after a failure without paying for them again.
     """
 
     connect: Callable[[], ChatClient] = DigestClient
     name: str = "stand-in"
     system_message: str = SYSTEM_MESSAGE
     parallelism: int | None = None
+    calls_per_task: int = 1
     attempts: int = 1
     first_pause_seconds: float = 1.0
+    replies_table: str | None = None
 
     @classmethod
     def from_session(cls, spark: SparkSession) -> Self | None:
@@ -43,9 +50,20 @@ class Model:
         url = spark.conf.get(URL_SETTING, None)
         if not url:
             return None
-        parallelism = int(spark.conf.get(PARALLELISM_SETTING, "8"))
-        name = spark.conf.get(NAME_SETTING)
-        return cls(partial(HttpChatClient, url), name, parallelism=parallelism, attempts=3)
+        return cls(
+            partial(HttpChatClient, url),
+            spark.conf.get(NAME_SETTING),
+            parallelism=int(spark.conf.get(PARALLELISM_SETTING, None) or task_slots(spark)),
+            calls_per_task=int(spark.conf.get(CALLS_SETTING, "4")),
+            attempts=3,
+            replies_table=spark.conf.get(REPLIES_SETTING, "saved_replies"),
+        )
+
+    def with_replies_table(self, spark: SparkSession) -> Self:
+        """This model, with a new scratch table for its replies if it names none."""
+        if self.replies_table:
+            return self
+        return replace(self, replies_table=f"{warehouse.scratch_database(spark)}.saved_replies")
 
 
 def choose_model(spark: SparkSession, given: Model | None = None) -> Model:
@@ -53,35 +71,23 @@ def choose_model(spark: SparkSession, given: Model | None = None) -> Model:
     return given or Model.from_session(spark) or Model()
 
 
-def with_responses(prompts: DataFrame, model: Model) -> DataFrame:
-    """Add the model's ``response`` to each ``prompt`` and ``max_tokens``. A failure fails the job.
+def with_responses_or_errors(prompts: DataFrame, model: Model) -> DataFrame:
+    """Add the model's ``response`` to each ``prompt`` and ``max_tokens``, or the call's ``error``.
 
     A null prompt is not sent. Each action on the result calls the model anew, so save it first.
     """
-    return _with_replies(prompts, model, isolate_failures=False).drop("error")
-
-
-def with_responses_or_errors(prompts: DataFrame, model: Model) -> DataFrame:
-    """Like :func:`with_responses`, but a failed call gives its row an ``error`` and no response."""
-    return _with_replies(prompts, model, isolate_failures=True)
-
-
-def _with_replies(prompts: DataFrame, model: Model, isolate_failures: bool) -> DataFrame:
-    def reply_to(client: ChatClient, prompt: str | None, max_tokens: int) -> dict[str, str]:
-        try:
-            return {} if prompt is None else {"response": _call(model, client, prompt, max_tokens)}
-        except Exception as error:
-            if not isolate_failures:
-                raise
-            return {"error": f"{type(error).__name__}: {error}"}
+    connect, calls_per_task = model.connect, model.calls_per_task
+    pauses = [model.first_pause_seconds * 2**failures for failures in range(model.attempts - 1)]
+    reply_to = partial(_reply_to, model.name, model.system_message, pauses)
 
     @F.arrow_udf("response STRING, error STRING")
     def replies(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        client = model.connect()
+        ask = partial(reply_to, connect())
         reply_type = pa.struct({"response": pa.string(), "error": pa.string()})
-        for texts, caps in batches:
-            calls = zip(texts.to_pylist(), caps.to_pylist())
-            yield pa.array([reply_to(client, text, cap) for text, cap in calls], reply_type)
+        with ThreadPoolExecutor(calls_per_task) as threads:
+            for_each = threads.map if calls_per_task > 1 else map
+            for texts, caps in batches:
+                yield pa.array(list(for_each(ask, texts.to_pylist(), caps.to_pylist())), reply_type)
 
     if model.parallelism:
         prompts = prompts.repartition(model.parallelism)
@@ -90,16 +96,23 @@ def _with_replies(prompts: DataFrame, model: Model, isolate_failures: bool) -> D
     return prompts.withColumn("_reply", reply).select(*prompts.columns, "_reply.*")
 
 
-def _call(model: Model, client: ChatClient, prompt: str, max_tokens: int) -> str:
-    def attempt() -> str:
-        reply = client.chat(model.name, model.system_message, prompt, max_tokens)
-        if not isinstance(reply, str):
-            raise TypeError(f"the model replied with {type(reply).__name__}, not with text")
-        return reply
-
-    for failures in range(model.attempts - 1):
+def _reply_to(
+    name: str,
+    system_message: str,
+    pauses: Sequence[float],
+    client: ChatClient,
+    prompt: str | None,
+    max_tokens: int,
+) -> dict[str, str]:
+    if prompt is None:
+        return {}
+    for pause in [*pauses, None]:
         try:
-            return attempt()
-        except Exception:
-            time.sleep(model.first_pause_seconds * 2**failures)
-    return attempt()
+            reply = client.chat(name, system_message, prompt, max_tokens)
+            if not isinstance(reply, str):
+                raise TypeError(f"the model replied with {type(reply).__name__}, not with text")
+            return {"response": reply}
+        except Exception as error:
+            if pause is None:
+                return {"error": f"{type(error).__name__}: {error}"}
+            time.sleep(pause)

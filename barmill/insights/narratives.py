@@ -1,23 +1,25 @@
-"""Narratives that are safe to show: the model's text where its figures check out, else a digest.
+"""Narratives for users: the model's text where its figures check out, else a digest of the metrics.
 
-A model can misquote. Every decimal number in a reply is looked up in the metrics that the model was
-given. A reply that cites any other is replaced by a few sentences put together from those metrics.
+A model can misquote. Each price, percentage and decimal number in a reply is looked up, with its
+sign, among those shown for the ticker that it is said of. Claims in words, such as "fell" before a
+positive figure, and whole numbers without a unit are not checked.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barmill.functions import text
-from barmill.functions.numeric import HALF_TOLERANCE, percent_change
+from barmill.functions.numeric import percent_change
 from barmill.insights import routing
 from barmill.insights.contexts import history_tables, watchlist_contexts, with_member_rows
-from barmill.insights.inference import Model
+from barmill.insights.figures import FIGURE_OR_DECIMAL, check_figures
+from barmill.insights.inference import Model, with_responses_or_errors
+from barmill.insights.prompts import QUESTION
 from barmill.insights.requests import delivered_once
 from barmill.operators.metrics import trend_signal
 from barmill.runtime import checkpoint
 
 NOTHING_TO_REPORT = "There are no stored prices to report on."
-_DECIMAL_NUMBER = r"\d[\d,]*+\.\d++"
 
 
 def write_narratives(
@@ -27,60 +29,47 @@ def write_narratives(
     recent: DataFrame,
     model: Model | None,
 ) -> DataFrame:
-    """One ``narrative`` per request that is not rejected, and its ``author``.
+    """For each request that is not rejected: its ``status``, ``author`` and ``narrative``.
 
-    The author is ``model``, or ``digest`` where there is no model, no data, no reply, or a reply
-    with ``unsupported`` figures. A digest describes the watchlist or ticker; it does not answer
-    the wording of a question.
+    The author is ``model`` unless there is no model, no data, no reply, or a reply with
+    ``unsupported`` figures. A summary or deep dive then gets a ``digest``. A digest cannot answer a
+    question, so such a question is ``unanswered`` and has neither author nor narrative.
     """
     summary, recent = checkpoint(summary), checkpoint(recent)
     lookup = routing.briefings(watchlist_contexts(watchlists, summary), history_tables(recent))
     digests = watchlist_digests(watchlists, summary).union(ticker_digests(recent))
-    lookup = lookup.withColumn("given", figures_in(F.col("briefing")))
     lookup = lookup.join(digests, "subject", "left")
-
-    distinct = delivered_once(requests)
+    routed = routing.route_requests(delivered_once(requests), lookup)
+    routed = routed.where(F.col("status") != "rejected")
     if model is None:
-        replied = routing.route_requests(distinct, lookup)
-        replied = replied.withColumn("response", F.lit(None).cast("string"))
+        nothing = F.lit(None).cast("string")
+        replied = routed.withColumns({"response": nothing, "unsupported": nothing})
     else:
-        replied = routing.serve_requests(distinct, lookup, model)
+        replied = checkpoint(with_responses_or_errors(routed, model).drop("prompt"))
+        replies = replied.withColumnRenamed("request_id", "reply_id")
+        in_order = F.sort_array(F.collect_list(F.struct("figure_no", "figure")))["figure"]
+        misquoted = (
+            check_figures(replies, watchlists, summary, recent, FIGURE_OR_DECIMAL)
+            .where(~F.col("supported"))
+            .groupBy(F.col("reply_id").alias("request_id"))
+            .agg(F.array_join(in_order, " ").alias("unsupported"))
+        )
+        replied = replied.join(misquoted, "request_id", "left")
 
     response = F.col("response")
-    is_trusted = (F.size("unsupported") == 0) & (F.trim(response) != "")
+    is_trusted = F.isnull("unsupported") & response.rlike(r"\S")
+    has_digest = F.col("kind") != QUESTION
     digest = F.coalesce("digest", F.lit(NOTHING_TO_REPORT))
-    return (
-        replied.where(F.col("status") != "rejected")
-        .withColumn("unsupported", unsupported_figures(figures_in(response), F.col("given")))
-        .select(
-            "request_id",
-            "kind",
-            F.when(is_trusted, "model").otherwise("digest").alias("author"),
-            F.when(is_trusted, response).otherwise(digest).alias("narrative"),
-            F.array_join("unsupported", " ").alias("unsupported"),
-        )
+    return replied.select(
+        "request_id",
+        "kind",
+        F.when(is_trusted | has_digest, "written").otherwise("unanswered").alias("status"),
+        F.when(is_trusted, "model").when(has_digest, "digest").alias("author"),
+        F.when(is_trusted, response).when(has_digest, digest).alias("narrative"),
+        "unsupported",
     )
 
 
-def figures_in(prose: Column) -> Column:
-    """The distinct decimal numbers in a text, as written but without their signs."""
-    return F.array_distinct(F.regexp_extract_all(prose, F.lit(_DECIMAL_NUMBER), 0))
-
-
-def unsupported_figures(cited: Column, given: Column) -> Column:
-    """The cited figures that are neither among the given ones nor a rounding of one."""
-
-    def value(figure: Column) -> Column:
-        return F.translate(figure, ",", "").cast("double")
-
-    def is_rounded(figure: Column) -> Column:
-        places = F.length(F.substring_index(figure, ".", -1))
-        half_unit = 0.5 * F.pow(0.1, places) + HALF_TOLERANCE
-        return F.exists(given, lambda source: F.abs(value(source) - value(figure)) <= half_unit)
-
-    return F.filter(F.array_except(cited, given), lambda figure: ~is_rounded(figure))
-
-
 def watchlist_digests(watchlists: DataFrame, summary: DataFrame) -> DataFrame:
     """Sentiment, best and worst performer and main risk of each list that has a known ticker."""
 

@@ -1,6 +1,6 @@
 """What the model is asked. Data and questions are put in verbatim and never interpreted."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SUMMARY, QUESTION, DEEP_DIVE = "summary", "question", "deep_dive"
@@ -37,6 +37,41 @@ Assess this ticker in depth. Describe the price trend and how steady it is, the
 against ma_30), how volatility has developed and any unusual moves. Close with an outlook of \
 bullish, bearish or neutral."""
 
+FACTS_TEMPLATE = """\
+Tickers covered: %s
+With a bullish signal: %s
+Best mean daily return: %s
+Worst mean daily return: %s
+Highest volatility: %s"""
+
+GROUP_TEMPLATE = "%s\n\n" + SUMMARY_TEMPLATE
+
+MERGING_TEMPLATE = """\
+%s
+
+Each summary below covers some of these tickers, from the best mean returns to the worst.
+
+%s
+
+Combine them into one short market summary. Say what the overall sentiment is, name the best and \
+worst performers, sum up the bullish signals, point out the main risks, and end with the actions \
+that matter most."""
+
+NO_OVERVIEW = "No ticker is tracked yet."
+
+
+def with_prompt(rows: DataFrame, kind: str, prompt: Column) -> DataFrame:
+    """Add the ``prompt``, and the ``max_tokens`` of its kind."""
+    return rows.withColumns({"prompt": prompt, "max_tokens": F.lit(TOKEN_CAPS[kind])})
+
+
+def group_prompt(facts: Column, context: Column) -> Column:
+    return F.format_string(GROUP_TEMPLATE, facts, context)
+
+
+def merging_prompt(facts: Column, summaries: Column) -> Column:
+    return F.format_string(MERGING_TEMPLATE, facts, summaries)
+
 
 def summary_prompt(context: Column) -> Column:
     return F.format_string(SUMMARY_TEMPLATE, context)

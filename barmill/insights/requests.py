@@ -1,6 +1,6 @@
 """What users asked for, and the stored data that bears on each request."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barmill.functions.times import utc_day
@@ -9,10 +9,15 @@ from barmill.operators.joins import lookup_join, newest_before, only_tickers_of,
 from barmill.operators.reports import RECENT_COLUMNS
 
 # A run of the characters that symbols are made of. Trailing dots and hyphens are punctuation.
-_SYMBOL_RUN = r"[A-Za-z0-9^.\-]+"
+SYMBOL_RUN = r"[A-Za-z0-9^.\-]+"
 _PUNCTUATION = ".-"
 
 
+def symbol_in(run: Column) -> Column:
+    """The symbol that a match of ``SYMBOL_RUN`` may stand for."""
+    return F.rtrim(run, F.lit(_PUNCTUATION))
+
+
 def delivered_once(requests: DataFrame) -> DataFrame:
     """Drop the copies of requests that the queue delivered more than once."""
     return requests.dropDuplicates(["request_id"])
@@ -37,11 +42,11 @@ def only_requested(rows: DataFrame, requests: DataFrame) -> DataFrame:
 
 def ticker_mentions(requests: DataFrame, prices: DataFrame) -> DataFrame:
     """The stored tickers that each question names, how often, and their newest close."""
-    runs = F.regexp_extract_all("question", F.lit(_SYMBOL_RUN), 0)
+    runs = F.regexp_extract_all("question", F.lit(SYMBOL_RUN), 0)
     tokens = (
         questions(requests)
         .select("request_id", F.explode(runs).alias("run"))
-        .select("request_id", F.rtrim("run", F.lit(_PUNCTUATION)).alias("ticker"))
+        .select("request_id", symbol_in(F.col("run")).alias("ticker"))
     )
     newest = (
         prices.where(F.col("ticker") != "")

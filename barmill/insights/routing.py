@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from barmill.insights import prompts
 from barmill.insights.contexts import CONTEXT_HEADING
-from barmill.insights.inference import Model, with_responses_or_errors
 from barmill.insights.prompts import DEEP_DIVE, QUESTION, SUMMARY
 from barmill.operators.joins import salted_join
 
@@ -27,22 +26,12 @@ def briefings(contexts: DataFrame, histories: DataFrame) -> DataFrame:
     return per_list.union(per_ticker).toDF("subject", "n_items", "briefing")
 
 
-def serve_requests(requests: DataFrame, lookup: DataFrame, model: Model = Model()) -> DataFrame:
-    """Serve distinct requests of every kind from :func:`briefings`, with one join and one pass.
-
-    ``status`` is ``rejected`` for an unknown kind or a question without text, ``no_data`` for a
-    deep dive without recent rows, ``failed`` if the model call did, and else ``answered``.
-    """
-    served = with_responses_or_errors(route_requests(requests, lookup), model)
-    return served.withColumn(
-        "status", F.when(F.isnotnull("error"), "failed").otherwise(F.col("status"))
-    )
-
-
 def route_requests(requests: DataFrame, lookup: DataFrame) -> DataFrame:
     """Give each request its status and, if it can be answered, its prompt.
 
-    Columns of ``lookup`` beyond those of :func:`briefings` are passed on.
+    ``status`` is ``rejected`` for an unknown kind or a question without text, ``no_data`` for a
+    deep dive without recent rows, and else ``answered``. Columns of ``lookup`` beyond those of
+    :func:`briefings` are passed on.
     """
     kind, question, briefing = F.col("kind"), F.col("question"), F.col("briefing")
     subject = F.when(kind == DEEP_DIVE, ticker_subject()).otherwise(watchlist_subject())
@@ -68,8 +57,7 @@ def route_requests(requests: DataFrame, lookup: DataFrame) -> DataFrame:
         salted_join(addressed, lookup, ["subject"], spread_by=["request_id"], how="left")
         .withColumn("status", status)
         .select(
-            "request_id",
-            "kind",
+            *requests.columns,
             "status",
             *(F.when(is_answered, value).alias(name) for name, value in ask.items()),
             *lookup.drop("subject", "n_items", "briefing").columns,

@@ -1,20 +1,24 @@
-"""The three kinds of insight, in bulk: market summaries, answers and ticker deep dives."""
+"""The three kinds of insight, in bulk: market summaries, answers and ticker deep dives.
 
-from pyspark.sql import Column, DataFrame
+Replies are saved as they come, so a call that fails loses no other.
+"""
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barmill.insights import prompts
 from barmill.insights.contexts import CONTEXT_HEADING, history_tables
-from barmill.insights.inference import Model, with_responses
-from barmill.insights.prompts import DEEP_DIVE, QUESTION, SUMMARY, TOKEN_CAPS
+from barmill.insights.inference import Model
+from barmill.insights.prompts import DEEP_DIVE, QUESTION, SUMMARY, with_prompt
 from barmill.insights.requests import deep_dives, only_requested, questions
+from barmill.jobs.batch_inference import with_saved_responses
 from barmill.operators.joins import lookup_join, salted_join
 
 
 def summarize_markets(contexts: DataFrame, model: Model = Model()) -> DataFrame:
     """Ask for a market summary of each watchlist's context."""
-    asks = _with_prompt(contexts, SUMMARY, prompts.summary_prompt(F.col("context")))
-    return with_responses(asks, model)
+    asks = with_prompt(contexts, SUMMARY, prompts.summary_prompt(F.col("context")))
+    return with_saved_responses(asks, model)
 
 
 def answer_questions(requests: DataFrame, contexts: DataFrame, model: Model = Model()) -> DataFrame:
@@ -23,8 +27,8 @@ def answer_questions(requests: DataFrame, contexts: DataFrame, model: Model = Mo
     informed = salted_join(asked, contexts, ["watchlist_id"], spread_by=["request_id"], how="left")
     context = F.coalesce("context", F.lit(CONTEXT_HEADING)).alias("context")
     prompt = prompts.question_prompt(F.col("context"), F.col("question"))
-    return with_responses(
-        _with_prompt(informed.select(*asked.columns, context), QUESTION, prompt), model
+    return with_saved_responses(
+        with_prompt(informed.select(*asked.columns, context), QUESTION, prompt), model
     )
 
 
@@ -37,14 +41,10 @@ def dive_into_tickers(requests: DataFrame, recent: DataFrame, model: Model = Mod
     asked = deep_dives(requests).select("request_id", "ticker")
     histories = history_tables(only_requested(recent, requests))
     prompt = prompts.deep_dive_prompt(F.col("ticker"), F.col("history"))
-    analyses = with_responses(_with_prompt(histories, DEEP_DIVE, prompt), model)
+    analyses = with_saved_responses(with_prompt(histories, DEEP_DIVE, prompt), model)
     message = F.when(F.isnull("history"), prompts.no_data_message(F.col("ticker")))
     return (
         lookup_join(asked, analyses, ["ticker"], spread_by=["request_id"], how="left")
         .select("request_id", *analyses.columns, message.alias("message"))
         .fillna({"n_rows": 0})
     )
-
-
-def _with_prompt(rows: DataFrame, kind: str, prompt: Column) -> DataFrame:
-    return rows.withColumns({"prompt": prompt, "max_tokens": F.lit(TOKEN_CAPS[kind])})

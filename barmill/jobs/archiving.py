@@ -12,25 +12,24 @@ from barmill.sources.landing import LandingFolder
 
 log = logging.getLogger(__name__)
 
+ARCHIVE_SCHEMA = f"{INPUT_SCHEMAS['bronze_bars']}, fault STRING"
+
 
 def archive_snapshots(spark: SparkSession, landing: LandingFolder, table: str) -> list[str]:
-    """Append each complete snapshot that the archive lacks. Returns their names.
+    """Append the complete snapshots that the archive lacks, in one write. Returns their names.
 
     Each snapshot becomes a partition. Lines are numbered in file order, continuing from the
-    archive's last ``line_id``. Text that is no number is archived as null.
+    archive's last ``line_id``. Text that is no number is archived as null, and the line keeps its
+    ``fault``, so cleaning judges it as it would in the file.
     """
-    warehouse.create_if_absent(spark, table, INPUT_SCHEMAS["bronze_bars"], ["blob_name"])
+    warehouse.create_if_absent(spark, table, ARCHIVE_SCHEMA, ["blob_name"])
     # One row per run.
     last_ids = dict(warehouse.read(spark, table).groupBy("blob_name").max("line_id").collect())
-    last_id = max(last_ids.values(), default=0)
     new_names = [name for name in landing.snapshot_names() if name not in last_ids]
-    for name in new_names:
-        lines = with_position(landing.read(name), "line_id").select(
-            (F.col("position") + last_id).alias("line_id"),
-            F.lit(name).alias("blob_name"),
-            *BRONZE_COLUMNS,
-        )
-        n_lines = warehouse.append(lines, table)
-        log.info("archived %d lines of %s", n_lines, name)
-        last_id += n_lines
+    if new_names:
+        lines = with_position(landing.read_all(new_names), "blob_name", "line_id")
+        line_id = (F.col("position") + max(last_ids.values(), default=0)).alias("line_id")
+        numbered = lines.select(line_id, "blob_name", *BRONZE_COLUMNS, "fault")
+        n_lines = warehouse.append(numbered, table)
+        log.info("archived %d lines of %d snapshots", n_lines, len(new_names))
     return new_names

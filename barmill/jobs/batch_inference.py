@@ -1,23 +1,34 @@
-"""Send a large batch of prompts to a model, saving replies as it goes so that it can resume."""
+"""Send a large batch of prompts to a model, saving replies as it goes so that it can resume.
+
+Prompts go out in waves that are saved one by one, and what is saved is never sent again. A stop
+therefore costs at most the wave in flight.
+"""
 
 import logging
 import math
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from barmill.insights.inference import Model, with_responses_or_errors
 from barmill.jobs.progress import Milestone, ProgressHook, log_progress
-from barmill.runtime import cached, scratch_folder
+from barmill.operators.joins import ROWS_PER_SLICE, salted_join
+from barmill.runtime import cached, checkpoint, scratch_folder
 from barmill.sources import warehouse
 
 log = logging.getLogger(__name__)
 
 RESULT_SCHEMA = "request_id BIGINT, status STRING, response STRING, error STRING"
+REPLY_SCHEMA = "call_digest STRING, response STRING"
 MIN_WAVES = 3
 PROMPTS_PER_WAVE = 1_000_000
 
 
+class FailedCallsError(RuntimeError):
+    """Some model calls failed. The other replies are saved, and a repeat sends only these."""
+
+
 def run_batch(
     prompts: DataFrame,
     model: Model,
@@ -28,30 +39,72 @@ def run_batch(
 ) -> int:
     """Save a result for each distinct ``request_id`` with its ``prompt``. Returns the number sent.
 
-    A failed call is saved with status ``failed`` and does not stop the others. Prompts go out in
-    waves that are saved one by one, and requests that the table has already are never sent again,
-    so a stop costs at most the wave in flight.
+    A failed call is saved with status ``failed`` and does not stop the others.
     """
-    spark = prompts.sparkSession
-    warehouse.create_if_absent(spark, results_table, RESULT_SCHEMA)
+    warehouse.create_if_absent(prompts.sparkSession, results_table, RESULT_SCHEMA)
     unsent = warehouse.unseen(prompts, results_table, ["request_id"])
+    status = F.when(F.isnull("error"), "ok").otherwise("failed")
+    with cached(unsent.select("request_id", "prompt", "max_tokens")) as pending:
+        n_pending = pending.count()
+        n_waves = max(MIN_WAVES, math.ceil(n_pending / prompts_per_wave)) if n_pending else 0
+        for number, wave in enumerate(_waves(pending, "request_id", n_waves), start=1):
+            replies = with_responses_or_errors(wave, model)
+            results = replies.select("request_id", status.alias("status"), "response", "error")
+            if n_saved := warehouse.append(results, results_table):
+                log.info("wave %d of %d: saved %d results", number, n_waves, n_saved)
+                on_progress(Milestone.REPLIES_SAVED)
+    return n_pending
+
 
+def with_saved_responses(
+    prompts: DataFrame, model: Model, *, prompts_per_wave: int = PROMPTS_PER_WAVE
+) -> DataFrame:
+    """Add the model's ``response`` to each ``prompt`` and ``max_tokens``, from its replies table.
+
+    Only the distinct calls that the table lacks are made, and they are made now, so actions on the
+    result cost no call. If any fails, ``FailedCallsError`` is raised once the others are saved.
+    """
+    spark = prompts.sparkSession
+    table = model.with_replies_table(spark).replies_table
+    warehouse.create_if_absent(spark, table, REPLY_SCHEMA)
+    call = F.struct(F.lit(model.name), F.lit(model.system_message), "prompt", "max_tokens")
+    size = Observation()
+    digested = prompts.withColumn("call_digest", F.sha2(F.to_json(call), 256))
+    calls = checkpoint(digested.observe(size, F.count("*").alias("n_rows")))
+    n_rows = size.get["n_rows"]
+
+    distinct = calls.select("call_digest", "prompt", "max_tokens").distinct()
+    pending = warehouse.unseen(distinct, table, ["call_digest"])
+    n_failed, example = 0, None
+    for wave in _waves(pending, "call_digest", math.ceil(n_rows / prompts_per_wave)):
+        failures = Observation()
+        replies = with_responses_or_errors(wave, model).observe(
+            failures, F.count("error").alias("count"), F.min("error").alias("example")
+        )
+        warehouse.append(replies.where(F.isnull("error")).select("call_digest", "response"), table)
+        n_failed, example = n_failed + failures.get["count"], example or failures.get["example"]
+    if n_failed:
+        raise FailedCallsError(f"{n_failed} calls failed ({example}); other replies are in {table}")
+
+    # Two jobs that ran at once may both have saved a reply.
+    one_reply = F.min("response").alias("response")
+    saved = warehouse.read(spark, table).groupBy("call_digest").agg(one_reply)
+    if n_rows <= ROWS_PER_SLICE:
+        # So few rows hold no key that would need salt.
+        return calls.join(saved, "call_digest").drop("call_digest")
+    answered = salted_join(calls, saved, ["call_digest"], spread_by=prompts.columns[:1])
+    return answered.select(*prompts.columns, "response")
+
+
+def _waves(pending: DataFrame, key: str, n_waves: int) -> Iterator[DataFrame]:
+    if n_waves <= 1:
+        yield from [pending] * n_waves
+        return
     # Laid out by wave once, so that each wave reads only its own prompts.
+    spark = pending.sparkSession
     queue = f"{scratch_folder(spark)}/prompts"
-    with cached(unsent.select("request_id", "prompt", "max_tokens")) as pending:
-        n_pending = pending.count()
-        if n_pending == 0:
-            return 0
-        n_waves = max(MIN_WAVES, math.ceil(n_pending / prompts_per_wave))
-        in_waves = pending.withColumn("wave", F.pmod(F.xxhash64("request_id"), F.lit(n_waves)))
-        in_waves.write.partitionBy("wave").parquet(queue)
+    in_waves = pending.withColumn("wave", F.pmod(F.xxhash64(key), F.lit(n_waves)))
+    in_waves.write.partitionBy("wave").parquet(queue)
     queued = spark.read.schema(in_waves.schema).parquet(queue)
-
-    status = F.when(F.isnull("error"), "ok").otherwise("failed")
     for wave in range(n_waves):
-        replies = with_responses_or_errors(queued.where(F.col("wave") == wave), model)
-        results = replies.select("request_id", status.alias("status"), "response", "error")
-        if n_saved := warehouse.append(results, results_table):
-            log.info("wave %d of %d: saved %d results", wave + 1, n_waves, n_saved)
-            on_progress(Milestone.REPLIES_SAVED)
-    return n_pending
+        yield queued.where(F.col("wave") == wave)

@@ -13,6 +13,7 @@ from barmill.functions.snapshots import snapshot_name
 from barmill.jobs.ingest import land_snapshot
 from barmill.jobs.progress import ProgressHook, Stopped, log_progress
 from barmill.jobs.rebuild import Layers, publish_layers, stage_gold, stage_silver
+from barmill.operators.quality import rows_per_ticker
 from barmill.sources import warehouse
 from barmill.sources.landing import LandingFolder
 from barmill.sources.quotes import QuoteSource
@@ -42,20 +43,24 @@ def run_daily(
     landing: LandingFolder,
     layers: Layers,
     on_progress: ProgressHook = log_progress,
+    *,
+    period: str | None = None,
 ) -> RunResult:
     """Land a snapshot, then rebuild Silver and Gold from the newest one in the landing folder.
 
     A run that stopped at any point is finished by calling this again with the same run time. If
-    its snapshot is complete by then, it is reused rather than fetched again.
+    its snapshot is complete by then, it is reused rather than fetched again. A ``period`` replaces
+    the lookback of every list.
     """
     spark = watchlists.sparkSession
     started = time.monotonic()
-    name = snapshot_name(run_time)
+    name = snapshot_name(run_time, landing.prefix)
     with _step("ingest"):
         if landing.is_complete(name):
             n_lines = landing.read_fields(name).count()
         else:
-            n_lines = land_snapshot(watchlists, source, run_time, landing, on_progress).n_lines
+            setup = (watchlists, source, run_time, landing, on_progress)
+            n_lines = land_snapshot(*setup, period=period).n_lines
     with _step("extract"):
         lines = landing.read(landing.newest_name())
     with _step("transform"):
@@ -80,6 +85,27 @@ def summarize_run(spark: SparkSession, result: RunResult, layers: Layers) -> Dat
     )
 
 
+def summarize_tickers(spark: SparkSession, landing: LandingFolder, layers: Layers) -> DataFrame:
+    """For each ticker of the newest snapshot: its lines there, and what the tables hold of it."""
+    name = landing.newest_name()
+    counts = rows_per_ticker(
+        {"rows_ingested": landing.read(name), "rows_silver": warehouse.read(spark, layers.silver)}
+    )
+    figures = (
+        warehouse.read(spark, layers.gold)
+        .groupBy("ticker")
+        .agg(
+            F.min("date").alias("first_date"),
+            F.max("date").alias("last_date"),
+            F.avg("close").alias("mean_close"),
+            F.avg("volatility_30").alias("mean_volatility"),
+        )
+    )
+    summary = counts.join(figures, "ticker", "left")
+    prefix, blob_name = F.lit(landing.prefix).alias("prefix"), F.lit(name).alias("blob_name")
+    return summary.select(prefix, "ticker", blob_name, *summary.columns[1:])
+
+
 @contextmanager
 def _step(name: str) -> Iterator[None]:
     try:

@@ -1,8 +1,10 @@
 """Jobs over the stored files of many deployments, each known by its container."""
 
 import logging
+from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barmill.functions.snapshots import SNAPSHOT_PREFIX, NoSnapshotError, is_snapshot
@@ -15,19 +17,36 @@ from barmill.sources.stored_files import FILE_KEY
 log = logging.getLogger(__name__)
 
 
-def extract_newest(files: DataFrame) -> DataFrame:
-    """The Bronze lines of each container's newest snapshot.
+@dataclass(frozen=True)
+class Extraction:
+    """The Bronze ``lines`` of the newest snapshots, and each ``container`` that has none."""
 
-    Logs how many containers have none, and raises ``NoSnapshotError`` if that is all of them.
+    lines: DataFrame
+    without_snapshot: DataFrame
+
+
+def extract_newest(files: DataFrame) -> Extraction:
+    """Read each container's newest snapshot from a table of stored files.
+
+    Raises ``NoSnapshotError`` if no container has one.
     """
-    n_containers, n_with_snapshot = (
-        stored_files.newest_names(files).agg(F.count("*"), F.count("blob_name")).first()
-    )
+    return _extract(files, stored_files.read_lines)
+
+
+def extract_newest_in_folder(spark: SparkSession, root: str) -> Extraction:
+    """:func:`extract_newest` for a folder that holds one landing folder per container."""
+    return _extract(stored_files.list_folder(spark, root), stored_files.read_listed)
+
+
+def _extract(files: DataFrame, read: Callable[[DataFrame], DataFrame]) -> Extraction:
+    names = broadcast_if_small(stored_files.newest_names(files))
+    n_containers, n_with_snapshot = names.agg(F.count("*"), F.count("blob_name")).first()
     if n_with_snapshot == 0:
         raise NoSnapshotError(f"no container has a file under {SNAPSHOT_PREFIX}")
     if n_with_snapshot < n_containers:
         log.warning("%d containers have no snapshot", n_containers - n_with_snapshot)
-    return stored_files.read_lines(stored_files.newest_files(files))
+    without_snapshot = names.where(F.isnull("blob_name")).select("container")
+    return Extraction(read(stored_files.only_named(files, names)), without_snapshot)
 
 
 def rebuild_containers(files: DataFrame, layers: Layers, failures_table: str) -> int:

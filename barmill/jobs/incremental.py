@@ -1,27 +1,38 @@
 """Bring existing tables up to date from a new snapshot, keeping the history that they hold.
 
-A snapshot restates whole histories, so its changes reach nearly every file of a table. An upsert
-therefore writes the table anew and switches to it in one move.
+Only the months that the snapshot covers are compared with it, and only those in which something
+changes are rewritten. The tables keep their columns; what became of each row is returned instead.
 """
 
 import logging
 from dataclasses import dataclass
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barmill.operators import merging
-from barmill.operators.metrics import affected_metrics
-from barmill.schemas import BAR_KEY, GOLD_COLUMNS
+from barmill.operators.joins import broadcast_if_small
+from barmill.operators.metrics import REACH, affected_metrics
+from barmill.runtime import cached, checkpoint
+from barmill.schemas import BAR_KEY, GOLD_COLUMNS, SILVER_COLUMNS
 from barmill.sources import warehouse
+from barmill.sources.live_tables import LiveTable
+from barmill.sources.partitions import is_among, source_of
 
 log = logging.getLogger(__name__)
 
+# The frames of a ticker that trades daily reach back less far than this.
+USUAL_REACH = timedelta(days=60)
+
 
 @dataclass(frozen=True)
 class UpsertResult:
+    """``actions`` has each incoming key, and whether it was inserted, updated or unchanged."""
+
     n_inserted: int
     n_updated: int
+    actions: DataFrame
 
 
 def append_new_days(incoming: DataFrame, table: str) -> int:
@@ -37,31 +48,57 @@ def append_new_days(incoming: DataFrame, table: str) -> int:
 
 
 def upsert_silver(incoming: DataFrame, table: str) -> UpsertResult:
-    """Merge Silver rows into an existing table. Its ``ACTION`` column records what became of each.
+    """Merge Silver rows into an existing table.
 
-    Nothing is deleted. A failure leaves the table as it was, and a repeat changes no price.
+    Nothing is deleted. A failure leaves the table as it was, and a repeat rewrites no file.
     """
-    spark = incoming.sparkSession
-    warehouse.replace(merging.merge(warehouse.read(spark, table), incoming), table)
+    silver = LiveTable.of(incoming.sparkSession, table)
+    with cached(incoming):
+        held = silver.read(incoming.sparkSession, silver.partitions_of(incoming))
+        compared = checkpoint(merging.with_action(held, incoming))
+    silver.upsert(compared.where(F.col("action") != "unchanged").select(*SILVER_COLUMNS), BAR_KEY)
     counts = (F.count_if(F.col("action") == action) for action in ("inserted", "updated"))
-    result = UpsertResult(*warehouse.read(spark, table).agg(*counts).first())
+    result = UpsertResult(*compared.agg(*counts).first(), compared.select(*BAR_KEY, "action"))
     log.info("inserted %d and updated %d rows of %s", result.n_inserted, result.n_updated, table)
     return result
 
 
-def refresh_gold(stored: DataFrame, incoming: DataFrame, table: str) -> None:
-    """Recompute the rows of an existing Gold table that new or corrected bars can affect.
+def refresh_gold(incoming: DataFrame, silver_table: str, gold_table: str) -> DataFrame:
+    """Recompute the Gold rows that new or corrected bars can affect. Returns their keys.
+
+    The bars are compared with Silver, so refresh Gold before the upsert: should that then fail, a
+    repeat of both finds the same rows again.
+    """
+    spark = incoming.sparkSession
+    silver = LiveTable.of(spark, silver_table)
+    with cached(incoming):
+        held = silver.read(spark, silver.partitions_of(incoming))
+        inputs = [*BAR_KEY, "close", "volume"]
+        touched = checkpoint(incoming.select(*inputs).join(held, inputs, "left_anti"))
+    fresh = checkpoint(revised_metrics(touched, silver_table).select(*GOLD_COLUMNS))
+    LiveTable.of(spark, gold_table).upsert(fresh, BAR_KEY)
+    return fresh.select(*BAR_KEY)
+
+
+def revised_metrics(bars: DataFrame, table: str) -> DataFrame:
+    """The metrics of ``bars``, and of the rows of a table whose frames reach them.
 
-    ``stored`` is Silver before the upsert, so refresh Gold first: should the upsert then fail, a
-    repeat of both finds the same rows again. ``REFRESHED`` marks the rows that were recomputed.
+    The table has closes and volumes. Only the shards of these tickers are read, and months long
+    before the bars only if a ticker has too few rows since. ``bars`` is read several times.
     """
-    held = warehouse.read(stored.sparkSession, table)
-    fresh = affected_metrics(merging.mark_touched(stored, incoming))
-    values = F.struct(*(name for name in GOLD_COLUMNS if name not in BAR_KEY))
-    upserted = (
-        held.select(*BAR_KEY, values.alias("held"))
-        .join(fresh.select(*BAR_KEY, values.alias("fresh")), list(BAR_KEY), "full")
-        .withColumn("row", F.coalesce("fresh", "held"))
-        .select(*BAR_KEY, "row.*", F.isnotnull("fresh").alias("refreshed"))
-    )
-    warehouse.replace(upserted, table)
+    spark = bars.sparkSession
+    columns = LiveTable.of(spark, table).partition_by
+    sharded = LiveTable(table, [column for column in columns if source_of(column) == "ticker"])
+    in_shards = is_among(sharded.partition_by, sharded.partitions_of(bars))
+    start = bars.agg(F.min("date")).first()[0] or date.max
+    horizon = max(start, date.min + USUAL_REACH) - USUAL_REACH
+
+    tickers = broadcast_if_small(bars.select("ticker").distinct())
+    held = warehouse.read(spark, table, where=in_shards, since=horizon)
+    held = held.join(tickers, "ticker", "left_semi")
+    covered = held.where(F.col("date") < F.lit(start)).groupBy("ticker").count()
+    sparse = tickers.join(covered.where(F.col("count") >= REACH), "ticker", "left_anti")
+    if not (sparse := broadcast_if_small(sparse)).isEmpty():
+        older = warehouse.read(spark, table, where=in_shards & (F.col("date") < F.lit(horizon)))
+        held = held.union(older.join(sparse, "ticker", "left_semi"))
+    return affected_metrics(merging.mark_touched(held, bars))

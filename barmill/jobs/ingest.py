@@ -37,29 +37,46 @@ def land_snapshot(
     run_time: datetime,
     landing: LandingFolder,
     on_progress: ProgressHook = log_progress,
+    *,
+    period: str | None = None,
 ) -> LandedSnapshot:
     """Land every entry's bars for its lookback period, uncleaned, under the run time's name.
 
     Entries that are empty or fail are skipped and reported. If all of them are, nothing is landed
-    and ``NothingFetchedError`` is raised. A repeated run time replaces only its own snapshot.
+    and ``NothingFetchedError`` is raised. A repeated run time replaces only its own snapshot. A
+    ``period`` such as ``6mo``, ``ytd`` or ``max`` replaces the lookback of every list.
     """
-    requests = ingestion.fetch_requests(watchlists, run_time)
+    requests = ingestion.fetch_requests(watchlists, run_time, period)
+    return land_requests(requests, source, run_time, landing, on_progress)
+
+
+def land_requests(
+    requests: DataFrame,
+    source: QuoteSource,
+    run_time: datetime,
+    landing: LandingFolder,
+    on_progress: ProgressHook = log_progress,
+    *,
+    allow_empty: bool = False,
+) -> LandedSnapshot:
+    """:func:`land_snapshot` for entries that come with their periods."""
     delivery = source.deliver(requests, run_time)
-    outcomes = checkpoint(ingestion.fetch_outcomes(requests, delivery))
+    outcomes = checkpoint(ingestion.expected_outcomes(requests, delivery, run_time))
 
     status, n_entries = F.col("status"), F.col("n_entries")
-    n_lines, n_empty, n_failed = outcomes.agg(
+    n_expected, n_empty, n_failed = outcomes.agg(
         F.zeroifnull(F.sum(n_entries * F.col("n_rows"))),
         F.zeroifnull(F.sum(F.when(status == "empty", n_entries))),
         F.zeroifnull(F.sum(F.when(status == "failed", n_entries))),
     ).first()
-    if n_lines == 0:
+    if n_expected == 0 and not allow_empty:
         raise NothingFetchedError(f"no bar fetched: {n_empty} entries empty, {n_failed} failed")
     if n_empty or n_failed:
         log.warning("skipping %d empty and %d failed watchlist entries", n_empty, n_failed)
 
-    name = snapshot_name(run_time)
-    landing.write_parts(ingestion.snapshot_lines(requests, delivery, run_time), name, n_lines)
+    name = snapshot_name(run_time, landing.prefix)
+    lines = ingestion.snapshot_lines(requests, delivery, run_time)
+    n_lines = landing.write_parts(lines, name, n_expected)
     on_progress(Milestone.PARTS_WRITTEN)
     landing.mark_complete(name)
     on_progress(Milestone.SNAPSHOT_COMPLETE)

@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from barmill.jobs.rebuild import LoadError
-from barmill.operators.quality import broken_lines, sound_lines
+from barmill.operators.quality import broken_lines, judge_lines, sound_lines
+from barmill.runtime import cached
 from barmill.sources import warehouse
 
 log = logging.getLogger(__name__)
@@ -26,9 +27,10 @@ def quarantine_lines(
     Neither table is switched unless the two add up to the input.
     """
     spark = lines.sparkSession
-    accepted = warehouse.stage(sound_lines(lines), accepted_table)
-    quarantined = warehouse.stage(broken_lines(lines), quarantine_table)
-    n_lines = lines.count()
+    with cached(judge_lines(lines)) as judged:
+        accepted = warehouse.stage(sound_lines(judged), accepted_table)
+        quarantined = warehouse.stage(broken_lines(judged), quarantine_table)
+        n_lines = judged.count()
     if accepted.n_rows + quarantined.n_rows != n_lines:
         raise LoadError(
             f"{accepted.n_rows} accepted and {quarantined.n_rows} quarantined lines "

@@ -4,6 +4,7 @@ import logging
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 from typing import Self, TypeVar
 
@@ -13,8 +14,10 @@ from pyspark.sql import functions as F
 from barmill.jobs.progress import Milestone, ProgressHook, log_progress
 from barmill.operators.cleaning import clean
 from barmill.operators.metrics import to_gold
+from barmill.operators.reports import first_recent_day, recent_days
 from barmill.sources import warehouse
 from barmill.sources.archive import newest_snapshot
+from barmill.sources.partitions import month_of
 from barmill.sources.warehouse import StagedTable
 
 log = logging.getLogger(__name__)
@@ -53,10 +56,20 @@ def clean_and_report(lines: DataFrame, save: Callable[[DataFrame], Saved], **rul
     return saved
 
 
+def stage_layer(rows: DataFrame, table: str, by: Sequence[str] = ()) -> StagedTable:
+    """Stage Silver or Gold: a partition per month, and in each a file per bucket of series."""
+    return warehouse.stage(rows, table, bucket_by=[*by, "ticker"], partition_by=[month_of("date")])
+
+
+def read_recent(spark: SparkSession, gold_table: str, as_of: date, days: int) -> DataFrame:
+    """The price metrics of the last calendar days, from only the months that hold them."""
+    months = warehouse.read(spark, gold_table, since=first_recent_day(as_of, days))
+    return recent_days(months, as_of, days)
+
+
 def stage_silver(lines: DataFrame, table: str, **rules: bool) -> StagedTable:
     """Clean one snapshot into the next content of a Silver table."""
-    stage = partial(warehouse.stage, table=table, bucket_by=["ticker"])
-    return clean_and_report(lines, stage, **rules)
+    return clean_and_report(lines, partial(stage_layer, table=table), **rules)
 
 
 def stage_gold(
@@ -64,13 +77,13 @@ def stage_gold(
 ) -> StagedTable:
     """Derive the next content of a Gold table from staged Silver, and verify that the two agree.
 
-    Silver is bucketed by its series, so computing and writing Gold takes no shuffle. On a failure,
-    both are discarded.
+    Silver is bucketed by its series, so computing Gold takes no shuffle. On a failure, both are
+    discarded.
     """
     with ExitStack() as on_failure:
         on_failure.callback(warehouse.discard, spark, silver)
         metrics = to_gold(warehouse.read(spark, silver.name), by)
-        gold = warehouse.stage(metrics, table, bucket_by=[*by, "ticker"])
+        gold = stage_layer(metrics, table, by)
         on_failure.callback(warehouse.discard, spark, gold)
         verify_layers(spark, Layers(silver.name, gold.name), by)
         on_failure.pop_all()
@@ -127,6 +140,6 @@ def rebuild_from_archive(archive: DataFrame, layers: Layers) -> int:
 def load_prices(prices: DataFrame, layers: Layers, by: Sequence[str] = ()) -> int:
     """Replace both tables from rows that are clean already."""
     spark = prices.sparkSession
-    silver = warehouse.stage(prices, layers.silver, bucket_by=[*by, "ticker"])
+    silver = stage_layer(prices, layers.silver, by)
     publish_layers(spark, silver, stage_gold(spark, silver, layers.gold, by))
     return silver.n_rows

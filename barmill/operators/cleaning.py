@@ -8,12 +8,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, NumericType, TimestampType
 
 from barmill.functions import rules
 from barmill.functions.numeric import is_fractional
 from barmill.functions.times import parse_any_time, parse_bar_time, parse_utc_time, utc_day
 from barmill.schemas import ACTION_COLUMNS, BAR_KEY, SILVER_COLUMNS
 
+_FIXED_WIDTH = (NumericType, DateType, TimestampType)
+
 
 def with_parsed_times(lines: DataFrame, *, lenient: bool = False) -> DataFrame:
     """Add ``day``, the UTC day of ``date``, and ``fetched_at``. Unreadable text gives null.
@@ -49,14 +52,18 @@ def cast_columns(lines: DataFrame, *, lenient_times: bool = False) -> DataFrame:
     faults = [F.when(is_faulty, name) for name, is_faulty in format_faults().items()]
     if "fault" in lines.columns:
         faults.insert(0, F.col("fault"))
+    parsed = with_parsed_times(lines, lenient=lenient_times)
+    return with_silver_types(parsed.withColumn("fault", F.coalesce(*faults)))
+
+
+def with_silver_types(parsed: DataFrame) -> DataFrame:
+    """Put the times of :func:`with_parsed_times`, and a whole volume, in place of the raw ones."""
     volume = F.col("volume")
     typed = {
         "date": F.col("day"),
         "ingested_at": F.col("fetched_at"),
         "volume": F.when(~is_fractional(volume), volume.try_cast("bigint")),
-        "fault": F.coalesce(*faults),
     }
-    parsed = with_parsed_times(lines, lenient=lenient_times)
     return parsed.withColumns(typed).drop("day", "fetched_at")
 
 
@@ -87,13 +94,13 @@ def keep_last(
     As an aggregate it shrinks the copies of a much fetched ticker before the shuffle.
     """
     keys = [*by, *BAR_KEY]
-    values = F.struct(*(name for name in typed.columns if name not in keys))
-    position = F.struct(*order) if len(order) > 1 else F.col(order[0])
-    return (
-        typed.groupBy(*keys)
-        .agg(F.max_by(values, position).alias("last"), F.count("*").alias("n_lines"))
-        .select(*keys, "last.*", "n_lines")
-    )
+    values, n_lines = typed.drop(*keys).schema, F.count("*").alias("n_lines")
+    if len(order) == 1 and all(isinstance(field.dataType, _FIXED_WIDTH) for field in values):
+        # With fixed-width buffers, Spark aggregates in a hash table and need not sort the lines.
+        last_values = (F.max_by(name, order[0]).alias(name) for name in values.names)
+        return typed.groupBy(*keys).agg(*last_values, n_lines)
+    last_line = F.max_by(F.struct(*values.names), F.struct(*order)).alias("last")
+    return typed.groupBy(*keys).agg(last_line, n_lines).select(*keys, "last.*", "n_lines")
 
 
 def fill_corporate_actions(bars: DataFrame) -> DataFrame:

@@ -5,22 +5,33 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barmill.functions.numeric import nan_to_null
-from barmill.functions.times import as_utc, format_local_midnight, format_utc_time, lookback_start
-from barmill.operators.joins import ENTRIES_PER_SLICE, broadcast_if_small, lookup_join, salted_join
+from barmill.functions.numeric import clip, nan_to_null
+from barmill.functions.times import (
+    as_utc,
+    format_local_midnight,
+    format_utc_time,
+    lookback_start,
+    period_start_day,
+)
+from barmill.operators.joins import ENTRIES_PER_SLICE, lookup_join, salted_join
 from barmill.schemas import BRONZE_COLUMNS, BRONZE_NUMBER_COLUMNS, LINE_ORDER_COLUMNS
 from barmill.sources.quotes import Delivery
 from barmill.sources.watchlists import entries
 
+_ENTRY = ("watchlist_id", "entry_no")
 
-def fetch_requests(watchlists: DataFrame, run_time: datetime) -> DataFrame:
+
+def fetch_requests(
+    watchlists: DataFrame, run_time: datetime, period: str | None = None
+) -> DataFrame:
     """One row per entry, asking for the days after ``start`` and up to ``end``.
 
-    ``start`` is null if the list's lookback is unreadable.
+    ``start`` is null if the list's lookback is unreadable. A ``period`` replaces every lookback.
     """
     end = as_utc(run_time).date()
-    period = {"start": lookback_start(F.col("lookback"), end), "end": F.lit(end)}
-    return entries(watchlists).withColumns(period).drop("lookback")
+    own_start = lookback_start(F.col("lookback"), end)
+    start = own_start if period is None else period_start_day(period, end)
+    return entries(watchlists).withColumns({"start": start, "end": F.lit(end)}).drop("lookback")
 
 
 def fetch_outcomes(requests: DataFrame, delivery: Delivery) -> DataFrame:
@@ -28,7 +39,7 @@ def fetch_outcomes(requests: DataFrame, delivery: Delivery) -> DataFrame:
 
     ``n_entries`` counts the entries that ask for it.
     """
-    periods = requests.groupBy("ticker", "start", "end").agg(F.count("*").alias("n_entries"))
+    periods = _distinct_periods(requests)
     quotes = delivery.quotes.select("quote_id", "ticker", "trade_date")
     bar_counts = (
         lookup_join(quotes, periods, ["ticker"], spread_by=["quote_id"])
@@ -36,46 +47,56 @@ def fetch_outcomes(requests: DataFrame, delivery: Delivery) -> DataFrame:
         .groupBy("ticker", "start")
         .agg(F.count("*").alias("n_bars"))
     )
-    failed = F.isnull("start") | F.isnotnull("is_down")
-    outcome = {
-        "status": F.when(failed, "failed").when(F.col("n_bars") > 0, "ok").otherwise("empty"),
-        "n_rows": F.when(failed, 0).otherwise(F.zeroifnull("n_bars")),
-        "error": F.when(F.isnull("start"), "unreadable lookback").otherwise(F.col("error")),
-    }
-    return (
-        periods.join(bar_counts, ["ticker", "start"], "left")
-        .join(delivery.failures.withColumn("is_down", F.lit(True)), "ticker", "left")
-        .withColumns(outcome)
-        .select("ticker", "start", "n_entries", *outcome)
+    return _outcomes(periods.join(bar_counts, ["ticker", "start"], "left"), delivery)
+
+
+def expected_outcomes(requests: DataFrame, delivery: Delivery, run_time: datetime) -> DataFrame:
+    """:func:`fetch_outcomes` without joining the quotes. Only ``n_rows`` is an estimate.
+
+    All periods end on the same day, so one has bars exactly if it holds its ticker's last.
+    """
+    day, first, last = F.col("trade_date"), F.col("first"), F.col("last")
+    spans = (
+        delivery.quotes.where(day <= F.lit(as_utc(run_time).date()))
+        .groupBy("ticker")
+        .agg(F.min(day).alias("first"), F.max(day).alias("last"), F.count("*").alias("size"))
     )
+    covered = F.datediff(last, "start") / (F.datediff(last, first) + 1)
+    n_bars = F.ceil(F.col("size") * clip(covered, 0.0, 1.0))
+    periods = _distinct_periods(requests).join(spans, "ticker", "left")
+    return _outcomes(periods.withColumn("n_bars", n_bars), delivery)
 
 
 def entry_status(requests: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Each entry with its :func:`fetch_outcomes` row."""
-    entry = ["watchlist_id", "entry_no"]
     # As a struct, the null start of an unreadable lookback matches as well.
     period = F.struct("ticker", "start").alias("period")
     return salted_join(
-        requests.select(*entry, period),
+        requests.select(*_ENTRY, period),
         outcomes.select(period, "ticker", "status", "n_rows", "error"),
         ["period"],
-        spread_by=entry,
+        spread_by=_ENTRY,
     ).drop("period")
 
 
-def fetch_quotes(requests: DataFrame, delivery: Delivery) -> DataFrame:
-    """One row per entry and quote in its period. Entries that fail are skipped."""
-    failed = broadcast_if_small(delivery.failures.select("ticker"))
-    served = requests.where(F.isnotnull("start")).join(failed, "ticker", "left_anti")
+def quotes_in_period(requests: DataFrame, quotes: DataFrame) -> DataFrame:
+    """One row per entry and quote in its period."""
     return salted_join(
-        served,
-        delivery.quotes,
+        requests.where(F.isnotnull("start")),
+        quotes,
         ["ticker"],
-        spread_by=["watchlist_id", "entry_no"],
+        spread_by=_ENTRY,
         rows_per_slice=ENTRIES_PER_SLICE,
     ).where(_is_in_period())
 
 
+def fetch_quotes(requests: DataFrame, delivery: Delivery) -> DataFrame:
+    """:func:`quotes_in_period` for the entries whose fetch does not fail."""
+    failed = delivery.failures.select("ticker", F.lit(True).alias("is_down"))
+    marked = lookup_join(requests, failed, ["ticker"], spread_by=_ENTRY, how="left")
+    return quotes_in_period(marked.where(F.isnull("is_down")).drop("is_down"), delivery.quotes)
+
+
 def tag_lineage(quotes: DataFrame, run_time: datetime) -> DataFrame:
     """Give quotes their Bronze form: ``date`` as local midnight, the fetch time, no NaN."""
     fractions = [name for name in BRONZE_NUMBER_COLUMNS if name != "volume"]
@@ -94,5 +115,23 @@ def snapshot_lines(requests: DataFrame, delivery: Delivery, run_time: datetime)
     return lines.select(*BRONZE_COLUMNS, *LINE_ORDER_COLUMNS)
 
 
+def _distinct_periods(requests: DataFrame) -> DataFrame:
+    return requests.groupBy("ticker", "start", "end").agg(F.count("*").alias("n_entries"))
+
+
+def _outcomes(periods: DataFrame, delivery: Delivery) -> DataFrame:
+    failed = F.isnull("start") | F.isnotnull("is_down")
+    outcome = {
+        "status": F.when(failed, "failed").when(F.col("n_bars") > 0, "ok").otherwise("empty"),
+        "n_rows": F.when(failed, 0).otherwise(F.zeroifnull("n_bars")),
+        "error": F.when(F.isnull("start"), "unreadable lookback").otherwise(F.col("error")),
+    }
+    return (
+        periods.join(delivery.failures.withColumn("is_down", F.lit(True)), "ticker", "left")
+        .withColumns(outcome)
+        .select("ticker", "start", "n_entries", *outcome)
+    )
+
+
 def _is_in_period() -> Column:
     return (F.col("trade_date") > F.col("start")) & (F.col("trade_date") <= F.col("end"))

@@ -70,7 +70,7 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> Dat
     is joined by shuffle as usual.
     """
     stored = checkpoint(rows)
-    return F.broadcast(stored) if _size_in_bytes(stored) <= max_bytes else stored
+    return F.broadcast(stored) if size_in_bytes(stored) <= max_bytes else stored
 
 
 def lookup_join(
@@ -84,7 +84,7 @@ def lookup_join(
 ) -> DataFrame:
     """Compute ``lookup`` once, and join it by broadcast if it fits, else with salt."""
     stored = checkpoint(lookup)
-    if _size_in_bytes(stored) <= max_bytes:
+    if size_in_bytes(stored) <= max_bytes:
         return crowded.join(F.broadcast(stored), list(keys), how)
     return salted_join(crowded, stored, keys, spread_by=spread_by, how=how)
 
@@ -129,7 +129,7 @@ def newest_before(probes: DataFrame, series: DataFrame, day: str) -> DataFrame:
     )
 
 
-def _size_in_bytes(rows: DataFrame) -> int:
+def size_in_bytes(rows: DataFrame) -> int:
     """The size that rows take in memory."""
     row_bytes = _value_bytes(F.struct("*"), rows.schema)
     return rows.agg(F.zeroifnull(F.sum(row_bytes))).first()[0]

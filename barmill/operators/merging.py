@@ -19,43 +19,26 @@ def after_stored(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
-def merge(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """One row per key of either side, and the ``action`` that gave it.
+def with_action(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The incoming rows with their ``action``: ``inserted``, ``updated`` or ``unchanged``.
 
-    Rows that are ``inserted`` or ``updated`` are the incoming ones. Rows that are ``unchanged``, or
-    ``kept`` because nothing came for them, are the stored ones, with their old ``ingested_at``.
+    A row that differs only in ``ingested_at`` is unchanged.
     """
-    old, new = F.col("old"), F.col("new")
-    action = (
-        F.when(old.isNull(), "inserted")
-        .when(new.isNull(), "kept")
-        .when(old.numbers == new.numbers, "unchanged")
-        .otherwise("updated")
-    )
-    content = F.struct(F.struct(*NUMBER_COLUMNS).alias("numbers"), "ingested_at")
-    return (
-        stored.select(*BAR_KEY, content.alias("old"))
-        .join(incoming.select(*BAR_KEY, content.alias("new")), list(BAR_KEY), "full")
-        .withColumn("action", action)
-        .withColumn("row", F.when(F.col("action").isin("kept", "unchanged"), old).otherwise(new))
-        .select(*BAR_KEY, "row.numbers.*", "row.ingested_at", "action")
-        .select(*SILVER_COLUMNS, "action")
-    )
+    numbers, old = F.struct(*NUMBER_COLUMNS), F.col("old")
+    action = F.when(old.isNull(), "inserted").when(old == numbers, "unchanged").otherwise("updated")
+    paired = incoming.join(stored.select(*BAR_KEY, numbers.alias("old")), list(BAR_KEY), "left")
+    return paired.select(*SILVER_COLUMNS, action.alias("action"))
 
 
 def mark_touched(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Close and volume per key of either side, ``touched`` where the incoming row changes them."""
-    old, new = F.col("old"), F.col("new")
-    inputs = F.struct("close", "volume")
-    # Stacked and spread by ticker, the sides pair up in the shuffle that the metrics need anyway.
-    return (
-        stored.select(*BAR_KEY, inputs.alias("old"))
-        .unionByName(incoming.select(*BAR_KEY, inputs.alias("new")), allowMissingColumns=True)
-        .repartition("ticker")
-        .groupBy(*BAR_KEY)
-        .agg(F.max(old).alias("old"), F.coalesce(F.max(new), F.max(old)).alias("new"))
-        .select(*BAR_KEY, "new.*", (~new.eqNullSafe(old)).alias("touched"))
+    """Close and volume per key of either side, ``touched`` where they are the incoming ones."""
+    old, new = (
+        rows.select(*BAR_KEY, "close", "volume", F.lit(is_new).alias("touched"))
+        for rows, is_new in ((stored, False), (incoming, True))
     )
+    newest = (F.max_by(name, "touched").alias(name) for name in ("close", "volume", "touched"))
+    # Stacked and spread by ticker, the sides pair up in the shuffle that the metrics need anyway.
+    return old.union(new).repartition("ticker").groupBy(*BAR_KEY).agg(*newest)
 
 
 def restatements(stored: DataFrame, incoming: DataFrame) -> DataFrame:

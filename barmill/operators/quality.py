@@ -31,10 +31,11 @@ def cleaning_funnel(lines: DataFrame) -> DataFrame:
     )
 
 
-def broken_lines(lines: DataFrame) -> DataFrame:
-    """The lines that break a rule, as they came, with all their broken rules in ``reasons``.
+def judge_lines(lines: DataFrame) -> DataFrame:
+    """Add each line's parsed times, and all its broken rules as ``reasons``.
 
-    Negative volume counts as a fault here. Being a duplicate does not.
+    Negative volume counts as a fault here, as does one that the file's reader noted. Being a
+    duplicate does not.
     """
     checks = {
         **cleaning.format_faults(),
@@ -44,14 +45,19 @@ def broken_lines(lines: DataFrame) -> DataFrame:
         "high_below_low": rules.has_high_below_low(),
         "negative_volume": rules.has_negative_volume(),
     }
-    reasons = F.concat_ws(",", *(F.when(is_broken, name) for name, is_broken in checks.items()))
-    judged = cleaning.with_parsed_times(lines).select(*lines.columns, reasons.alias("reasons"))
-    return judged.where(F.col("reasons") != "")
+    noted = [F.col("fault")] if "fault" in lines.columns else []
+    found = (F.when(is_broken, name) for name, is_broken in checks.items())
+    return cleaning.with_parsed_times(lines).withColumn("reasons", F.concat_ws(",", *noted, *found))
 
 
-def sound_lines(lines: DataFrame) -> DataFrame:
-    """The lines that :func:`broken_lines` leaves, typed."""
-    return cleaning.valid_lines(lines).where(~rules.has_negative_volume())
+def broken_lines(judged: DataFrame) -> DataFrame:
+    """The lines of :func:`judge_lines` that break a rule, as they came."""
+    return judged.where(F.col("reasons") != "").drop("day", "fetched_at", "fault")
+
+
+def sound_lines(judged: DataFrame) -> DataFrame:
+    """The other lines, typed."""
+    return cleaning.with_silver_types(judged.where(F.col("reasons") == "")).drop("reasons", "fault")
 
 
 def duplicate_conflicts(lines: DataFrame) -> DataFrame:

@@ -83,13 +83,11 @@ def best_and_worst_per_watchlist(
         ["ticker"],
         spread_by=["watchlist_id"],
     )
-    places = {
-        side: F.row_number().over(Window.partitionBy("watchlist_id").orderBy(*order))
-        for side, order in _side_orders().items()
-    }
+    score = F.when(F.col("side") == "top", -F.col("avg_return")).otherwise(F.col("avg_return"))
+    place = F.row_number().over(Window.partitionBy("watchlist_id", "side").orderBy(score, "ticker"))
     return (
-        candidates.withColumns(places)
-        .unpivot(["watchlist_id", *MOVER_COLUMNS], list(places), "side", "place")
+        candidates.withColumn("side", F.explode(F.lit(list(_side_orders()))))
+        .withColumn("place", place)
         .where(F.col("place") <= per_side)
         .select("watchlist_id", "side", "place", *MOVER_COLUMNS)
     )

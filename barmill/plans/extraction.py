@@ -16,7 +16,12 @@ from barmill.sources.stored_files import FILE_KEY
 
 def extract_latest_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of each deployment's newest snapshot, read by its header into typed columns."""
-    return extract_newest(_files(spark, data_dir)).drop("capital_gains", "fault")
+    return extract_newest(_files(spark, data_dir)).lines.drop("capital_gains", "fault")
+
+
+def containers_without_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deployments from which nothing can be extracted, as they have landed no snapshot."""
+    return extract_newest(_files(spark, data_dir)).without_snapshot
 
 
 def snapshot_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -101,3 +101,7 @@ CONTAINER_REBUILD_SQL = f"""
         USING (container, blob_name)),
     silver AS ({silver("loaded", by="container,")})
     {gold("silver", by="container,")}"""
+
+CONTAINERS_WITHOUT_SNAPSHOT_SQL = """
+    SELECT container FROM blob_files
+    GROUP BY container HAVING NOT bool_or(starts_with(blob_name, 'raw/'))"""

@@ -52,10 +52,9 @@ def ingest_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_lookback(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
-    """Which quotes fall in each watchlist entry's lookback period."""
+    """Which quotes fall in each watchlist entry's lookback period, whatever outages there are."""
     requests = ingestion.fetch_requests(read_input(spark, data_dir, "watchlists"), run_time)
-    delivery = feed_source(spark, data_dir).deliver(requests, run_time)
-    quotes = ingestion.fetch_quotes(requests, delivery)
+    quotes = ingestion.quotes_in_period(requests, read_input(spark, data_dir, "quote_feed"))
     return quotes.select(*LINE_ORDER_COLUMNS, "ticker", "start", "trade_date")
 
 

@@ -16,13 +16,13 @@ ENTRIES = rf"""
                    WHEN regexp_full_match(period, '\d{{1,3}}mo') THEN to_months(amount)
                    WHEN regexp_full_match(period, '\d{{1,3}}y') THEN to_years(amount)
                END)::DATE AS start,
-               start IS NULL
-                   OR ticker IN (SELECT ticker FROM feed_outages WHERE {in_force(RUN_TIME)})
-                   AS failed
+               ticker IN (SELECT ticker FROM feed_outages WHERE {in_force(RUN_TIME)}) AS is_down,
+               start IS NULL OR is_down AS failed
         FROM listed),
-    fetched AS (
+    in_period AS (
         SELECT * FROM entries JOIN quote_feed USING (ticker)
-        WHERE NOT failed AND trade_date > start AND trade_date <= {RUN_TIME}::DATE)"""
+        WHERE trade_date > start AND trade_date <= {RUN_TIME}::DATE),
+    fetched AS (SELECT * FROM in_period WHERE NOT failed)"""
 
 BRONZE_FORM = f"""
     printf('%s 00:00:00%s%02d:%02d', trade_date::VARCHAR, if(utc_offset < 0, '-', '+'),
@@ -48,7 +48,7 @@ INGEST_TICKERS_SQL = f"""
 
 INGEST_LOOKBACK_SQL = f"""
     WITH {ENTRIES}
-    SELECT watchlist_id, entry_no, quote_id, ticker, start, trade_date FROM fetched"""
+    SELECT watchlist_id, entry_no, quote_id, ticker, start, trade_date FROM in_period"""
 
 TAG_LINEAGE_SQL = f"""
     SELECT quote_id, {BRONZE_FORM}, {RUN_TIME}::VARCHAR AS ingested_at FROM quote_feed"""

@@ -11,16 +11,19 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barmill.insights import contexts, requests, services
+from barmill.insights import contexts, requests, services, universe
 from barmill.insights.clients import DigestClient
+from barmill.insights.figures import check_figures
 from barmill.insights.inference import Model, choose_model
 from barmill.insights.narratives import write_narratives
 from barmill.insights.prompts import QUESTION, TOKEN_CAPS
 from barmill.jobs.batch_inference import run_batch
 from barmill.jobs.progress import Milestone, Stopped, stop_at
+from barmill.operators.joins import salted_join
 from barmill.operators.metrics import metrics_since
 from barmill.operators.reports import RECENT_COLUMNS, first_recent_day, peak_summary
 from barmill.plans.inputs import AS_OF, stored_metrics, stored_prices
+from barmill.runtime import checkpoint
 from barmill.sources import warehouse
 from barmill.sources.datasets import read_input
 
@@ -76,7 +79,7 @@ def ticker_deep_dive(
 def insight_narratives(
     spark: SparkSession, data_dir: str, model: Model | None = None, as_of: date = AS_OF
 ) -> DataFrame:
-    """A narrative for each request: a real model's if its figures check out, else a digest."""
+    """Each request's narrative: a real model's if its figures check out, else a digest or none."""
     return write_narratives(
         _requests(spark, data_dir),
         read_input(spark, data_dir, "watchlists"),
@@ -86,6 +89,32 @@ def insight_narratives(
     )
 
 
+def universe_summary(
+    spark: SparkSession, data_dir: str, model: Model | None = None, size: int = universe.GROUP_SIZE
+) -> DataFrame:
+    """Summaries of all tickers in small groups, combined level by level into one."""
+    gold = stored_metrics(spark, data_dir)
+    return universe.summarize_universe(gold, choose_model(spark, model), size)
+
+
+def universe_answers(spark: SparkSession, data_dir: str, model: Model | None = None) -> DataFrame:
+    """An answer to each question, from the summary of all tickers and the cards that bear on it."""
+    asked, gold = requests.questions(_requests(spark, data_dir)), stored_metrics(spark, data_dir)
+    return universe.answer_about_universe(asked, gold, choose_model(spark, model))
+
+
+def reply_figure_check(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Whether each price and percentage in the logged replies was in the prompt for its ticker."""
+    replies = read_input(spark, data_dir, "model_replies").dropna(subset="response").distinct()
+    asked = _requests(spark, data_dir).select("request_id", "kind", "watchlist_id", "ticker")
+    return check_figures(
+        salted_join(replies, asked.distinct(), ["request_id"], spread_by=["reply_id"], how="left"),
+        read_input(spark, data_dir, "watchlists"),
+        checkpoint(_summary(spark, data_dir)),
+        _recent(spark, data_dir, as_of),
+    )
+
+
 def batch_inference_resume(
     spark: SparkSession, data_dir: str, model: Model = DRILL_MODEL
 ) -> DataFrame:

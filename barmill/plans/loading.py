@@ -2,34 +2,39 @@
 
 from contextlib import suppress
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barmill.jobs import incremental
-from barmill.jobs.daily import run_daily, summarize_run
+from barmill.jobs.daily import run_daily, summarize_run, summarize_tickers
 from barmill.jobs.progress import Milestone, Stopped, stop_at
 from barmill.jobs.rebuild import (
     Layers,
     load_prices,
     rebuild_from_archive,
     rebuild_from_lines,
+    stage_layer,
     verify_layers,
 )
+from barmill.jobs.top_up import top_up
 from barmill.operators import merging, quality
 from barmill.plans.inputs import (
     RUN_TIME,
     feed_source,
     newest_lines,
     newest_prices,
-    stored_metrics,
     stored_prices,
 )
 from barmill.runtime import checkpoint, finer_splits, scratch_folder
+from barmill.schemas import BAR_KEY
 from barmill.sources import warehouse
 from barmill.sources.datasets import read_input
 from barmill.sources.landing import LandingFolder
 
+PERIODS_BY_PREFIX = {"raw_max": "max", "raw_ytd": "ytd", "raw": None}
+
 
 def end_to_end_run(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Run the daily job from the watchlists to both tables, and summarize it in one row."""
@@ -104,21 +109,50 @@ def table_truncate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the newest snapshot into a table of the stored prices, and read it back."""
+    """Merge the newest snapshot into the stored prices, and say what became of each row."""
     table = _scratch_layers(spark).silver
-    warehouse.replace(stored_prices(spark, data_dir), table)
+    warehouse.publish(spark, stage_layer(stored_prices(spark, data_dir), table))
     with finer_splits(spark):
-        incremental.upsert_silver(newest_prices(spark, data_dir), table)
-    return warehouse.read(spark, table)
+        actions = incremental.upsert_silver(newest_prices(spark, data_dir), table).actions
+    silver = warehouse.read(spark, table)
+    return silver.join(actions, list(BAR_KEY), "left").fillna({"action": "kept"})
 
 
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the Gold rows that the newest snapshot can affect, and read the table back."""
-    table = _scratch_layers(spark).gold
-    warehouse.replace(stored_metrics(spark, data_dir), table)
+    layers = _scratch_layers(spark)
+    load_prices(stored_prices(spark, data_dir), layers)
     with finer_splits(spark):
-        incremental.refresh_gold(*_old_and_new(spark, data_dir), table)
-    return warehouse.read(spark, table)
+        keys = incremental.refresh_gold(newest_prices(spark, data_dir), layers.silver, layers.gold)
+    flags = keys.withColumn("refreshed", F.lit(True))
+    gold = warehouse.read(spark, layers.gold)
+    return gold.join(flags, list(BAR_KEY), "left").fillna({"refreshed": False})
+
+
+def incremental_daily_run(
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Top the stored prices up from the feed, and read Gold back with each ticker's action."""
+    layers = _scratch_layers(spark)
+    load_prices(stored_prices(spark, data_dir), layers)
+    landing = LandingFolder(spark, scratch_folder(spark))
+    watchlists = read_input(spark, data_dir, "watchlists")
+    actions = top_up(watchlists, feed_source(spark, data_dir), run_time, landing, layers).actions
+    gold = warehouse.read(spark, layers.gold)
+    return gold.join(actions, "ticker", "left").fillna({"action": "kept"})
+
+
+def multi_period_runs(
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Load all history, the year to date and the lists' own periods, each under its own prefix."""
+    folder, watchlists = scratch_folder(spark), read_input(spark, data_dir, "watchlists")
+    source, summaries = feed_source(spark, data_dir), []
+    for prefix, period in PERIODS_BY_PREFIX.items():
+        landing, layers = LandingFolder(spark, folder, prefix), _scratch_layers(spark)
+        run_daily(watchlists, source, run_time, landing, layers, period=period)
+        summaries.append(summarize_tickers(spark, landing, layers))
+    return reduce(DataFrame.union, summaries)
 
 
 def restatement_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,6 +76,52 @@ GOLD_INCREMENTAL_REFRESH_SQL = f"""
         FROM merged WINDOW {SERIES})
     SELECT * FROM ({gold("merged")}) JOIN reach USING (ticker, date)"""
 
+INCREMENTAL_DAILY_RUN_SQL = f"""
+    WITH {ENTRIES}, {STORED},
+    landed AS (
+        SELECT quote_id AS line_id, {BRONZE_FORM}, {RUN_TIME}::VARCHAR AS ingested_at
+        FROM quote_feed SEMI JOIN (FROM entries WHERE NOT is_down) USING (ticker)
+        WHERE trade_date <= {RUN_TIME}::DATE),
+    lines AS ({typed("landed")}),
+    bars AS ({silver("lines")}),
+    last_rows AS (FROM stored QUALIFY date = max(date) OVER (PARTITION BY ticker)),
+    actions AS (
+        SELECT ticker, max(o.date) AS last_day,
+               CASE WHEN last_day IS NULL THEN 'new'
+                    WHEN bool_or(n.date = o.date AND abs(n.close / o.close - 1) <= 1e-6)
+                        THEN 'appended'
+                    ELSE 'reloaded' END AS action
+        FROM bars n LEFT JOIN last_rows o USING (ticker) GROUP BY ticker),
+    merged AS (
+        FROM stored ANTI JOIN (FROM actions WHERE action = 'reloaded') USING (ticker)
+        UNION ALL
+        SELECT bars.* FROM bars JOIN actions USING (ticker)
+        WHERE action <> 'appended' OR date > last_day)
+    SELECT g.*, coalesce(action, 'kept') AS action
+    FROM ({gold("merged")}) g LEFT JOIN actions USING (ticker)"""
+
+MULTI_PERIOD_RUNS_SQL = f"""
+    WITH {ENTRIES},
+    runs AS (
+        SELECT *, 'raw' AS prefix FROM fetched
+        UNION ALL
+        SELECT * FROM entries JOIN quote_feed USING (ticker)
+        JOIN (VALUES ('raw_max'), ('raw_ytd')) periods(prefix)
+            ON prefix = 'raw_max' OR year(trade_date) = year({RUN_TIME})
+        WHERE NOT is_down AND trade_date <= {RUN_TIME}::DATE),
+    landed AS (
+        SELECT prefix, row_number() OVER (ORDER BY watchlist_id, entry_no, quote_id) AS line_id,
+               {BRONZE_FORM}, {RUN_TIME}::VARCHAR AS ingested_at
+        FROM runs),
+    lines AS ({typed("landed")}),
+    silver AS ({silver("lines", by="prefix,")}),
+    counts AS (SELECT prefix, ticker, count(*) AS rows_ingested FROM landed GROUP BY ALL)
+    SELECT prefix, ticker, prefix || '/2025-06-30_21-30-00.csv' AS blob_name, rows_ingested,
+           count(date) AS rows_silver, min(date) AS first_date, max(date) AS last_date,
+           avg(close) AS mean_close, avg(volatility_30) AS mean_volatility
+    FROM counts LEFT JOIN ({gold("silver", by="prefix,")}) USING (prefix, ticker)
+    GROUP BY prefix, ticker, rows_ingested"""
+
 RESTATEMENT_CHECK_SQL = f"""
     WITH {NEWEST},
     pairs AS (

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barmill.insights.inference import Model, choose_model
 from barmill.insights.routing import briefings
+from barmill.jobs.batch_inference import FailedCallsError
 from barmill.plans.inputs import AS_OF, stored_prices
 from barmill.plans.insights import history_text, market_context
 from barmill.runtime import checkpoint, scratch_folder
@@ -19,12 +20,16 @@ from barmill.sources.stored_files import FILE_KEY
 from barmill.streaming import alerts, gold, monitors, quotes, serving, silver
 from barmill.streaming.replay import in_date_order, replay
 
+ROWS_PER_SHARD = 5_000_000
+FILES_PER_SHARD = 20_000
+
 
 def stream_snapshot_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each deployment's Silver rows, kept at its newest loadable snapshot as files arrive."""
     table, verdicts = _scratch_tables(spark, "silver_prices", "snapshot_verdicts")
     files = read_input(spark, data_dir, "blob_files")
-    replay(files, lambda stream: silver.refresh_from_files(stream, table, verdicts))
+    shards = _shards_for(files, FILES_PER_SHARD)
+    replay(files, lambda stream: silver.refresh_from_files(stream, table, verdicts, shards))
     return warehouse.read(spark, table).select(*FILE_KEY, *SILVER_COLUMNS)
 
 
@@ -32,7 +37,8 @@ def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver, kept current from arriving lines, with corrections applied and bad days withdrawn."""
     table, withdrawn = _scratch_tables(spark, "silver_prices", "withdrawn_days")
     lines = read_input(spark, data_dir, "bronze_bars")
-    replay(lines, lambda stream: silver.upsert_lines(stream, table, withdrawn))
+    shards = _shards_for(lines)
+    replay(lines, lambda stream: silver.upsert_lines(stream, table, withdrawn, shards))
     return warehouse.read(spark, table).select(*SILVER_COLUMNS, "blob_name")
 
 
@@ -40,7 +46,8 @@ def stream_gold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold, kept current from arriving bars, with later rows revised when a bar is late."""
     (table,) = _scratch_tables(spark, "gold_metrics")
     bars = stored_prices(spark, data_dir).select(*BAR_KEY, "close", "volume")
-    replay(bars, lambda stream: gold.maintain_metrics(stream, table))
+    shards = _shards_for(bars)
+    replay(bars, lambda stream: gold.maintain_metrics(stream, table, shards))
     return warehouse.read(spark, table).select(*GOLD_COLUMNS)
 
 
@@ -48,7 +55,8 @@ def stream_latest_quote(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live board of each ticker's newest valid close and its change from the day before."""
     (table,) = _scratch_tables(spark, "quote_board")
     lines = read_input(spark, data_dir, "bronze_bars")
-    replay(lines, lambda stream: quotes.maintain_board(stream, table))
+    shards = _shards_for(lines)
+    replay(lines, lambda stream: quotes.maintain_board(stream, table, shards))
     return warehouse.read(spark, table).select(*quotes.BOARD_COLUMNS)
 
 
@@ -64,16 +72,18 @@ def stream_ingest_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, tickers and bad bars per five minutes of fetch time, as lines arrive."""
     table, detail = _scratch_tables(spark, "ingest_windows", "ingest_by_ticker")
     lines = read_input(spark, data_dir, "bronze_bars")
-    replay(lines, lambda stream: monitors.monitor_ingestion(stream, table, detail))
-    return warehouse.read(spark, table).drop("week")
+    shards = _shards_for(lines)
+    replay(lines, lambda stream: monitors.monitor_ingestion(stream, table, detail, shards))
+    return warehouse.read(spark, table).drop("batch")
 
 
 def stream_request_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct requests and their token budget per hour and kind, from a queue that redelivers."""
     table, detail = _scratch_tables(spark, "demand_windows", "counted_requests")
     requests = read_input(spark, data_dir, "insight_requests")
-    replay(requests, lambda stream: monitors.monitor_demand(stream, table, detail))
-    return warehouse.read(spark, table).drop("week")
+    shards = _shards_for(requests)
+    replay(requests, lambda stream: monitors.monitor_demand(stream, table, detail, shards))
+    return warehouse.read(spark, table).drop("batch")
 
 
 def stream_insight_serving(
@@ -86,8 +96,15 @@ def stream_insight_serving(
         briefings(market_context(spark, data_dir), history_text(spark, data_dir, as_of))
     )
     requests = read_input(spark, data_dir, "insight_requests")
-    replay(requests, lambda stream: serving.serve_insights(stream, lookup, table, model))
-    return warehouse.read(spark, table).drop("error")
+    shards = _shards_for(requests)
+    replay(requests, lambda stream: serving.serve_insights(stream, lookup, table, model, shards))
+    if n_failed := serving.retry_failed(lookup, table, model):
+        raise FailedCallsError(f"{n_failed} requests wait in {serving.retry_table(table)}")
+    return warehouse.read(spark, table).select(*serving.RESULT_COLUMNS)
+
+
+def _shards_for(rows: DataFrame, per_shard: int = ROWS_PER_SHARD) -> int:
+    return 1 + rows.count() // per_shard
 
 
 def _scratch_tables(spark: SparkSession, *names: str) -> list[str]:

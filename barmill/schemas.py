@@ -44,6 +44,7 @@ INPUT_SCHEMAS = {
         "request_id BIGINT, requested_at TIMESTAMP, kind STRING, watchlist_id BIGINT, "
         "ticker STRING, question STRING"
     ),
+    "model_replies": "reply_id BIGINT, request_id BIGINT, response STRING",
 }
 
 

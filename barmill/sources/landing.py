@@ -1,78 +1,74 @@
-"""The landing folder: timestamped CSV snapshots under ``raw/``.
+"""The landing folder: timestamped CSV snapshots under a prefix, ``raw/`` unless another is named.
 
-A snapshot is a single CSV file that some other tool has put there, or a folder of CSV parts that
-share one header. A folder counts only once it has its ``_SUCCESS`` marker, so a run that stopped
-while writing is never read.
+A snapshot is a single CSV file that some other tool has put there, at any depth, or a folder of CSV
+parts that share one header. A folder counts only once it has its ``_SUCCESS`` marker, so a run that
+stopped while writing is never read.
 """
 
 import math
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
+from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from barmill.functions.csv_text import split_fields
-from barmill.functions.snapshots import SNAPSHOT_PREFIX, NoSnapshotError, snapshot_time
+from barmill.functions.snapshots import (
+    COMPLETE_MARKER,
+    DEFAULT_PREFIX,
+    PART_PREFIX,
+    NoSnapshotError,
+    snapshot_time,
+)
 from barmill.runtime import task_slots
-from barmill.schemas import BRONZE_COLUMNS, LINE_ORDER_COLUMNS, SILVER_COLUMNS, normalized
+from barmill.sources import csv_snapshots
 from barmill.sources.fields import parse_numbers
 from barmill.sources.storage import StoragePath
 
-COMPLETE_MARKER = "_SUCCESS"
-REPLACED_PREFIX = "replaced/"
+REPLACED_PREFIX = "replaced"
 MIN_LINES_PER_PART = 10_000
 MAX_LINES_PER_PART = 1_000_000
 
-_DIALECT = {"header": True, "escape": '"'}
-_WRITE_OPTIONS = {
-    **_DIALECT,
-    # Spark trims on writing by default, which would turn a padded ticker into another one.
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-    "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
-}
-# With a null marker that no field holds, an empty field reads as null and "" as empty text.
-_READ_OPTIONS = {**_DIALECT, "nullValue": "\0"}
-
 
 class LandingFolder:
-    """The snapshots of one deployment, on any file system that Spark can reach."""
+    """The snapshots under one prefix of a folder, on any file system that Spark can reach."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, prefix: str = DEFAULT_PREFIX):
+        self.prefix = prefix.strip("/")
+        if {"", ".", "..", REPLACED_PREFIX} & set(self.prefix.split("/")):
+            raise ValueError(f"{prefix!r} cannot be the prefix of snapshots")
         self._spark = spark
         self._root = StoragePath(spark, path)
 
+    def under(self, prefix: str) -> Self:
+        """The snapshots under another prefix of the same folder."""
+        return type(self)(self._spark, str(self._root), prefix)
+
     def location(self, name: str) -> str:
         """The full address of a snapshot."""
         return str(self._root / name)
 
     def snapshot_names(self) -> list[str]:
         """The names of all complete snapshots, oldest first."""
-        return [name for name in self._all_names() if self.is_complete(name)]
+        return sorted(self._complete_names(self.prefix))
 
     def newest_name(self) -> str:
         """The name of the newest complete snapshot. Raises ``NoSnapshotError`` if there is none."""
-        for name in reversed(self._all_names()):
-            if self.is_complete(name):
-                return name
-        raise NoSnapshotError(f"no complete snapshot under {self._root / SNAPSHOT_PREFIX}")
+        if not (names := self.snapshot_names()):
+            raise NoSnapshotError(f"no complete snapshot under {self._root / self.prefix}")
+        return names[-1]
 
     def catalog(self) -> DataFrame:
         """The complete snapshots with their run times and numbers of lines, the newest marked."""
-        is_latest = F.col("blob_name") == self.newest_name()
-        counts = (
-            self._records(name, self._header(name)).agg(
-                F.lit(name).alias("blob_name"), F.count("*").alias("n_lines")
-            )
-            for name in self.snapshot_names()
-        )
-        return reduce(DataFrame.union, counts).select(
+        is_latest, names = F.col("blob_name") == self.newest_name(), self.snapshot_names()
+        scans = csv_snapshots.plan_scans(self._spark, self._root, names)
+        lines = reduce(DataFrame.union, (scan.records().select("blob_name") for scan in scans))
+        listed = self._spark.createDataFrame([(name,) for name in names], "blob_name STRING")
+        return listed.join(lines.groupBy("blob_name").count(), "blob_name", "left").select(
             "blob_name",
-            snapshot_time(F.col("blob_name")).alias("snapshot_time"),
-            "n_lines",
+            snapshot_time(F.col("blob_name"), self.prefix).alias("snapshot_time"),
+            F.zeroifnull("count").alias("n_lines"),
             is_latest.alias("is_latest"),
         )
 
@@ -80,18 +76,21 @@ class LandingFolder:
         snapshot = self._root / name
         return snapshot.is_file() or (snapshot / COMPLETE_MARKER).exists()
 
-    def write_parts(self, lines: DataFrame, name: str, n_lines: int | None = None) -> None:
-        """Write a snapshot, which stays invisible until :meth:`mark_complete`.
+    def write_parts(self, lines: DataFrame, name: str, expected_lines: int | None = None) -> int:
+        """Write a snapshot, which stays invisible until :meth:`mark_complete`. Returns its size.
 
         Whatever had that name before, whole or half-written, is kept under ``replaced/``. Given
-        ``n_lines``, a snapshot of middling size still gets a part for every core to read.
+        ``expected_lines``, a snapshot of middling size still gets a part for every core to read.
         """
-        per_core = math.ceil(n_lines / task_slots(self._spark)) if n_lines else MAX_LINES_PER_PART
+        per_core = math.ceil((expected_lines or 0) / task_slots(self._spark)) or MAX_LINES_PER_PART
         part_lines = min(max(per_core, MIN_LINES_PER_PART), MAX_LINES_PER_PART)
-        snapshot = self._root / name
+        snapshot, written = self._root / name, Observation()
         if snapshot.exists():
-            snapshot.move_to(self._root / f"{REPLACED_PREFIX}{name}.{uuid.uuid4().hex}")
-        lines.write.options(**_WRITE_OPTIONS, maxRecordsPerFile=part_lines).csv(str(snapshot))
+            snapshot.move_to(self._root / f"{REPLACED_PREFIX}/{name}.{uuid.uuid4().hex}")
+        counted = lines.observe(written, F.count("*").alias("n_lines"))
+        options = {**csv_snapshots.WRITE_OPTIONS, "maxRecordsPerFile": part_lines}
+        counted.write.options(**options).csv(str(snapshot))
+        return written.get["n_lines"]
 
     def mark_complete(self, name: str) -> None:
         (self._root / name / COMPLETE_MARKER).create_file()
@@ -101,63 +100,33 @@ class LandingFolder:
 
         Raises ``ValueError`` if the header lacks a column that Silver needs.
         """
-        header = self._header(name)
-        names = [normalized(column) for column in header]
-        missing = sorted(set(SILVER_COLUMNS) - set(names))
-        if missing:
-            raise ValueError(f"{name} lacks the columns {', '.join(missing)}")
-
-        def field(column: str) -> Column:
-            if column not in names:
-                return F.lit(None).cast("string")
-            return F.col(f"field_{names.index(column)}")
-
-        if set(LINE_ORDER_COLUMNS) <= set(names):
-            order = [field(column).cast("bigint").alias(column) for column in LINE_ORDER_COLUMNS]
-        else:
-            order = _position_in_files()
-        return self._records(name, header).select(
-            F.struct(*order).alias("line_id"),
-            *(field(column).alias(column) for column in BRONZE_COLUMNS),
-        )
+        return self._fields([name]).drop("blob_name")
 
     def read(self, name: str) -> DataFrame:
         """A snapshot as Bronze lines, ready for cleaning."""
         return parse_numbers(self.read_fields(name))
 
-    def _header(self, name: str) -> list[str]:
-        """A snapshot's column names as they are written."""
-        text = self._spark.read.text((self._root / name).pattern())
-        first_line = text.where(F.col("value") != "").select(split_fields(F.col("value"))).first()
-        return first_line[0] if first_line else []
-
-    def _records(self, name: str, header: Sequence[str]) -> DataFrame:
-        """A snapshot's records as text, in the columns ``field_0``, ``field_1`` and so on."""
-        snapshot = self._root / name
-        numbered = [f"field_{index}" for index in range(len(header))]
-        # Given the header's own names, Spark fails on a part that has others. It cannot be given
-        # a name twice.
-        can_check = len({column.lower() for column in header}) == len(header) and all(header)
-        columns = header if can_check else numbered
-        records = self._spark.read.options(**_READ_OPTIONS).csv(
-            snapshot.pattern(),
-            StructType([StructField(column, StringType()) for column in columns]),
-            enforceSchema=not can_check,
-            # Parts are small enough to be read whole, which lets a quoted field span lines. A
-            # single file can be of any size and must stay splittable.
-            multiLine=not snapshot.is_file(),
-        )
-        return records.toDF(*numbered)
-
-    def _all_names(self) -> list[str]:
-        children = (self._root / SNAPSHOT_PREFIX).child_names()
-        return [SNAPSHOT_PREFIX + child for child in children if not child.startswith(("_", "."))]
-
-
-def _position_in_files() -> list[Column]:
-    """Sort keys that restore the order of lines across files, and across the splits of a file."""
-    return [
-        F.col("_metadata.file_name"),
-        F.col("_metadata.file_block_start"),
-        F.monotonically_increasing_id().alias("row_in_split"),
-    ]
+    def read_all(self, names: Sequence[str]) -> DataFrame:
+        """Several snapshots as Bronze lines with their ``blob_name``, in one scan per header."""
+        return parse_numbers(self._fields(names))
+
+    def _fields(self, names: Sequence[str]) -> DataFrame:
+        scans = csv_snapshots.plan_scans(self._spark, self._root, names)
+        return reduce(DataFrame.union, (scan.fields() for scan in scans))
+
+    def _complete_names(self, folder: str) -> Iterator[str]:
+        for child, is_file in (self._root / folder).children().items():
+            name = f"{folder}/{child}"
+            if is_file:
+                if child != COMPLETE_MARKER:
+                    yield name
+            elif (self._root / name / COMPLETE_MARKER).exists():
+                yield name
+            elif not self._is_half_written(name):
+                yield from self._complete_names(name)
+
+    def _is_half_written(self, folder: str) -> bool:
+        """Whether a folder without a marker holds parts, rather than snapshots of their own."""
+        traces = (PART_PREFIX, "_temporary")
+        children = (self._root / folder).child_names()
+        return folder.endswith(".csv") or any(child.startswith(traces) for child in children)

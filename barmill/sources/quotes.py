@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barmill.functions.times import as_utc, is_in_force
-from barmill.runtime import checkpoint, send_with_tasks
+from barmill.runtime import checkpoint, send_with_tasks, task_slots
 from barmill.schemas import BRONZE_NUMBER_COLUMNS, QUOTE_SCHEMA, normalized
 
 send_with_tasks(__name__, normalized.__module__)
@@ -35,7 +35,7 @@ class QuoteSource(Protocol):
 
 class QuoteClient(Protocol):
     def history(self, ticker: str, start: date, end: date) -> pd.DataFrame:
-        """Daily bars after ``start`` and up to ``end``.
+        """Daily bars after ``start`` and up to ``end``. ``date.min`` asks for all of them.
 
         The frame has a ``Date`` index or column in the exchange's time zone. Column names may be
         in any case and hold spaces. An exception fails this ticker alone.
@@ -60,10 +60,10 @@ class FeedSource:
 
 @dataclass(frozen=True)
 class ProviderSource:
-    """Bars fetched on the executors, by ``parallelism`` clients that ``connect`` creates."""
+    """Bars fetched on the executors, by ``parallelism`` clients or else one per core."""
 
     connect: Callable[[], QuoteClient]
-    parallelism: int = 8
+    parallelism: int | None = None
 
     def deliver(self, requests: DataFrame, run_time: datetime) -> Delivery:
         """Call the provider once per ticker, for the longest period that any list asks for."""
@@ -71,7 +71,7 @@ class ProviderSource:
             requests.where(F.isnotnull("start"))
             .groupBy("ticker")
             .agg(F.min("start").alias("start"))
-            .repartition(self.parallelism, "ticker")
+            .repartition(self.parallelism or task_slots(requests.sparkSession), "ticker")
         )
         fetch = partial(_fetch_all, self.connect, as_utc(run_time).date())
         # Saved at once, so that the report and the snapshot rest on the same answers.

@@ -5,7 +5,13 @@ from __future__ import annotations
 import re
 from contextlib import closing
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+
+def as_pattern(path: str) -> str:
+    """A path for Spark's readers, which would take brackets and the like as wildcards."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
 class StoragePath:
@@ -13,7 +19,8 @@ class StoragePath:
 
     def __init__(self, spark: SparkSession, path: str):
         context = spark.sparkContext
-        given = context._jvm.org.apache.hadoop.fs.Path(path)
+        self._hadoop = context._jvm.org.apache.hadoop
+        given = self._hadoop.fs.Path(path)
         self._spark = spark
         self._system = given.getFileSystem(context._jsc.hadoopConfiguration())
         self._path = self._system.makeQualified(given)
@@ -25,8 +32,7 @@ class StoragePath:
         return StoragePath(self._spark, f"{self}/{child}")
 
     def pattern(self) -> str:
-        """This path for Spark's readers, which would take brackets and the like as wildcards."""
-        return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(self))
+        return as_pattern(str(self))
 
     def exists(self) -> bool:
         return self._system.exists(self._path)
@@ -34,11 +40,25 @@ class StoragePath:
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
+    def children(self) -> dict[str, bool]:
+        """Whether each name directly under this folder is a file; none if it does not exist."""
+        listed = self._system.listStatus(self._path) if self.exists() else []
+        return {child.getPath().getName(): child.isFile() for child in listed}
+
     def child_names(self) -> list[str]:
-        """Sorted names directly under this folder; none if it does not exist."""
-        if not self.exists():
-            return []
-        return sorted(child.getPath().getName() for child in self._system.listStatus(self._path))
+        return sorted(self.children())
+
+    def matching(self, wildcards: str) -> list[str]:
+        """The names below this folder, relative to it, that match a pattern such as ``*/x``."""
+        pattern = self._hadoop.fs.Path(f"{self.pattern()}/{wildcards}")
+        paths = (found.getPath().toString() for found in self._system.globStatus(pattern) or [])
+        return [path.removeprefix(f"{self}/") for path in paths]
+
+    def relative_name(self, address: Column) -> Column:
+        """The name, relative to this folder, of a file whose address is in ``_metadata``."""
+        encoded = F.regexp_replace(address, "^[^/]*(//[^/]*)?", "")
+        path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+        return F.substr(path, F.lit(len(self._path.toUri().getPath().rstrip("/")) + 2))
 
     def create_file(self, text: str = "") -> None:
         """Write a small file. Fails if the path is taken."""
@@ -55,6 +75,11 @@ class StoragePath:
         if target.exists() or not self._system.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")
 
+    def copy_to(self, target: StoragePath) -> None:
+        """Copy this file. Fails if the target is taken."""
+        ends = (self._system, self._path, target._system, target._path)
+        self._hadoop.fs.FileUtil.copy(*ends, False, False, self._system.getConf())
+
     def make_folder(self) -> None:
         """Create this folder and its parents, unless they exist."""
         if not self._system.mkdirs(self._path):

@@ -1,31 +1,53 @@
 """The stored files of many deployments, as rows of ``container``, ``blob_name`` and ``content``.
 
 Every file may have a header of its own. A file is one value of one row, so it is small enough for
-the task that reads that row to parse it, in Spark's own expressions.
+the task that reads that row to parse it, in Spark's own expressions. The listing of a folder has a
+``path`` in place of the content, and a row for each part of a snapshot.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barmill.functions.csv_text import header_names, names_only_in, split_fields, split_records
-from barmill.functions.snapshots import is_snapshot
-from barmill.schemas import BRONZE_COLUMNS, SILVER_COLUMNS
+from barmill.functions.snapshots import COMPLETE_MARKER, PART_PREFIX, is_snapshot
+from barmill.operators.joins import broadcast_if_small, lookup_join
+from barmill.operators.ranking import with_position
+from barmill.runtime import checkpoint
+from barmill.schemas import BRONZE_COLUMNS, LINE_ORDER_COLUMNS, SILVER_COLUMNS
 from barmill.sources.fields import parse_numbers
-from barmill.sources.storage import StoragePath
+from barmill.sources.storage import StoragePath, as_pattern
 
 FILE_KEY = ("container", "blob_name")
+_SNAPSHOT_DEPTH = 3
+
 
+def list_folder(spark: SparkSession, root: str) -> DataFrame:
+    """The files under ``<root>/<container>/<blob_name>``, without reading any.
 
-def read_folder(spark: SparkSession, root: str) -> DataFrame:
-    """The files under ``<root>/<container>/<blob_name>`` as a table of stored files."""
+    The parts of a snapshot share its ``blob_name``. Those of a half-written one have none.
+    """
     folder = StoragePath(spark, root)
     files = spark.read.load(folder.pattern(), "binaryFile", recursiveFileLookup=True)
-    parts = F.split(F.substr("path", F.lit(len(f"{folder}/") + 1)), "/", 2)
-    return files.where(F.size(parts) == 2).select(
-        parts[0].alias("container"),
-        parts[1].alias("blob_name"),
-        F.col("modificationTime").alias("uploaded_at"),
-        F.col("content").cast("string").alias("content"),
+    name = F.substr("path", F.lit(len(f"{folder}/") + 1))
+    parent, depth = F.regexp_replace(name, "/[^/]*$", ""), F.size(F.split(name, "/")) - 1
+
+    # Spark's listing hides markers, so they are looked up level by level.
+    levels = range(_SNAPSHOT_DEPTH, (files.agg(F.max(depth)).first()[0] or 0) + 1)
+    markers = [found for n in levels for found in folder.matching("*/" * n + COMPLETE_MARKER)]
+    complete = spark.createDataFrame([m.rpartition("/")[:1] for m in markers], "complete STRING")
+    is_part = (depth >= _SNAPSHOT_DEPTH) & name.rlike(rf"/.*\.csv/|/{PART_PREFIX}[^/]*$")
+    snapshot = F.coalesce("complete", F.when(~is_part, name))
+    return (
+        files.where(depth > 0)
+        .join(complete, parent == F.col("complete"), "left")
+        .select(
+            F.substring_index(name, "/", 1).alias("container"),
+            F.regexp_replace(snapshot, "^[^/]*/", "").alias("blob_name"),
+            F.col("modificationTime").alias("uploaded_at"),
+            "path",
+        )
     )
 
 
@@ -36,31 +58,64 @@ def newest_names(files: DataFrame) -> DataFrame:
 
 
 def newest_files(files: DataFrame) -> DataFrame:
-    """Each container's newest snapshot. A task passes on only the newest one that it has seen."""
-    age = F.row_number().over(Window.partitionBy("container").orderBy(F.desc("blob_name")))
-    return files.where(is_snapshot()).withColumn("_age", age).where("_age = 1").drop("_age")
+    """Each container's newest snapshot. The choice is made on the names alone."""
+    return only_named(files, broadcast_if_small(newest_names(files)))
+
+
+def only_named(files: DataFrame, names: DataFrame) -> DataFrame:
+    return files.join(names, list(FILE_KEY), "left_semi")
+
+
+def read_listed(listing: DataFrame) -> DataFrame:
+    """:func:`read_lines` for some rows of :func:`list_folder`. No other file is opened.
+
+    ``line_no`` runs through all parts of a snapshot, in the order of lines that a run has stored
+    in it, or else by the parts' names.
+    """
+    listing = checkpoint(listing.select(*FILE_KEY, "path"))
+    paths = [as_pattern(row.path) for row in listing.select("path").collect()]
+    contents = listing.sparkSession.read.load(paths, "binaryFile")
+    parts = contents.join(broadcast_if_small(listing), "path")
+    parts = parts.withColumn("content", F.col("content").cast("string"))
+    lines = read_lines(parts, carried=["path"], extra_fields=LINE_ORDER_COLUMNS)
+    stored_order = (F.col(name).try_cast("bigint") for name in LINE_ORDER_COLUMNS)
+    numbered = with_position(lines, *FILE_KEY, *stored_order, "path", "line_no")
+    firsts = numbered.groupBy(*FILE_KEY).agg(F.min("position").alias("first"))
+    return (
+        lookup_join(numbered, firsts, FILE_KEY, spread_by=["position"])
+        .withColumn("line_no", F.col("position") - F.col("first") + 1)
+        .drop("path", "position", "first", *LINE_ORDER_COLUMNS)
+    )
 
 
-def read_lines(files: DataFrame, *, keep_empty_files: bool = False) -> DataFrame:
+def read_lines(
+    files: DataFrame,
+    *,
+    keep_empty_files: bool = False,
+    carried: Sequence[str] = (),
+    extra_fields: Sequence[str] = (),
+) -> DataFrame:
     """One Bronze line per data record, with its file and its ``line_no``, counted from 1.
 
     Fields bind by normalized header name, the first of a repeated name winning. Absent columns,
     empty fields and unreadable numbers are null. ``fault`` notes a header that lacks a Silver
     column, or junk in a number. With ``keep_empty_files``, a file without data records gives one
-    line of nulls, so that its header is still judged.
+    line of nulls, so that its header is still judged. Lines also get the ``carried`` columns of
+    their file, and the text of their ``extra_fields``.
     """
+    kept, fields = [*FILE_KEY, *carried], [*BRONZE_COLUMNS, *extra_fields]
     names = F.col("_names")
     missing = missing_columns(names)
     records = F.col("_records")
     headed = files.select(
-        *FILE_KEY,
+        *kept,
         header_names(F.col("content")).alias("_names"),
         split_records(F.col("content")).alias("_records"),
     ).select(
-        *FILE_KEY,
+        *kept,
         F.when(missing != "", F.concat(F.lit("missing_columns: "), missing)).alias("_header_fault"),
         F.slice(records, 2, F.size(records)).alias("_records"),
-        *((F.array_position(names, name) - 1).cast("int").alias(name) for name in BRONZE_COLUMNS),
+        *((F.array_position(names, name) - 1).cast("int").alias(name) for name in fields),
     )
     # The plain ``posexplode`` would add a filter for empty arrays that splits each file again.
     exploded = headed.select("*", F.posexplode_outer(records).alias("_index", "_record"))
@@ -68,9 +123,9 @@ def read_lines(files: DataFrame, *, keep_empty_files: bool = False) -> DataFrame
         exploded = exploded.where(F.isnotnull("_index"))
 
     picked = exploded.withColumn("_fields", split_fields(F.col("_record"))).select(
-        *FILE_KEY,
+        *kept,
         (F.col("_index") + 1).cast("bigint").alias("line_no"),
-        *(F.get("_fields", F.col(name)).alias(name) for name in BRONZE_COLUMNS),
+        *(F.get("_fields", F.col(name)).alias(name) for name in fields),
         "_header_fault",
     )
     lines = parse_numbers(picked).replace("", None, list(BRONZE_COLUMNS))

@@ -17,7 +17,6 @@ class TableLayout:
     partition_by: Sequence[str] = ()
     bucket_by: Sequence[str] = ()
     n_buckets: int = 0
-    file_format: str = "parquet"
 
     @classmethod
     def of(cls, spark: SparkSession, table: str) -> Self:
@@ -31,12 +30,19 @@ class TableLayout:
             partition_by=[name for name, _ in columns if headings.count(name) > 1],
             bucket_by=bucket_columns.split("`, `") if bucket_columns else [],
             n_buckets=int(facts.get("Num Buckets", 0)),
-            file_format=facts.get("Provider", "").lower(),
         )
 
+    def stored_columns(self) -> Columns:
+        """The columns as Spark orders them: partition columns last, derived ones included."""
+        kinds = {name.upper(): kind for name, kind in self.columns}
+        last = {name.upper(): kinds.get(name.upper(), "int") for name in self.partition_by}
+        others = [(name, kind) for name, kind in self.columns if name.upper() not in last]
+        return [*others, *last.items()]
+
     def declaration(self) -> str:
         """What follows the name in ``CREATE TABLE``."""
-        clauses = [f"({column_list(self.columns)}) USING {self.file_format}"]
+        columns = (f"{quoted(name.upper())} {kind}" for name, kind in self.stored_columns())
+        clauses = [f"({', '.join(columns)}) USING parquet"]
         if self.partition_by:
             clauses.append(f"PARTITIONED BY ({_name_list(self.partition_by)})")
         if self.bucket_by:
@@ -51,16 +57,6 @@ def table_details(spark: SparkSession, table: str) -> list[tuple[str, str]]:
     return [(row.col_name, row.data_type) for row in description.collect()]
 
 
-def columns_only_in(columns: Columns, others: Columns) -> Columns:
-    """The columns whose names ``others`` lacks, whatever their case."""
-    shared = {name.upper() for name, _ in others}
-    return [(name, kind) for name, kind in columns if name.upper() not in shared]
-
-
-def column_list(columns: Columns) -> str:
-    return ", ".join(f"{quoted(name.upper())} {kind}" for name, kind in columns)
-
-
 def sql_name(table: str) -> str:
     """A table's dotted name, quoted for use in a statement."""
     return ".".join(map(quoted, table.split(".")))

@@ -1,28 +1,30 @@
 """Parquet tables in Spark's catalog. They store upper-case column names and are read in lower case.
 
 A table is replaced in two moves: :func:`stage` writes the new content to a folder of its own, and
-:func:`publish` points the table at that folder in one catalog update. Readers see the old content
-or the new, and a job that fails before publishing leaves the table as it was. The old files stay
-for readers that still use them; :func:`superseded_folders` lists them for whoever cleans up.
+:func:`publish` gives it the table's name in the catalog. Readers never see a mix of old and new,
+and a job that fails before publishing leaves the table as it was. The old files stay for readers
+that still use them; :func:`superseded_folders` lists them for whoever cleans up.
 """
 
 import dataclasses
 import json
+import math
 import re
 import uuid
 from collections.abc import Sequence
-from datetime import UTC, datetime
+from contextlib import nullcontext
+from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
-from barmill.runtime import scratch_folder, task_slots
+from barmill.operators.joins import size_in_bytes
+from barmill.runtime import cached, scratch_folder, task_slots
+from barmill.sources.partitions import derive, month_of, source_of
 from barmill.sources.storage import StoragePath
 from barmill.sources.table_layout import (
     TableLayout,
-    column_list,
-    columns_only_in,
     quoted,
     sql_name,
     table_details,
@@ -30,6 +32,9 @@ from barmill.sources.table_layout import (
 
 # Written into a folder when it is published. It holds the table's layout.
 PUBLISHED_MARKER = "_PUBLISHED"
+# The size in memory of one bucket's rows over all partitions. Smaller ones fill idle cores.
+MIN_BUCKET_BYTES = 2**25
+MAX_BUCKET_BYTES = 2**30
 _VERSION_SUFFIX = r"__\d{20}_[0-9a-f]{8}"
 
 
@@ -60,19 +65,43 @@ def create_if_absent(
     """Create a table unless it exists. It takes over what an earlier run left in its folder."""
     if spark.catalog.tableExists(table):
         return
-    fields = [(field.name, field.dataType.simpleString()) for field in StructType.fromDDL(schema)]
-    _create(spark, table, TableLayout(fields, partition_by), _folder(spark, table))
-    if partition_by:
-        spark.catalog.recoverPartitions(table)
+    folder = _folder(spark, table)
+    if not _attach(spark, table, folder):
+        fields = StructType.fromDDL(schema)
+        layout = TableLayout([(f.name, f.dataType.simpleString()) for f in fields], partition_by)
+        _create(spark, table, layout, folder)
+        if partition_by and folder.child_names():
+            spark.catalog.recoverPartitions(table)
+        _mark_published(folder, layout)
+
+
+def require(spark: SparkSession, table: str) -> None:
+    """Raise ``MissingTableError`` unless a table exists."""
+    if not spark.catalog.tableExists(table):
+        raise MissingTableError(f"table {table} does not exist")
 
 
-def read(spark: SparkSession, table: str) -> DataFrame:
-    """A table's rows, under lower-case column names."""
-    _require(spark, table)
+def read(
+    spark: SparkSession, table: str, *, since: date | None = None, where: Column | None = None
+) -> DataFrame:
+    """A table's rows, under lower-case column names and without derived partition columns.
+
+    ``since`` keeps the rows from a ``date`` on, and skips earlier months unread. ``where`` may
+    name partition columns.
+    """
+    require(spark, table)
     # Another session, such as that of a running stream, may have written since the last read.
     spark.catalog.refreshTable(table)
     rows = spark.table(table)
-    return rows.toDF(*(name.lower() for name in rows.columns))
+    names = [name.lower() for name in rows.columns]
+    rows = rows.toDF(*names)
+    if since is not None:
+        rows = rows.where(F.col("date") >= F.lit(since))
+        if (month := month_of("date")) in names:
+            rows = rows.where(F.col(month) >= derive(month, f"DATE '{since.isoformat()}'"))
+    if where is not None:
+        rows = rows.where(where)
+    return rows.drop(*filter(source_of, names))
 
 
 def unseen(rows: DataFrame, table: str, keys: Sequence[str]) -> DataFrame:
@@ -87,76 +116,63 @@ def prepare_for_sink(rows: DataFrame) -> DataFrame:
     return with_text_dates.toDF(*(name.upper() for name in rows.columns))
 
 
-def align_to_table(rows: DataFrame, table: str) -> DataFrame:
-    """Give rows the order and types of a table's columns. Names must match, but for case."""
-    columns = rows.sparkSession.table(table).schema
-    unmatched = {name.upper() for name in rows.columns} ^ {name.upper() for name in columns.names}
-    if unmatched:
-        raise ValueError(f"rows and table {table} differ in the columns {sorted(unmatched)}")
-    return rows.select(
-        *(F.col(quoted(field.name)).cast(field.dataType).alias(field.name) for field in columns)
-    )
+def arrange_for_table(rows: DataFrame, table: str) -> DataFrame:
+    """Give rows a table's columns, matched by name, and deal them out as its files will be."""
+    return _arrange(rows, table, TableLayout.of(rows.sparkSession, table))
 
 
 def append(rows: DataFrame, table: str) -> int:
     """Add rows to an existing table, matching columns by name. Returns the number loaded."""
-    spark = rows.sparkSession
-    _require(spark, table)
-    aligned = align_to_table(rows, table)
-    layout = TableLayout.of(spark, table)
-    if layout.bucket_by:
-        # One task per bucket writes one file. Spark skips this shuffle if the rows already lie so.
-        aligned = aligned.repartition(layout.n_buckets, *layout.bucket_by)
-    written = Observation()
-    aligned.observe(written, F.count("*").alias("n_rows")).write.insertInto(table)
-    return written.get["n_rows"]
-
-
-def append_unseen(rows: DataFrame, table: str, keys: Sequence[str]) -> int:
-    """An :func:`append` that adds nothing when it is repeated."""
-    return append(unseen(rows, table, keys), table)
+    require(rows.sparkSession, table)
+    return _insert(arrange_for_table(rows, table), table)
 
 
-def stage(rows: DataFrame, table: str, bucket_by: Sequence[str] = ()) -> StagedTable:
+def stage(
+    rows: DataFrame, table: str, bucket_by: Sequence[str] = (), partition_by: Sequence[str] = ()
+) -> StagedTable:
     """Write the next content of ``table`` without changing what its readers see.
 
-    A new table gets one bucket per core by ``bucket_by``, so that windows and aggregates on those
-    columns need no shuffle later. An existing table keeps its layout and gains the columns that it
-    lacks; columns that only the table has are null in the new content.
+    The table gets the columns of ``rows``. It keeps its bucket and partition columns unless others
+    are given. Buckets spare later windows and aggregates their shuffle; their number follows the
+    size of the rows each time.
     """
     spark = rows.sparkSession
-    if spark.catalog.tableExists(table):
+    if not (bucket_by or partition_by) and spark.catalog.tableExists(table):
         held = TableLayout.of(spark, table)
-        if held.partition_by or held.file_format != "parquet":
-            raise ValueError(f"{table} is partitioned or not Parquet, and cannot be switched")
-        columns = [*held.columns, *columns_only_in(rows.dtypes, held.columns)]
-        layout = dataclasses.replace(held, columns=columns)
-    else:
-        layout = TableLayout(rows.dtypes, bucket_by=bucket_by, n_buckets=task_slots(spark))
-    blank = columns_only_in(layout.columns, rows.dtypes)
-    padded = rows.withColumns({name: F.lit(None).cast(kind) for name, kind in blank})
-
-    name = f"{table}__{datetime.now(UTC):%Y%m%d%H%M%S%f}_{uuid.uuid4().hex[:8]}"
-    _create(spark, name, layout, _folder(spark, name))
-    try:
-        return StagedTable(table, name, layout, append(padded, name))
-    except Exception:
-        _unregister(spark, name)
-        raise
+        bucket_by, partition_by = held.bucket_by, held.partition_by
+    name = _version_name(table)
+    with cached(rows) if bucket_by else nullcontext():
+        n_buckets = bucket_count(spark, size_in_bytes(rows)) if bucket_by else 0
+        layout = TableLayout(rows.dtypes, partition_by, bucket_by, n_buckets)
+        _create(spark, name, layout, _folder(spark, name))
+        try:
+            return StagedTable(table, name, layout, _insert(_arrange(rows, table, layout), name))
+        except Exception:
+            _unregister(spark, name)
+            raise
+
+
+def bucket_count(spark: SparkSession, n_bytes: int) -> int:
+    """Enough buckets to keep each below ``MAX_BUCKET_BYTES``, as far as Spark allows."""
+    for_cores = min(task_slots(spark), n_bytes // MIN_BUCKET_BYTES)
+    allowed = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    return min(max(1, for_cores, math.ceil(n_bytes / MAX_BUCKET_BYTES)), allowed)
 
 
 def publish(spark: SparkSession, staged: StagedTable) -> None:
-    """Make staged content the content of its target table."""
-    folder, target = _folder(spark, staged.name), staged.target
+    """Make staged content the content of its target table.
+
+    The table is absent between two catalog calls; should a job die there, :func:`reattach` finds
+    the new content. A managed table, whose files Spark would delete, is renamed and not dropped.
+    """
+    target = staged.target
+    _mark_published(_folder(spark, staged.name), staged.layout)
     if spark.catalog.tableExists(target):
-        if added := columns_only_in(staged.layout.columns, spark.table(target).dtypes):
-            spark.sql(f"ALTER TABLE {sql_name(target)} ADD COLUMNS ({column_list(added)})")
-        spark.sql(f"ALTER TABLE {sql_name(target)} SET LOCATION ?", args=[str(folder)])
-        spark.catalog.refreshTable(target)
-    else:
-        _create(spark, target, staged.layout, folder)
-    (folder / PUBLISHED_MARKER).create_file(json.dumps(dataclasses.asdict(staged.layout)))
-    _unregister(spark, staged.name)
+        if spark.catalog.getTable(target).tableType == "EXTERNAL":
+            _unregister(spark, target)
+        else:
+            _set_aside(spark, target)
+    _rename(spark, staged.name, target)
 
 
 def discard(spark: SparkSession, staged: StagedTable) -> None:
@@ -164,9 +180,11 @@ def discard(spark: SparkSession, staged: StagedTable) -> None:
     _unregister(spark, staged.name)
 
 
-def replace(rows: DataFrame, table: str, bucket_by: Sequence[str] = ()) -> int:
+def replace(
+    rows: DataFrame, table: str, bucket_by: Sequence[str] = (), partition_by: Sequence[str] = ()
+) -> int:
     """Make ``rows``, which may read the table itself, its whole content. Returns their number."""
-    staged = stage(rows, table, bucket_by)
+    staged = stage(rows, table, bucket_by, partition_by)
     publish(rows.sparkSession, staged)
     return staged.n_rows
 
@@ -184,20 +202,64 @@ def reattach(spark: SparkSession, table: str) -> None:
     if spark.catalog.tableExists(table):
         return
     for folder in reversed(_version_folders(spark, table).values()):
-        marker = folder / PUBLISHED_MARKER
-        if marker.exists() and (layout := marker.read_text()):
-            _create(spark, table, TableLayout(**json.loads(layout)), folder)
+        if _attach(spark, table, folder):
             return
 
 
 def superseded_folders(spark: SparkSession, table: str) -> list[str]:
     """The folders staged for a table before its current one. They can go once no reader is left."""
-    _require(spark, table)
+    require(spark, table)
     current = dict(table_details(spark, table))["Location"].rpartition("/")[2]
     folders = _version_folders(spark, table)
     return [str(folders[name]) for name in folders if current in folders and name < current]
 
 
+def _arrange(rows: DataFrame, table: str, layout: TableLayout) -> DataFrame:
+    own = [(name, kind) for name, kind in layout.columns if not source_of(name)]
+    if unmatched := {name.upper() for name in rows.columns} ^ {name.upper() for name, _ in own}:
+        raise ValueError(f"rows and table {table} differ in the columns {sorted(unmatched)}")
+    columns = [
+        derive(name) if source_of(name) else F.col(quoted(name)).cast(kind).alias(name)
+        for name, kind in layout.stored_columns()
+    ]
+    aligned, slots = rows.select(columns), task_slots(rows.sparkSession)
+    if layout.bucket_by and (layout.n_buckets >= slots or not layout.partition_by):
+        # One task writes all files of a bucket. Spark skips this shuffle if the rows lie so.
+        return aligned.repartition(layout.n_buckets, *layout.bucket_by)
+    if layout.bucket_by:
+        bucket = F.pmod(F.hash(*layout.bucket_by), F.lit(layout.n_buckets))
+        return aligned.repartition(slots, *layout.partition_by, bucket)
+    # Gathers a small partition into one file and splits a large one over many tasks.
+    return aligned.hint("rebalance", *layout.partition_by) if layout.partition_by else aligned
+
+
+def _insert(arranged: DataFrame, table: str) -> int:
+    written = Observation()
+    arranged.observe(written, F.count("*").alias("n_rows")).write.insertInto(table)
+    return written.get["n_rows"]
+
+
+def _version_name(table: str) -> str:
+    return f"{table}__{datetime.now(UTC):%Y%m%d%H%M%S%f}_{uuid.uuid4().hex[:8]}"
+
+
+def _mark_published(folder: StoragePath, layout: TableLayout) -> None:
+    (folder / PUBLISHED_MARKER).create_file(json.dumps(dataclasses.asdict(layout)))
+
+
+def _attach(spark: SparkSession, table: str, folder: StoragePath) -> bool:
+    """Register a folder as a table, if it has been published."""
+    marker = folder / PUBLISHED_MARKER
+    if not (marker.exists() and (recorded := marker.read_text())):
+        return False
+    facts = json.loads(recorded)
+    layout = TableLayout(*(facts[field.name] for field in dataclasses.fields(TableLayout)))
+    _create(spark, table, layout, folder)
+    if layout.partition_by:
+        spark.catalog.recoverPartitions(table)
+    return True
+
+
 def _home(spark: SparkSession, table: str) -> tuple[StoragePath, str]:
     """The folder of a table's database, and the table's name within that database."""
     database, _, short_name = table.rpartition(".")
@@ -223,11 +285,17 @@ def _create(spark: SparkSession, table: str, layout: TableLayout, folder: Storag
     spark.sql(statement, args=[str(folder)])
 
 
-def _unregister(spark: SparkSession, staging_table: str) -> None:
+def _unregister(spark: SparkSession, table: str) -> None:
     # A table with a location of its own is external: dropping it leaves its files alone.
-    spark.sql(f"DROP TABLE {sql_name(staging_table)}")
+    spark.sql(f"DROP TABLE {sql_name(table)}")
 
 
-def _require(spark: SparkSession, table: str) -> None:
-    if not spark.catalog.tableExists(table):
-        raise MissingTableError(f"table {table} does not exist")
+def _set_aside(spark: SparkSession, managed_table: str) -> None:
+    name = _version_name(f"{managed_table}_replaced")
+    _rename(spark, managed_table, name)
+    if TableLayout.of(spark, name).partition_by:
+        spark.sql(f"REPAIR TABLE {sql_name(name)} SYNC PARTITIONS")
+
+
+def _rename(spark: SparkSession, table: str, new_name: str) -> None:
+    spark.sql(f"ALTER TABLE {sql_name(table)} RENAME TO {sql_name(new_name)}")

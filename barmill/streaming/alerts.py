@@ -15,9 +15,11 @@ from barmill.runtime import send_with_tasks
 
 send_with_tasks(__name__)
 
+LATE_BARS = "late_bars"
 ALERT_SCHEMA = "ticker STRING, date DATE, trend STRING, close DOUBLE, ma_7 DOUBLE, ma_30 DOUBLE"
 # Inside the state function a date is a day number, which pandas handles far faster than an object.
 _CROSSING_SCHEMA = ALERT_SCHEMA.replace("DATE", "INT")
+_LATE = "Late"
 _STATE_SCHEMA = "last_day INT, closes ARRAY<DOUBLE>, is_bullish BOOLEAN"
 
 
@@ -25,8 +27,9 @@ def trend_alerts(bars: DataFrame) -> DataFrame:
     """The stream of days on which a ticker's trend differs from that of its previous row.
 
     A batch may hold its bars in any order. An alert cannot be taken back, so a bar that is no newer
-    than one of an earlier batch is ignored. A ticker's state is its last day, its trend and the
-    closes that its next frame reaches back to.
+    than one of an earlier batch raises none; each batch's progress counts such bars in the observed
+    metric ``LATE_BARS``. A ticker's state is its last day, its trend and the closes that its next
+    frame reaches back to.
     """
     return (
         bars.select("ticker", F.unix_date("date").alias("date"), "close")
@@ -34,6 +37,8 @@ def trend_alerts(bars: DataFrame) -> DataFrame:
         .applyInPandasWithState(
             _advance, _CROSSING_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
         )
+        .observe(LATE_BARS, F.count_if(F.col("trend") == _LATE).alias("n_bars"))
+        .where(F.col("trend") != _LATE)
         .withColumn("date", F.date_from_unix_date("date"))
     )
 
@@ -51,6 +56,9 @@ def _advance(
     bars = pd.concat(batches)
     days, places = np.unique(bars["date"], return_index=True)
     is_new = days > last_day
+    if not is_new.all():
+        late = {"ticker": key[0], "date": days[~is_new], "trend": _LATE}
+        yield pd.DataFrame(late).assign(close=np.nan, ma_7=np.nan, ma_30=np.nan)
     if not is_new.any():
         return
     days, arrived = days[is_new], bars["close"].to_numpy()[places[is_new]]

@@ -2,24 +2,30 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from barmill.runtime import session_settings
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
+_BATCH_NAME = "spark.barmill.streaming.batch"
 
 
-def for_each_batch(
-    stream: DataFrame, handle: Callable[[DataFrame], None], output_mode: str = "append"
-) -> DataStreamWriter:
+def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame], object]) -> DataStreamWriter:
     """Pass each micro-batch to ``handle``, which must give the same result if it sees one twice."""
     adaptive = stream.sparkSession.conf.get(_ADAPTIVE)
 
-    def handle_adaptively(batch: DataFrame, _batch_id: int) -> None:
-        # A stateful stream turns adaptive execution off in its own copy of the session. The batch
-        # is planned by now, and the queries on it need their skew handling back.
-        with session_settings(batch.sparkSession, {_ADAPTIVE: adaptive}):
+    def handle_adaptively(batch: DataFrame, batch_id: int) -> None:
+        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        # A stream may turn adaptive execution off in its own copy of the session. The batch is
+        # planned by now, and the queries on it need their skew handling back.
+        settings = {_ADAPTIVE: adaptive, _BATCH_NAME: f"{query_id}/{batch_id}"}
+        with session_settings(batch.sparkSession, settings):
             handle(batch)
 
-    return stream.writeStream.outputMode(output_mode).foreachBatch(handle_adaptively)
+    return stream.writeStream.foreachBatch(handle_adaptively)
+
+
+def batch_name(spark: SparkSession) -> str:
+    """The name of the batch that this session is handling. Only a repeat of it has the same."""
+    return spark.conf.get(_BATCH_NAME)

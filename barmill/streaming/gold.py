@@ -1,66 +1,30 @@
 """Keeping Gold current as clean bars arrive, in any order."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from barmill.operators.joins import broadcast_if_small
-from barmill.operators.metrics import REACH, affected_metrics
+from barmill.jobs.incremental import revised_metrics
 from barmill.runtime import cached, checkpoint
 from barmill.schemas import BAR_KEY, GOLD_SCHEMA
-from barmill.sources import warehouse
+from barmill.sources.live_tables import LiveTable
+from barmill.sources.partitions import month_of
 from barmill.streaming.batches import for_each_batch
-from barmill.streaming.tables import LiveTable, Partitioning
 
-# The frames of a ticker that trades daily reach back fewer months than this.
-USUAL_REACH_MONTHS = 2
-_INPUTS = (*BAR_KEY, "close", "volume")
-_BY_MONTH = Partitioning.by_month()
 
-
-def maintain_metrics(bars: DataFrame, gold_table: str) -> DataStreamWriter:
+def maintain_metrics(bars: DataFrame, gold_table: str, shards: int = 0) -> DataStreamWriter:
     """After each batch, the table holds the metrics of all bars seen so far.
 
     The table also keeps each bar's volume, so frames continue from it across batches and restarts.
-    A late bar revises the rows whose frames reach it, and only their months are rewritten.
+    A late bar revises the rows whose frames reach it, and only their months in its ticker's shard
+    are rewritten.
     """
-    gold = LiveTable(gold_table, f"{GOLD_SCHEMA}, volume BIGINT", BAR_KEY, _BY_MONTH)
-    gold.create(bars.sparkSession)
+    layout = {"period": month_of("date"), "shard_by": "ticker", "shards": shards}
+    schema = f"{GOLD_SCHEMA}, volume BIGINT"
+    gold = LiveTable.create(bars.sparkSession, gold_table, schema, **layout)
 
     def apply(batch: DataFrame) -> None:
         with cached(batch):
-            held = _bars_within_reach(batch, gold_table).withColumn("touched", F.lit(False))
-            series = (
-                held.unionByName(batch.withColumn("touched", F.lit(True)))
-                .repartition("ticker")
-                .groupBy(*BAR_KEY)
-                .agg(
-                    F.max_by("close", "touched").alias("close"),
-                    F.max_by("volume", "touched").alias("volume"),
-                    F.max("touched").alias("touched"),
-                )
-            )
-            revised = checkpoint(affected_metrics(series))
-        gold.upsert(revised)
-
-    return for_each_batch(bars.select(*_INPUTS), apply)
-
-
-def _bars_within_reach(batch: DataFrame, gold_table: str) -> DataFrame:
-    """The stored bars that the batch's tickers need for their frames.
-
-    Months long before the batch count only for tickers with too few bars in the months since.
-    """
-    bounds = batch.agg(F.min("date").alias("start")).select(
-        "start", F.add_months("start", -USUAL_REACH_MONTHS).alias("date")
-    )
-    start, first_month = bounds.select("start", _BY_MONTH.value()).first()
-    stored = warehouse.read(batch.sparkSession, gold_table)
-    is_near = F.col(_BY_MONTH.column) >= F.lit(first_month)
+            revised = checkpoint(revised_metrics(batch, gold_table))
+        gold.upsert(revised, BAR_KEY)
 
-    tickers = broadcast_if_small(batch.select("ticker").distinct())
-    near = stored.where(is_near).join(tickers, "ticker", "left_semi")
-    covered = near.where(F.col("date") < F.lit(start)).groupBy("ticker").count()
-    sparse = tickers.join(covered.where(F.col("count") >= REACH), "ticker", "left_anti")
-    far = stored.where(~is_near).join(broadcast_if_small(sparse), "ticker", "left_semi")
-    return near.union(far).select(*_INPUTS)
+    return for_each_batch(bars.select(*BAR_KEY, "close", "volume"), apply)

@@ -1,10 +1,13 @@
 """Counts per time window, with exact numbers of distinct keys, for ingestion and for requests.
 
-A streaming aggregate cannot count distinct values exactly. Each job therefore keeps a detail table
-with one row per window and key, and recounts the weeks of it that a batch has touched.
+A streaming aggregate cannot count distinct values exactly. Each job therefore notes in a detail
+table which batch first brought each key of a window. That table is only appended to, and is the
+job's only state. A batch looks up its own keys there, and adds what is new to its windows' counts.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -12,85 +15,95 @@ from barmill.functions import rules
 from barmill.functions.snapshots import is_snapshot
 from barmill.functions.times import period_start
 from barmill.insights.prompts import TOKEN_CAPS, token_cap
-from barmill.insights.requests import delivered_once
 from barmill.operators.cleaning import cast_columns
-from barmill.runtime import cached
-from barmill.streaming.batches import for_each_batch
-from barmill.streaming.tables import LiveTable, Partitioning
+from barmill.runtime import cached, checkpoint
+from barmill.sources.live_tables import LiveTable, without_keys
+from barmill.sources.partitions import week_of
+from barmill.streaming.batches import batch_name, for_each_batch
 
 INGEST_WINDOW_SECONDS = 5 * 60
 DEMAND_WINDOW_SECONDS = 60 * 60
-_BY_WEEK = Partitioning.by_week("window_start")
+_WEEK = week_of("window_start")
 
 
-def monitor_ingestion(lines: DataFrame, windows_table: str, detail_table: str) -> DataStreamWriter:
+def monitor_ingestion(
+    lines: DataFrame, windows_table: str, detail_table: str, shards: int = 0
+) -> DataStreamWriter:
     """Count lines, distinct tickers and bad lines per five minutes of fetch time."""
     spark = lines.sparkSession
-    detail = LiveTable(
-        detail_table,
-        "window_start TIMESTAMP, ticker STRING, n_lines BIGINT, n_bad BIGINT",
-        ("window_start", "ticker"),
-        _BY_WEEK,
-    ).create(spark)
-    windows = LiveTable(
-        windows_table,
-        "window_start TIMESTAMP, n_lines BIGINT, n_tickers BIGINT, n_bad BIGINT, bad_share DOUBLE",
-        ("window_start",),
-        _BY_WEEK,
-    ).create(spark)
-
-    def recount(changed: DataFrame) -> None:
-        with cached(changed):
-            weeks = detail.upsert(changed)
-        totals = detail.read(changed.sparkSession, weeks).groupBy("window_start").agg(
-            F.sum("n_lines").alias("n_lines"),
-            F.count("ticker").alias("n_tickers"),
-            F.sum("n_bad").alias("n_bad"),
-            (F.sum("n_bad") / F.sum("n_lines")).alias("bad_share"),
+    detail = _create(spark, detail_table, "ticker STRING", shard_by="ticker", shards=shards)
+    counts = "n_lines BIGINT, n_tickers BIGINT, n_bad BIGINT, bad_share DOUBLE"
+    windows = _create(spark, windows_table, counts)
+
+    def count(batch: DataFrame) -> None:
+        per_ticker = batch.groupBy("window_start", "ticker").agg(
+            F.count("*").alias("n_lines"), F.count_if("is_bad").alias("n_bad")
         )
-        windows.overwrite(weeks, totals)
+        with cached(per_ticker):
+            new = _first_seen(per_ticker.select("window_start", "ticker").dropna(), detail)
+            amounts = per_ticker.unionByName(new.withColumn("n_tickers", F.lit(1)), True)
+            bad_share = F.col("n_bad") / F.col("n_lines")
+            _add_once(amounts.drop("ticker"), windows, ["window_start"], bad_share=bad_share)
 
-    is_bad = F.isnotnull("fault") | ~rules.is_valid_bar()
-    running_counts = (
-        cast_columns(lines.where(is_snapshot()))
-        .where(F.isnotnull("ingested_at"))
-        .groupBy(period_start("ingested_at", INGEST_WINDOW_SECONDS).alias("window_start"), "ticker")
-        .agg(F.count("*").alias("n_lines"), F.count_if(is_bad).alias("n_bad"))
-    )
-    return for_each_batch(running_counts, recount, output_mode="update")
+    is_bad = (F.isnotnull("fault") | ~rules.is_valid_bar()).alias("is_bad")
+    window_start = period_start("ingested_at", INGEST_WINDOW_SECONDS).alias("window_start")
+    timed = cast_columns(lines.where(is_snapshot())).where(F.isnotnull("ingested_at"))
+    return for_each_batch(timed.select(window_start, "ticker", is_bad), count)
 
 
-def monitor_demand(requests: DataFrame, windows_table: str, detail_table: str) -> DataStreamWriter:
+def monitor_demand(
+    requests: DataFrame, windows_table: str, detail_table: str, shards: int = 0
+) -> DataStreamWriter:
     """Count distinct requests, their watchlists and their token budget per hour and kind.
 
-    A redelivered request replaces its own row in the detail table, however late it comes.
+    A redelivered request counts once, however late it comes.
     """
     spark = requests.sparkSession
-    detail = LiveTable(
-        detail_table,
-        "request_id BIGINT, window_start TIMESTAMP, kind STRING, watchlist_id BIGINT",
-        ("window_start", "request_id"),
-        _BY_WEEK,
-    ).create(spark)
-    windows = LiveTable(
-        windows_table,
-        "window_start TIMESTAMP, kind STRING, n_requests BIGINT, n_watchlists BIGINT, "
-        "token_budget BIGINT",
-        ("window_start", "kind"),
-        _BY_WEEK,
-    ).create(spark)
-
-    def recount(batch: DataFrame) -> None:
-        with cached(delivered_once(batch)) as arrived:
-            weeks = detail.upsert(arrived)
-        totals = detail.read(batch.sparkSession, weeks).groupBy("window_start", "kind").agg(
-            F.count("*").alias("n_requests"),
-            F.count_distinct("watchlist_id").alias("n_watchlists"),
-            (F.count("*") * token_cap(F.col("kind"))).alias("token_budget"),
-        )
-        windows.overwrite(weeks, totals)
+    keys = "kind STRING, counted STRING, id BIGINT"
+    detail = _create(spark, detail_table, keys, shard_by="id", shards=shards)
+    counts = "kind STRING, n_requests BIGINT, n_watchlists BIGINT, token_budget BIGINT"
+    windows, window_key = _create(spark, windows_table, counts), ["window_start", "kind"]
+
+    def count(batch: DataFrame) -> None:
+        ids = batch.unpivot(window_key, ["request_id", "watchlist_id"], "counted", "id")
+        with cached(ids.dropna().distinct()) as arrived:
+            amounts = _first_seen(arrived, detail).select(
+                *window_key,
+                (F.col("counted") == "request_id").cast("int").alias("n_requests"),
+                (F.col("counted") == "watchlist_id").cast("int").alias("n_watchlists"),
+            )
+        token_budget = F.col("n_requests") * token_cap(F.col("kind"))
+        _add_once(amounts, windows, window_key, token_budget=token_budget)
 
     countable = requests.where(F.isnotnull("requested_at") & F.col("kind").isin(*TOKEN_CAPS))
     window_start = period_start("requested_at", DEMAND_WINDOW_SECONDS).alias("window_start")
     placed = countable.select("request_id", window_start, "kind", "watchlist_id")
-    return for_each_batch(placed, recount)
+    return for_each_batch(placed, count)
+
+
+def _create(spark: SparkSession, table: str, columns: str, **sharding) -> LiveTable:
+    schema = f"window_start TIMESTAMP, {columns}, batch STRING"
+    return LiveTable.create(spark, table, schema, period=_WEEK, **sharding)
+
+
+def _first_seen(keys: DataFrame, detail: LiveTable) -> DataFrame:
+    """Those of a batch's distinct keys that no earlier batch had, also if this one is a repeat."""
+    batch = F.lit(batch_name(keys.sparkSession))
+    partitions = detail.append_unseen(keys.withColumn("batch", batch), keys.columns)
+    return detail.read(keys.sparkSession, partitions).where(F.col("batch") == batch).drop("batch")
+
+
+def _add_once(
+    amounts: DataFrame, windows: LiveTable, keys: Sequence[str], **derived: Column
+) -> None:
+    """Add amounts to the counts of their windows, unless this batch has been added to them."""
+    spark = amounts.sparkSession
+    batch = F.lit(batch_name(spark))
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in amounts.drop(*keys).columns]
+    added = checkpoint(amounts.groupBy(*keys).agg(*sums, batch.alias("batch")))
+    weeks = windows.partitions_of(added)
+    held = windows.read(spark, weeks)
+    pending = without_keys(added, held.where(F.col("batch") == batch), keys)
+    last_batch = F.max_by("batch", F.col("batch") == batch).alias("batch")
+    totals = held.drop(*derived).unionByName(pending).groupBy(*keys).agg(*sums, last_batch)
+    windows.overwrite(weeks, totals.withColumns(derived))

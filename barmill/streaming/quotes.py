@@ -10,8 +10,8 @@ from barmill.operators import cleaning
 from barmill.operators.history import ARCHIVE_ORDER
 from barmill.operators.metrics import newest_first
 from barmill.runtime import cached
+from barmill.sources.live_tables import LiveTable
 from barmill.streaming.batches import for_each_batch
-from barmill.streaming.tables import SHARDS, LiveTable, Partitioning
 
 BOARD_COLUMNS = (
     "ticker",
@@ -31,15 +31,14 @@ _BOARD_SCHEMA = (
 )
 
 
-def maintain_board(lines: DataFrame, board_table: str, shards: int = SHARDS) -> DataStreamWriter:
+def maintain_board(lines: DataFrame, board_table: str, shards: int = 0) -> DataStreamWriter:
     """Publish, after each batch, the tickers whose two newest days it changed.
 
     A row keeps the two source ``lines`` that it shows. No other line can return to the board, so
     that is all the state a ticker needs.
     """
-    by_ticker = Partitioning.by_shard("ticker", shards)
-    board = LiveTable(board_table, _BOARD_SCHEMA, ["ticker"], by_ticker)
-    board.create(lines.sparkSession)
+    spark = lines.sparkSession
+    board = LiveTable.create(spark, board_table, _BOARD_SCHEMA, shard_by="ticker", shards=shards)
 
     def publish(batch: DataFrame) -> None:
         with cached(_two_newest_days(_contenders(batch))) as arrived:

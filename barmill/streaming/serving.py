@@ -1,32 +1,77 @@
 """Serving insight requests from a queue."""
 
+import logging
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from barmill.insights.inference import Model
+from barmill.insights.inference import Model, with_responses_or_errors
 from barmill.insights.requests import delivered_once
-from barmill.insights.routing import serve_requests
-from barmill.runtime import checkpoint
+from barmill.insights.routing import route_requests
+from barmill.runtime import cached, checkpoint
+from barmill.schemas import INPUT_SCHEMAS
 from barmill.sources import warehouse
+from barmill.sources.live_tables import LiveTable
+from barmill.sources.partitions import week_of
 from barmill.streaming.batches import for_each_batch
 
+log = logging.getLogger(__name__)
+
+RESULT_COLUMNS = ("request_id", "kind", "status", "n_items", "max_tokens", "prompt", "response")
 _RESULT_SCHEMA = (
     "request_id BIGINT, kind STRING, status STRING, n_items BIGINT, max_tokens INT, "
-    "prompt STRING, response STRING, error STRING"
+    "prompt STRING, response STRING, requested_at TIMESTAMP"
 )
+_RETRY_SCHEMA = f"{INPUT_SCHEMAS['insight_requests']}, error STRING"
+
+
+def retry_table(results_table: str) -> str:
+    """The table of the requests whose last model call failed, each with its ``error``."""
+    return f"{results_table}_retries"
 
 
 def serve_insights(
-    requests: DataFrame, briefings: DataFrame, results_table: str, model: Model = Model()
+    requests: DataFrame,
+    briefings: DataFrame,
+    results_table: str,
+    model: Model = Model(),
+    shards: int = 0,
 ) -> DataStreamWriter:
     """Save one result per request. A request that has a result is never sent to the model again.
 
-    ``briefings`` is read by every batch, so pass it as a stored or checkpointed table.
+    A request whose call fails waits in the :func:`retry_table`, and is sent again with each later
+    batch. ``briefings`` is read by every batch, so pass it as a stored or checkpointed table.
     """
-    warehouse.create_if_absent(requests.sparkSession, results_table, _RESULT_SCHEMA)
+    spark, week = requests.sparkSession, week_of("requested_at")
+    sharding = {"shard_by": "request_id", "shards": shards}
+    LiveTable.create(spark, results_table, _RESULT_SCHEMA, period=week, **sharding)
+    LiveTable.create(spark, retry_table(results_table), _RETRY_SCHEMA, period=week)
+    return for_each_batch(requests, lambda batch: _serve(batch, briefings, results_table, model))
+
+
+def retry_failed(briefings: DataFrame, results_table: str, model: Model = Model()) -> int:
+    """Send the waiting requests again while no stream runs. Returns how many still fail."""
+    waiting = warehouse.read(briefings.sparkSession, retry_table(results_table)).drop("error")
+    return 0 if waiting.isEmpty() else _serve(waiting.limit(0), briefings, results_table, model)
+
 
-    def serve(batch: DataFrame) -> None:
-        new = checkpoint(warehouse.unseen(delivered_once(batch), results_table, ["request_id"]))
-        warehouse.append(serve_requests(new, briefings, model), results_table)
+def _serve(arrived: DataFrame, briefings: DataFrame, results_table: str, model: Model) -> int:
+    spark = arrived.sparkSession
+    results = LiveTable.of(spark, results_table)
+    retries = LiveTable.of(spark, retry_table(results_table))
+    waiting = warehouse.read(spark, retries.name).drop("error")
+    with cached(delivered_once(arrived.unionByName(waiting))) as due:
+        # Copies of a request have the same time, so its result can only be in its own partition.
+        saved = results.read(spark, results.partitions_of(due))
+        new = checkpoint(due.join(saved, "request_id", "left_anti"))
+    served = checkpoint(with_responses_or_errors(route_requests(new, briefings), model))
 
-    return for_each_batch(requests, serve)
+    # Results go first: a request that is left waiting by a stop right here is then found saved.
+    done = served.where(F.isnull("error")).select(*RESULT_COLUMNS, "requested_at")
+    warehouse.append(done, results_table)
+    failed = served.where(F.isnotnull("error")).select(*waiting.columns, "error")
+    retries.overwrite(retries.partitions_of(failed.drop("error").union(waiting)), failed)
+    if n_failed := failed.count():
+        log.warning("%d requests wait in %s for another model call", n_failed, retries.name)
+    return n_failed

@@ -12,16 +12,18 @@ from barmill.operators.history import ARCHIVE_ORDER
 from barmill.operators.joins import broadcast_if_small
 from barmill.runtime import cached
 from barmill.schemas import BAR_KEY, SILVER_COLUMNS, SILVER_SCHEMA
-from barmill.sources import warehouse
+from barmill.sources.live_tables import LiveTable
+from barmill.sources.partitions import month_of
 from barmill.sources.stored_files import FILE_KEY
 from barmill.streaming.batches import for_each_batch
-from barmill.streaming.tables import SHARDS, LiveTable, Partitioning
 
 _SOURCE_LINE = "blob_name STRING, line_id BIGINT"
 _SOURCE_FILE = "container STRING, blob_name STRING"
 
 
-def upsert_lines(lines: DataFrame, silver_table: str, withdrawn_table: str) -> DataStreamWriter:
+def upsert_lines(
+    lines: DataFrame, silver_table: str, withdrawn_table: str, shards: int = 0
+) -> DataStreamWriter:
     """Keep each ticker and day's latest line of any snapshot, and delete the day if it is invalid.
 
     Each Silver row records its source line, and ``withdrawn_table`` records the invalid ones, so
@@ -29,30 +31,28 @@ def upsert_lines(lines: DataFrame, silver_table: str, withdrawn_table: str) -> D
     thus the only state.
     """
     spark = lines.sparkSession
-    by_month = Partitioning.by_month()
-    silver = LiveTable(silver_table, f"{SILVER_SCHEMA}, {_SOURCE_LINE}", BAR_KEY, by_month)
-    silver.create(spark)
-    warehouse.create_if_absent(spark, withdrawn_table, f"ticker STRING, date DATE, {_SOURCE_LINE}")
+    layout = {"period": month_of("date"), "shard_by": "ticker", "shards": shards}
+    silver = LiveTable.create(spark, silver_table, f"{SILVER_SCHEMA}, {_SOURCE_LINE}", **layout)
+    days = f"ticker STRING, date DATE, {_SOURCE_LINE}"
+    withdrawn = LiveTable.create(spark, withdrawn_table, days, **layout)
 
     def apply(batch: DataFrame) -> None:
-        with cached(batch):
-            months = silver.partitions_of(batch)
-            invalid = batch.where(~rules.is_valid_bar()).select(*BAR_KEY, *ARCHIVE_ORDER)
-            warehouse.append_unseen(_latest(invalid), withdrawn_table, ARCHIVE_ORDER)
-
-            held = silver.read(batch.sparkSession, months)
-            withdrawn = warehouse.read(batch.sparkSession, withdrawn_table)
-            rivals = batch.unionByName(held).unionByName(
-                withdrawn.where(by_month.value().isin(months)), allowMissingColumns=True
-            )
-            silver.overwrite(months, cleaning.to_silver(_latest(rivals), ARCHIVE_ORDER))
+        with cached(_latest(batch)) as arrived:
+            invalid = arrived.where(~rules.is_valid_bar()).select(*BAR_KEY, *ARCHIVE_ORDER)
+            withdrawn.append_unseen(invalid, ARCHIVE_ORDER)
+
+            touched = silver.partitions_of(arrived)
+            held = silver.read(batch.sparkSession, touched)
+            vetoes = withdrawn.read(batch.sparkSession, withdrawn.partitions_of(arrived))
+            rivals = arrived.unionByName(held).unionByName(vetoes, allowMissingColumns=True)
+            silver.overwrite(touched, cleaning.to_silver(_latest(rivals), ARCHIVE_ORDER))
 
     typed = cleaning.keyed_lines(lines.where(is_snapshot()))
     return for_each_batch(typed.select(*SILVER_COLUMNS, *ARCHIVE_ORDER), apply)
 
 
 def refresh_from_files(
-    files: DataFrame, silver_table: str, verdicts_table: str, shards: int = SHARDS
+    files: DataFrame, silver_table: str, verdicts_table: str, shards: int = 0
 ) -> DataStreamWriter:
     """Keep each container's Silver rows at its newest loadable snapshot.
 
@@ -60,18 +60,14 @@ def refresh_from_files(
     rejected. A rejected or outdated file changes no Silver row.
     """
     spark = files.sparkSession
-    silver = LiveTable(
-        silver_table,
-        f"{_SOURCE_FILE}, {SILVER_SCHEMA}",
-        ("container", *BAR_KEY),
-        Partitioning.by_shard("container", shards),
-    ).create(spark)
-    warehouse.create_if_absent(spark, verdicts_table, f"{_SOURCE_FILE}, reason STRING")
+    layout = {"shard_by": "container", "shards": shards}
+    silver = LiveTable.create(spark, silver_table, f"{_SOURCE_FILE}, {SILVER_SCHEMA}", **layout)
+    verdicts = LiveTable.create(spark, verdicts_table, f"{_SOURCE_FILE}, reason STRING", **layout)
 
     def apply(batch: DataFrame) -> None:
         screened = screen_files(batch)
-        warehouse.append_unseen(screened.verdicts, verdicts_table, FILE_KEY)
-        loadable = warehouse.read(batch.sparkSession, verdicts_table).where(F.isnull("reason"))
+        own_shards = verdicts.append_unseen(screened.verdicts, FILE_KEY)
+        loadable = verdicts.read(batch.sparkSession, own_shards).where(F.isnull("reason"))
         newest = loadable.groupBy("container").agg(F.max("blob_name").alias("blob_name"))
         winners = broadcast_if_small(newest.join(screened.verdicts, list(FILE_KEY), "left_semi"))
         if touched := silver.partitions_of(winners):

@@ -1,6 +1,8 @@
 """Comparing results as unordered collections of rows, and looking at their plans."""
 
 import io
+import re
+from collections.abc import Iterable
 from contextlib import redirect_stdout
 from importlib import import_module
 
@@ -38,6 +40,11 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     pd.testing.assert_frame_equal(_sorted(actual), _sorted(expected), rtol=1e-10, atol=1e-10)
 
 
+def partitions_in(files: Iterable[str]) -> set[str]:
+    """The partitions that some files of a table lie in, as the values in their paths."""
+    return {"/".join(re.findall(r"=(-?\d+)/", file)) for file in files}
+
+
 def plan_of(rows: DataFrame, mode: str = "simple") -> str:
     with redirect_stdout(io.StringIO()) as printed:
         rows.explain(mode)

@@ -32,6 +32,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds the sample tables, one subfolder per scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -57,6 +59,7 @@ def bare_dir(spark, tmp_path_factory):
         blob_files=[stored_file("shop", SNAPSHOT, "")],
         stored_prices=[],
         insight_requests=[],
+        model_replies=[],
     )
 
 

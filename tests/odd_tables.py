@@ -66,6 +66,7 @@ def write_tables(folder: Path, seed: int = 11, **replacements: list[dict]) -> st
         "blob_files": _blob_files(),
         "stored_prices": _stored_prices(random),
         "insight_requests": _insight_requests(random),
+        "model_replies": _model_replies(random),
     }
     for name, rows in (tables | replacements).items():
         shuffled = [rows[index] for index in random.permutation(len(rows))]
@@ -251,3 +252,16 @@ def _insight_requests(random: np.random.Generator) -> list[dict]:
         for request_id in range(250)
     ]
     return rows + rows[::3] + rows[:1] * 40
+
+
+def _model_replies(random: np.random.Generator) -> list[dict]:
+    responses = [None, "", "AAA: $1,204.50, -0.31% 📈 and C-B-5%", "$ % -", f"${'9' * 400}.5"]
+    rows = [
+        {
+            "reply_id": reply_id,
+            "request_id": _pick(random, [None, 999, *range(20)]),
+            "response": _pick(random, responses),
+        }
+        for reply_id in range(60)
+    ]
+    return rows + rows[::4]

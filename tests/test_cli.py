@@ -1,4 +1,5 @@
 import re
+from datetime import date
 
 import pytest
 
@@ -52,6 +53,19 @@ def test_from_fetching_to_loading(spark, barmill, odd_dir, tmp_path, database, l
     assert len(set(values(warehouse.read(spark, f"{database}.archive"), "blob_name"))) == 2
 
 
+def test_periods_prefixes_and_updates(spark, barmill, odd_dir, tmp_path, layers, tables):
+    fetch = ["--landing", tmp_path / "shop", "--data", odd_dir, "--tickers", "AAA", "--run-time"]
+    whole_history = ["--period", "max", "--prefix", "raw/max"]
+    assert "raw/max/2025-06-20" in barmill("run", *fetch, "2025-06-20", *whole_history, *tables)
+    barmill("update", *fetch, "2025-06-30", *tables)
+    assert max(values(warehouse.read(spark, layers.gold), "date")) > date(2025, 6, 20)
+
+    (tmp_path / "idle").mkdir()
+    (tmp_path / "idle" / "notes.txt").write_text("nothing landed")
+    printed = barmill("extract", tmp_path)
+    assert "raw/max/2025-06-20" in printed and "no snapshot in idle" in printed
+
+
 def test_a_file_with_bare_days_needs_lenient_times(spark, tmp_path, layers, tables):
     (tmp_path / "raw").mkdir()
     (tmp_path / "raw" / "1.csv").write_text(csv_file("2025-01-06,1,2,1,1,5,0,0,AAA,2025-01-07"))
@@ -79,6 +93,7 @@ def test_asking_the_stand_in(barmill, gold):
     summary = barmill("ask", "AAA", *gold)
     answer = barmill("ask", "AAA", *gold, "--question", "Up?")
     assert re.fullmatch(f"({digest}\n){{2}}", summary + answer) and summary != answer
+    assert re.fullmatch(f"{digest}\n", barmill("ask", *gold))
     dives = barmill("ask", "AAA,ZZZ", *gold, "--deep-dive")
     assert re.fullmatch(f"AAA: {digest}\nZZZ: No data found for ticker ZZZ.\n", dives)
 

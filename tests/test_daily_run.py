@@ -1,5 +1,5 @@
 from dataclasses import replace
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pandas as pd
 import pytest
@@ -10,11 +10,14 @@ from barmill.jobs.daily import StepFailed, run_daily
 from barmill.jobs.ingest import NothingFetchedError, land_snapshot
 from barmill.jobs.progress import Milestone, Stopped, stop_at
 from barmill.jobs.rebuild import load_prices
+from barmill.jobs.top_up import top_up
+from barmill.operators.metrics import to_gold
 from barmill.sources import warehouse
 from barmill.sources.landing import LandingFolder
 from barmill.sources.quotes import FeedSource, ProviderSource
 from barmill.sources.watchlists import single_watchlist
-from tests.builders import RUN_TIME, csv_file, csv_line, quote, series, table, values
+from tests.builders import RUN_TIME, csv_file, csv_line, day, quote, series, table, values
+from tests.compare import assert_same_rows
 
 NAME = snapshot_name(RUN_TIME)
 
@@ -155,3 +158,54 @@ def test_a_failing_step_is_named_and_ends_the_run(
         run_daily(single_watchlist(spark, "AAA"), source, RUN_TIME, landing, stocked)
     assert failure.value.step == step
     assert held(spark, stocked) == [[("OLD", 1.0)]] * 2
+
+
+def test_a_period_replaces_every_lookback_under_its_own_prefix(spark, landing):
+    # The last day of 2024 is 181 days before the run.
+    quotes = [quote(ago, "A", days_ago=ago, close=ago) for ago in (9000, 181, 180)]
+    feed = FeedSource(table(spark, "quote_feed", quotes), table(spark, "feed_outages", []))
+    watchlist = single_watchlist(spark, "A", lookback="unreadable")
+    for period, closes in (("ytd", [180]), ("max", [180, 181, 9000])):
+        own = landing.under(f"raw_{period}")
+        land_snapshot(watchlist, feed, RUN_TIME, own, period=period)
+        assert own.snapshot_names() == [f"raw_{period}/2025-06-30_21-30-00.csv"]
+        assert values(own.read(own.newest_name()), "close") == closes
+    assert landing.snapshot_names() == []
+    with pytest.raises(ValueError, match="no period"):
+        land_snapshot(watchlist, feed, RUN_TIME, landing, period="1 year")
+
+
+def test_a_top_up_fetches_whole_histories_only_where_it_must(spark, landing, layers, tmp_path):
+    delivered = {"SAME": [1, 2, 3], "SPLIT": [None, 5, 6], "NEW": [7, 8, 9], "UNWATCHED": [1, 1, 1]}
+    stored = {"SAME": [9, 2], "SPLIT": [8, 10], "DOWN": [4], "UNWATCHED": [4], "EMPTY": [4]}
+    rows = [row for ticker, closes in stored.items() for row in series(ticker, closes, step=30)]
+    load_prices(table(spark, "stored_prices", rows + series("SPLIT", [6], start=-90)), layers)
+    days = [day(0), day(30), day(60)]
+
+    class Client:
+        def history(self, ticker, start, end):
+            (tmp_path / f"call {ticker} {start}").touch()
+            if ticker == "DOWN":
+                raise TimeoutError("no answer")
+            bars = [(on, close) for on, close in zip(days, delivered.get(ticker, [])) if on > start]
+            closes = pd.DataFrame(bars, columns=["Date", "Close"])
+            return closes.assign(Open=1, High=1, Low=1, Volume=1)
+
+    watchlist = single_watchlist(spark, "SAME,SPLIT,NEW,DOWN,EMPTY,SAME", lookback="1d")
+    setup = (watchlist, ProviderSource(Client, 2), RUN_TIME, landing, layers)
+    with pytest.raises(Stopped):
+        top_up(*setup, on_progress=stop_at(Milestone.GOLD_PUBLISHED))
+    result = top_up(*setup)
+    actions = [("NEW", "new"), ("SAME", "appended"), ("SPLIT", "reloaded")]
+    assert values(result.actions, "ticker", "action") == actions
+    assert values(result.skipped, "ticker", "error") == [("DOWN", "TimeoutError: no answer")]
+    whole = {call.name.split()[1] for call in tmp_path.glob(f"call * {date.min}")}
+    assert whole == {"SPLIT", "NEW", "EMPTY"} and landing.snapshot_names() == []
+
+    silver = warehouse.read(spark, layers.silver)
+    closes = silver.toPandas().sort_values("date").groupby("ticker")["close"].agg(list).to_dict()
+    assert closes == stored | {"SAME": [9, 2, 3], "SPLIT": [5, 6], "NEW": [7, 8, 9]}
+    expected = silver.toArrow(), to_gold(silver).toArrow()
+    top_up(*setup)
+    for name, rows in zip((layers.silver, layers.gold), expected):
+        assert_same_rows(warehouse.read(spark, name), rows)

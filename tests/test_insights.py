@@ -2,10 +2,11 @@
 
 import io
 import json
+import threading
 import urllib.request
+from functools import partial
 
 import pytest
-from pyspark.errors import PythonException
 
 from barmill.insights import contexts, services
 from barmill.insights.clients import HttpChatClient
@@ -14,11 +15,10 @@ from barmill.insights.inference import (
     URL_SETTING,
     Model,
     choose_model,
-    with_responses,
     with_responses_or_errors,
 )
 from barmill.insights.narratives import NOTHING_TO_REPORT, write_narratives
-from barmill.jobs.batch_inference import run_batch
+from barmill.jobs.batch_inference import FailedCallsError, run_batch, with_saved_responses
 from barmill.jobs.progress import Milestone, Stopped, stop_at
 from barmill.operators.metrics import to_gold
 from barmill.operators.reports import peak_summary
@@ -78,11 +78,11 @@ def test_history_columns_fit_their_widest_value(gold):
 def test_the_client_gets_model_name_system_message_and_cap(spark):
     settings = {"name": "small", "system_message": "Be brief."}
     model, _ = scripted_model(spark, lambda *call: repr(call), **settings)
-    replies = with_responses(prompts_of(spark, ["Why?", None]), model)
+    replies = with_responses_or_errors(prompts_of(spark, ["Why?", None]), model)
     assert values(replies, "response") == [None, "('small', 'Be brief.', 'Why?', 512)"]
 
 
-def test_a_failed_call_fails_the_job_or_only_its_row(spark):
+def test_a_failed_call_is_tried_again_and_fails_only_its_row(spark):
     model, calls = scripted_model(
         spark, lambda _, __, prompt, ___: str(int(prompt)), attempts=3, first_pause_seconds=0
     )
@@ -90,8 +90,39 @@ def test_a_failed_call_fails_the_job_or_only_its_row(spark):
     outcomes = [(row.response, bool(row.error)) for row in sorted(replies)]
     assert outcomes == [("1", False), (None, True)]
     assert calls.value == 1 + 3
-    with pytest.raises(PythonException, match="invalid literal"):
-        with_responses(prompts_of(spark, ["x"]), model).collect()
+
+
+@pytest.mark.parametrize("prompts_per_wave", [2, 100])
+def test_after_a_failure_only_unanswered_prompts_are_sent(spark, database, prompts_per_wave):
+    def ask(reply):
+        model, calls = scripted_model(spark, reply, replies_table=f"{database}.replies")
+        job = partial(with_saved_responses, prompts, model, prompts_per_wave=prompts_per_wave)
+        return job, calls
+
+    prompts = prompts_of(spark, ["1", "1", "2", "x"])
+    failing, first_calls = ask(lambda *call: str(int(call[2])))
+    with pytest.raises(FailedCallsError, match="1 calls failed.*invalid literal"):
+        failing()
+    spark.sql(f"DROP TABLE {database}.replies")
+    recovered, later_calls = ask(lambda *call: "late")
+    answered = recovered()
+    for _ in range(2):
+        assert [row.response for row in sorted(answered.collect())] == ["1", "1", "2", "late"]
+    assert (first_calls.value, later_calls.value) == (3, 1)
+
+
+def test_a_task_keeps_several_calls_in_flight(spark):
+    class Client:
+        def __init__(self):
+            self.meeting = threading.Barrier(3, timeout=20)
+
+        def chat(self, _name, _system, prompt, _cap):
+            self.meeting.wait()
+            return prompt
+
+    model = Model(Client, parallelism=1, calls_per_task=3)
+    replies = with_responses_or_errors(prompts_of(spark, "abcdef"), model)
+    assert values(replies, "prompt", "response") == list(zip("abcdef", "abcdef"))
 
 
 def test_deep_dives_cost_one_call_per_ticker_with_data(spark, gold):
@@ -123,33 +154,42 @@ def test_a_stopped_batch_resumes_without_resending(spark, database):
     ]
 
 
-def test_a_reply_that_misquotes_a_figure_is_replaced(spark, gold):
-    faithful = "1. A closed at $110.00; volatility is about 14.1%."
-    replies = [faithful, "A gained 42.5% to $110.00.", " "]
+def test_only_faithful_replies_become_narratives(spark):
+    gold = to_gold(table(spark, "stored_prices", series("A", [100, 90, 81]) + series("B", [50])))
+    faithful = "1. A peaked at $100.00 and averages -10.0% over 30 days; B stands at 50.00."
+    misquoted = {
+        "A gained +10.000% a day": "+10.000%",
+        "A closed at $9999, up 450%": "$9999 450%",
+        "B closed at $100.00": "$100.00",
+        "A closed at 42.5": "42.5",
+        " \n": None,
+    }
     requests = [
-        *({"kind": "question", "watchlist_id": 1, "question": reply} for reply in replies),
+        *({"kind": "question", "question": reply} for reply in [faithful, *misquoted]),
+        {"kind": "summary"},
         {"kind": "deep_dive", "ticker": "UNKNOWN"},
         {"kind": "chart"},
     ]
-    numbered = [{"request_id": number, **request} for number, request in enumerate(requests)]
-    echo, _ = scripted_model(spark, lambda _, __, prompt, ___: prompt.splitlines()[-1])
-    narratives = write_narratives(
-        table(spark, "insight_requests", numbered),
-        single_watchlist(spark, "A,B"),
-        peak_summary(gold),
-        gold,
-        echo,
-    )
+    numbered = [{"request_id": n, "watchlist_id": 1, **row} for n, row in enumerate(requests)]
+    setup = (table(spark, "insight_requests", numbered), single_watchlist(spark, "A,B"))
+    echo, _ = scripted_model(spark, lambda *call: call[2].partition("asks:\n")[2] or "B fell 3%")
     digest = (
-        "Bullish signals: 0 of 2. Best mean daily return: A at 0.000%; worst: A at 0.000%. "
-        "Risk: the highest volatility is that of A at 14.142%."
+        "Bullish signals: 0 of 2. Best mean daily return: A at -10.000%; worst: A at -10.000%. "
+        "Risk: the highest volatility is that of A at 0.000%."
     )
-    assert values(narratives, "request_id", "author", "narrative", "unsupported") == [
-        (0, "model", replies[0], ""),
-        (1, "digest", digest, "42.5"),
-        (2, "digest", digest, ""),
-        (3, "digest", NOTHING_TO_REPORT, None),
+    narratives = write_narratives(*setup, peak_summary(gold), gold, echo)
+    assert [row[2:] for row in sorted(narratives.collect())] == [
+        ("written", "model", faithful, None),
+        *(("unanswered", None, None, figures) for figures in misquoted.values()),
+        ("written", "digest", digest, "3%"),
+        ("written", "digest", NOTHING_TO_REPORT, None),
     ]
+    without_model = write_narratives(*setup, peak_summary(gold), gold, None)
+    assert set(values(without_model, "kind", "status")) == {
+        ("question", "unanswered"),
+        ("summary", "written"),
+        ("deep_dive", "written"),
+    }
 
 
 def test_the_session_can_name_a_model_server(spark, monkeypatch):

@@ -1,15 +1,19 @@
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from barmill.functions.snapshots import NoSnapshotError
 from barmill.jobs.archiving import archive_snapshots
+from barmill.jobs.deployments import extract_newest_in_folder
 from barmill.jobs.rebuild import rebuild_from_lines
 from barmill.operators.cleaning import clean
+from barmill.operators.quality import cleaning_funnel, judge_lines
 from barmill.runtime import session_settings
 from barmill.schemas import GOLD_COLUMNS
-from barmill.sources import stored_files, warehouse
+from barmill.sources import warehouse
 from barmill.sources.landing import LandingFolder
 from tests.builders import CSV_HEADER, csv_file, csv_line, values
+from tests.compare import plan_of
 
 
 @pytest.fixture
@@ -91,13 +95,70 @@ def test_line_order_survives_splits_and_parts(spark, landing, put, database):
     assert archived == [(number, number) for number in range(1, 501)]
 
 
-def test_a_folder_of_deployments_reads_as_stored_files(spark, tmp_path, put):
+def test_every_name_under_the_prefix_is_a_snapshot(landing, put):
+    names = ["raw/.a.csv", "raw/3/x+y %41.csv", "raw/3/z/0.csv", "raw/_b.csv"]
+    for number, name in enumerate(names):
+        put(name, csv_file(*[csv_line()] * number))
+    for name in ("raw/_SUCCESS", "raw/3/z/_SUCCESS", "raw/4/part-0.csv", "raw_max/5.csv"):
+        put(name, "")
+    listed = [name.removesuffix("/0.csv") for name in names]
+    assert values(landing.catalog(), "blob_name", "n_lines") == list(zip(listed, range(4)))
+    assert landing.read(landing.newest_name()).count() == 3
+    assert landing.under("raw_max").snapshot_names() == ["raw_max/5.csv"]
+
+
+@pytest.mark.parametrize(
+    ("content", "tickers"),
+    [
+        (csv_file(csv_line('"two\nlines"'), csv_line('5"')), ['5"', "two\nlines"]),
+        (csv_file(csv_line('"a,""b"""') + "\r", "", csv_line("c")), ['a,"b"', "c"]),
+    ],
+)
+def test_a_file_and_a_folder_parse_alike(landing, put, content, tickers):
+    put("raw/1.csv", content)
+    put("raw/2.csv/part-0.csv", content)
+    for name in ("raw/1.csv", "raw/2.csv"):
+        assert values(clean(landing.read(name)), "ticker") == tickers
+
+
+def test_junk_stays_a_fault_in_the_archive(spark, landing, put, database):
+    put("raw/1.csv", csv_file(csv_line()))
+    put("raw/2.csv", csv_file(csv_line(close="oops"), csv_line(on=1)))
+    archive_snapshots(spark, landing, f"{database}.archive")
+    archive = warehouse.read(spark, f"{database}.archive")
+    assert values(cleaning_funnel(archive), "blob_name", "loadable") == [
+        ("raw/1.csv", True),
+        ("raw/2.csv", False),
+    ]
+    assert values(judge_lines(archive), "reasons") == ["", "", "bad_number,missing_value"]
+
+
+def test_snapshots_with_one_header_share_one_scan(landing, put):
+    for number in range(12):
+        put(f"raw/{number}.csv", csv_file(csv_line(), header=CSV_HEADER + ",extra" * (number % 2)))
+    lines = landing.read_all(landing.snapshot_names())
+    assert (lines.count(), plan_of(lines).count("FileScan")) == (12, 2)
+
+
+def test_a_folder_of_deployments_gives_each_newest_whole_snapshot(spark, tmp_path, put):
     put("east wing/raw/1.csv", csv_file(csv_line("OLD")))
-    put("east wing/raw/2 ü.csv", csv_file(csv_line("NEW")))
-    put("west/notes.txt", "nothing landed")
-    files = stored_files.read_folder(spark, str(tmp_path))
-    assert values(stored_files.newest_names(files), "container", "blob_name") == [
-        ("east wing", "raw/2 ü.csv"),
-        ("west", None),
+    put("east wing/raw/2 ü [1].csv", csv_file(csv_line("NEW")))
+    put("idle/notes.txt", "nothing landed")
+    put("stopped/raw/1.csv/part-0.csv", csv_file(csv_line("HALF")))
+
+    # Landed as a run does it: in several parts, with the order of lines stored in them.
+    landing, n_lines = LandingFolder(spark, str(tmp_path / "west")), 15_233
+    order = {"watchlist_id": F.lit(1), "entry_no": F.lit(1), "quote_id": F.col("close")}
+    lines = spark.range(n_lines, 0, -1, numPartitions=1).toDF("close").withColumns(order)
+    landing.write_parts(lines, "raw/2.csv", n_lines)
+    landing.mark_complete("raw/2.csv")
+    landing.write_parts(lines.limit(3), "raw/3.csv")
+    put("west/raw/1.csv", csv_file(csv_line("OLD")))
+    assert len(list(tmp_path.glob("west/raw/2.csv/part-*"))) == 2
+
+    extraction = extract_newest_in_folder(spark, str(tmp_path))
+    assert values(extraction.without_snapshot, "container") == ["idle", "stopped"]
+    assert values(extraction.lines, "container", "blob_name", "line_no", "close") == [
+        ("east wing", "raw/2 ü [1].csv", 1, 10),
+        *(("west", "raw/2.csv", number, number) for number in range(1, n_lines + 1)),
     ]
-    assert values(stored_files.read_lines(stored_files.newest_files(files)), "ticker") == ["NEW"]

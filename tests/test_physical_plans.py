@@ -1,10 +1,12 @@
 """The properties of plans that the jobs' speed at scale depends on."""
 
+import re
+
 import pytest
 
-from barmill.jobs.rebuild import load_prices
+from barmill.jobs.rebuild import load_prices, read_recent
 from barmill.operators.metrics import to_gold
-from barmill.operators.reports import peak_summary, recent_days
+from barmill.operators.reports import peak_summary
 from barmill.plans import inputs, named_queries
 from barmill.sources import warehouse
 from tests.compare import plan_of
@@ -44,7 +46,11 @@ def test_cleaning_reads_one_snapshot_parses_once_and_combines_before_the_shuffle
     plan = plan_of(QUERIES["filter_volume"](spark, sample_dir), "formatted")
     assert "EqualTo(blob_name,raw/" in plan
     assert plan.count("RLIKE(date") == 1
-    assert "partial_max_by" in plan
+    assert "partial_max_by" in plan and "Sort" not in plan
+
+
+def test_only_the_best_and_worst_of_a_watchlist_are_shuffled(spark, sample_dir):
+    assert "WindowGroupLimit" in plan_of(QUERIES["watchlist_movers"](spark, sample_dir))
 
 
 def test_stored_layers_need_no_shuffle_by_ticker(spark, sample_dir, layers):
@@ -52,5 +58,6 @@ def test_stored_layers_need_no_shuffle_by_ticker(spark, sample_dir, layers):
     gold = warehouse.read(spark, layers.gold)
     assert "Exchange" not in plan_of(to_gold(warehouse.read(spark, layers.silver)))
     assert "Exchange" not in plan_of(peak_summary(gold))
-    recent = plan_of(recent_days(gold, inputs.AS_OF), "formatted")
+    recent = plan_of(read_recent(spark, layers.gold, inputs.AS_OF, days=30), "formatted")
+    assert re.search(r"PartitionFilters: .*DATE__MONTH#\d+ >= 202504", recent)
     assert "GreaterThanOrEqual(DATE,2025-04-30)" in recent

@@ -1,11 +1,13 @@
 """Streaming jobs, batch by batch. Each batch is a restart from saved progress."""
 
 import itertools
+from datetime import timedelta
 from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from barmill.insights import contexts, routing
 from barmill.operators.metrics import to_gold
@@ -13,10 +15,10 @@ from barmill.operators.reports import peak_summary
 from barmill.schemas import GOLD_COLUMNS
 from barmill.sources import warehouse
 from barmill.sources.datasets import read_arrivals
+from barmill.sources.live_tables import LiveTable
 from barmill.sources.watchlists import single_watchlist
 from barmill.streaming import alerts, gold, monitors, quotes, serving, silver
 from barmill.streaming.replay import run_available
-from barmill.streaming.tables import LiveTable
 from tests.builders import (
     RUN_TIME,
     arrow_table,
@@ -30,7 +32,7 @@ from tests.builders import (
     table,
     values,
 )
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, partitions_in
 
 
 @pytest.fixture
@@ -43,7 +45,7 @@ def feeder(spark, tmp_path):
     inbox.mkdir()
     batch_numbers = itertools.count()
 
-    def for_job(input_table, job):
+    def for_job(input_table, job, twice=True):
         def run():
             run_available(job(read_arrivals(spark, str(inbox), input_table)), str(progress))
 
@@ -51,9 +53,10 @@ def feeder(spark, tmp_path):
             number = next(batch_numbers)
             pq.write_table(arrow_table(input_table, rows), inbox / f"{number}.parquet")
             run()
-            for note in (f"{number}", f".{number}.crc"):
-                (progress / "commits" / note).unlink()
-            run()
+            if twice:
+                for note in (f"{number}", f".{number}.crc"):
+                    (progress / "commits" / note).unlink()
+                run()
 
         return deliver
 
@@ -93,12 +96,58 @@ def test_a_batch_that_dies_between_its_two_tables_is_finished_later(
     assert values(warehouse.read(spark, main), "date") == [day(1), day(2)]
 
 
-def test_only_the_months_that_a_batch_touches_are_rewritten(spark, feeder, main, side):
-    deliver = feeder("bronze_bars", lambda stream: silver.upsert_lines(stream, main, side))
-    deliver(line(1))
-    january = set(warehouse.read(spark, main).inputFiles())
-    deliver(line(2, on=40))
-    assert january < set(warehouse.read(spark, main).inputFiles())
+def arrivals_of(input_table, key, period):
+    """Rows of one key in one period. Those of later periods replace none of the earlier."""
+    number, name, on = 100 * period + key, f"K{key}", 31 * (period % 2) + period
+    time = RUN_TIME + timedelta(weeks=period % 2, hours=period)
+    return {
+        "bronze_bars": line(number, name, on, close=(-1.0, 5.0)[key % 4 > 0])
+        | {"ingested_at": f"{time:%Y-%m-%d %H:%M:%S}"},
+        "stored_prices": series(name, [1], start=on)[0],
+        "blob_files": stored_file(name, f"raw/{period}.csv", csv_file(csv_line())),
+        "insight_requests": {"request_id": number, "requested_at": time, "kind": "summary"},
+    }[input_table]
+
+
+def serve_without_briefings(stream, results_table, shards):
+    columns = "subject STRING, n_items LONG, briefing STRING"
+    lookup = stream.sparkSession.createDataFrame([], columns)
+    return serving.serve_insights(stream, lookup, results_table, shards=shards)
+
+
+@pytest.mark.parametrize(
+    ("job", "input_table", "n_tables", "most_read"),
+    [
+        (silver.upsert_lines, "bronze_bars", 2, 1),
+        (silver.refresh_from_files, "blob_files", 2, 1),
+        (quotes.maintain_board, "bronze_bars", 1, 1),
+        (monitors.monitor_ingestion, "bronze_bars", 2, 1),
+        (monitors.monitor_demand, "insight_requests", 2, 1),
+        (serve_without_briefings, "insight_requests", 1, 1),
+        # A bar's frames also reach back into the month before.
+        (gold.maintain_metrics, "stored_prices", 1, 2),
+    ],
+)
+def test_a_batch_of_one_key_keeps_to_its_own_partitions(
+    spark, feeder, main, side, monkeypatch, job, input_table, n_tables, most_read
+):
+    tables, read = [main, side][:n_tables], warehouse.read
+    deliver = feeder(input_table, lambda stream: job(stream, *tables, shards=4), twice=False)
+    deliver(*(arrivals_of(input_table, key, period) for key in range(16) for period in range(2)))
+    before = {name: set(read(spark, name).inputFiles()) for name in tables}
+    opened = {name: set() for name in tables}
+
+    def watched_read(session, name, **filters):
+        rows = read(session, name, **filters)
+        opened.get(name, set()).update(row[0] for row in rows.select(F.input_file_name()).collect())
+        return rows
+
+    monkeypatch.setattr(warehouse, "read", watched_read)
+    deliver(arrivals_of(input_table, key=1, period=3))
+    changed = [partitions_in(before[name] ^ set(read(spark, name).inputFiles())) for name in tables]
+    assert len(changed[0]) == 1 and len(changed[-1]) <= 1
+    for name in tables:
+        assert len(partitions_in(opened[name])) <= most_read < len(partitions_in(before[name]))
 
 
 def test_a_container_follows_its_newest_loadable_file(spark, feeder, main, side):
@@ -155,6 +204,17 @@ def test_each_crossing_alerts_once_in_the_batch_of_its_bar(spark, feeder, tmp_pa
     assert raised == [[], [up], [up, down]]
 
 
+def test_bars_too_late_for_an_alert_are_counted(spark, tmp_path):
+    bars, inbox, counts = series("A", [1, 2, 3, 4]), str(tmp_path / "inbox"), []
+    for batch in (bars[2:3], bars[:2] + bars[3:]):
+        table(spark, "stored_prices", batch).write.parquet(inbox, mode="append")
+        job = alerts.append_alerts(read_arrivals(spark, inbox, "stored_prices"), f"{tmp_path}/out")
+        query = job.trigger(availableNow=True).start(checkpointLocation=f"{tmp_path}/progress")
+        query.awaitTermination()
+        counts.append(query.lastProgress.observedMetrics[alerts.LATE_BARS].n_bars)
+    assert counts == [0, 2]
+
+
 def test_ingestion_counts_grow_with_each_batch(spark, feeder, main, side):
     deliver = feeder("bronze_bars", lambda stream: monitors.monitor_ingestion(stream, main, side))
     deliver(line(1), line(2, ticker=None), line(3, ingested_at="pending"))
@@ -177,28 +237,31 @@ def test_a_redelivered_request_counts_once(spark, feeder, main, side):
     assert counts == [(2, 1, 2048)]
 
 
-def test_only_new_answerable_requests_reach_the_model(spark, feeder, main):
+def test_a_request_waits_until_its_call_succeeds_and_is_then_never_sent_again(spark, feeder, main):
     metrics = to_gold(table(spark, "stored_prices", series("A", [1, 2])))
     lookup = routing.briefings(
         contexts.watchlist_contexts(single_watchlist(spark, "A"), peak_summary(metrics)),
         contexts.history_tables(metrics),
     )
     # The made-up model has no reply to a deep dive.
-    model, calls = scripted_model(spark, lambda *call: {1024: "Calm."}[call[-1]])
+    failing, first_calls = scripted_model(spark, lambda *call: {1024: "Calm."}[call[-1]])
     requests = [
         {"request_id": 0, "kind": "summary", "watchlist_id": 1},
         {"request_id": 1, "kind": "question"},
         {"request_id": 2, "kind": "deep_dive", "ticker": "UNKNOWN"},
         {"request_id": 3, "kind": "deep_dive", "ticker": "A"},
     ]
-    job = partial(serving.serve_insights, briefings=lookup, results_table=main, model=model)
-    deliver = feeder("insight_requests", job)
-    deliver(*requests[:2], requests[0])
-    deliver(*requests)
-    assert values(warehouse.read(spark, main), "request_id", "status", "response") == [
-        (0, "answered", "Calm."),
-        (1, "rejected", None),
-        (2, "no_data", None),
-        (3, "failed", None),
-    ]
-    assert calls.value == 2
+    job = partial(serving.serve_insights, briefings=lookup, results_table=main)
+    feeder("insight_requests", partial(job, model=failing))(*requests, requests[0])
+    settled = [(0, "answered", "Calm."), (1, "rejected", None), (2, "no_data", None)]
+    assert values(warehouse.read(spark, main), "request_id", "status", "response") == settled
+    assert serving.retry_failed(lookup, main, failing) == 1
+    waiting = warehouse.read(spark, serving.retry_table(main))
+    assert values(waiting, "request_id", "error") == [(3, "KeyError: 768")]
+    assert first_calls.value == 1 + 3
+
+    recovered, later_calls = scripted_model(spark, lambda *call: "Rising.")
+    feeder("insight_requests", partial(job, model=recovered))(requests[0])
+    results = values(warehouse.read(spark, main), "request_id", "status", "response")
+    assert results == [*settled, (3, "answered", "Rising.")]
+    assert (serving.retry_failed(lookup, main, recovered), later_calls.value) == (0, 1)

@@ -1,18 +1,19 @@
 """Jobs that load tables are safe to repeat, and leave the tables alone when they fail."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from barmill.functions.snapshots import NoSnapshotError
 from barmill.jobs import deployments, incremental
-from barmill.jobs.incremental import UpsertResult
 from barmill.jobs.quarantine import QuarantineResult, quarantine_lines
 from barmill.jobs.rebuild import LoadError, load_prices, rebuild_from_archive, verify_layers
 from barmill.operators.cleaning import clean
 from barmill.operators.metrics import to_gold
 from barmill.schemas import GOLD_COLUMNS, SILVER_COLUMNS
 from barmill.sources import warehouse
+from barmill.sources.live_tables import LiveTable
 from tests.builders import csv_file, csv_line, day, line, series, stored_file, table, values
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, partitions_in
 
 MALFORMED = [line(1, volume=0.5)]
 
@@ -29,6 +30,10 @@ def incoming(spark):
     return table(spark, "stored_prices", series("AAA", [1, 5, 6, 7, 8, 9]) + series("NEW", [4]))
 
 
+def files_of(spark, name):
+    return set(warehouse.read(spark, name).inputFiles())
+
+
 def test_a_rebuild_keeps_nothing_of_the_old_content(spark, stored, layers):
     archive = table(spark, "bronze_bars", [line(1, on=4), line(2, on=5, close=11.0)])
     for _ in range(2):
@@ -64,11 +69,52 @@ def test_only_new_days_are_appended_and_only_once(spark, stored, incoming, layer
         incremental.append_new_days(incoming, f"{layers.silver}_absent")
 
 
-def test_a_repeated_upsert_changes_no_silver_column(spark, stored, incoming, layers):
-    assert incremental.upsert_silver(incoming, layers.silver) == UpsertResult(4, 2)
-    first = warehouse.read(spark, layers.silver).select(*SILVER_COLUMNS).toArrow()
-    assert incremental.upsert_silver(incoming, layers.silver) == UpsertResult(0, 0)
-    assert_same_rows(warehouse.read(spark, layers.silver).select(*SILVER_COLUMNS), first)
+def test_a_repeated_upsert_changes_no_file(spark, stored, incoming, layers):
+    def upsert():
+        result = incremental.upsert_silver(incoming, layers.silver)
+        return result.n_inserted, result.n_updated, files_of(spark, layers.silver)
+
+    *counts, files = upsert()
+    assert counts == [4, 2]
+    assert upsert() == (0, 0, files)
+
+
+def test_the_tables_keep_their_columns_through_every_job(spark, stored, incoming, layers):
+    later = table(spark, "stored_prices", series("AAA", [3], start=40))
+    for job in (
+        lambda: incremental.refresh_gold(incoming, layers.silver, layers.gold),
+        lambda: incremental.upsert_silver(incoming, layers.silver),
+        lambda: incremental.append_new_days(later, layers.silver),
+        lambda: rebuild_from_archive(table(spark, "bronze_bars", [line(1)]), layers),
+        lambda: incremental.append_new_days(later, layers.silver),
+    ):
+        job()
+        assert warehouse.read(spark, layers.silver).columns == list(SILVER_COLUMNS)
+        assert warehouse.read(spark, layers.gold).columns == list(GOLD_COLUMNS)
+    assert values(warehouse.read(spark, layers.silver), "date") == [day(0), day(40)]
+
+
+def test_one_corrected_bar_rewrites_only_the_months_that_it_reaches(spark, layers):
+    rows = series("A", range(1, 200)) + series("B", [1])
+    load_prices(table(spark, "stored_prices", rows), layers)
+    before = [files_of(spark, name) for name in (layers.silver, layers.gold)]
+    correction = table(spark, "stored_prices", series("A", [7], start=100))
+    assert incremental.refresh_gold(correction, layers.silver, layers.gold).count() == 31
+    incremental.upsert_silver(correction, layers.silver)
+
+    after = [files_of(spark, name) for name in (layers.silver, layers.gold)]
+    changed = [partitions_in(old ^ new) for old, new in zip(before, after)]
+    assert changed == [{"202504"}, {"202504", "202505"}]
+    silver = warehouse.read(spark, layers.silver)
+    assert_same_rows(warehouse.read(spark, layers.gold), to_gold(silver))
+
+
+def test_a_write_that_fails_midway_leaves_all_partitions(spark, stored, layers):
+    silver = LiveTable.of(spark, layers.silver)
+    failing = stored.withColumn("open", F.when(F.col("close") > 2, F.raise_error("disk on fire")))
+    with pytest.raises(Exception, match="disk on fire"):
+        silver.overwrite(silver.partitions_of(stored), failing)
+    assert_same_rows(warehouse.read(spark, layers.silver), stored)
 
 
 def test_a_failed_upsert_leaves_the_table(spark, stored, layers):
@@ -79,10 +125,10 @@ def test_a_failed_upsert_leaves_the_table(spark, stored, layers):
 
 def test_refreshed_gold_equals_a_full_recomputation(spark, stored, incoming, layers):
     for _ in range(2):
-        incremental.refresh_gold(warehouse.read(spark, layers.silver), incoming, layers.gold)
+        incremental.refresh_gold(incoming, layers.silver, layers.gold)
         incremental.upsert_silver(incoming, layers.silver)
         assert_same_rows(
-            warehouse.read(spark, layers.gold).select(*GOLD_COLUMNS),
+            warehouse.read(spark, layers.gold),
             to_gold(warehouse.read(spark, layers.silver)),
         )
 
@@ -121,7 +167,9 @@ def test_extraction_reports_containers_without_a_snapshot(spark, caplog):
     idle, busy = stored_file("idle", "notes.txt", ""), stored_file("busy", "raw/1.csv", "")
     with pytest.raises(NoSnapshotError):
         deployments.extract_newest(table(spark, "blob_files", [idle]))
-    assert deployments.extract_newest(table(spark, "blob_files", [idle, busy])).isEmpty()
+    extraction = deployments.extract_newest(table(spark, "blob_files", [idle, busy]))
+    assert extraction.lines.isEmpty()
+    assert values(extraction.without_snapshot, "container") == ["idle"]
     assert "1 containers have no snapshot" in caplog.text
 
 

@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barmill.sources import warehouse
+from barmill.sources.partitions import month_of
 from barmill.sources.table_layout import TableLayout
 from tests.builders import day, series, table, values
 
@@ -44,11 +45,19 @@ def test_a_failed_replacement_leaves_the_table_as_it_was(spark, prices, name, da
     assert [listed.name for listed in spark.catalog.listTables(database)] == ["prices"]
 
 
-def test_a_replacement_may_read_the_table_and_add_a_column(spark, prices, name):
+def test_a_replacement_may_read_the_table_and_sets_its_columns(spark, prices, name):
     warehouse.replace(warehouse.read(spark, name).withColumn("note", F.lit("seen")), name)
     assert values(warehouse.read(spark, name), "note") == ["seen"] * 3
     warehouse.replace(prices, name)
-    assert values(warehouse.read(spark, name), "note") == [None] * 3
+    assert warehouse.read(spark, name).dtypes == prices.dtypes
+
+
+def test_buckets_follow_the_size_of_each_replacement(spark, prices, name, monkeypatch):
+    assert TableLayout.of(spark, name).n_buckets == 1
+    assert warehouse.bucket_count(spark, 50 * 2**40) == 50 * 2**10
+    monkeypatch.setattr(warehouse, "MAX_BUCKET_BYTES", 100)
+    warehouse.replace(prices, name)
+    assert (TableLayout.of(spark, name).n_buckets, closes(spark, name)) == (3, [1, 2, 3])
 
 
 def test_a_table_that_others_created_can_be_replaced(spark, prices, database):
@@ -57,8 +66,12 @@ def test_a_table_that_others_created_can_be_replaced(spark, prices, database):
     assert values(warehouse.read(spark, f"{database}.managed"), "ticker", "close") == [("A", 2)]
 
     prices.write.partitionBy("ticker").saveAsTable(f"{database}.partitioned")
-    with pytest.raises(ValueError, match="partitioned"):
-        warehouse.replace(prices, f"{database}.partitioned")
+    warehouse.replace(prices.where("close = 3"), f"{database}.partitioned")
+    assert values(warehouse.read(spark, f"{database}.partitioned"), "ticker", "close") == [("B", 3)]
+    assert TableLayout.of(spark, f"{database}.partitioned").partition_by == ["TICKER"]
+
+    kept = [t.name for t in spark.catalog.listTables(database) if "_replaced__" in t.name]
+    assert [spark.table(f"{database}.{name}").count() for name in kept] == [3, 3]
 
 
 def test_appending_matches_columns_by_name(spark, name):
@@ -82,13 +95,14 @@ def test_truncating_keeps_the_columns(spark, prices, name):
 
 
 def test_a_forgotten_table_returns_with_its_last_published_content(spark, prices, name):
-    warehouse.replace(prices.where("close > 1"), name)
+    warehouse.replace(prices.where("close > 1"), name, ["ticker"], [month_of("date")])
     warehouse.stage(prices.where("close > 2"), name)
     warehouse.replace(prices, f"{name}__other")
     spark.sql(f"DROP TABLE {name}")
     warehouse.reattach(spark, name)
     assert closes(spark, name) == [2, 3]
-    assert TableLayout.of(spark, name).bucket_by == ["TICKER"]
+    layout = TableLayout.of(spark, name)
+    assert (layout.bucket_by, layout.partition_by) == (["TICKER"], ["DATE__MONTH"])
 
 
 def test_only_folders_older_than_the_current_one_are_superseded(spark, prices, name):
