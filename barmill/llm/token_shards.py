@@ -4,6 +4,7 @@ A folder holds one file per range of ids (see ``token_frames``) and a Parquet ta
 that lists them. The manifest is committed last, so a folder that has one is whole.
 """
 
+import math
 import os
 from collections.abc import Iterator
 from itertools import chain
@@ -20,9 +21,10 @@ from barmill.llm.corpus import text_or_empty
 from barmill.llm.task_files import new_output_folder, open_file, publishing
 from barmill.llm.token_frames import FrameReader, write_frames
 from barmill.llm.tokenizing import Encoder
-from barmill.runtime import shuffle_partitions
+from barmill.runtime import shuffle_partitions, task_slots
 from barmill.sources.storage import StoragePath
 
+SHARD_TEXT_BYTES = 2**27
 FRAME_BYTES = 2**15
 _TOKENS_PER_BATCH = 2**20
 _MANIFEST = "file string, first_id bigint, last_id bigint, n_documents bigint, n_tokens bigint"
@@ -35,14 +37,16 @@ def write_token_shards(
     tokenizer_file: str,
     *,
     end_id: int,
+    shard_text_bytes: int = SHARD_TEXT_BYTES,
     frame_bytes: int = FRAME_BYTES,
 ) -> None:
     """Encode each whole text, append ``end_id``, and store the ids in ascending ``doc_id`` order.
 
-    There is one shard per shuffle partition. With ``frame_bytes=0`` each document has a frame of
-    its own. A null or empty text is stored as the end id alone. Every row with an id is stored,
-    since a mix repeats documents on purpose; rows that share an id are ordered by their text. An
-    empty table gives a manifest without shards. ``folder`` must be new or empty.
+    A shard stands for up to about ``shard_text_bytes`` of text. With ``frame_bytes=0`` each
+    document has a frame of its own. A null or empty text is stored as the end id alone. Every row
+    with an id is stored, since a mix repeats documents on purpose; rows that share an id are
+    ordered by their text. An empty table gives a manifest without shards. ``folder`` must be new
+    or empty.
     """
     spark = docs.sparkSession
     target = str(new_output_folder(spark, folder))
@@ -72,10 +76,11 @@ def write_token_shards(
             }
         )
 
+    texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty()).dropna()
+    n_bytes, slots = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1, task_slots(spark)
+    n_waves = math.ceil(n_bytes / shard_text_bytes / slots)
     (
-        docs.select(F.col("doc_id").cast("bigint"), text_or_empty())
-        .where(F.isnotnull("doc_id"))
-        .repartitionByRange(shuffle_partitions(spark), "doc_id")
+        texts.repartitionByRange(n_waves * slots, "doc_id")
         .sortWithinPartitions("doc_id", "text")
         .mapInArrow(write_shard, _MANIFEST)
         .write.parquet(f"{target}/manifest")

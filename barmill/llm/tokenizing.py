@@ -1,12 +1,14 @@
 """Token ids for batches of texts, by way of the ``tokenizers`` library."""
 
+from string import ascii_letters
+
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from barmill.llm.batches import bounds_of, cut_bytes, flat_bytes
+from barmill.llm.batches import bounds_of, byte_table, cut_bytes, flat_bytes
 
-MAX_CACHED_WORDS = 500_000
+MAX_CACHED_WORDS = 1_000_000
 _WORDS_PER_CALL = 200
 # The first bytes, in UTF-8, of all characters that any definition counts as white space.
 _SPACE_LEADS = [*range(0x09, 0x0E), *range(0x1C, 0x21), 0xC2, 0xE1, 0xE2, 0xE3]
@@ -15,9 +17,9 @@ _SPACE_LEADS = [*range(0x09, 0x0E), *range(0x1C, 0x21), 0xC2, 0xE1, 0xE2, 0xE3]
 class Encoder:
     """Gives each text the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
-    Byte-level BPE never merges across the space that starts a word. For such a tokenizer texts are
-    cut there and each distinct word is encoded once, which saves most of the work. Other tokenizers
-    get whole texts.
+    Byte-level BPE never merges across the space that starts a word, nor a letter with the comma or
+    full stop after it. For such a tokenizer texts are cut there and each distinct piece is encoded
+    once, which saves most of the work. Other tokenizers get whole texts.
     """
 
     def __init__(self, definition: str, end_id: int):
@@ -36,9 +38,11 @@ class Encoder:
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._starts_word = np.ones(256, bool)
         self._starts_word[_SPACE_LEADS] = False
+        self._ends_word, self._is_letter = byte_table(",."), byte_table(ascii_letters)
         for token_id, token in tokenizer.get_added_tokens_decoder().items():
             self._token_bytes[token_id] = len(token.content.encode())
             self._starts_word[token.content.encode()[0]] = False
+            self._ends_word &= ~byte_table(token.content)
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Each text's ids and then the end id, as integers of ``dtype``."""
@@ -50,6 +54,7 @@ class Encoder:
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[:-2] = (data[:-1] == 0x20) & self._starts_word[data[1:]]
         is_cut[np.maximum(bounds - 1, 0)] = False
+        is_cut[1:-1] |= self._is_letter[data[:-1]] & self._ends_word[data[1:]]
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         first_pieces = np.searchsorted(cuts, bounds)
@@ -59,17 +64,22 @@ class Encoder:
         cache = self._cache
         if len(cache) > MAX_CACHED_WORDS:
             cache.clear()
-        # A text's first piece need not start with a space, so it cannot follow another piece.
-        openings = distinct[pieces.indices.to_numpy()[first_pieces[first_pieces < len(pieces)]]]
-        cache.update(zip(openings, self._encode_each(openings.tolist())))
         known = np.array(list(map(cache.get, distinct)), object)
         is_new = np.equal(known, None)
-        known[is_new] = np.array(self._encode_words(distinct[is_new].tolist()), object)
+        is_word = self._is_spaced_word(pieces.dictionary)
+        for chosen, encode in ((is_word, self._encode_words), (~is_word, self._encode_each)):
+            known[is_new & chosen] = np.array(encode(distinct[is_new & chosen].tolist()), object)
         cache.update(zip(distinct[is_new], known[is_new]))
 
         ids, id_bounds = flat_bytes(pa.array(known, pa.large_binary()).take(pieces.indices))
         return _cut(ids.tobytes(), id_bounds[first_pieces])
 
+    def _is_spaced_word(self, pieces: pa.Array) -> np.ndarray:
+        """Which pieces start a word with their space, and so encode alike after any other."""
+        data, bounds = flat_bytes(pieces)
+        first, second = (data.take(bounds[:-1] + place, mode="clip") for place in range(2))
+        return (np.diff(bounds) > 1) & (first == 0x20) & self._starts_word[second]
+
     def _encode_words(self, words: list[str]) -> list[bytes]:
         """Encode many words in each call, and tell their ids apart by the bytes they spell."""
         starts = range(0, len(words), _WORDS_PER_CALL)
@@ -103,5 +113,6 @@ def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
         and isinstance(model, models.BPE)
         and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
         and all(tokenizer.token_to_id(letter) is not None for letter in splitter.alphabet())
-        and not any(token.lstrip or token.rstrip or " " in token.content for token in added)
+        and not any(token.lstrip or token.rstrip or token.single_word for token in added)
+        and not any(" " in token.content for token in added)
     )
