@@ -27,6 +27,7 @@ _MAX_FREQUENT_BYTES = 64
 _TOKENS_PER_TASK = 50_000_000
 _SLICE_BYTES = 2**21
 _END, _RARE, _FIRST_WORD = range(3)
+_SUMS = "doc_id bigint, n_tokens bigint, by_count double, by_context double, rare array<string>"
 
 
 @dataclass(frozen=True)
@@ -49,6 +50,7 @@ def train(
     *,
     max_frequent_words: int = MAX_FREQUENT_WORDS,
     contexts: Sequence[Sequence[int]] = maxent.CONTEXTS,
+    levels: int = maxent.LEVELS,
     hash_bits: int = 17,
     n_updates: int = 3,
 ) -> LanguageModel:
@@ -68,7 +70,9 @@ def train(
 
     is_frequent = F.col("count") >= _least_frequent_count(spectrum, max_frequent_words)
     is_short = F.octet_length("word") <= _MAX_FREQUENT_BYTES
-    frequent = counts.where(is_frequent & is_short).toArrow().sort_by("word")
+    # Words that end alike tend to be used alike, so this order makes good classes.
+    by_ending = counts.where(is_frequent & is_short).withColumn("ending", F.reverse("word"))
+    frequent = by_ending.toArrow().sort_by("ending")
     smoothed, n_texts = frequent["count"].to_numpy() + 1, texts.count()
     frequencies = np.concatenate(([n_texts + 1, n_words + n_types + 1 - smoothed.sum()], smoothed))
     model = LanguageModel(
@@ -76,7 +80,7 @@ def train(
         frequent["word"].combine_chunks(),
         frequencies,
         n_words + n_texts,
-        maxent.Model.unigram(frequencies, hash_bits, contexts),
+        maxent.Model.unigram(frequencies, hash_bits, contexts, levels),
     )
 
     n_tasks = max(task_slots(docs.sparkSession), model.n_tokens // n_updates // _TOKENS_PER_TASK)
@@ -115,8 +119,7 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 }
             )
 
-    columns = "doc_id bigint, n_tokens bigint, by_count double, by_context double, rare array<string>"
-    scored = checkpoint(documents_of(docs).mapInArrow(score_batches, columns))
+    scored = checkpoint(documents_of(docs).mapInArrow(score_batches, _SUMS))
     seen = (
         scored.select("doc_id", F.explode("rare").alias("word"))
         .join(model.counts, "word")
@@ -130,13 +133,14 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
         "score": F.col("by_context") + in_class - n_rare * rare_frequency,
     }
     if not model.n_tokens:
-        results = {"n_known": F.lit(0).cast("bigint"), "base_score": F.lit(0.0), "score": F.lit(0.0)}
+        zero = F.lit(0.0)
+        results = {"n_known": zero.cast("bigint"), "base_score": zero, "score": zero}
     joined = scored.join(seen, "doc_id", "left")
     return joined.withColumns(results).select("doc_id", "n_tokens", *results)
 
 
 def _least_frequent_count(spectrum: Sequence[tuple[int, int]], max_words: int) -> int:
-    """The least count that at most ``max_words`` words reach. Words with equal counts go together."""
+    """The least count that at most ``max_words`` words reach. Ties go together."""
     n_words = 0
     for count, size in sorted(spectrum, reverse=True):
         n_words += size
@@ -153,15 +157,15 @@ def _updated(model: LanguageModel, texts: DataFrame) -> maxent.Model:
         own = replace(start, weights=start.weights.copy(), visits=start.visits.copy())
         for rows in bounded_slices(batches, _SLICE_BYTES):
             own.learn(*_tokens(_lower_words(rows), frequent))
-        visits = (own.visits - start.visits)[:, None]
-        return np.concatenate(((own.weights - start.weights) * visits, visits), axis=1)
+        visits = (own.visits - start.visits)[..., None]
+        return np.concatenate(((own.weights - start.weights) * visits, visits), axis=2)
 
     network = model.network
-    n_contexts, n_branches, n_slots = network.weights.shape
-    sums = sum_over_tasks(texts, weighted_changes, (n_contexts, n_branches + 1, n_slots), np.float32)
+    shape = (*network.visits.shape, maxent.BRANCHING + 1)
+    sums = sum_over_tasks(texts, weighted_changes, shape, np.float32)
     shared.destroy()
-    change = sums[:, :-1] / np.maximum(sums[:, -1:], 1)
-    return replace(network, weights=network.weights + change, visits=network.visits + sums[:, -1])
+    change = sums[..., :-1] / np.maximum(sums[..., -1:], 1)
+    return replace(network, weights=network.weights + change, visits=network.visits + sums[..., -1])
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,114 +1,121 @@
 """A hashed maximum-entropy model of the next token, with a softmax that is factored by classes.
 
-Tokens are sorted into classes by frequency, and those into further classes (Goodman, "Classes for
-Fast Maximum Entropy Training", 2001). A token's probability is the product of one small softmax per
-class on its way down, so its cost hardly depends on the size of the vocabulary. A choice's logit is
-its log frequency plus one hashed weight per context. With all weights at zero this is the unigram
-model, and whatever the weights are, the probabilities of all tokens add up to one.
+The vocabulary is cut into classes of equal frequency, and each class into subclasses (Goodman,
+"Classes for Fast Maximum Entropy Training", 2001). A token's probability is the product of one
+small softmax per level, times its share of the last class, which a frequent token has to itself. A
+choice's logit is its log frequency plus one hashed weight per context. With all weights at zero
+this is the unigram model, and whatever they are, the probabilities of all tokens add up to one.
 """
 
-import heapq
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 
 BRANCHING = 8
+LEVELS = 3
 # Each context is the tokens so many places back: a bigram, a trigram and a skip bigram.
 CONTEXTS = ((1,), (1, 2), (2,))
-_BATCH_TOKENS = 2**13
+_BATCH_TOKENS = 2**12
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # A weight's step is the inverse of its prior's precision plus the curvature that it has met.
-_PRIOR_PRECISION = 4.0
+_PRIOR_PRECISION = 8.0
 _USUAL_CURVATURE = 0.1
 _GREATEST_CURVATURE = 0.25
 
 
 @dataclass(frozen=True)
 class Model:
-    """``parents`` and ``branches`` place each token, and then each class, in its class.
+    """On each level, a token takes ``branches[level, token]`` out of ``classes[level, token]``.
 
-    The last class is the root. ``priors[branch, class]`` is a log frequency. ``weights[context,
-    branch, slot]`` are learnt, and ``visits[context, slot]`` counts the choices they have seen.
+    ``priors[class, branch]`` and ``last_shares[token]`` are log frequencies. ``weights[context,
+    slot, branch]`` are learnt, and ``visits[context, slot]`` counts the choices they have seen.
     """
 
     contexts: Sequence[Sequence[int]]
-    parents: np.ndarray
+    classes: np.ndarray
     branches: np.ndarray
     priors: np.ndarray
+    last_shares: np.ndarray
     weights: np.ndarray
     visits: np.ndarray
 
     @classmethod
     def unigram(
-        cls, frequencies: np.ndarray, hash_bits: int, contexts: Sequence[Sequence[int]] = CONTEXTS
-    ) -> "Model":
-        """The untrained model. Classes are formed as in Huffman's code, from the rarest up."""
-        n_tokens = len(frequencies)
-        n_classes = max(1, -(-(n_tokens - 1) // (BRANCHING - 1)))
-        parents, branches = np.full((2, n_tokens + n_classes), -1, np.int32)
-        priors = np.full((BRANCHING, n_classes), -np.inf, np.float32)
-        rarest = sorted(zip(frequencies.tolist(), range(n_tokens)))
-        for new in range(n_classes):
-            size = len(rarest) - (n_classes - 1 - new) * (BRANCHING - 1)
-            masses, members = map(list, zip(*(heapq.heappop(rarest) for _ in range(size))))
-            parents[members], branches[members] = new, range(size)
-            priors[:size, new] = np.log(np.divide(masses, sum(masses)))
-            heapq.heappush(rarest, (sum(masses), n_tokens + new))
-        weights = np.zeros((len(contexts), BRANCHING, 2**hash_bits), np.float32)
-        return cls(contexts, parents, branches, priors, weights, np.zeros_like(weights[:, 0]))
+        cls,
+        frequencies: np.ndarray,
+        hash_bits: int,
+        contexts: Sequence[Sequence[int]] = CONTEXTS,
+        levels: int = LEVELS,
+    ) -> Self:
+        """The untrained model, in which tokens with neighbouring ids share their classes."""
+        middles = (np.cumsum(frequencies) - frequencies / 2) / frequencies.sum()
+        last_classes = (middles * BRANCHING**levels).astype(np.int32)
+        digits = [last_classes // BRANCHING**power % BRANCHING for power in reversed(range(levels))]
+        classes = [np.zeros_like(last_classes)]
+        for digit in digits[:-1]:
+            classes.append(classes[-1] * BRANCHING + 1 + digit)
+        classes, branches = np.array(classes), np.array(digits, np.int8)
+
+        masses = np.zeros((classes.max() + 1, BRANCHING))
+        for level in range(levels):
+            np.add.at(masses, (classes[level], branches[level]), frequencies)
+        with np.errstate(divide="ignore"):
+            priors = np.log(masses / np.maximum(masses.sum(axis=1, keepdims=True), 1))
+        last_shares = np.log(frequencies / np.bincount(last_classes, frequencies)[last_classes])
+        visits = np.zeros((len(contexts), 2**hash_bits), np.float32)
+        weights = np.zeros((*visits.shape, BRANCHING), np.float32)
+        return cls(contexts, classes, branches, np.float32(priors), last_shares, weights, visits)
 
     def log_probabilities(self, tokens: np.ndarray, places: np.ndarray) -> np.ndarray:
         """The natural logarithm for each token of texts that lie end to end.
 
         ``places`` numbers the tokens of each text from 0.
         """
-        total = np.zeros(len(tokens))
-        for owners, branches, classes, slots in self._choices(tokens, places):
-            logits = self._logits(classes, slots)
-            chosen = logits[branches, np.arange(len(owners))] - np.log(np.exp(logits).sum(axis=0))
-            np.add.at(total, owners, chosen.astype(np.float64))
+        total = self.last_shares[tokens]
+        for batch, taken, logits, _ in self._choices(tokens, places):
+            chosen = logits.ravel()[taken] - np.log(np.exp(logits).sum(axis=0))
+            total[batch] += chosen.reshape(len(self.classes), -1).sum(axis=0)
         return total
 
     def learn(self, tokens: np.ndarray, places: np.ndarray) -> None:
         """Follow the gradient of the log likelihood, one small batch after the other, in place."""
-        for owners, branches, classes, slots in self._choices(tokens, places):
-            gradient = np.exp(self._logits(classes, slots))
-            gradient /= -gradient.sum(axis=0)
-            gradient[branches, np.arange(len(owners))] += 1
+        for _, taken, logits, slots in self._choices(tokens, places):
+            gradient = np.exp(logits)
+            gradient *= -1 / gradient.sum(axis=0)
+            gradient.ravel()[taken] += 1
+            # Scattering is the dearest step. As a complex number, two weights take one visit.
+            pairs = gradient.T.copy().view(np.complex64).T.copy()
             for weights, visits, own in zip(self.weights, self.visits, slots):
-                in_batch = np.bincount(own, minlength=len(visits))[own].astype(np.float32)
                 earlier = visits[own]
+                in_batch = _times_present(own, len(visits))
                 visits[own] = earlier + in_batch
                 # All contexts move at once, so the batch's own curvature is taken at its worst.
                 curvature = _USUAL_CURVATURE * earlier + len(slots) * _GREATEST_CURVATURE * in_batch
-                for row, change in zip(weights, gradient / (_PRIOR_PRECISION + curvature)):
-                    np.add.at(row, own, change)
-
-    def _logits(self, classes: np.ndarray, slots: list[np.ndarray]) -> np.ndarray:
-        logits = self.priors.take(classes, axis=1)
-        for weights, own in zip(self.weights, slots):
-            logits += weights.take(own, axis=1)
-        logits -= logits.max(axis=0)
-        return logits
+                changes = pairs * np.complex64(1 / (_PRIOR_PRECISION + curvature))
+                cells = len(pairs) * own + np.arange(len(pairs))[:, None]
+                np.add.at(weights.view(np.complex64).ravel(), cells.ravel(), changes.ravel())
 
     def _choices(self, tokens: np.ndarray, places: np.ndarray) -> Iterator[tuple]:
-        """Batches of choices: the token that each serves, its branch, its class and its slots."""
+        """Per batch: its slice, the logits' cells that were taken, the logits, and their slots.
+
+        Logits are ``[branch, choice]``, shifted so that each choice's greatest is zero.
+        """
         histories = [_hash_context(tokens, places, context) for context in self.contexts]
-        n_tokens = len(self.parents) - self.priors.shape[1]
         shift = np.uint64(65 - self.visits.shape[1].bit_length())
         for start in range(0, len(tokens), _BATCH_TOKENS):
-            owners = np.arange(start, min(start + _BATCH_TOKENS, len(tokens)))
-            members, levels = tokens[owners], []
-            while len(owners):
-                classes = self.parents[members]
-                levels.append((owners, self.branches[members], classes))
-                is_inner = classes < self.priors.shape[1] - 1
-                owners, members = owners[is_inner], n_tokens + classes[is_inner]
-            owners, branches, classes = map(np.concatenate, zip(*levels))
-            keys = (history[owners] + classes.astype(np.uint64) for history in histories)
-            slots = [((key * _MULTIPLIER) >> shift).view(np.int64) for key in keys]
-            yield owners, branches, classes, slots
+            batch = slice(start, start + _BATCH_TOKENS)
+            classes = self.classes.take(tokens[batch], axis=1).astype(np.int64)
+            keys = (history[batch] + classes.view(np.uint64) for history in histories)
+            slots = [((key * _MULTIPLIER) >> shift).view(np.int64).ravel() for key in keys]
+            sums = self.priors.take(classes.ravel(), axis=0)
+            for weights, own in zip(self.weights, slots):
+                sums += weights.take(own, axis=0)
+            logits = sums.T.copy()
+            logits -= logits.max(axis=0)
+            branches = self.branches.take(tokens[batch], axis=1).astype(np.int64).ravel()
+            yield batch, branches * len(sums) + np.arange(len(sums)), logits, slots
 
 
 def _hash_context(tokens: np.ndarray, places: np.ndarray, context: Sequence[int]) -> np.ndarray:
@@ -119,3 +126,11 @@ def _hash_context(tokens: np.ndarray, places: np.ndarray, context: Sequence[int]
         hashes *= _MULTIPLIER
         hashes ^= hashes >> np.uint64(29)
     return hashes
+
+
+def _times_present(slots: np.ndarray, n_slots: int) -> np.ndarray:
+    """How often each entry's slot occurs among these, without a pass over all slots."""
+    deputies = np.empty(n_slots, np.int32)
+    deputies[slots] = np.arange(len(slots), dtype=np.int32)
+    own = deputies[slots].astype(np.int64)
+    return np.bincount(own)[own].astype(np.float32)
