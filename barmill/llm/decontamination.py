@@ -10,6 +10,8 @@ counts for little. Two exact bounds spare the windows that cannot reach the thre
 holds one of the item's rarest shingles, and most of its own weight is in the benchmark's shingles.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -54,10 +56,11 @@ def find_matches(
     weights = shingles.select("shingle", "weight").distinct()
     windows = _windows(texts, tiles, weights, n_items, shingle_words, min_similarity)
 
+    bag = F.collect_list(F.struct("shingle", "weight", "count")).alias("bag")
     profiles = checkpoint(
-        shingles.groupBy("item", "item_id", "size")
-        .agg(F.collect_list(F.struct("shingle", "weight", "count")).alias("bag"))
-        .withColumn("item_print", _simhash("bag", lambda entry: entry.weight * entry["count"]))
+        shingles.withColumn("hash", F.xxhash64("shingle"))
+        .groupBy("item", "item_id", "size")
+        .agg(bag, _simhash("weight * count").alias("item_print"))
     )
     candidates = _within_radius(windows, profiles.select("item", "size", "item_print"), radius)
     bags = profiles.select("item", "item_id", "bag")
@@ -73,9 +76,8 @@ def find_matches(
         "distance",
     )
     best = F.max_by(match, F.struct("similarity", -F.col("start"), "item"))
-    return verified.groupBy("doc_id", "item_id").agg(best.alias("best")).select(
-        "doc_id", "item_id", "best.*"
-    )
+    pairs = verified.groupBy("doc_id", "item_id").agg(best.alias("best"))
+    return pairs.select("doc_id", "item_id", "best.*")
 
 
 def flag_documents(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
@@ -117,7 +119,7 @@ def _weight(n_items: int, n_holders: Column) -> Column:
     return F.ceil(_WEIGHT_STEPS * F.log1p(n_items / n_holders))
 
 
-def _total(entries: Column | str, amount) -> Column:
+def _total(entries: str, amount: Callable[[Column], Column]) -> Column:
     return F.aggregate(entries, F.lit(0).cast("bigint"), lambda total, e: total + amount(e))
 
 
@@ -157,17 +159,16 @@ def _suspect_tiles(texts: DataFrame, rarest: DataFrame, shingle_words: int) -> D
 
     This is the only step that reads every word of the corpus.
     """
+    key = F.xxhash64(*_shingle_at("position", shingle_words))
     keys = (
         texts.select("doc_id", _words())
         .withColumn("position", _between(F.lit(0), F.size("words") - shingle_words))
-        .select("doc_id", "position", F.xxhash64(*_shingle_at("position", shingle_words)).alias("key"))
+        .select("doc_id", "position", key.alias("key"))
     )
     own_tile = F.expr("int(position div size)")
-    return (
-        lookup_join(keys, rarest, ["key"], spread_by=["doc_id"])
-        .select("doc_id", "size", _between(F.greatest(own_tile - 1, F.lit(0)), own_tile).alias("tile"))
-        .distinct()
-    )
+    tile = _between(F.greatest(own_tile - 1, F.lit(0)), own_tile)
+    hits = lookup_join(keys, rarest, ["key"], spread_by=["doc_id"])
+    return hits.select("doc_id", "size", tile.alias("tile")).distinct()
 
 
 def _windows(
@@ -179,11 +180,11 @@ def _windows(
     min_similarity: float,
 ) -> DataFrame:
     """The windows of these tiles that may match, each with its weighted shingles and SimHash."""
-    by_document = tiles.groupBy("doc_id").agg(F.collect_list(F.struct("size", "tile")).alias("tiles"))
+    suspects = tiles.groupBy("doc_id").agg(F.collect_list(F.struct("size", "tile")).alias("tiles"))
     size, first = F.col("size"), F.col("tile") * F.col("size")
     last = F.least(first + 2 * size - 2, F.size("words") - shingle_words)
     positions = (
-        texts.join(broadcast_if_small(by_document), "doc_id")
+        texts.join(broadcast_if_small(suspects), "doc_id")
         .select("doc_id", "tiles", _words())
         .select("doc_id", "words", F.inline("tiles"))
         .withColumn("position", _between(first, last))
@@ -207,28 +208,21 @@ def _windows(
         .withColumn("window", F.slice("entries", F.col("shift") + 1, size))
         .where(known_share >= min_similarity)
         .withColumn("start", first + F.col("shift"))
-        .select(*_WINDOW, "window", _simhash("window", lambda e: e.weight).alias("print"))
+        .select(*_WINDOW, "tile", F.inline("window"))
+        .withColumn("hash", F.xxhash64("shingle"))
+        .groupBy(*_WINDOW, "tile")
+        .agg(
+            F.collect_list(F.struct("shingle", "weight")).alias("window"),
+            _simhash("weight").alias("print"),
+        )
     )
 
 
-def _simhash(entries: str, amount) -> Column:
-    """Each bit is the weighted majority of that bit in the hashes of the entries' shingles."""
-    hashed = F.transform(
-        entries, lambda e: F.struct(F.xxhash64(e.shingle).alias("hash"), amount(e).alias("vote"))
-    )
-
-    def add(votes: Column, entry: Column) -> Column:
-        def add_to_bit(vote: Column, bit: Column) -> Column:
-            return vote + (2 * F.getbit(entry.hash, bit) - 1) * entry.vote
-
-        return F.transform(votes, add_to_bit)
-
-    def append_bit(bits: Column, vote: Column) -> Column:
-        return F.shiftleft(bits, 1).bitwiseOR((vote > 0).cast("bigint"))
-
-    zero = F.lit(0).cast("bigint")
-    votes = F.aggregate(hashed, F.array_repeat(zero, _BITS), add)
-    return F.aggregate(F.reverse(votes), zero, append_bit)
+def _simhash(vote: str) -> Column:
+    """An aggregate: each bit is the majority, weighted by ``vote``, of that bit of ``hash``."""
+    majorities = (f"2 * sum(getbit(hash, {bit}) * {vote}) > sum({vote})" for bit in range(_BITS))
+    bits = (f"shiftleft(bigint({is_set}), {bit})" for bit, is_set in enumerate(majorities))
+    return F.expr(f"aggregate(array({', '.join(bits)}), 0L, (bits, bit) -> bits | bit)")
 
 
 def _within_radius(windows: DataFrame, items: DataFrame, radius: int) -> DataFrame:

@@ -55,7 +55,8 @@ def brute_force(texts, radius):
 @pytest.mark.parametrize("radius", [decontamination.RADIUS, 6])
 def test_matches_equal_a_scan_of_all_windows(spark, radius):
     texts = [*ODD_TEXTS, PREAMBLE, "tick tock " * 40, "tick tock " * 6, "too short", ITEMS[13]]
-    texts += [f"{prose(50, 3000)}\n{ITEMS[1]} {ITEMS[1]}\n{ITEMS[7]}", f"{PREAMBLE} {prose(51, 30)}"]
+    texts += [f"{prose(50, 3000)}\n{ITEMS[1]} {ITEMS[1]}\n{ITEMS[7]}"]
+    texts += [f"{PREAMBLE} {prose(51, 30)}"]
     for number, item in enumerate(ITEMS[:12]):
         words = item.split()
         edited = " ".join([*words[: len(words) // 2], "changed", *words[len(words) // 2 + 1 :]])
