@@ -9,12 +9,13 @@ therefore brings all equal windows together. Hashes choose anchors and never dec
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
-from barmill.llm.batches import flat_bytes
+from barmill.llm.batches import flat_bytes, ranges
 
 WORD_BYTES = 8
 _POSITION_BITS = 20
@@ -72,11 +73,14 @@ def anchored_suffixes(rows: pa.RecordBatch, layout: Layout) -> Iterator[np.ndarr
     contexts = sliding_window_view(padded, before_bytes + after_bytes)
     before_masks = _prefix_masks(before_bytes)[:, ::-1].copy().view("<u8")
     after_masks = _prefix_masks(after_bytes).view("<u8")
-    text_edges = np.concatenate((bounds, bounds - match + 1))
 
-    n_windows = len(data) - match + 1
-    for start in range(0, n_windows, _WINDOWS_PER_STEP):
-        stop = min(start + _WINDOWS_PER_STEP, n_windows)
+    # Long texts are cut at fixed offsets of their own, so a text's records do not depend on its
+    # neighbours in the batch, and a task that is run again sends each to the same bucket.
+    n_pieces, n_windows = np.diff(bounds) // _WINDOWS_PER_STEP + 1, len(data) - match + 1
+    cuts = np.repeat(bounds[:-1], n_pieces) + _WINDOWS_PER_STEP * ranges(0, n_pieces)
+    text_edges = np.concatenate((cuts, bounds - match + 1))
+    steps = cuts[(np.diff(cuts // _WINDOWS_PER_STEP, prepend=-1) > 0) & (cuts < n_windows)]
+    for start, stop in pairwise([*steps.tolist(), n_windows]):
         anchors = _anchors(data[start : stop + match - 1], layout)
         opens_run = np.concatenate(([True], anchors[1:] != anchors[:-1]))
         opens_run[text_edges[(text_edges >= start) & (text_edges < stop)] - start] = True

@@ -149,7 +149,7 @@ def _bit_correlations(fingerprints: DataFrame) -> tuple[int, np.ndarray]:
 
 
 def _best_partition_count(size: int, radius: int) -> int:
-    """The cheapest for evenly spread fingerprints. More of them call for fewer, wider partitions."""
+    """The cheapest for evenly spread fingerprints. More of them call for wider partitions."""
 
     def cost(n_partitions: int) -> float:
         width = BITS // n_partitions

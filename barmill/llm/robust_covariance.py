@@ -54,7 +54,7 @@ def fit(rows: DataFrame, n_dims: int, support: float = SUPPORT) -> DataFrame:
         _join_groups(rows, starts.select("group", "size"), n_groups, n_dims)
         .groupBy("group", block.alias("id"))
         .agg(F.flatten(F.collect_list("vector")).alias("vectors"))
-        .repartition(max(task_slots(rows.sparkSession), n_rows // _ROWS_PER_TASK))
+        .repartition(max(task_slots(rows.sparkSession), n_rows // _ROWS_PER_TASK), "group", "id")
     )
     estimates = starts.select(
         "group",

@@ -79,7 +79,7 @@ def _word_features(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A prefix's hash is a sum over its bytes and their places, so one running sum gives all."""
     data, bounds = flat_bytes(words)
     starts, lengths = bounds[:-1], np.diff(bounds)
-    terms = (256 * ranges(np.ones_like(starts), lengths) + data).astype(np.uint64)
+    terms = (256 * ranges(1, lengths) + data).astype(np.uint64)
     for _ in range(2):
         terms *= _MULTIPLIER
         terms ^= terms >> np.uint64(31)

@@ -1,6 +1,7 @@
 """Near-duplicate documents by SimHash fingerprints."""
 
 from collections.abc import Iterator
+from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ from barmill.runtime import checkpoint
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
 HASH_SEED = 42
+_HASHES_PER_STEP = 2**14
 
 
 def fingerprint_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -70,7 +72,10 @@ def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
 
 def _fingerprint(text: bytes, shingle_words: int) -> bytes:
     words = text.lower().split()
-    shingles = zip(*(words[offset:] for offset in range(min(shingle_words, len(words)))))
-    hashes = [xxhash.xxh64_intdigest(shingle, HASH_SEED) for shingle in map(b" ".join, shingles)]
-    bits = np.unpackbits(np.array(hashes, "<u8").view(np.uint8)).reshape(-1, BITS)
-    return np.packbits(bits.sum(axis=0, dtype=np.uint32) > len(hashes) // 2).tobytes()
+    offsets = range(min(shingle_words, len(words)))
+    shingles = map(b" ".join, zip(*(islice(words, offset, None) for offset in offsets)))
+    hashes, votes = map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), np.zeros(BITS, int)
+    while len(some := np.fromiter(islice(hashes, _HASHES_PER_STEP), "<u8")):
+        bits = np.unpackbits(some.view(np.uint8)).reshape(-1, BITS)
+        votes += 2 * bits.sum(axis=0, dtype=np.int32) - len(some)
+    return np.packbits(votes > 0).tobytes()

@@ -21,6 +21,8 @@ MAX_OCCURRENCES = 2_000_000
 # A feature is a candidate if it triples the odds of the label, by a G-test at about 0.5%.
 _LEAST_ODDS_RATIO = 3
 _LEAST_EVIDENCE = 8
+_COUNTS = "feature bigint, documents bigint, toxic bigint, uses bigint"
+_BAGS = "doc_id long, label boolean, size long, opens_sentence array<boolean>, columns array<int>"
 _SCORES = (
     "doc_id bigint, score double, n_sentences bigint, "
     "offending array<struct<start: bigint, score: double, sentence: string>>"
@@ -125,7 +127,7 @@ def _candidate_features(sample: DataFrame, n_toxic: int, n_clean: int) -> np.nda
         for count, size in ((toxic, n_toxic), (clean, n_clean))
     )
     ranked = (
-        sample.mapInArrow(_count_features, "feature bigint, documents long, toxic long, uses long")
+        sample.mapInArrow(_count_features, _COUNTS)
         .groupBy("feature")
         .agg(*(F.sum(name).alias(name) for name in ("documents", "toxic", "uses")))
         .where(toxic * n_clean >= _LEAST_ODDS_RATIO * clean * n_toxic)
@@ -165,18 +167,18 @@ def _bags(sample: DataFrame, features: np.ndarray) -> noisy_or.Bags:
             owners, words = sentences.owners, sentences.words
             found, columns = sentences.pairs(words.owners, known.get_indexer(sentences.features))
             bounds = bounds_of(np.bincount(owners[found], minlength=n_texts)).astype(np.int32)
+            opens_sentence = np.diff(found, prepend=-1) > 0
             yield pa.record_batch(
                 {
                     "doc_id": rows["doc_id"],
                     "label": rows["label"],
                     "size": np.bincount(owners[words.count() > 0], minlength=n_texts),
-                    "opens_sentence": pa.ListArray.from_arrays(bounds, np.diff(found, prepend=-1) > 0),
+                    "opens_sentence": pa.ListArray.from_arrays(bounds, opens_sentence),
                     "columns": pa.ListArray.from_arrays(bounds, columns.astype(np.int32)),
                 }
             )
 
-    schema = "doc_id long, label boolean, size long, opens_sentence array<boolean>, columns array<int>"
-    rows = sample.mapInArrow(describe, schema).toArrow().sort_by("doc_id")
+    rows = sample.mapInArrow(describe, _BAGS).toArrow().sort_by("doc_id")
     columns = rows["columns"].combine_chunks()
     opens_sentence = np.asarray(rows["opens_sentence"].combine_chunks().flatten())
     return noisy_or.Bags(

@@ -27,7 +27,8 @@ def test_the_tree_splits_quotas_exactly_and_as_one_shuffle_would():
     quotas, n_shards = np.array([40, 0, 21, 9]), 7
     draws = []
     for seed in range(500):
-        earlier, own = zip(*(mixing.shard_quotas(quotas, s, n_shards, seed) for s in range(n_shards)))
+        leaves = [mixing.shard_quotas(quotas, shard, n_shards, seed) for shard in range(n_shards)]
+        earlier, own = zip(*leaves)
         np.testing.assert_array_equal(np.cumsum(own, axis=0) - own, earlier)
         draws.append(own)
     assert (np.sum(draws, axis=1) == quotas).all() and (np.sum(draws, axis=2) == 10).all()

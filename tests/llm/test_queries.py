@@ -122,7 +122,10 @@ def test_the_pipeline_passes_an_empty_table_through(spark, empty_corpus):
 
 @pytest.mark.parametrize(
     ("query", "label", "fold", "n_folds", "least_recall"),
-    [(queries.quality_scores, "quality", 2, 4, 0.97), (queries.toxicity_scores, "toxic", 1, 3, 0.8)],
+    [
+        (queries.quality_scores, "quality", 2, 4, 0.97),
+        (queries.toxicity_scores, "toxic", 1, 3, 0.8),
+    ],
 )
 def test_held_out_accuracy(spark, data_root, query, label, fold, n_folds, least_recall):
     folder = data_root / "sf0.1"

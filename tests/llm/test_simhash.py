@@ -40,7 +40,8 @@ def test_groups_match_a_comparison_of_all_pairs(spark):
     expected = components(len(texts), close_pairs(fingerprints, 2))
     assert len(set(expected)) < len(set(fingerprints))
 
-    found = by_id(simhash.near_duplicate_groups(corpus(spark, texts)), "fingerprint", "component_id")
+    groups = simhash.near_duplicate_groups(corpus(spark, texts))
+    found = by_id(groups, "fingerprint", "component_id")
     unsigned = {doc_id: (value % 2**64, group) for doc_id, (value, group) in found.items()}
     assert unsigned == dict(enumerate(zip(fingerprints, expected)))
 
