@@ -4,4 +4,4 @@ Bars move through three layers. Bronze holds them as fetched, in timestamped CSV
 holds one typed, valid bar per ticker and day. Gold adds rolling metrics to each Silver row.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -15,9 +15,11 @@ from barmill.jobs.progress import Milestone, ProgressHook, log_progress
 from barmill.operators.cleaning import clean
 from barmill.operators.metrics import to_gold
 from barmill.operators.reports import first_recent_day, recent_days
+from barmill.runtime import task_slots
 from barmill.sources import warehouse
 from barmill.sources.archive import newest_snapshot
 from barmill.sources.partitions import month_of
+from barmill.sources.table_layout import TableLayout
 from barmill.sources.warehouse import StagedTable
 
 log = logging.getLogger(__name__)
@@ -56,9 +58,11 @@ def clean_and_report(lines: DataFrame, save: Callable[[DataFrame], Saved], **rul
     return saved
 
 
-def stage_layer(rows: DataFrame, table: str, by: Sequence[str] = ()) -> StagedTable:
+def stage_layer(
+    rows: DataFrame, table: str, by: Sequence[str] = (), n_buckets: int = 0
+) -> StagedTable:
     """Stage Silver or Gold: a partition per month, and in each a file per bucket of series."""
-    return warehouse.stage(rows, table, bucket_by=[*by, "ticker"], partition_by=[month_of("date")])
+    return warehouse.stage(rows, table, [*by, "ticker"], [month_of("date")], n_buckets)
 
 
 def read_recent(spark: SparkSession, gold_table: str, as_of: date, days: int) -> DataFrame:
@@ -77,13 +81,13 @@ def stage_gold(
 ) -> StagedTable:
     """Derive the next content of a Gold table from staged Silver, and verify that the two agree.
 
-    Silver is bucketed by its series, so computing Gold takes no shuffle. On a failure, both are
-    discarded.
+    Both have the same buckets, so Gold takes no shuffle once there is one for each core. On a
+    failure, both are discarded.
     """
     with ExitStack() as on_failure:
         on_failure.callback(warehouse.discard, spark, silver)
-        metrics = to_gold(warehouse.read(spark, silver.name), by)
-        gold = stage_layer(metrics, table, by)
+        metrics = to_gold(_read_by_series(spark, silver.name, by), by)
+        gold = stage_layer(metrics, table, by, silver.layout.n_buckets)
         on_failure.callback(warehouse.discard, spark, gold)
         verify_layers(spark, Layers(silver.name, gold.name), by)
         on_failure.pop_all()
@@ -108,7 +112,7 @@ def verify_layers(spark: SparkSession, layers: Layers, by: Sequence[str] = ()) -
     """Raise ``LoadError`` unless each ticker has the same days and closes in Silver and Gold."""
     keys = [*by, "ticker"]
     silver, gold = (
-        warehouse.read(spark, table).select(
+        _read_by_series(spark, table, by).select(
             *keys, F.lit(weight).alias("weight"), F.xxhash64("date", "close").alias("fingerprint")
         )
         for table, weight in ((layers.silver, 1), (layers.gold, -1))
@@ -143,3 +147,10 @@ def load_prices(prices: DataFrame, layers: Layers, by: Sequence[str] = ()) -> in
     silver = stage_layer(prices, layers.silver, by)
     publish_layers(spark, silver, stage_gold(spark, silver, layers.gold, by))
     return silver.n_rows
+
+
+def _read_by_series(spark: SparkSession, table: str, by: Sequence[str]) -> DataFrame:
+    """A layer's rows, spread further if its buckets are too few to keep the cores busy."""
+    rows, slots = warehouse.read(spark, table), task_slots(spark)
+    has_few_buckets = 0 < TableLayout.of(spark, table).n_buckets < slots
+    return rows.repartition(slots, *by, "ticker") if has_few_buckets else rows

@@ -9,6 +9,7 @@ ENTRIES = rf"""
                generate_subscripts(string_split(tickers, ','), 1)::INTEGER AS entry_no,
                try_cast(regexp_extract(period, '^\d+') AS INTEGER) AS amount
         FROM watchlists),
+    down AS (SELECT DISTINCT ticker FROM feed_outages WHERE {in_force(RUN_TIME)}),
     entries AS (
         SELECT watchlist_id, entry_no, ticker,
                ({RUN_TIME} - CASE
@@ -16,9 +17,8 @@ ENTRIES = rf"""
                    WHEN regexp_full_match(period, '\d{{1,3}}mo') THEN to_months(amount)
                    WHEN regexp_full_match(period, '\d{{1,3}}y') THEN to_years(amount)
                END)::DATE AS start,
-               ticker IN (SELECT ticker FROM feed_outages WHERE {in_force(RUN_TIME)}) AS is_down,
-               start IS NULL OR is_down AS failed
-        FROM listed),
+               down.ticker IS NOT NULL AS is_down, start IS NULL OR is_down AS failed
+        FROM listed LEFT JOIN down USING (ticker)),
     in_period AS (
         SELECT * FROM entries JOIN quote_feed USING (ticker)
         WHERE trade_date > start AND trade_date <= {RUN_TIME}::DATE),

@@ -25,7 +25,7 @@ def stored_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Gold table of the stored prices."""
-    return to_gold(stored_prices(spark, data_dir))
+    return to_gold(spread_over_cores(stored_prices(spark, data_dir), "ticker"))
 
 
 def archived_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ from barmill.functions.snapshots import (
     snapshot_time,
 )
 from barmill.runtime import task_slots
+from barmill.schemas import LINE_ORDER_COLUMNS
 from barmill.sources import csv_snapshots
 from barmill.sources.fields import parse_numbers
 from barmill.sources.storage import StoragePath
@@ -80,15 +81,18 @@ class LandingFolder:
         """Write a snapshot, which stays invisible until :meth:`mark_complete`. Returns its size.
 
         Whatever had that name before, whole or half-written, is kept under ``replaced/``. Given
-        ``expected_lines``, a snapshot of middling size still gets a part for every core to read.
+        ``expected_lines``, a snapshot of middling size that stores its order of lines is dealt out
+        so that every core has a part to write and to read.
         """
-        per_core = math.ceil((expected_lines or 0) / task_slots(self._spark)) or MAX_LINES_PER_PART
-        part_lines = min(max(per_core, MIN_LINES_PER_PART), MAX_LINES_PER_PART)
+        slots = task_slots(self._spark)
+        if expected_lines and expected_lines < slots * MAX_LINES_PER_PART:
+            n_parts = min(slots, math.ceil(expected_lines / MIN_LINES_PER_PART))
+            lines = lines.repartition(n_parts, *LINE_ORDER_COLUMNS)
         snapshot, written = self._root / name, Observation()
         if snapshot.exists():
             snapshot.move_to(self._root / f"{REPLACED_PREFIX}/{name}.{uuid.uuid4().hex}")
         counted = lines.observe(written, F.count("*").alias("n_lines"))
-        options = {**csv_snapshots.WRITE_OPTIONS, "maxRecordsPerFile": part_lines}
+        options = {**csv_snapshots.WRITE_OPTIONS, "maxRecordsPerFile": MAX_LINES_PER_PART}
         counted.write.options(**options).csv(str(snapshot))
         return written.get["n_lines"]
 

@@ -18,11 +18,9 @@ class StoragePath:
     """A path in the session's Hadoop file systems: a local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
-        context = spark.sparkContext
-        self._hadoop = context._jvm.org.apache.hadoop
-        given = self._hadoop.fs.Path(path)
         self._spark = spark
-        self._system = given.getFileSystem(context._jsc.hadoopConfiguration())
+        given = self._hadoop_class("Path")(path)
+        self._system = given.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self._path = self._system.makeQualified(given)
 
     def __str__(self) -> str:
@@ -50,7 +48,7 @@ class StoragePath:
 
     def matching(self, wildcards: str) -> list[str]:
         """The names below this folder, relative to it, that match a pattern such as ``*/x``."""
-        pattern = self._hadoop.fs.Path(f"{self.pattern()}/{wildcards}")
+        pattern = self._hadoop_class("Path")(f"{self.pattern()}/{wildcards}")
         paths = (found.getPath().toString() for found in self._system.globStatus(pattern) or [])
         return [path.removeprefix(f"{self}/") for path in paths]
 
@@ -78,7 +76,7 @@ class StoragePath:
     def copy_to(self, target: StoragePath) -> None:
         """Copy this file. Fails if the target is taken."""
         ends = (self._system, self._path, target._system, target._path)
-        self._hadoop.fs.FileUtil.copy(*ends, False, False, self._system.getConf())
+        self._hadoop_class("FileUtil").copy(*ends, False, False, self._system.getConf())
 
     def make_folder(self) -> None:
         """Create this folder and its parents, unless they exist."""
@@ -91,3 +89,7 @@ class StoragePath:
             raise FileExistsError(str(self))
         self.make_folder()
         self._system.deleteOnExit(self._path)
+
+    def _hadoop_class(self, name: str):
+        # Asking for the full name is one call to the JVM; each dot would be a slow one of its own.
+        return getattr(self._spark.sparkContext._jvm, f"org.apache.hadoop.fs.{name}")

@@ -12,7 +12,7 @@ import math
 import re
 import uuid
 from collections.abc import Sequence
-from contextlib import nullcontext
+from contextlib import ExitStack
 from datetime import UTC, date, datetime
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -128,21 +128,27 @@ def append(rows: DataFrame, table: str) -> int:
 
 
 def stage(
-    rows: DataFrame, table: str, bucket_by: Sequence[str] = (), partition_by: Sequence[str] = ()
+    rows: DataFrame,
+    table: str,
+    bucket_by: Sequence[str] = (),
+    partition_by: Sequence[str] = (),
+    n_buckets: int = 0,
 ) -> StagedTable:
     """Write the next content of ``table`` without changing what its readers see.
 
     The table gets the columns of ``rows``. It keeps its bucket and partition columns unless others
-    are given. Buckets spare later windows and aggregates their shuffle; their number follows the
-    size of the rows each time.
+    are given. Buckets spare later windows and aggregates their shuffle. Without ``n_buckets``,
+    the rows are measured to choose their number.
     """
     spark = rows.sparkSession
     if not (bucket_by or partition_by) and spark.catalog.tableExists(table):
         held = TableLayout.of(spark, table)
         bucket_by, partition_by = held.bucket_by, held.partition_by
     name = _version_name(table)
-    with cached(rows) if bucket_by else nullcontext():
-        n_buckets = bucket_count(spark, size_in_bytes(rows)) if bucket_by else 0
+    with ExitStack() as while_writing:
+        if bucket_by and not n_buckets:
+            while_writing.enter_context(cached(rows))
+            n_buckets = bucket_count(spark, size_in_bytes(rows))
         layout = TableLayout(rows.dtypes, partition_by, bucket_by, n_buckets)
         _create(spark, name, layout, _folder(spark, name))
         try:

@@ -47,7 +47,8 @@ def test_from_fetching_to_loading(spark, barmill, odd_dir, tmp_path, database, l
     assert loaded_tickers() == {"AAA", "TWIN"}
     barmill("rebuild", *landing, *tables)
     assert loaded_tickers() == {"TWIN"}
-    assert len(barmill("superseded", *tables).splitlines()) == 4
+    # The upsert worked in place, so only the rebuild has replaced a folder of each table.
+    assert len(barmill("superseded", *tables).splitlines()) == 2
 
     barmill("archive", *landing, "--table", f"{database}.archive")
     assert len(set(values(warehouse.read(spark, f"{database}.archive"), "blob_name"))) == 2

@@ -4,11 +4,13 @@ import re
 
 import pytest
 
+from barmill.jobs.deployments import extract_newest
 from barmill.jobs.rebuild import load_prices, read_recent
 from barmill.operators.metrics import to_gold
 from barmill.operators.reports import peak_summary
 from barmill.plans import inputs, named_queries
 from barmill.sources import warehouse
+from barmill.sources.datasets import read_input
 from tests.compare import plan_of
 
 QUERIES = named_queries()
@@ -24,7 +26,6 @@ ONE_SHUFFLE = [
     "max_drawdown",
     "year_range_breakouts",
     "ema_momentum",
-    "extract_latest_csv",
     "filter_volume",
 ]
 
@@ -36,6 +37,12 @@ def test_one_shuffle_and_no_python(spark, sample_dir, name):
     assert "Python" not in plan and "SinglePartition" not in plan
 
 
+def test_the_newest_files_are_chosen_without_moving_their_content(spark, sample_dir):
+    plan = plan_of(extract_newest(read_input(spark, sample_dir, "blob_files")).lines)
+    assert plan.count("Exchange") == plan.count("BroadcastExchange") == 1
+    assert "Sort" not in plan and "Python" not in plan
+
+
 def test_a_single_metric_reads_and_computes_only_its_own_inputs(spark, sample_dir):
     plan = plan_of(QUERIES["daily_return"](spark, sample_dir), "formatted")
     assert "ReadSchema: struct<ticker:string,date:date,close:double>" in plan

@@ -22,9 +22,12 @@ def test_a_cluster_never_falls_back_to_a_local_folder(master):
         runtime.shared_folder(session_like(master, {}))
 
 
-def test_a_local_session_keeps_to_one_folder(spark):
-    assert runtime.shared_folder(spark) == runtime.shared_folder(spark)
-    assert spark.sparkContext.applicationId in runtime.shared_folder(spark)
+def test_a_local_session_without_a_shared_folder_keeps_to_one(spark, tmp_path, monkeypatch):
+    context = spark.sparkContext
+    monkeypatch.setattr(context, "getCheckpointDir", lambda: None)
+    local = SimpleNamespace(sparkContext=context, conf={"spark.local.dir": str(tmp_path)})
+    assert runtime.shared_folder(local) == runtime.shared_folder(local)
+    assert [folder.name for folder in tmp_path.iterdir()] == [f"barmill-{context.applicationId}"]
 
 
 def test_an_existing_folder_is_never_made_temporary_or_moved_onto(spark, tmp_path):
