@@ -5,7 +5,7 @@ takes part in no comparison.
 """
 
 import operator
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,6 +22,7 @@ def lacks_value() -> Column:
     return reduce(operator.or_, map(is_missing, (*PRICE_COLUMNS, "volume")))
 
 
+@cache
 def is_incomplete() -> Column:
     return lacks_key() | lacks_value()
 
@@ -39,6 +40,7 @@ def has_negative_volume() -> Column:
     return _holds(F.col("volume") < 0)
 
 
+@cache
 def is_valid_bar() -> Column:
     """True for a bar that may enter Silver. The rule on negative volume is opt-in and not in it."""
     return ~(is_incomplete() | has_nonpositive_price() | has_high_below_low())

@@ -1,5 +1,7 @@
 """Metrics as the text that a prompt carries: cards, watchlist contexts and history tables."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +28,7 @@ CARD_LINES = (
 HISTORY_NUMBERS = ("close", "daily_return_pct", "ma_7", "ma_30", "volatility_30")
 
 
+@cache
 def metric_card() -> Column:
     """A row of a ticker summary as labelled lines, between a blank line and a rule."""
     pieces = []

@@ -7,6 +7,7 @@ however large the table is. All metrics share one shuffle and one sort.
 import math
 from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -58,10 +59,10 @@ def daily_returns(prices: DataFrame) -> DataFrame:
     return returns.where(F.isnotnull("return_pct"))
 
 
-def with_trailing_sums(
-    rows: DataFrame, series: WindowSpec, terms: Mapping[str, Column], n_rows: int
-) -> DataFrame:
-    """Add, under each name, the sum of a term over the last ``n_rows`` rows. Null counts as zero.
+def trailing_sums(
+    series: WindowSpec, terms: Mapping[str, Column], n_rows: int
+) -> list[Mapping[str, Column]]:
+    """Columns that, added in turn, sum each term over the last ``n_rows`` rows. Null counts as 0.
 
     Spark adds up a sliding frame afresh for every row. Summing short blocks first, and then the
     blocks, takes about ``2 * sqrt(n_rows)`` steps instead. Unlike a difference of running totals,
@@ -75,7 +76,7 @@ def with_trailing_sums(
         earlier = (F.lag(name, back, 0.0).over(series) for back in range(block, n_rows, block))
         return sum(earlier, F.col(name))
 
-    return rows.withColumns(block_sums).withColumns({name: whole_frame(name) for name in terms})
+    return [block_sums, {name: whole_frame(name) for name in terms}]
 
 
 def with_metrics(
@@ -92,6 +93,16 @@ def with_metrics(
     the sample standard deviation of the rounded returns, not annualized. Columns are named after
     their frames: ``ma_7``, ``ma_30``, ``volatility_30`` and ``volume_avg_30`` by default.
     """
+    steps = _metric_steps(tuple(by), short_frame, long_frame, places)
+    helpers = {name for step in steps for name in step if name.startswith("_")}
+    return reduce(DataFrame.withColumns, steps, prices).drop(*helpers)
+
+
+@cache
+def _metric_steps(
+    by: tuple[str, ...], short_frame: int, long_frame: int, places: int
+) -> list[Mapping[str, Column]]:
+    """Built once, since that takes hundreds of calls to the JVM and streams need it per batch."""
     series = series_window(by)
     nearby = {
         "_row": F.row_number().over(series),
@@ -110,13 +121,13 @@ def with_metrics(
         f"volume_avg_{long_frame}": F.col("_volume") / n_long,
     }
     daily_return = round_half_away(percent_change(F.col("close"), F.col("_previous")), places)
-    returns = prices.withColumns(nearby).withColumn("daily_return_pct", daily_return)
-    returns = returns.withColumn("_deviation", deviation)
-    return (
-        with_trailing_sums(returns, series, long_terms, long_frame)
-        .withColumns({name: round_half_away(value, places) for name, value in unrounded.items()})
-        .drop(*nearby, *long_terms, "_deviation")
-    )
+    return [
+        nearby,
+        {"daily_return_pct": daily_return},
+        {"_deviation": deviation},
+        *trailing_sums(series, long_terms, long_frame),
+        {name: round_half_away(value, places) for name, value in unrounded.items()},
+    ]
 
 
 def to_gold(prices: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Each job takes a streaming DataFrame and returns a ``DataStreamWriter``. The caller adds the
 checkpoint location and the trigger, and starts it. A batch that is delivered again after a failure
-changes nothing. There are no watermarks: only the alerts ignore a row for being late.
+changes nothing. There are no watermarks: only the alerts pass over late rows, and count them.
 
 Tables are partitioned by time and by a hash of their key, and a batch reads and rewrites only its
 own partitions. ``shards`` sets the number of hash values when a table is created; by default it is
