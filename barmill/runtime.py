@@ -14,6 +14,7 @@ from barmill.sources.storage import StoragePath
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SPLITS_PER_CORE = 8
 _MIN_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,11 +43,19 @@ def scratch_folder(spark: SparkSession) -> str:
     return str(folder)
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now and keep them in shared storage, where they outlive any executor."""
+def checkpoint(rows: DataFrame, *, free_shuffles: bool = False) -> DataFrame:
+    """Compute ``rows`` now and keep them in shared storage, where they outlive any executor.
+
+    With ``free_shuffles``, Spark gives up the shuffles of this computation as soon as it is saved,
+    rather than at some later garbage collection.
+    """
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
+    if free_shuffles:
+        # A DataFrame takes this setting when it is made.
+        with session_settings(rows.sparkSession, {_SHUFFLE_CLEANUP_SETTING: "true"}):
+            rows = rows.select("*")
     return rows.checkpoint()
 
 

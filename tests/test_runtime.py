@@ -54,3 +54,12 @@ def test_settings_are_put_back_after_a_failure(spark):
         assert runtime.shuffle_partitions(spark) == 3
         raise ZeroDivisionError
     assert spark.conf.getAll == before
+
+
+def test_a_checkpoint_that_frees_its_shuffles_leaves_its_source_usable(spark):
+    before = spark.conf.getAll
+    counts = spark.range(100).selectExpr("id % 2 AS key").groupBy("key").count()
+    saved = runtime.checkpoint(counts, free_shuffles=True)
+    assert spark.conf.getAll == before
+    for rows in (saved, saved, counts, counts):
+        assert sorted(rows.collect()) == [(0, 50), (1, 50)]
