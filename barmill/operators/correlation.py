@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barmill.operators.components import connected_components
-from barmill.operators.joins import ENTRIES_PER_SLICE, salted_join
+from barmill.operators.joins import fan_out_join, salted_join
 from barmill.operators.market import MIN_COMMON_DAYS
 from barmill.operators.return_vectors import SeriesBatch, pack_returns
 from barmill.runtime import checkpoint, send_with_tasks
@@ -93,7 +93,7 @@ def correlation_groups(
 
 
 def _with_series(rows: DataFrame, packed: DataFrame, key: str, spread_by: str) -> DataFrame:
-    return salted_join(rows, packed, [key], spread_by=[spread_by], rows_per_slice=ENTRIES_PER_SLICE)
+    return fan_out_join(rows, packed, [key], spread_by=[spread_by])
 
 
 def _by_pairs(lists: DataFrame, packed: DataFrame) -> DataFrame:

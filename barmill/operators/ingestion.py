@@ -13,7 +13,7 @@ from barmill.functions.times import (
     lookback_start,
     period_start_day,
 )
-from barmill.operators.joins import ENTRIES_PER_SLICE, lookup_join, salted_join
+from barmill.operators.joins import fan_out_join, lookup_join, salted_join
 from barmill.schemas import BRONZE_COLUMNS, BRONZE_NUMBER_COLUMNS, LINE_ORDER_COLUMNS
 from barmill.sources.quotes import Delivery
 from barmill.sources.watchlists import entries
@@ -81,13 +81,8 @@ def entry_status(requests: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 def quotes_in_period(requests: DataFrame, quotes: DataFrame) -> DataFrame:
     """One row per entry and quote in its period."""
-    return salted_join(
-        requests.where(F.isnotnull("start")),
-        quotes,
-        ["ticker"],
-        spread_by=_ENTRY,
-        rows_per_slice=ENTRIES_PER_SLICE,
-    ).where(_is_in_period())
+    readable = requests.where(F.isnotnull("start"))
+    return fan_out_join(readable, quotes, ["ticker"], spread_by=_ENTRY).where(_is_in_period())
 
 
 def fetch_quotes(requests: DataFrame, delivery: Delivery) -> DataFrame:

@@ -37,6 +37,34 @@ def salted_join(
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a salted join is inner or left, not {how}")
+    sliced, copied = _salted_sides(crowded, other, keys, spread_by, rows_per_slice)
+    return sliced.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def fan_out_join(
+    entries: DataFrame, histories: DataFrame, keys: Sequence[str], *, spread_by: Sequence[str]
+) -> DataFrame:
+    """An inner :func:`salted_join` whose output is many times the size of its input.
+
+    Adaptive execution merges tasks by the bytes that they read, and a broadcast leaves all copies
+    of a hot key where they were made. Either would put the slices back together, so both sides are
+    dealt out over a fixed number of tasks.
+    """
+    n_tasks, salted_keys = shuffle_partitions(entries.sparkSession), [*keys, "_salt"]
+    sliced, copied = (
+        side.repartition(n_tasks, *salted_keys)
+        for side in _salted_sides(entries, histories, keys, spread_by, ENTRIES_PER_SLICE)
+    )
+    return sliced.join(copied, salted_keys).drop("_salt")
+
+
+def _salted_sides(
+    crowded: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    rows_per_slice: int,
+) -> tuple[DataFrame, DataFrame]:
     if crowded.select(*keys).dtypes != other.select(*keys).dtypes:
         # Equal values of different types hash differently, and their rows would miss each other.
         raise TypeError(f"the keys {list(keys)} must have the same types on both sides")
@@ -56,11 +84,7 @@ def salted_join(
 
     sliced = with_slices(crowded).withColumn("_salt", F.pmod(F.xxhash64(*spread_by), slices))
     copied = with_slices(other).withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
-    return (
-        sliced.drop("_key", "_slices")
-        .join(copied.drop("_key", "_slices"), [*keys, "_salt"], how)
-        .drop("_salt")
-    )
+    return sliced.drop("_key", "_slices"), copied.drop("_key", "_slices")
 
 
 def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barmill.functions.numeric import percent_change
-from barmill.operators.joins import ENTRIES_PER_SLICE, salted_join
+from barmill.operators.joins import fan_out_join
 from barmill.operators.medians import exact_median
 from barmill.operators.metrics import (
     LONG_FRAME,
@@ -87,12 +87,8 @@ def volatility_ranks(gold: DataFrame) -> DataFrame:
 
 def watchlist_performance(watchlists: DataFrame, prices: DataFrame, index: str) -> DataFrame:
     """Each list as an equally weighted basket: return, level from 100 and excess over the index."""
-    member_returns = salted_join(
-        members(watchlists),
-        daily_returns(prices),
-        ["ticker"],
-        spread_by=["watchlist_id"],
-        rows_per_slice=ENTRIES_PER_SLICE,
+    member_returns = fan_out_join(
+        members(watchlists), daily_returns(prices), ["ticker"], spread_by=["watchlist_id"]
     )
     baskets = member_returns.groupBy("watchlist_id", "date").agg(
         F.count("*").alias("n_members"), F.avg("return_pct").alias("return_pct")

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barmill.operators.joins import ENTRIES_PER_SLICE, lookup_join, salted_join
+from barmill.operators.joins import fan_out_join, lookup_join
 from barmill.operators.return_vectors import SeriesBatch, pack_profiles, profile_matrices
 from barmill.runtime import checkpoint, send_with_tasks
 
@@ -138,13 +138,7 @@ def _compare(candidates: DataFrame, signed: DataFrame) -> DataFrame:
         tickers = signed.select(
             *(F.col(name).alias(f"{name}_{side}") for name in ("shape", "ticker", "series"))
         )
-        pairs = salted_join(
-            pairs,
-            tickers,
-            [f"shape_{side}"],
-            spread_by=[spread_by],
-            rows_per_slice=ENTRIES_PER_SLICE,
-        )
+        pairs = fan_out_join(pairs, tickers, [f"shape_{side}"], spread_by=[spread_by])
     are_twins = F.col("shape_a") == F.col("shape_b")
     is_counted_once = ~are_twins | (F.col("ticker_a") < F.col("ticker_b"))
     return pairs.where(is_counted_once).select(

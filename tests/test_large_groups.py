@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from barmill.operators.components import connected_components
-from barmill.operators.joins import broadcast_if_small, lookup_join, salted_join
+from barmill.operators.joins import broadcast_if_small, fan_out_join, lookup_join, salted_join
 from barmill.operators.medians import exact_median
 from barmill.operators.ranking import with_position, with_rank
 from barmill.runtime import session_settings
@@ -57,6 +57,18 @@ def test_a_salted_join_spreads_the_hot_key(spark, skewed):
         assert len(set(values(tasks, "task"))) >= 4
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["-1", "10m"])
+def test_a_fan_out_join_stays_spread_under_adaptive_execution(spark, broadcast_bytes):
+    entries = spark.range(6000, numPartitions=1).withColumn("key", F.col("id") % 3 * F.col("id"))
+    days = spark.range(100, numPartitions=1).selectExpr("id % 2 AS key", "id AS day")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        joined = fan_out_join(entries, days, ["key"], spread_by=["id"])
+        sizes = values(joined.groupBy(F.spark_partition_id()).count(), "count")
+        assert joined.exceptAll(entries.join(days, "key")).isEmpty()
+    assert sum(sizes) == 2001 * 50
+    assert len(sizes) >= 3 and max(sizes) < 0.6 * sum(sizes)
+
+
 def test_a_side_is_broadcast_only_below_its_size_limit(spark, skewed):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         for max_bytes, fits in [(10**6, True), (10**5, False)]:
