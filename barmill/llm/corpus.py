@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barmill.operators.joins import broadcast_if_small
+from barmill.runtime import checkpoint
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -18,14 +19,19 @@ def text_or_empty(name: str = "text") -> Column:
 def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
     """Leave out rows without an id, and of rows that share one keep the greatest ``content``.
 
-    The ids alone are read to find out whether any repeats, so a sound table is not shuffled.
+    The ids alone are read to find out which repeat, and only the rows with those are compared. A
+    few repeats in a large table therefore cost no shuffle of its texts.
     """
     named = rows.where(F.isnotnull(key))
     n_rows, n_ids = named.agg(F.count(key), F.count_distinct(key)).first()
     if n_rows == n_ids:
         return named
+    uses = named.select(F.col(key).alias("id")).groupBy("id").count()
+    repeated = broadcast_if_small(uses.where(F.col("count") > 1).select("id"))
+    is_repeated = named[key] == repeated["id"]
     greatest = F.max_by(F.struct("*"), F.struct(content, F.to_json(F.struct("*"))))
-    return named.groupBy(key).agg(greatest.alias("row")).select("row.*")
+    chosen = named.join(repeated, is_repeated, "left_semi").groupBy(key).agg(greatest.alias("row"))
+    return named.join(repeated, is_repeated, "left_anti").union(checkpoint(chosen.select("row.*")))
 
 
 def documents_of(docs: DataFrame, *others: str) -> DataFrame:
