@@ -103,7 +103,8 @@ def _repeated_spans(texts: DataFrame, layout: Layout, bucket_bytes: int) -> Data
         .groupBy("bucket")
         .applyInArrow(search, FINDINGS)
     )
-    return _merge_spans(_compare_across_boundaries(findings))
+    # The suffixes take twice the room of the texts, which may have to be shuffled next.
+    return checkpoint(_merge_spans(_compare_across_boundaries(findings)), free_shuffles=True)
 
 
 def _sample_splitters(texts: DataFrame, layout: Layout, bucket_bytes: int) -> np.ndarray:
