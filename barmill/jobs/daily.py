@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from barmill.functions.snapshots import snapshot_name
 from barmill.jobs.ingest import land_snapshot
 from barmill.jobs.progress import ProgressHook, Stopped, log_progress
-from barmill.jobs.rebuild import Layers, publish_layers, stage_gold, stage_silver
+from barmill.jobs.rebuild import Layers, buckets_for, publish_layers, stage_gold, stage_silver
 from barmill.operators.quality import rows_per_ticker
 from barmill.sources import warehouse
 from barmill.sources.landing import LandingFolder
@@ -62,9 +62,11 @@ def run_daily(
             setup = (watchlists, source, run_time, landing, on_progress)
             n_lines = land_snapshot(*setup, period=period).n_lines
     with _step("extract"):
-        lines = landing.read(landing.newest_name())
+        newest = landing.newest_name()
+        lines = landing.read(newest)
     with _step("transform"):
-        silver = stage_silver(lines, layers.silver)
+        n_buckets = buckets_for(spark, n_lines) if newest == name else 0
+        silver = stage_silver(lines, layers.silver, n_buckets)
         gold = stage_gold(spark, silver, layers.gold)
     with _step("load"):
         publish_layers(spark, silver, gold, on_progress)

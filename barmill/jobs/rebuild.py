@@ -26,6 +26,9 @@ log = logging.getLogger(__name__)
 
 Saved = TypeVar("Saved")
 
+# The size in memory of a Silver row with a ticker of usual length.
+_ROW_BYTES = 96
+
 
 class LoadError(RuntimeError):
     """Written tables do not hold the rows that they should."""
@@ -65,15 +68,20 @@ def stage_layer(
     return warehouse.stage(rows, table, [*by, "ticker"], [month_of("date")], n_buckets)
 
 
+def buckets_for(spark: SparkSession, n_rows: int) -> int:
+    """The buckets for up to ``n_rows``. Given these, a layer is not cached to be measured."""
+    return warehouse.bucket_count(spark, n_rows * _ROW_BYTES)
+
+
 def read_recent(spark: SparkSession, gold_table: str, as_of: date, days: int) -> DataFrame:
     """The price metrics of the last calendar days, from only the months that hold them."""
     months = warehouse.read(spark, gold_table, since=first_recent_day(as_of, days))
     return recent_days(months, as_of, days)
 
 
-def stage_silver(lines: DataFrame, table: str, **rules: bool) -> StagedTable:
+def stage_silver(lines: DataFrame, table: str, n_buckets: int = 0, **rules: bool) -> StagedTable:
     """Clean one snapshot into the next content of a Silver table."""
-    return clean_and_report(lines, partial(stage_layer, table=table), **rules)
+    return clean_and_report(lines, partial(stage_layer, table=table, n_buckets=n_buckets), **rules)
 
 
 def stage_gold(
@@ -112,7 +120,7 @@ def verify_layers(spark: SparkSession, layers: Layers, by: Sequence[str] = ()) -
     """Raise ``LoadError`` unless each ticker has the same days and closes in Silver and Gold."""
     keys = [*by, "ticker"]
     silver, gold = (
-        _read_by_series(spark, table, by).select(
+        warehouse.read(spark, table).select(
             *keys, F.lit(weight).alias("weight"), F.xxhash64("date", "close").alias("fingerprint")
         )
         for table, weight in ((layers.silver, 1), (layers.gold, -1))
@@ -124,27 +132,30 @@ def verify_layers(spark: SparkSession, layers: Layers, by: Sequence[str] = ()) -
         raise LoadError(f"{layers.silver} and {layers.gold} disagree on {n_differing} tickers")
 
 
-def rebuild_from_lines(lines: DataFrame, layers: Layers, **rules: bool) -> int:
+def rebuild_from_lines(lines: DataFrame, layers: Layers, n_buckets: int = 0, **rules: bool) -> int:
     """Replace both tables from the lines of one snapshot. Returns the rows that each now holds.
 
     Both are computed and verified before either is switched, so a malformed line or a lost job
     leaves them as they were.
     """
     spark = lines.sparkSession
-    silver = stage_silver(lines, layers.silver, **rules)
+    silver = stage_silver(lines, layers.silver, n_buckets, **rules)
     publish_layers(spark, silver, stage_gold(spark, silver, layers.gold))
     return silver.n_rows
 
 
 def rebuild_from_archive(archive: DataFrame, layers: Layers) -> int:
     """:func:`rebuild_from_lines` with the newest snapshot of the archive."""
-    return rebuild_from_lines(newest_snapshot(archive), layers)
+    lines = newest_snapshot(archive)
+    return rebuild_from_lines(lines, layers, buckets_for(archive.sparkSession, lines.count()))
 
 
-def load_prices(prices: DataFrame, layers: Layers, by: Sequence[str] = ()) -> int:
+def load_prices(
+    prices: DataFrame, layers: Layers, by: Sequence[str] = (), n_buckets: int = 0
+) -> int:
     """Replace both tables from rows that are clean already."""
     spark = prices.sparkSession
-    silver = stage_layer(prices, layers.silver, by)
+    silver = stage_layer(prices, layers.silver, by, n_buckets)
     publish_layers(spark, silver, stage_gold(spark, silver, layers.gold, by))
     return silver.n_rows
 

@@ -12,6 +12,7 @@ from barmill.jobs.daily import run_daily, summarize_run, summarize_tickers
 from barmill.jobs.progress import Milestone, Stopped, stop_at
 from barmill.jobs.rebuild import (
     Layers,
+    buckets_for,
     load_prices,
     rebuild_from_archive,
     rebuild_from_lines,
@@ -47,8 +48,7 @@ def end_to_end_run(spark: SparkSession, data_dir: str, run_time: datetime = RUN_
 
 def run_restart(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """A recovery drill: stop the daily job while landing and between the loads, then finish it."""
-    layers = _scratch_layers(spark)
-    load_prices(stored_prices(spark, data_dir), layers)
+    layers = _stored_layers(spark, data_dir)
     landing = LandingFolder(spark, scratch_folder(spark))
     watchlists = read_input(spark, data_dir, "watchlists")
     run = partial(run_daily, watchlists, feed_source(spark, data_dir), run_time, landing, layers)
@@ -62,8 +62,7 @@ def run_restart(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIM
 
 def warehouse_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace tables that hold the stored prices from the newest snapshot, and read Gold back."""
-    layers = _scratch_layers(spark)
-    load_prices(stored_prices(spark, data_dir), layers)
+    layers = _stored_layers(spark, data_dir)
     with finer_splits(spark):
         rebuild_from_archive(read_input(spark, data_dir, "bronze_bars"), layers)
     return warehouse.read(spark, layers.gold)
@@ -120,8 +119,7 @@ def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the Gold rows that the newest snapshot can affect, and read the table back."""
-    layers = _scratch_layers(spark)
-    load_prices(stored_prices(spark, data_dir), layers)
+    layers = _stored_layers(spark, data_dir)
     with finer_splits(spark):
         keys = incremental.refresh_gold(newest_prices(spark, data_dir), layers.silver, layers.gold)
     flags = keys.withColumn("refreshed", F.lit(True))
@@ -133,8 +131,7 @@ def incremental_daily_run(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Top the stored prices up from the feed, and read Gold back with each ticker's action."""
-    layers = _scratch_layers(spark)
-    load_prices(stored_prices(spark, data_dir), layers)
+    layers = _stored_layers(spark, data_dir)
     landing = LandingFolder(spark, scratch_folder(spark))
     watchlists = read_input(spark, data_dir, "watchlists")
     actions = top_up(watchlists, feed_source(spark, data_dir), run_time, landing, layers).actions
@@ -171,5 +168,11 @@ def _old_and_new(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
     return stored_prices(spark, data_dir), newest_prices(spark, data_dir)
 
 
+def _stored_layers(spark: SparkSession, data_dir: str) -> Layers:
+    layers, prices = _scratch_layers(spark), stored_prices(spark, data_dir)
+    load_prices(prices, layers, n_buckets=buckets_for(spark, prices.count()))
+    return layers
+
+
 def _scratch_layers(spark: SparkSession) -> Layers:
     return Layers.in_database(warehouse.scratch_database(spark))

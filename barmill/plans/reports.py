@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barmill.jobs.rebuild import read_recent, stage_layer
+from barmill.jobs.rebuild import buckets_for, read_recent, stage_layer
 from barmill.operators import reports
 from barmill.operators.joins import only_tickers_of
 from barmill.operators.metrics import newest_metrics, to_gold
@@ -48,7 +48,8 @@ def recent_performance(
 ) -> DataFrame:
     """Store Gold as a table and query its last 30 calendar days, ordered by ticker and date."""
     table = f"{warehouse.scratch_database(spark)}.gold_metrics"
-    warehouse.publish(spark, stage_layer(stored_metrics(spark, data_dir), table))
+    buckets = buckets_for(spark, stored_prices(spark, data_dir).count())
+    warehouse.publish(spark, stage_layer(stored_metrics(spark, data_dir), table, n_buckets=buckets))
     return with_position(read_recent(spark, table, as_of, days), *BAR_KEY)
 
 

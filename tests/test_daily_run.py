@@ -15,6 +15,7 @@ from barmill.operators.metrics import to_gold
 from barmill.sources import warehouse
 from barmill.sources.landing import LandingFolder
 from barmill.sources.quotes import FeedSource, ProviderSource
+from barmill.sources.table_layout import TableLayout
 from barmill.sources.watchlists import single_watchlist
 from tests.builders import RUN_TIME, csv_file, csv_line, day, quote, series, table, values
 from tests.compare import assert_same_rows
@@ -209,3 +210,14 @@ def test_a_top_up_fetches_whole_histories_only_where_it_must(spark, landing, lay
     top_up(*setup)
     for name, rows in zip((layers.silver, layers.gold), expected):
         assert_same_rows(warehouse.read(spark, name), rows)
+
+
+def test_a_run_sizes_its_buckets_by_the_lines_it_landed(
+    spark, source, landing, layers, monkeypatch
+):
+    monkeypatch.setattr(warehouse, "MAX_BUCKET_BYTES", 200)
+    monkeypatch.setattr(warehouse, "cached", lambda rows: pytest.fail("a layer was cached"))
+    run_daily(single_watchlist(spark, "AAA,BBB"), source, RUN_TIME, landing, layers)
+    buckets = [TableLayout.of(spark, name).n_buckets for name in (layers.silver, layers.gold)]
+    assert buckets == [2, 2]
+    assert held(spark, layers) == [[("AAA", 10.0), ("AAA", 11.0), ("BBB", 10.0)]] * 2
