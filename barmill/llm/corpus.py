@@ -1,10 +1,15 @@
 """The tables of a corpus, and choosing their rows by id."""
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barmill.operators.joins import broadcast_if_small
-from barmill.runtime import checkpoint
+from barmill.runtime import checkpoint, session_settings
+
+TEXT_BATCH_BYTES = 2**22
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -12,6 +17,20 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which Spark hands texts to Python in batches of about ``TEXT_BATCH_BYTES``.
+
+    Its usual 10,000 rows are tens of megabytes of text, held several times over outside the heap.
+    """
+    return session_settings(spark, {_BATCH_SETTING: str(TEXT_BATCH_BYTES)})
+
+
+def checkpoint_measures(measures: DataFrame) -> DataFrame:
+    """Compute and save what Python tasks measure of each text, in :func:`small_batches`."""
+    with small_batches(measures.sparkSession):
+        return checkpoint(measures)
+
+
 def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name), F.lit("")).alias(name)
 

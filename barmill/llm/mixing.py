@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barmill.llm.batches import bounded_slices, count_words, ranges
-from barmill.llm.corpus import documents_of, one_row_per_id
+from barmill.llm.corpus import checkpoint_measures, documents_of, one_row_per_id
 from barmill.operators.joins import broadcast_if_small
 from barmill.runtime import checkpoint, shuffle_partitions
 
@@ -65,7 +65,7 @@ def plan_mix(
     the seed, and not on partitioning. More than ``MAX_SOURCES`` sources are refused.
     """
     spark = docs.sparkSession
-    sizes = checkpoint(
+    sizes = checkpoint_measures(
         documents_of(docs, "source").mapInArrow(_sizes, "doc_id bigint, source string, size bigint")
     )
     totals = _source_sizes(sizes)

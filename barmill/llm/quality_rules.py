@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barmill.llm import robust_covariance
-from barmill.llm.corpus import documents_of, without_documents
+from barmill.llm.corpus import checkpoint_measures, documents_of, without_documents
 from barmill.llm.text_statistics import STATISTICS, share, with_statistics
 from barmill.operators.joins import lookup_join
-from barmill.runtime import checkpoint
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
@@ -37,7 +36,7 @@ def judge_documents(
     """
     is_short = F.col("n_words") < MIN_WORDS
     is_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
-    measured = checkpoint(
+    measured = checkpoint_measures(
         with_statistics(documents_of(docs, "lang", "source")).select(
             F.col("doc_id").alias("id"),
             F.md5(F.to_json(F.struct("lang", "source"))).alias("group"),

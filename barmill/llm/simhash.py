@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barmill.llm.batches import bounded_slices
-from barmill.llm.corpus import documents_of, without_documents
+from barmill.llm.corpus import checkpoint_measures, documents_of, without_documents
 from barmill.llm.hamming_search import BITS, spanning_links
 from barmill.operators.components import connected_components
 from barmill.operators.joins import lookup_join
@@ -49,7 +49,7 @@ def near_duplicate_groups(
     component is named by its least ``doc_id``. Texts without words are linked like any others.
     Equal fingerprints are searched for once, however many documents have them.
     """
-    prints = checkpoint(fingerprint_documents(docs, shingle_words))
+    prints = checkpoint_measures(fingerprint_documents(docs, shingle_words))
     distinct = checkpoint(
         prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node"), F.count("*").alias("size"))
     )

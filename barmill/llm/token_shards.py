@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barmill.llm.batches import bounded_slices, ranges
-from barmill.llm.corpus import text_or_empty
+from barmill.llm.corpus import TEXT_BATCH_BYTES, small_batches, text_or_empty
 from barmill.llm.task_files import new_output_folder, open_file, publishing
 from barmill.llm.token_frames import FrameReader, write_frames
 from barmill.llm.tokenizing import Encoder
@@ -53,7 +53,7 @@ def write_token_shards(
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slices = bounded_slices(batches, 2**22)
+        slices = bounded_slices(batches, 2 * TEXT_BATCH_BYTES)
         if (first := next(slices, None)) is None:
             return
         # Spark runs a task on each core already.
@@ -79,12 +79,13 @@ def write_token_shards(
     texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty()).dropna()
     n_bytes, slots = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1, task_slots(spark)
     n_waves = math.ceil(n_bytes / shard_text_bytes / slots)
-    (
+    manifest = (
         texts.repartitionByRange(n_waves * slots, "doc_id")
         .sortWithinPartitions("doc_id", "text")
         .mapInArrow(write_shard, _MANIFEST)
-        .write.parquet(f"{target}/manifest")
     )
+    with small_batches(spark):
+        manifest.write.parquet(f"{target}/manifest")
 
 
 def read_token_shards(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,11 +4,15 @@ from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from barmill.llm.batches import bounds_of, byte_table, cut_bytes, flat_bytes
+from barmill.llm.batches import bounded_slices, bounds_of, byte_table, cut_bytes, flat_bytes
 
-MAX_CACHED_WORDS = 1_000_000
+MAX_CACHE_BYTES = 2**24
+_CACHE = pa.schema({"piece": pa.large_string(), "ids": pa.large_binary()})
+# The library's result takes many times the room of the text.
+_BYTES_PER_CALL = 2**15
 _WORDS_PER_CALL = 200
 # The first bytes, in UTF-8, of all characters that any definition counts as white space.
 _SPACE_LEADS = [*range(0x09, 0x0E), *range(0x1C, 0x21), 0xC2, 0xE1, 0xE2, 0xE3]
@@ -31,7 +35,7 @@ class Encoder:
         self.dtype = np.dtype("<u2" if n_ids <= 2**16 else "<u4")
         self._end = self._packed([end_id])
         self._by_word = _keeps_words_apart(tokenizer)
-        self._cache: dict[str, bytes] = {}
+        self._cache = pa.RecordBatch.from_pylist([], _CACHE)
 
         # A byte-level token spells each of its bytes as one character.
         self._token_bytes = np.zeros(n_ids, np.int64)
@@ -47,6 +51,7 @@ class Encoder:
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Each text's ids and then the end id, as integers of ``dtype``."""
         ids = self._encode_by_word(texts) if self._by_word else self._encode_each(texts.to_pylist())
+        pa.default_memory_pool().release_unused()
         return [text_ids + self._end for text_ids in ids]
 
     def _encode_by_word(self, texts: pa.Array) -> list[bytes]:
@@ -59,21 +64,27 @@ class Encoder:
         cuts = np.flatnonzero(is_cut)
         first_pieces = np.searchsorted(cuts, bounds)
         pieces = cut_bytes(data, cuts).dictionary_encode()
-        distinct = pieces.dictionary.to_numpy(zero_copy_only=False)
-
-        cache = self._cache
-        if len(cache) > MAX_CACHED_WORDS:
-            cache.clear()
-        known = np.array(list(map(cache.get, distinct)), object)
-        is_new = np.equal(known, None)
-        is_word = self._is_spaced_word(pieces.dictionary)
-        for chosen, encode in ((is_word, self._encode_words), (~is_word, self._encode_each)):
-            known[is_new & chosen] = np.array(encode(distinct[is_new & chosen].tolist()), object)
-        cache.update(zip(distinct[is_new], known[is_new]))
-
-        ids, id_bounds = flat_bytes(pa.array(known, pa.large_binary()).take(pieces.indices))
+        ids, id_bounds = flat_bytes(self._ids_of(pieces.dictionary).take(pieces.indices))
         return _cut(ids.tobytes(), id_bounds[first_pieces])
 
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        """The ids of distinct pieces. Those that the cache lacks are encoded and added to it."""
+        if self._cache.nbytes > MAX_CACHE_BYTES:
+            # Frequent words come early, so the older half is the more useful one.
+            self._cache = self._cache.slice(0, len(self._cache) // 2)
+        places = pc.index_in(distinct, self._cache["piece"]).fill_null(-1).to_numpy().copy()
+        is_new, is_word = places < 0, self._is_spaced_word(distinct)
+        parts, n_cached = [self._cache], len(self._cache)
+        for chosen, encode in ((is_word, self._encode_words), (~is_word, self._encode_each)):
+            new = distinct.filter(is_new & chosen)
+            places[is_new & chosen] = n_cached + np.arange(len(new))
+            n_cached += len(new)
+            for rows in bounded_slices([pa.record_batch({"text": new})], _BYTES_PER_CALL):
+                ids = encode(rows["text"].to_pylist())
+                parts.append(pa.record_batch([rows["text"], ids], _CACHE))
+        self._cache = pa.concat_batches(parts)
+        return self._cache["ids"].take(places)
+
     def _is_spaced_word(self, pieces: pa.Array) -> np.ndarray:
         """Which pieces start a word with their space, and so encode alike after any other."""
         data, bounds = flat_bytes(pieces)

@@ -1,4 +1,6 @@
-from barmill.llm.corpus import one_row_per_id
+import pyarrow as pa
+
+from barmill.llm.corpus import TEXT_BATCH_BYTES, checkpoint_measures, one_row_per_id
 from tests.compare import plan_of
 from tests.llm.builders import by_id, corpus
 
@@ -24,3 +26,13 @@ def test_repeated_ids_are_settled_without_shuffling_the_other_texts(spark, tmp_p
         3: ("alone", None),
         4: (None, None),
     }
+
+
+def test_texts_are_measured_in_batches_of_bounded_size(spark):
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    texts = spark.range(10, 50, numPartitions=1).selectExpr("repeat(string(id), 200000) AS text")
+    measures = checkpoint_measures(texts.mapInArrow(sizes, "size long"))
+    found = [row.size for row in measures.collect()]
+    assert sum(found) >= 16_000_000 and max(found) < 1.2 * TEXT_BATCH_BYTES
