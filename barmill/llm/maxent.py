@@ -1,10 +1,10 @@
 """A hashed maximum-entropy model of the next token, with a softmax that is factored by classes.
 
-The vocabulary is cut into classes of equal frequency, and each class into subclasses (Goodman,
-"Classes for Fast Maximum Entropy Training", 2001). A token's probability is the product of one
-small softmax per level, times its share of the last class, which a frequent token has to itself. A
-choice's logit is its log frequency plus one hashed weight per context. With all weights at zero
-this is the unigram model, and whatever they are, the probabilities of all tokens add up to one.
+The vocabulary is cut into classes of equal frequency, and each class into subclasses, until every
+token stands alone (Goodman, "Classes for Fast Maximum Entropy Training", 2001). A token's
+probability is the product of one small softmax per class on its way down. A choice's logit is its
+log frequency plus one hashed weight per context. With all weights at zero this is the unigram
+model, and whatever they are, the probabilities of all tokens add up to one.
 """
 
 from collections.abc import Iterator, Sequence
@@ -13,8 +13,9 @@ from typing import Self
 
 import numpy as np
 
+from barmill.llm.batches import bounds_of, ranges
+
 BRANCHING = 8
-LEVELS = 3
 # Each context is the tokens so many places back: a bigram, a trigram and a skip bigram.
 CONTEXTS = ((1,), (1, 2), (2,))
 _BATCH_TOKENS = 2**12
@@ -27,17 +28,18 @@ _GREATEST_CURVATURE = 0.25
 
 @dataclass(frozen=True)
 class Model:
-    """On each level, a token takes ``branches[level, token]`` out of ``classes[level, token]``.
+    """A token's path is the steps from ``path_bounds[token]`` up to ``path_bounds[token + 1]``.
 
-    ``priors[class, branch]`` and ``last_shares[token]`` are log frequencies. ``weights[context,
-    slot, branch]`` are learnt, and ``visits[context, slot]`` counts the choices they have seen.
+    Each takes ``branches[step]`` out of ``classes[step]``. ``priors[class, branch]`` are log
+    frequencies. ``weights[context, slot, branch]`` are learnt, and ``visits[context, slot]`` counts
+    the choices they have seen.
     """
 
     contexts: Sequence[Sequence[int]]
+    path_bounds: np.ndarray
     classes: np.ndarray
     branches: np.ndarray
     priors: np.ndarray
-    last_shares: np.ndarray
     weights: np.ndarray
     visits: np.ndarray
 
@@ -47,41 +49,31 @@ class Model:
         frequencies: np.ndarray,
         hash_bits: int,
         contexts: Sequence[Sequence[int]] = CONTEXTS,
-        levels: int = LEVELS,
     ) -> Self:
         """The untrained model, in which tokens with neighbouring ids share their classes."""
-        middles = (np.cumsum(frequencies) - frequencies / 2) / frequencies.sum()
-        last_classes = (middles * BRANCHING**levels).astype(np.int32)
-        digits = [last_classes // BRANCHING**power % BRANCHING for power in reversed(range(levels))]
-        classes = [np.zeros_like(last_classes)]
-        for digit in digits[:-1]:
-            classes.append(classes[-1] * BRANCHING + 1 + digit)
-        classes, branches = np.array(classes), np.array(digits, np.int8)
-
+        path_bounds, classes, branches = _paths(frequencies)
         masses = np.zeros((classes.max() + 1, BRANCHING))
-        for level in range(levels):
-            np.add.at(masses, (classes[level], branches[level]), frequencies)
+        np.add.at(masses, (classes, branches), np.repeat(frequencies, np.diff(path_bounds)))
         with np.errstate(divide="ignore"):
             priors = np.log(masses / np.maximum(masses.sum(axis=1, keepdims=True), 1))
-        last_shares = np.log(frequencies / np.bincount(last_classes, frequencies)[last_classes])
         visits = np.zeros((len(contexts), 2**hash_bits), np.float32)
         weights = np.zeros((*visits.shape, BRANCHING), np.float32)
-        return cls(contexts, classes, branches, np.float32(priors), last_shares, weights, visits)
+        return cls(contexts, path_bounds, classes, branches, np.float32(priors), weights, visits)
 
     def log_probabilities(self, tokens: np.ndarray, places: np.ndarray) -> np.ndarray:
         """The natural logarithm for each token of texts that lie end to end.
 
         ``places`` numbers the tokens of each text from 0.
         """
-        total = self.last_shares[tokens]
-        for batch, taken, logits, _ in self._choices(tokens, places):
+        total = np.zeros(len(tokens))
+        for batch, firsts, taken, logits, _ in self._choices(tokens, places):
             chosen = logits.ravel()[taken] - np.log(np.exp(logits).sum(axis=0))
-            total[batch] += chosen.reshape(len(self.classes), -1).sum(axis=0)
+            total[batch] = np.add.reduceat(chosen, firsts, dtype=np.float64)
         return total
 
     def learn(self, tokens: np.ndarray, places: np.ndarray) -> None:
         """Follow the gradient of the log likelihood, one small batch after the other, in place."""
-        for _, taken, logits, slots in self._choices(tokens, places):
+        for _, _, taken, logits, slots in self._choices(tokens, places):
             gradient = np.exp(logits)
             gradient *= -1 / gradient.sum(axis=0)
             gradient.ravel()[taken] += 1
@@ -98,7 +90,7 @@ class Model:
                 np.add.at(weights.view(np.complex64).ravel(), cells.ravel(), changes.ravel())
 
     def _choices(self, tokens: np.ndarray, places: np.ndarray) -> Iterator[tuple]:
-        """Per batch: its slice, the logits' cells that were taken, the logits, and their slots.
+        """Per batch: its slice, each token's first choice, the cells taken, logits, and slots.
 
         Logits are ``[branch, choice]``, shifted so that each choice's greatest is zero.
         """
@@ -106,16 +98,43 @@ class Model:
         shift = np.uint64(65 - self.visits.shape[1].bit_length())
         for start in range(0, len(tokens), _BATCH_TOKENS):
             batch = slice(start, start + _BATCH_TOKENS)
-            classes = self.classes.take(tokens[batch], axis=1).astype(np.int64)
-            keys = (history[batch] + classes.view(np.uint64) for history in histories)
-            slots = [((key * _MULTIPLIER) >> shift).view(np.int64).ravel() for key in keys]
-            sums = self.priors.take(classes.ravel(), axis=0)
+            starts = self.path_bounds[tokens[batch]]
+            depths = self.path_bounds[tokens[batch] + 1] - starts
+            steps = ranges(starts, depths)
+            classes = self.classes.take(steps).astype(np.int64)
+            keys = (own[batch].repeat(depths) + classes.view(np.uint64) for own in histories)
+            slots = [((key * _MULTIPLIER) >> shift).view(np.int64) for key in keys]
+            sums = self.priors.take(classes, axis=0)
             for weights, own in zip(self.weights, slots):
                 sums += weights.take(own, axis=0)
             logits = sums.T.copy()
             logits -= logits.max(axis=0)
-            branches = self.branches.take(tokens[batch], axis=1).astype(np.int64).ravel()
-            yield batch, branches * len(sums) + np.arange(len(sums)), logits, slots
+            taken = self.branches.take(steps).astype(np.int64) * len(sums) + np.arange(len(sums))
+            yield batch, bounds_of(depths)[:-1], taken, logits, slots
+
+
+def _paths(frequencies: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bounds of each token's steps from the root to itself, and each step's class and branch.
+
+    The first and last token of a class lie at least half its mass apart, so every cut parts them.
+    """
+    tokens, groups = np.arange(len(frequencies)), np.zeros(len(frequencies), np.int64)
+    levels, n_classes = [], 0
+    while len(tokens):
+        own, sizes = frequencies[tokens], np.bincount(groups)
+        before = bounds_of(own)
+        edges = before[bounds_of(sizes)]
+        middles = (before[:-1] - edges[groups] + own / 2) / np.diff(edges)[groups]
+        by_mass = (middles * BRANCHING).astype(np.int64)
+        branches = np.where(sizes[groups] <= BRANCHING, ranges(0, sizes), by_mass)
+        levels.append((np.int32(tokens), np.int32(n_classes + groups), np.int8(branches)))
+        n_classes += len(sizes)
+        children = groups * BRANCHING + branches
+        is_shared = np.bincount(children)[children] > 1
+        tokens, groups = tokens[is_shared], np.unique_inverse(children[is_shared]).inverse_indices
+    owners, classes, branches = map(np.concatenate, zip(*levels))
+    order = np.argsort(owners, kind="stable")
+    return bounds_of(np.bincount(owners)), classes[order], branches[order]
 
 
 def _hash_context(tokens: np.ndarray, places: np.ndarray, context: Sequence[int]) -> np.ndarray:

@@ -41,6 +41,17 @@ def test_only_the_skip_feature_sees_past_a_random_token():
     assert held_out_loss([(1,), (1, 2)]) > 2.5 and held_out_loss(maxent.CONTEXTS) < 1
 
 
+@pytest.mark.parametrize("n_tokens", [5_000, 300_000])
+def test_context_tells_neighbours_in_a_large_vocabulary_apart(n_tokens):
+    model = maxent.Model.unigram(np.ones(n_tokens, np.int64), hash_bits=16)
+    usual, swapped = np.array([100, 0, 200, 1]), np.array([100, 1, 200, 0])
+    places = np.array([0, 1, 0, 1])
+    for _ in range(50):
+        model.learn(np.tile(usual, 50), np.tile(places, 50))
+    gains = model.log_probabilities(usual, places) - model.log_probabilities(swapped, places)
+    assert (gains[1::2] > math.log(10)).all()
+
+
 def test_counts_are_exact_and_context_beats_the_base_on_unseen_texts(spark):
     def story(seed):
         phrases = np.random.default_rng(seed).integers(30, size=20)
