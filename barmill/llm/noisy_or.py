@@ -5,7 +5,9 @@ negative only if all its instances are and a small ``leak`` does not strike, so
 ``1 - (1 - leak) * product(1 - p)``. Only bags have labels.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 
@@ -28,6 +30,9 @@ class Bags:
     columns: np.ndarray
 
 
+Measure = Callable[[Bags], np.ndarray]
+
+
 def hazard(log_odds: np.ndarray) -> np.ndarray:
     """``-log(1 - p)``, in which noisy-or is a sum."""
     return np.logaddexp(0, log_odds)
@@ -38,30 +43,47 @@ def probability(total_hazard: np.ndarray) -> np.ndarray:
 
 
 def fit(
-    bags: Bags, n_features: int, *, penalty: float = 0.2, n_steps: int = 400
+    summed: Callable[[Measure, int], np.ndarray],
+    n_features: int,
+    *,
+    penalty: float = 0.2,
+    n_steps: int = 400,
 ) -> tuple[np.ndarray, float, float]:
     """The non-negative weights, the bias and the leak's log odds, by projected Adam.
 
+    ``summed(measure, size)`` adds up a measure of ``size`` values over all bags, wherever they lie.
     The L1 ``penalty`` takes the weight off features that only keep company with the true ones.
     """
-    n_bags, n_instances = len(bags.labels), len(bags.owners)
-    n_plain = bags.sizes - np.bincount(bags.owners, minlength=n_bags)
-    rate = (bags.labels.sum() + 0.1) / (bags.sizes.sum() + n_bags + 1000)
+    n_positive, n_chances = summed(_counts, 2)
+    rate = (n_positive + 0.1) / (n_chances + 1000)
     parameters = np.append(np.zeros(n_features), np.log([rate, rate]))
     weights, momentum, scale = parameters[:-2], 0.0, 0.0
 
     for step in range(n_steps):
-        bias, leak = parameters[-2:]
-        hazards = hazard(bias + np.bincount(bags.instances, weights[bags.columns], n_instances))
-        totals = np.bincount(bags.owners, hazards, n_bags) + n_plain * hazard(bias) + hazard(leak)
-        by_bag = 1 - bags.labels / probability(totals)
-        by_instance = by_bag[bags.owners] * probability(hazards)
-        by_weight = np.bincount(bags.columns, by_instance[bags.instances], n_features) + penalty
-        by_bias = by_instance.sum() + by_bag @ n_plain * probability(hazard(bias))
-        gradient = np.append(by_weight, [by_bias, by_bag.sum() * probability(hazard(leak))])
+        gradient = summed(partial(_gradient, parameters), len(parameters))
+        gradient[:-2] += penalty
 
         momentum = _MOMENTUM * momentum + (1 - _MOMENTUM) * gradient
         scale = _SCALE_MEMORY * scale + (1 - _SCALE_MEMORY) * gradient**2
         parameters -= _LEARNING_RATE * (1 - step / n_steps) * momentum / (np.sqrt(scale) + 1e-3)
         np.maximum(weights, 0, out=weights)
     return weights, float(parameters[-2]), float(parameters[-1])
+
+
+def _counts(bags: Bags) -> np.ndarray:
+    """The positive bags, and the instances and leaks that could have made a bag positive."""
+    return np.array([bags.labels.sum(), bags.sizes.sum() + len(bags.labels)])
+
+
+def _gradient(parameters: np.ndarray, bags: Bags) -> np.ndarray:
+    """The slope of these bags' negative log likelihood by the weights, the bias and the leak."""
+    weights, (bias, leak) = parameters[:-2], parameters[-2:]
+    n_bags, n_instances = len(bags.labels), len(bags.owners)
+    n_plain = bags.sizes - np.bincount(bags.owners, minlength=n_bags)
+    hazards = hazard(bias + np.bincount(bags.instances, weights[bags.columns], n_instances))
+    totals = np.bincount(bags.owners, hazards, n_bags) + n_plain * hazard(bias) + hazard(leak)
+    by_bag = 1 - bags.labels / probability(totals)
+    by_instance = by_bag[bags.owners] * probability(hazards)
+    by_weight = np.bincount(bags.columns, by_instance[bags.instances], len(weights))
+    by_bias = by_instance.sum() + by_bag @ n_plain * probability(hazard(bias))
+    return np.append(by_weight, [by_bias, by_bag.sum() * probability(hazard(leak))])

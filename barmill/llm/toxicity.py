@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -10,14 +11,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barmill.llm import noisy_or
+from barmill.llm.array_sums import sum_over_tasks
 from barmill.llm.batches import bounded_slices, bounds_of, summed_by_key
-from barmill.llm.corpus import documents_of, labelled_sample
+from barmill.llm.corpus import documents_of, labelled_sample, small_batches
 from barmill.llm.sentences import split_sentences
+from barmill.runtime import checkpoint, task_slots
 
 MAX_TRAINING_ROWS = 100_000
 MAX_TRAINING_BYTES = 2**28
-MAX_FEATURES = 20_000
-MAX_OCCURRENCES = 2_000_000
+# Up to here, a step of the fit takes less time in one process than as a Spark job.
+MAX_COLLECTED_OCCURRENCES = 2**23
 # A feature is a candidate if it triples the odds of the label, by a G-test at about 0.5%.
 _LEAST_ODDS_RATIO = 3
 _LEAST_EVIDENCE = 8
@@ -46,12 +49,14 @@ def train(
     label: str = "toxic",
     max_training_rows: int = MAX_TRAINING_ROWS,
     max_training_bytes: int = MAX_TRAINING_BYTES,
+    max_collected_occurrences: int = MAX_COLLECTED_OCCURRENCES,
 ) -> ToxicityModel:
     """Fit sentence scores so that their noisy-or gives the labels of a random sample.
 
     The sample has at most ``max_training_rows`` whole documents and ``max_training_bytes`` of text,
-    and equal texts with equal labels count once. Spark picks the candidate features, at most
-    ``MAX_FEATURES`` with ``MAX_OCCURRENCES`` in all, and only those occurrences are collected.
+    and equal texts with equal labels count once. Every candidate feature is fitted on the whole
+    sample. Up to ``max_collected_occurrences`` of them in all, the occurrences are collected;
+    beyond that they stay in Spark, whose tasks add up the same gradient.
     Null labels and labels of unknown documents are ignored, and of a document's conflicting labels
     1 counts. Without toxic examples, no word counts against a text.
     """
@@ -59,8 +64,15 @@ def train(
     chosen = _choose_sample(texts, labels, label, max_training_rows, max_training_bytes)
     sample = texts.join(F.broadcast(docs.sparkSession.createDataFrame(chosen)), "doc_id")
     n_toxic = int(chosen["label"].to_numpy().sum())
-    features = _candidate_features(sample, n_toxic, len(chosen) - n_toxic)
-    weights, bias, leak = noisy_or.fit(_bags(sample, features), len(features))
+    features, n_occurrences = _candidate_features(sample, n_toxic, len(chosen) - n_toxic)
+    rows = _bag_rows(sample, features)
+    if n_occurrences <= max_collected_occurrences:
+        bags = _bags(rows.toArrow().sort_by("doc_id"))
+        weights, bias, leak = noisy_or.fit(lambda measure, _: measure(bags), len(features))
+    else:
+        spread = checkpoint(rows.repartition(task_slots(docs.sparkSession)))
+        with small_batches(docs.sparkSession):
+            weights, bias, leak = noisy_or.fit(partial(_sum_over_bags, spread), len(features))
     return ToxicityModel(features[weights > 0], weights[weights > 0], bias, leak)
 
 
@@ -114,8 +126,8 @@ def _choose_sample(
     return distinct.filter(fits).select(["doc_id", "label"])
 
 
-def _candidate_features(sample: DataFrame, n_toxic: int, n_clean: int) -> np.ndarray:
-    """The features that toxic documents have more often than chance allows, the surest first."""
+def _candidate_features(sample: DataFrame, n_toxic: int, n_clean: int) -> tuple[np.ndarray, int]:
+    """The features that toxic documents have more often than chance allows, and all their uses."""
     toxic, clean = F.col("toxic"), F.col("documents") - F.col("toxic")
     usual_share = F.col("documents") / (n_toxic + n_clean)
 
@@ -126,17 +138,16 @@ def _candidate_features(sample: DataFrame, n_toxic: int, n_clean: int) -> np.nda
         deviance(count, size * usual_share) + deviance(size - count, size * (1 - usual_share))
         for count, size in ((toxic, n_toxic), (clean, n_clean))
     )
-    ranked = (
+    candidates = (
         sample.mapInArrow(_count_features, _COUNTS)
         .groupBy("feature")
         .agg(*(F.sum(name).alias(name) for name in ("documents", "toxic", "uses")))
         .where(toxic * n_clean >= _LEAST_ODDS_RATIO * clean * n_toxic)
         .where(evidence >= _LEAST_EVIDENCE)
-        .orderBy(F.desc(evidence), "feature")
-        .limit(MAX_FEATURES)
+        .select("feature", "uses")
         .toArrow()
     )
-    return ranked["feature"].to_numpy()[np.cumsum(ranked["uses"].to_numpy()) <= MAX_OCCURRENCES]
+    return np.sort(candidates["feature"].to_numpy()), int(candidates["uses"].to_numpy().sum())
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,7 +170,7 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     yield from summed_by_key(map(counted, bounded_slices(batches)), "feature")
 
 
-def _bags(sample: DataFrame, features: np.ndarray) -> noisy_or.Bags:
+def _bag_rows(sample: DataFrame, features: np.ndarray) -> DataFrame:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = pd.Index(features)
         for rows in bounded_slices(batches):
@@ -178,7 +189,17 @@ def _bags(sample: DataFrame, features: np.ndarray) -> noisy_or.Bags:
                 }
             )
 
-    rows = sample.mapInArrow(describe, _BAGS).toArrow().sort_by("doc_id")
+    return sample.mapInArrow(describe, _BAGS)
+
+
+def _sum_over_bags(rows: DataFrame, measure: noisy_or.Measure, size: int) -> np.ndarray:
+    def measured(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        return sum((measure(_bags(pa.table(batch))) for batch in batches), np.zeros(size))
+
+    return sum_over_tasks(rows, measured, (size,))
+
+
+def _bags(rows: pa.Table) -> noisy_or.Bags:
     columns = rows["columns"].combine_chunks()
     opens_sentence = np.asarray(rows["opens_sentence"].combine_chunks().flatten())
     return noisy_or.Bags(

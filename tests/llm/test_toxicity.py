@@ -1,12 +1,13 @@
 """The insults here are made up: any word that starts with ``blarg`` or ``snork``."""
 
 import math
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from barmill.llm import toxicity
+from barmill.llm import noisy_or, toxicity
 from barmill.llm.sentences import split_sentences
 from tests.llm.builders import ODD_TEXTS, SYLLABLES, by_id, corpus, prose
 
@@ -49,3 +50,30 @@ def test_document_labels_are_enough_to_find_the_offending_sentence(spark):
         located = [(own.start, own.sentence) for own in sentences if own.score >= 0.5]
         start = len(prose(doc_id, 60).encode()) + 1
         assert located == ([(start, insults[doc_id])] if doc_id in insults else [])
+
+
+def labels_of(spark, flags):
+    return spark.createDataFrame(list(enumerate(map(int, flags))), "doc_id long, toxic int")
+
+
+def test_toxic_near_copies_do_not_crowd_out_other_insults(spark):
+    long_text = prose(0, 20_000)
+    copies = [f"{long_text}\nsnork {number}." for number in range(40)]
+    others = [f"{prose(seed, 20)}\n{'blarg' * (seed % 10 == 0)} ba." for seed in range(1, 301)]
+    texts = copies + others
+    labels = labels_of(spark, ("snork" in text or "blarg" in text for text in texts))
+    model = toxicity.train(corpus(spark, texts), labels)
+    found = by_id(toxicity.score(corpus(spark, ["blarg ba.", "ba."]), model), "score")
+    assert found[0] >= 0.7 and found[1] < 0.1
+
+
+def test_tasks_fit_the_same_model_as_one_process(spark, monkeypatch):
+    monkeypatch.setattr(noisy_or, "fit", partial(noisy_or.fit, n_steps=5))
+    texts = [f"{prose(seed, 20)}\n{'blarg' * (seed % 5 == 0)} ba." for seed in range(100)]
+    docs = corpus(spark, texts + ODD_TEXTS)
+    labels = labels_of(spark, ("blarg" in (text or "") for text in texts + ODD_TEXTS))
+    collected = toxicity.train(docs, labels)
+    spread = toxicity.train(docs, labels, max_collected_occurrences=0)
+    assert len(collected.features) and spread.features.tolist() == collected.features.tolist()
+    np.testing.assert_allclose(spread.weights, collected.weights, rtol=1e-9)
+    assert (spread.bias, spread.leak) == pytest.approx((collected.bias, collected.leak), rel=1e-9)
