@@ -2,7 +2,8 @@
 
 A text's tokens are its words, with A to Z in lower case, and then one end token. The most frequent
 words are predicted from their context by ``maxent``. All others form one class, in which a word's
-share is its exact corpus count plus one; those counts stay in a table and are joined.
+share is its exact corpus count plus one; those counts stay in a table and are joined. As context,
+every word stands for itself, however rare it is.
 """
 
 import math
@@ -17,15 +18,25 @@ from pyspark.sql import functions as F
 
 from barmill.llm import maxent
 from barmill.llm.array_sums import sum_over_tasks
-from barmill.llm.batches import Pieces, bounded_slices, bounds_of, split_words, summed_by_key
-from barmill.llm.corpus import documents_of
-from barmill.runtime import checkpoint, task_slots
+from barmill.llm.batches import (
+    Pieces,
+    bounded_slices,
+    bounds_of,
+    flat_bytes,
+    ranges,
+    split_words,
+    summed_by_key,
+)
+from barmill.llm.corpus import checkpoint_measures, documents_of, small_batches
+from barmill.runtime import checkpoint, short_lived_shuffles, task_slots
 
 MAX_FREQUENT_WORDS = 2**18
 _MIN_FREQUENT_COUNT = 3
 _MAX_FREQUENT_BYTES = 64
 _TOKENS_PER_TASK = 50_000_000
 _SLICE_BYTES = 2**21
+_LEAST_HASH_BITS = 18
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _END, _RARE, _FIRST_WORD = range(3)
 _SUMS = "doc_id bigint, n_tokens bigint, by_count double, by_context double, rare array<string>"
 
@@ -50,7 +61,7 @@ def train(
     *,
     max_frequent_words: int = MAX_FREQUENT_WORDS,
     contexts: Sequence[Sequence[int]] = maxent.CONTEXTS,
-    hash_bits: int = 17,
+    hash_bits: int | None = None,
     n_updates: int = 3,
 ) -> LanguageModel:
     """Count all tokens, and pass over all of them once to learn the weights.
@@ -59,6 +70,8 @@ def train(
     documents from the common weights, and the changes are averaged by how often each task used a
     weight. The weights thus vary a little with the partitioning; the counts do not. Without any
     document, every token is unseen and has the probability 1.
+
+    Each context has ``2**hash_bits`` slots of weights. By default they grow with the corpus.
     """
     texts = documents_of(docs)
     words = texts.mapInArrow(_count_words, "word string, count bigint")
@@ -74,6 +87,8 @@ def train(
     frequent = by_ending.toArrow().sort_by("ending")
     smoothed, n_texts = frequent["count"].to_numpy() + 1, texts.count()
     frequencies = np.concatenate(([n_texts + 1, n_words + n_types + 1 - smoothed.sum()], smoothed))
+    if hash_bits is None:
+        hash_bits = hash_bits_for(n_words + n_texts)
     model = LanguageModel(
         counts,
         frequent["word"].combine_chunks(),
@@ -89,6 +104,15 @@ def train(
     return model
 
 
+def hash_bits_for(n_tokens: int) -> int:
+    """The table of weights doubles whenever the tokens quadruple, without an upper bound.
+
+    Every task copies and sends the whole table, and tasks grow with the tokens. A table in
+    proportion to the tokens would therefore make the cost of training quadratic.
+    """
+    return max(_LEAST_HASH_BITS, n_tokens.bit_length() // 2 + 6)
+
+
 def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Each ``doc_id`` with ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
@@ -103,9 +127,9 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
         frequent, network = shared.value[0], maxent.Model(**shared.value[1])
         for rows in bounded_slices(batches, _SLICE_BYTES):
             words = _lower_words(rows)
-            tokens, places = _tokens(words, frequent)
+            tokens, places, identities = _tokens(words, frequent)
             starts, is_rare = np.flatnonzero(places == 0), tokens[tokens != _END] == _RARE
-            log_probabilities = network.log_probabilities(tokens, places) / math.log(10)
+            log_probabilities = network.log_probabilities(tokens, places, identities) / math.log(10)
             rare_bounds = bounds_of(words.count(is_rare)).astype(np.int32)
             rare_words = words.vocabulary.take(words.ids[is_rare])
             yield pa.record_batch(
@@ -118,7 +142,7 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 }
             )
 
-    scored = checkpoint(documents_of(docs).mapInArrow(score_batches, _SUMS))
+    scored = checkpoint_measures(documents_of(docs).mapInArrow(score_batches, _SUMS))
     seen = (
         scored.select("doc_id", F.explode("rare").alias("word"))
         .join(model.counts, "word")
@@ -157,14 +181,18 @@ def _updated(model: LanguageModel, texts: DataFrame) -> maxent.Model:
         for rows in bounded_slices(batches, _SLICE_BYTES):
             own.learn(*_tokens(_lower_words(rows), frequent))
         visits = (own.visits - start.visits)[..., None]
-        return np.concatenate(((own.weights - start.weights) * visits, visits), axis=2)
+        changes = np.subtract(own.weights, start.weights, out=own.weights)
+        changes *= visits
+        return np.concatenate((changes, visits), axis=2)
 
     network = model.network
     shape = (*network.visits.shape, maxent.BRANCHING + 1)
-    sums = sum_over_tasks(texts, weighted_changes, shape, np.float32)
+    with small_batches(texts.sparkSession), short_lived_shuffles(texts.sparkSession):
+        sums = sum_over_tasks(texts, weighted_changes, shape, np.float32)
     shared.destroy()
-    change = sums[..., :-1] / np.maximum(sums[..., -1:], 1)
-    return replace(network, weights=network.weights + change, visits=network.visits + sums[..., -1])
+    weights = sums[..., :-1] / np.maximum(sums[..., -1:], 1)
+    weights += network.weights
+    return replace(network, weights=weights, visits=network.visits + sums[..., -1])
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,9 +208,21 @@ def _lower_words(rows: pa.RecordBatch) -> Pieces:
     return split_words(pc.ascii_lower(rows["text"]))
 
 
-def _tokens(words: Pieces, frequent: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The token ids of texts end to end, and each token's place in its text."""
+def _tokens(words: Pieces, frequent: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The token ids of texts end to end, each one's place in its text, and the hash of its word."""
     ranks = pc.index_in(words.vocabulary, frequent).fill_null(_RARE - _FIRST_WORD)
     sizes = words.count()
     tokens = np.insert((ranks.to_numpy() + _FIRST_WORD)[words.ids], np.cumsum(sizes), _END)
-    return tokens, np.arange(len(tokens)) - np.repeat(bounds_of(sizes + 1)[:-1], sizes + 1)
+    places = np.arange(len(tokens)) - np.repeat(bounds_of(sizes + 1)[:-1], sizes + 1)
+    identities = np.insert(_hash_words(words.vocabulary)[words.ids], np.cumsum(sizes), _END)
+    return tokens, places, identities
+
+
+def _hash_words(words: pa.Array) -> np.ndarray:
+    """A word's hash is a sum over its bytes, each scrambled together with its place."""
+    data, bounds = flat_bytes(words)
+    terms = (256 * ranges(1, np.diff(bounds)) + data).view(np.uint64)
+    for _ in range(2):
+        terms *= _MULTIPLIER
+        terms ^= terms >> np.uint64(31)
+    return np.diff(np.concatenate((np.zeros(1, np.uint64), np.cumsum(terms)))[bounds])

@@ -60,20 +60,25 @@ class Model:
         weights = np.zeros((*visits.shape, BRANCHING), np.float32)
         return cls(contexts, path_bounds, classes, branches, np.float32(priors), weights, visits)
 
-    def log_probabilities(self, tokens: np.ndarray, places: np.ndarray) -> np.ndarray:
+    def log_probabilities(
+        self, tokens: np.ndarray, places: np.ndarray, identities: np.ndarray | None = None
+    ) -> np.ndarray:
         """The natural logarithm for each token of texts that lie end to end.
 
-        ``places`` numbers the tokens of each text from 0.
+        ``places`` numbers the tokens of each text from 0. ``identities`` stand for the tokens in
+        contexts, and can tell apart words that are predicted as one token.
         """
         total = np.zeros(len(tokens))
-        for batch, firsts, taken, logits, _ in self._choices(tokens, places):
+        for batch, firsts, taken, logits, _ in self._choices(tokens, places, identities):
             chosen = logits.ravel()[taken] - np.log(np.exp(logits).sum(axis=0))
             total[batch] = np.add.reduceat(chosen, firsts, dtype=np.float64)
         return total
 
-    def learn(self, tokens: np.ndarray, places: np.ndarray) -> None:
+    def learn(
+        self, tokens: np.ndarray, places: np.ndarray, identities: np.ndarray | None = None
+    ) -> None:
         """Follow the gradient of the log likelihood, one small batch after the other, in place."""
-        for _, _, taken, logits, slots in self._choices(tokens, places):
+        for _, _, taken, logits, slots in self._choices(tokens, places, identities):
             gradient = np.exp(logits)
             gradient *= -1 / gradient.sum(axis=0)
             gradient.ravel()[taken] += 1
@@ -89,12 +94,15 @@ class Model:
                 cells = len(pairs) * own + np.arange(len(pairs))[:, None]
                 np.add.at(weights.view(np.complex64).ravel(), cells.ravel(), changes.ravel())
 
-    def _choices(self, tokens: np.ndarray, places: np.ndarray) -> Iterator[tuple]:
+    def _choices(
+        self, tokens: np.ndarray, places: np.ndarray, identities: np.ndarray | None
+    ) -> Iterator[tuple]:
         """Per batch: its slice, each token's first choice, the cells taken, logits, and slots.
 
         Logits are ``[branch, choice]``, shifted so that each choice's greatest is zero.
         """
-        histories = [_hash_context(tokens, places, context) for context in self.contexts]
+        identities = tokens if identities is None else identities
+        histories = [_hash_context(identities, places, context) for context in self.contexts]
         shift = np.uint64(65 - self.visits.shape[1].bit_length())
         for start in range(0, len(tokens), _BATCH_TOKENS):
             batch = slice(start, start + _BATCH_TOKENS)

@@ -89,6 +89,11 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block whose queries give up their shuffles as soon as they have their result."""
+    return session_settings(spark, {_SHUFFLE_CLEANUP_SETTING: "true"})
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of pieces that the session is tuned to cut its data into."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

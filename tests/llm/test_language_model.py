@@ -72,3 +72,23 @@ def test_counts_are_exact_and_context_beats_the_base_on_unseen_texts(spark):
         assert found[doc_id][:3] == (len(tokens), n_known, pytest.approx(base, rel=1e-10))
         assert -math.inf < found[doc_id][3] < 0
     assert all(found[doc_id][3] > 0.8 * found[doc_id][2] for doc_id in range(n_training, 310))
+
+
+def test_rare_words_are_told_apart_as_context(spark):
+    texts = [f"cue{cue} {'odd' if cue % 2 else 'even'} " * 100 for cue in range(10)]
+    model = language_model.train(corpus(spark, texts), max_frequent_words=2, n_updates=1)
+    assert sorted(model.frequent.to_pylist()) == ["even", "odd"]
+    asked = corpus(spark, ["cue1 odd", "cue2 odd", "cue2 even", "cue1 even"])
+    found = by_id(language_model.score(asked, model), "score")
+    assert found[0] > found[1] + 0.2 and found[2] > found[3] + 0.2
+
+
+def test_the_table_of_weights_grows_with_the_corpus(spark, monkeypatch):
+    # Without its least size, the table already grows between corpora as small as these.
+    monkeypatch.setattr(language_model, "_LEAST_HASH_BITS", 1, raising=False)
+    small, large = (
+        language_model.train(corpus(spark, ["ba " * n_words]), n_updates=1).network
+        for n_words in (1_000, 16_000)
+    )
+    assert large.weights.size == 4 * small.weights.size
+    assert [language_model.hash_bits_for(10**power) for power in (8, 10, 12)] == [19, 23, 26]
