@@ -18,7 +18,6 @@ from numpy.lib.stride_tricks import sliding_window_view
 from barmill.llm.batches import flat_bytes, ranges
 
 WORD_BYTES = 8
-_POSITION_BITS = 20
 _WINDOWS_PER_STEP = 2**16
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -64,33 +63,41 @@ class Layout:
         )
 
 
-def anchored_suffixes(rows: pa.RecordBatch, layout: Layout) -> Iterator[np.ndarray]:
-    """Records that between them hold each window of each ``text`` exactly once."""
+@dataclass(frozen=True)
+class LeadFilter:
+    """A set of leads, as one bit for each value of the first ``slot_bits`` of their hashes."""
+
+    bitmap: np.ndarray
+    slot_bits: int
+
+    def passes(self, hashes: np.ndarray) -> np.ndarray:
+        slots = (hashes >> (64 - self.slot_bits)).astype(np.int64)
+        return (self.bitmap[slots >> 3] >> (slots & 7)) & 1 == 1
+
+
+def lead_hashes(rows: pa.RecordBatch, layout: Layout) -> Iterator[np.ndarray]:
+    """The hash of the lead at each anchor of each ``text``."""
     data, bounds = flat_bytes(rows["text"])
-    doc_ids, dtype, match = rows["doc_id"].to_numpy(), layout.dtype, layout.match
+    for places, *_ in _runs(data, bounds, layout):
+        yield _hash_leads(data, places, layout)
+
+
+def anchored_suffixes(
+    rows: pa.RecordBatch, layout: Layout, wanted: LeadFilter | None = None
+) -> Iterator[np.ndarray]:
+    """Records that hold each window of each ``text`` exactly once, if its lead is ``wanted``."""
+    data, bounds = flat_bytes(rows["text"])
+    doc_ids, dtype = rows["doc_id"].to_numpy(), layout.dtype
     before_bytes, after_bytes = dtype["before"].itemsize, dtype["after"].itemsize
     padded = np.pad(data, (before_bytes, after_bytes))
     contexts = sliding_window_view(padded, before_bytes + after_bytes)
     before_masks = _prefix_masks(before_bytes)[:, ::-1].copy().view("<u8")
     after_masks = _prefix_masks(after_bytes).view("<u8")
 
-    # Long texts are cut at fixed offsets of their own, so a text's records do not depend on its
-    # neighbours in the batch, and a task that is run again sends each to the same bucket.
-    n_pieces, n_windows = np.diff(bounds) // _WINDOWS_PER_STEP + 1, len(data) - match + 1
-    cuts = np.repeat(bounds[:-1], n_pieces) + _WINDOWS_PER_STEP * ranges(0, n_pieces)
-    text_edges = np.concatenate((cuts, bounds - match + 1))
-    steps = cuts[(np.diff(cuts // _WINDOWS_PER_STEP, prepend=-1) > 0) & (cuts < n_windows)]
-    for start, stop in pairwise([*steps.tolist(), n_windows]):
-        anchors = _anchors(data[start : stop + match - 1], layout)
-        opens_run = np.concatenate(([True], anchors[1:] != anchors[:-1]))
-        opens_run[text_edges[(text_edges >= start) & (text_edges < stop)] - start] = True
-        firsts = start + np.flatnonzero(opens_run)
-        ends = np.append(firsts[1:], stop) - 1 + match
-        owners = np.searchsorted(bounds, firsts, "right") - 1
-        in_one_text = ends <= bounds[owners + 1]
-        firsts, ends, owners = firsts[in_one_text], ends[in_one_text], owners[in_one_text]
-        places = start + anchors[firsts - start].astype(np.int64)
-
+    for runs in _runs(data, bounds, layout):
+        if wanted is not None:
+            runs = runs[:, wanted.passes(_hash_leads(data, runs[0], layout))]
+        places, firsts, ends, owners = runs
         records, context = np.zeros(len(places), dtype), contexts[places]
         records["n_before"], records["n_after"] = places - firsts, ends - places
         records["before"] = context[:, :before_bytes].view("<u8") & before_masks[places - firsts]
@@ -107,6 +114,15 @@ def routing_keys(records: np.ndarray) -> np.ndarray:
     return keys.view(f"S{keys.shape[1] * WORD_BYTES}").ravel()
 
 
+def hash_words(words: np.ndarray) -> np.ndarray:
+    """An evenly spread hash of each row, unlike those that anchors are chosen by."""
+    hashes = np.zeros(len(words), np.uint64)
+    for column in np.ascontiguousarray(words.T):
+        hashes = (hashes ^ column) * _MULTIPLIER
+        hashes ^= hashes >> 32
+    return hashes * _MULTIPLIER
+
+
 def equals_previous(records: np.ndarray) -> np.ndarray:
     """Whether each record holds just the same windows as the one before it."""
     sizes = records["n_before"], records["n_after"]
@@ -118,17 +134,42 @@ def equals_previous(records: np.ndarray) -> np.ndarray:
     return is_equal
 
 
+def _runs(data: np.ndarray, bounds: np.ndarray, layout: Layout) -> Iterator[np.ndarray]:
+    """Runs of windows with one anchor, in four rows: the anchor, start, end and number of text."""
+    # Long texts are cut at fixed offsets of their own, so a text's records do not depend on its
+    # neighbours in the batch, and a task that is run again sends each to the same bucket.
+    match = layout.match
+    n_pieces, n_windows = np.diff(bounds) // _WINDOWS_PER_STEP + 1, len(data) - match + 1
+    cuts = np.repeat(bounds[:-1], n_pieces) + _WINDOWS_PER_STEP * ranges(0, n_pieces)
+    text_edges = np.concatenate((cuts, bounds - match + 1))
+    steps = cuts[(np.diff(cuts // _WINDOWS_PER_STEP, prepend=-1) > 0) & (cuts < n_windows)]
+    for start, stop in pairwise([*steps.tolist(), n_windows]):
+        anchors = _anchors(data[start : stop + match - 1], layout)
+        opens_run = np.concatenate(([True], anchors[1:] != anchors[:-1]))
+        opens_run[text_edges[(text_edges >= start) & (text_edges < stop)] - start] = True
+        firsts = start + np.flatnonzero(opens_run)
+        ends = np.append(firsts[1:], stop) - 1 + match
+        owners = np.searchsorted(bounds, firsts, "right") - 1
+        places = start + anchors[firsts - start].astype(np.int64)
+        yield np.stack((places, firsts, ends, owners))[:, ends <= bounds[owners + 1]]
+
+
+def _hash_leads(data: np.ndarray, places: np.ndarray, layout: Layout) -> np.ndarray:
+    return hash_words(sliding_window_view(data, layout.lead)[places].view("<u8"))
+
+
 def _anchors(data: np.ndarray, layout: Layout) -> np.ndarray:
     """The anchor of every window in ``data``, by a sliding minimum over doubling spans."""
     words = np.ndarray(len(data) - WORD_BYTES + 1, "<u8", data, strides=(1,)).copy()
     n_leads = len(data) - layout.lead + 1
-    ranks = np.zeros(n_leads, np.uint64)
-    for offset in range(0, layout.lead, WORD_BYTES):
-        ranks ^= words[offset : offset + n_leads]
-        ranks *= _MULTIPLIER
-    position_mask = np.uint64(2**_POSITION_BITS - 1)
-    ranks &= ~position_mask
-    ranks |= np.arange(n_leads, dtype=np.uint64)
+    hashes = words[:n_leads] * _MULTIPLIER
+    for offset in range(WORD_BYTES, layout.lead, WORD_BYTES):
+        hashes ^= words[offset : offset + n_leads]
+        hashes *= _MULTIPLIER
+    # The same for every step, so that equal windows are ranked by the same bits of their hashes.
+    position_mask = np.uint32(2 ** (2 * _WINDOWS_PER_STEP + layout.match).bit_length() - 1)
+    ranks = hashes.view("<u4")[1::2] & ~position_mask
+    ranks |= np.arange(n_leads, dtype=np.uint32)
     span = 1
     while span <= layout.reach:
         step = min(span, layout.reach + 1 - span)
@@ -140,6 +181,7 @@ def _without_echoes(records: np.ndarray, layout: Layout) -> np.ndarray:
     is_echo = equals_previous(records)
     is_echo[1:] &= records["doc_id"][1:] == records["doc_id"][:-1]
     n_windows = records["n_before"] + records["n_after"] - layout.match + 1
+    is_echo[1:] &= np.diff(records["position"] - records["n_before"]) == n_windows[:-1]
     kept = records.compress(~is_echo)
     kept["echoes"] = np.add.reduceat(n_windows * is_echo, np.flatnonzero(~is_echo))
     return kept

@@ -23,6 +23,18 @@ def bounded_slices(
             first = stop
 
 
+def gathered(arrays: Iterable[np.ndarray], min_bytes: int) -> Iterator[np.ndarray]:
+    """Join flat arrays of one type into non-empty ones, all but the last of ``min_bytes``."""
+    pending = bytearray()
+    for array in arrays:
+        pending += array.tobytes()
+        if len(pending) >= min_bytes:
+            yield np.frombuffer(pending, array.dtype)
+            pending = bytearray()
+    if pending:
+        yield np.frombuffer(pending, array.dtype)
+
+
 def summed_by_key(
     tables: Iterable[pa.Table], key: str, max_rows: int = 2**20
 ) -> Iterator[pa.RecordBatch]:

@@ -5,6 +5,9 @@ from hypothesis import strategies as st
 
 from barmill.llm.suffix_buckets import multikey_quicksort
 from barmill.llm.suffix_dedup import remove_repeats
+from barmill.runtime import session_settings
+from tests.compare import plan_of
+from tests.costs import measured
 from tests.llm.builders import ODD_TEXTS, by_id, corpus, prose
 
 
@@ -65,3 +68,21 @@ def test_texts_of_two_letters(spark, length):
     sizes = random.integers(200, size=80)
     texts = ["".join("\0a"[int(draw < chance)] for draw in random.random(size)) for size in sizes]
     assert_exact(spark, texts, length, bucket_bytes=200)
+
+
+def test_suffixes_that_cannot_repeat_are_not_shuffled(spark, tmp_path):
+    texts = [prose(seed, 2000) for seed in [*range(100), 0]]
+    corpus(spark, texts).write.parquet(str(tmp_path / "docs"))
+    with measured(spark) as costs:
+        spans = by_id(remove_repeats(spark.read.parquet(str(tmp_path / "docs"))), "spans")
+    assert spans == {**dict.fromkeys(range(100), []), 100: [(0, len(texts[0].encode()))]}
+    assert costs.shuffled_bytes < sum(map(len, texts)) / 2
+
+
+def test_texts_are_cut_without_a_sort_or_a_round_trip_to_python(spark, monkeypatch):
+    monkeypatch.setattr("barmill.llm.suffix_dedup.BROADCAST_BYTES", 0)
+    texts = [prose(0, 30).join(prose(seed, 90) for seed in range(1, 30)), prose(30, 90)]
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        rows = remove_repeats(corpus(spark, texts))
+        assert "Sort" not in plan_of(rows) and "MapInArrow" not in plan_of(rows)
+        assert by_id(rows, "n_bytes", "spans", "kept") == brute_force(texts, 100)
