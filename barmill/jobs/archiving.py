@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from barmill.operators.ranking import with_position
+from barmill.runtime import steady_splits
 from barmill.schemas import BRONZE_COLUMNS, INPUT_SCHEMAS
 from barmill.sources import warehouse
 from barmill.sources.landing import LandingFolder
@@ -27,9 +27,10 @@ def archive_snapshots(spark: SparkSession, landing: LandingFolder, table: str) -
     last_ids = dict(warehouse.read(spark, table).groupBy("blob_name").max("line_id").collect())
     new_names = [name for name in landing.snapshot_names() if name not in last_ids]
     if new_names:
-        lines = with_position(landing.read_all(new_names), "blob_name", "line_id")
-        line_id = (F.col("position") + max(last_ids.values(), default=0)).alias("line_id")
-        numbered = lines.select(line_id, "blob_name", *BRONZE_COLUMNS, "fault")
-        n_lines = warehouse.append(numbered, table)
+        line_id = (F.col("line_id") + max(last_ids.values(), default=0)).alias("line_id")
+        with steady_splits(spark):
+            lines = landing.read_numbered(new_names)
+            numbered = lines.select(line_id, "blob_name", *BRONZE_COLUMNS, "fault")
+            n_lines = warehouse.append_gathered(numbered, table)
         log.info("archived %d lines of %d snapshots", n_lines, len(new_names))
     return new_names

@@ -12,7 +12,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barmill.operators.joins import broadcast_if_small
+from barmill.operators.joins import broadcast_if_small, lookup_join
 from barmill.runtime import cached, checkpoint, shuffle_partitions
 
 RANGES_PER_PARTITION = 2
@@ -39,6 +39,23 @@ def with_position(rows: DataFrame, *order: Column | str) -> DataFrame:
     return ordered.select(*rows.columns, (F.col("_slot") + shift).alias("position"))
 
 
+def with_position_of_slot(rows: DataFrame, stretch: Sequence[str], slot: str) -> DataFrame:
+    """:func:`with_position` without a sort, for stretches of rows with consecutive ``slot`` values.
+
+    A stretch is as large as a split of a file, and only one row for each is sorted. ``rows`` is
+    read twice, and the job fails if a row has left its stretch's slots in between.
+    """
+    first, last = F.col("_first"), F.col("_last")
+    reached = F.sum(last - first + 1).over(Window.orderBy(*stretch))
+    ends = rows.groupBy(*stretch).agg(F.min(slot).alias("_first"), F.max(slot).alias("_last"))
+    shifts = ends.withColumn("_shift", reached - last)
+    position = F.when(F.col(slot).between(first, last), F.col(slot) + F.col("_shift")).otherwise(
+        F.raise_error(F.lit("the rows changed while they were numbered"))
+    )
+    shifted = lookup_join(rows, shifts, stretch, spread_by=[slot], how="left")
+    return shifted.select(*rows.columns, position.alias("position"))
+
+
 def with_rank(
     rows: DataFrame,
     value: str,

@@ -1,5 +1,6 @@
 """What jobs need from the cluster: shared scratch space, checkpoints and enough tasks."""
 
+import math
 import sys
 import tempfile
 import uuid
@@ -13,6 +14,8 @@ from barmill.sources.storage import StoragePath
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SPLITS_PER_CORE = 8
+ROWS_PER_TASK = 1_000_000
+MAX_OPEN_FILES = 8
 _MIN_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -126,6 +129,29 @@ def finer_splits(spark: SparkSession) -> AbstractContextManager[None]:
     return session_settings(spark, {_MIN_SPLITS_SETTING: splits})
 
 
+def splits_for_rows(spark: SparkSession, n_rows: int) -> AbstractContextManager[None]:
+    """A block in which a scan of ``n_rows`` gives a task about ``ROWS_PER_TASK`` at most.
+
+    Spark sizes splits by their bytes on disk. Those of compressed files can hold more rows than a
+    task can sort in memory.
+    """
+    usual = int(spark.conf.get(_MIN_SPLITS_SETTING, None) or task_slots(spark))
+    splits = max(usual, math.ceil(n_rows / ROWS_PER_TASK))
+    return session_settings(spark, {_MIN_SPLITS_SETTING: str(splits)})
+
+
+def steady_splits(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which files are always split alike, even if executors come or go meanwhile."""
+    return splits_for_rows(spark, 0)
+
+
+def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block whose tasks write to a few partitions side by side, rather than sort their rows."""
+    return session_settings(
+        spark, {"spark.sql.maxConcurrentOutputFileWriters": str(MAX_OPEN_FILES)}
+    )
+
+
 def send_with_tasks(*module_names: str) -> None:
     """Serialize these modules' functions into the tasks that use them.
 

@@ -7,12 +7,14 @@ searched for a line that ends within quotes. One without any is split among task
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from barmill.functions.csv_text import ends_within_quotes, split_fields
+from barmill.operators.ranking import with_position, with_position_of_slot
 from barmill.runtime import scratch_folder
 from barmill.schemas import BRONZE_COLUMNS, LINE_ORDER_COLUMNS, SILVER_COLUMNS, normalized
 from barmill.sources.storage import StoragePath
@@ -24,6 +26,8 @@ WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
+    "compression": "gzip",
+    "zlib.compress.level": "BEST_SPEED",
 }
 # With a null marker that no field holds, an empty field reads as null and "" as empty text.
 _READ_OPTIONS = {**_DIALECT, "nullValue": "\0"}
@@ -104,6 +108,27 @@ def plan_scans(spark: SparkSession, root: StoragePath, names: Sequence[str]) ->
     return [scan for group in groups for scan in _scans_of(group)]
 
 
+def numbered_fields(scans: Sequence[Scan]) -> DataFrame:
+    """The fields of all scans, with a ``line_id`` that counts from 1 by snapshot and line.
+
+    Lines that lie in order are numbered where they are read; only snapshots that store another
+    order are sorted. The files are scanned twice, so call this and save its result within one
+    block of ``steady_splits``.
+    """
+    stretches = []
+    if in_order := [scan.fields() for scan in scans if not _stores_order(scan.header)]:
+        place = {"file": "line_id.key_0", "split": "line_id.key_2", "slot": "line_id.key_3"}
+        lines = reduce(DataFrame.union, in_order)
+        stretches.append(lines.withColumns({name: F.col(key) for name, key in place.items()}))
+    if scattered := [scan.fields() for scan in scans if _stores_order(scan.header)]:
+        lines = with_position(reduce(DataFrame.union, scattered), "blob_name", "line_id")
+        place = {"file": F.lit(""), "split": F.lit(0)}
+        stretches.append(lines.withColumns(place).withColumnRenamed("position", "slot"))
+    lines = reduce(DataFrame.unionByName, stretches).drop("line_id")
+    numbered = with_position_of_slot(lines, ["blob_name", "file", "split"], "slot")
+    return numbered.select("blob_name", F.col("position").alias("line_id"), *BRONZE_COLUMNS)
+
+
 @dataclass(frozen=True)
 class _VisibleCopy(Snapshots):
     """Spark skips a file whose name starts with ``_`` or ``.``, so such a one is read as a copy."""

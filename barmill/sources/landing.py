@@ -2,7 +2,7 @@
 
 A snapshot is a single CSV file that some other tool has put there, at any depth, or a folder of CSV
 parts that share one header. A folder counts only once it has its ``_SUCCESS`` marker, so a run that
-stopped while writing is never read.
+stopped while writing is never read. Parts are written with gzip, and read with or without.
 """
 
 import math
@@ -110,6 +110,14 @@ class LandingFolder:
         """Several snapshots as Bronze lines with their ``blob_name``, in one scan per header."""
         return parse_numbers(self._fields(names))
 
+    def read_numbered(self, names: Sequence[str]) -> DataFrame:
+        """:meth:`read_all` with a ``line_id`` that counts all lines from 1, by snapshot and line.
+
+        Call this and save its result within one block of ``steady_splits``.
+        """
+        scans = csv_snapshots.plan_scans(self._spark, self._root, names)
+        return parse_numbers(csv_snapshots.numbered_fields(scans))
+
     def _fields(self, names: Sequence[str]) -> DataFrame:
         scans = csv_snapshots.plan_scans(self._spark, self._root, names)
         return reduce(DataFrame.union, (scan.fields() for scan in scans))

@@ -41,12 +41,14 @@ def list_folder(spark: SparkSession, root: str) -> DataFrame:
     snapshot = F.coalesce("complete", F.when(~is_part, name))
     return (
         files.where(depth > 0)
+        .withColumn("address", F.col("_metadata.file_path"))
         .join(complete, parent == F.col("complete"), "left")
         .select(
             F.substring_index(name, "/", 1).alias("container"),
             F.regexp_replace(snapshot, "^[^/]*/", "").alias("blob_name"),
             F.col("modificationTime").alias("uploaded_at"),
             "path",
+            "address",
         )
     )
 
@@ -70,13 +72,14 @@ def read_listed(listing: DataFrame) -> DataFrame:
     """:func:`read_lines` for some rows of :func:`list_folder`. No other file is opened.
 
     ``line_no`` runs through all parts of a snapshot, in the order of lines that a run has stored
-    in it, or else by the parts' names.
+    in it, or else by the parts' names. Compressed files are unpacked.
     """
-    listing = checkpoint(listing.select(*FILE_KEY, "path"))
+    listing = checkpoint(listing.select(*FILE_KEY, "path", "address"))
     paths = [as_pattern(row.path) for row in listing.select("path").collect()]
-    contents = listing.sparkSession.read.load(paths, "binaryFile")
-    parts = contents.join(broadcast_if_small(listing), "path")
-    parts = parts.withColumn("content", F.col("content").cast("string"))
+    contents = listing.sparkSession.read.text(paths, wholetext=True).select(
+        F.col("_metadata.file_path").alias("address"), F.col("value").alias("content")
+    )
+    parts = contents.join(broadcast_if_small(listing), "address")
     lines = read_lines(parts, carried=["path"], extra_fields=LINE_ORDER_COLUMNS)
     stored_order = (F.col(name).try_cast("bigint") for name in LINE_ORDER_COLUMNS)
     numbered = with_position(lines, *FILE_KEY, *stored_order, "path", "line_no")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from barmill.operators.joins import size_in_bytes
-from barmill.runtime import cached, scratch_folder, task_slots
+from barmill.runtime import cached, scratch_folder, task_slots, unsorted_writes
 from barmill.sources.partitions import derive, month_of, source_of
 from barmill.sources.storage import StoragePath
 from barmill.sources.table_layout import (
@@ -127,6 +127,14 @@ def append(rows: DataFrame, table: str) -> int:
     return _insert(arrange_for_table(rows, table), table)
 
 
+def append_gathered(rows: DataFrame, table: str) -> int:
+    """:func:`append` without a shuffle, for rows of which each task holds few partitions."""
+    spark = rows.sparkSession
+    require(spark, table)
+    with unsorted_writes(spark):
+        return _insert(_align(rows, table, TableLayout.of(spark, table)), table)
+
+
 def stage(
     rows: DataFrame,
     table: str,
@@ -220,7 +228,7 @@ def superseded_folders(spark: SparkSession, table: str) -> list[str]:
     return [str(folders[name]) for name in folders if current in folders and name < current]
 
 
-def _arrange(rows: DataFrame, table: str, layout: TableLayout) -> DataFrame:
+def _align(rows: DataFrame, table: str, layout: TableLayout) -> DataFrame:
     own = [(name, kind) for name, kind in layout.columns if not source_of(name)]
     if unmatched := {name.upper() for name in rows.columns} ^ {name.upper() for name, _ in own}:
         raise ValueError(f"rows and table {table} differ in the columns {sorted(unmatched)}")
@@ -228,7 +236,11 @@ def _arrange(rows: DataFrame, table: str, layout: TableLayout) -> DataFrame:
         derive(name) if source_of(name) else F.col(quoted(name)).cast(kind).alias(name)
         for name, kind in layout.stored_columns()
     ]
-    aligned, slots = rows.select(columns), task_slots(rows.sparkSession)
+    return rows.select(columns)
+
+
+def _arrange(rows: DataFrame, table: str, layout: TableLayout) -> DataFrame:
+    aligned, slots = _align(rows, table, layout), task_slots(rows.sparkSession)
     if layout.bucket_by and (layout.n_buckets >= slots or not layout.partition_by):
         # One task writes all files of a bucket. Spark skips this shuffle if the rows lie so.
         return aligned.repartition(layout.n_buckets, *layout.bucket_by)
