@@ -64,11 +64,6 @@ class SeriesBatch:
         centered = self.values - means[self.owners]
         return replace(self, values=centered / np.sqrt(self.sums(centered**2))[self.owners])
 
-    def dot(self, other: Self) -> np.ndarray:
-        """The dot product of each series with the one in the same row of another batch."""
-        own, theirs = self._on_common_days(other)
-        return own.sums(own.values * theirs.values)
-
     def correlations(self, other: Self) -> tuple[np.ndarray, np.ndarray]:
         """Row by row, the number of common days and Pearson's correlation on them.
 
@@ -113,3 +108,28 @@ def profile_matrices(
         batch = SeriesBatch.of(series.slice(start, step))
         own_days = batch.calendar()
         yield batch.profiles().matrix(own_days), np.searchsorted(calendar, own_days)
+
+
+def profile_products(series: pa.Array, firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
+    """The dot products of the profiles in these pairs of rows, a bounded number at a time."""
+    sizes = series.value_lengths().to_numpy()
+    starts, step = np.cumsum(sizes) - sizes, max(MAX_MATRIX_CELLS // sizes.max(), 1)
+    days = series.flatten().field("day").dictionary_encode()
+    columns, n_days = days.indices.to_numpy(), len(days.dictionary)
+    batches = (SeriesBatch.of(series.slice(row, step)) for row in range(0, len(series), step))
+    values = np.concatenate([batch.profiles().values for batch in batches])
+
+    def points_of(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        owners = np.repeat(np.arange(len(rows)), sizes[rows])
+        shifts = starts[rows] + sizes[rows] - np.cumsum(sizes[rows])
+        return owners, np.arange(len(owners)) + shifts[owners]
+
+    products, step = np.empty(len(firsts)), max(MAX_MATRIX_CELLS // n_days, 1)
+    for pairs in np.split(np.argsort(firsts), range(step, len(firsts), step)):
+        rows, row_of_pair = np.unique(firsts[pairs], return_inverse=True)
+        dense, (owners, points) = np.zeros((len(rows), n_days)), points_of(rows)
+        dense[owners, columns[points]] = values[points]
+        owners, points = points_of(seconds[pairs])
+        terms = dense[row_of_pair[owners], columns[points]] * values[points]
+        products[pairs] = np.bincount(owners, weights=terms, minlength=len(pairs))
+    return products

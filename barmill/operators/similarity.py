@@ -12,12 +12,18 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barmill.operators.joins import fan_out_join, lookup_join
-from barmill.operators.return_vectors import SeriesBatch, pack_profiles, profile_matrices
-from barmill.runtime import checkpoint, send_with_tasks
+from barmill.operators.joins import broadcast_if_small, fan_out_join, lookup_join
+from barmill.operators.return_vectors import (
+    SeriesBatch,
+    pack_profiles,
+    profile_matrices,
+    profile_products,
+)
+from barmill.runtime import checkpoint, send_with_tasks, task_slots
 
 send_with_tasks(__name__)
 
@@ -31,6 +37,9 @@ MIN_BAND_BITS = 12
 SKETCH_WORDS = 4
 SKETCH_BITS = 64 * SKETCH_WORDS
 SIGNATURES_PER_CHUNK = 512
+# A task compares about so many pairs at once, and holds the returns of two groups at most.
+PAIRS_PER_TILE = 2**21
+POINTS_PER_GROUP = 2**23
 _SEED = 7
 
 
@@ -73,7 +82,7 @@ def similar_tickers(
     plan = plan or SearchPlan.for_universe(signatures.count(), threshold, recall)
     twins = signatures.where(F.col("count") > 1).select("shape", "shape")
     candidates = checkpoint(_near_signatures(signatures, plan, chunk_size).union(twins))
-    return _compare(candidates, signed).where(F.col("similarity") >= threshold)
+    return _compare(checkpoint(_ticker_pairs(candidates, signed)), signed, threshold)
 
 
 def _with_signature(profiles: DataFrame) -> DataFrame:
@@ -125,30 +134,48 @@ def _near_signatures(signatures: DataFrame, plan: SearchPlan, chunk_size: int) -
     )
 
 
-def _compare(candidates: DataFrame, signed: DataFrame) -> DataFrame:
-    """The exact similarity of all tickers behind each pair of candidate shapes."""
-
-    @F.arrow_udf("double")
-    def similarity(series_a: pa.Array, series_b: pa.Array) -> pa.Array:
-        one, other = (SeriesBatch.of(series).profiles() for series in (series_a, series_b))
-        return pa.array(one.dot(other))
-
+def _ticker_pairs(candidates: DataFrame, signed: DataFrame) -> DataFrame:
+    """All tickers behind each pair of candidate shapes."""
     pairs = candidates
     for side, spread_by in (("a", "shape_b"), ("b", "ticker_a")):
-        tickers = signed.select(
-            *(F.col(name).alias(f"{name}_{side}") for name in ("shape", "ticker", "series"))
-        )
+        tickers = signed.select("shape", "ticker").toDF(f"shape_{side}", f"ticker_{side}")
         pairs = fan_out_join(pairs, tickers, [f"shape_{side}"], spread_by=[spread_by])
     are_twins = F.col("shape_a") == F.col("shape_b")
     is_counted_once = ~are_twins | (F.col("ticker_a") < F.col("ticker_b"))
     return pairs.where(is_counted_once).select(
         F.least("ticker_a", "ticker_b").alias("ticker_a"),
         F.greatest("ticker_a", "ticker_b").alias("ticker_b"),
-        # Marked so that the filter on its result does not evaluate it a second time.
-        similarity.asNondeterministic()("series_a", "series_b").alias("similarity"),
     )
 
 
+def _compare(pairs: DataFrame, profiles: DataFrame, threshold: float) -> DataFrame:
+    """The pairs whose exact ``similarity`` reaches the threshold.
+
+    Tickers are dealt into groups, and the pairs between two groups make a tile. A series travels
+    once to each tile that needs it, in however many of the tile's pairs it is.
+    """
+    n_points = profiles.agg(F.zeroifnull(F.sum(F.size("series")))).first()[0]
+    n_tiles = max(task_slots(pairs.sparkSession), pairs.count() / PAIRS_PER_TILE)
+    n_groups = math.ceil(max(math.sqrt(2 * n_tiles), n_points / POINTS_PER_GROUP))
+    sides = ("ticker_a", "ticker_b")
+    groups = [F.pmod(F.xxhash64(side), F.lit(n_groups)) for side in sides]
+    tiled = pairs.withColumn("tile", F.least(*groups) * n_groups + F.greatest(*groups))
+    uses = tiled.select("tile", F.explode(F.array(*sides)).alias("ticker"))
+    needed = broadcast_if_small(uses.groupBy("ticker").agg(F.collect_set("tile").alias("tiles")))
+    members = profiles.join(needed, "ticker").select(
+        F.explode("tiles").alias("tile"), "ticker", "series"
+    )
+
+    def compare(asked: pa.Table, held: pa.Table) -> pa.Table:
+        rows = (pc.index_in(asked[side], held["ticker"]).to_numpy() for side in sides)
+        similarities = profile_products(held["series"].combine_chunks(), *rows)
+        compared = asked.select(sides).append_column("similarity", pa.array(similarities))
+        return compared.filter(similarities >= threshold)
+
+    tiles = tiled.groupBy("tile").cogroup(members.groupBy("tile"))
+    return tiles.applyInArrow(compare, "ticker_a string, ticker_b string, similarity double")
+
+
 def _hyperplanes(calendar: np.ndarray) -> np.ndarray:
     """One row of normal vectors per day. Seeded by the day, so that all tasks draw the same."""
     generators = (np.random.default_rng([_SEED, day]) for day in calendar.astype(np.uint32))

@@ -49,3 +49,14 @@ def test_archiving_shuffles_only_lines_that_are_out_of_order(spark, landing, dat
     archived = values(warehouse.read(spark, f"{database}.archive"), "line_id", "close")
     assert archived == [(number, number) for number in range(1, N_LINES + 9)]
     assert costs.shuffled_rows < 100
+
+
+def test_a_series_is_not_shuffled_once_for_each_of_its_pairs(spark):
+    random, n_tickers, n_days = np.random.default_rng(0), 150, 200
+    returns = random.normal(0, 1, n_days) + random.normal(0, 0.1, (n_tickers, n_days))
+    closes = enumerate(map(builders.closes_of, returns))
+    rows = [row for number, own in closes for row in builders.series(f"T{number}", own)]
+    with measured(spark) as costs:
+        found = similarity.similar_tickers(table(spark, "stored_prices", rows)).collect()
+    assert len(found) == n_tickers * (n_tickers - 1) // 2
+    assert costs.shuffled_bytes < len(found) * returns[0].nbytes / 3
