@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from barmill.runtime import scratch_folder, spread_over_cores
+from barmill.runtime import scratch_folder, spread_over_cores, unsorted_writes
 from barmill.sources.storage import StoragePath
 
 DELIVERIES = 3
@@ -31,7 +31,8 @@ def replay(rows: DataFrame, job: StreamingJob, delivery: Column | None = None) -
     waiting = folder / "waiting"
     delivery = at_random() if delivery is None else delivery
     dealt = spread_over_cores(rows.withColumn("delivery", delivery), rows.columns[0])
-    dealt.write.partitionBy("delivery").parquet(str(waiting))
+    with unsorted_writes(spark):
+        dealt.write.partitionBy("delivery").parquet(str(waiting))
 
     def resume() -> None:
         arrivals = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)

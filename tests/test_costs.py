@@ -60,3 +60,15 @@ def test_a_series_is_not_shuffled_once_for_each_of_its_pairs(spark):
         found = similarity.similar_tickers(table(spark, "stored_prices", rows)).collect()
     assert len(found) == n_tickers * (n_tickers - 1) // 2
     assert costs.shuffled_bytes < len(found) * returns[0].nbytes / 3
+
+
+def test_deliveries_are_written_without_a_sort(spark):
+    rows, seen = spark.range(300, numPartitions=spark.sparkContext.defaultParallelism), []
+
+    def job(stream):
+        return stream.writeStream.foreachBatch(lambda batch, _: seen.append(values(batch, "id")))
+
+    with measured(spark) as costs:
+        replay.replay(rows, job, F.col("id") % 3)
+    assert seen == [list(range(first, 300, 3)) for first in range(3)]
+    assert costs.memory_while_writing == 0
