@@ -6,10 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from barmill.runtime import scratch_folder, spread_over_cores, unsorted_writes
+from barmill.runtime import (
+    ROWS_PER_TASK,
+    scratch_folder,
+    splits_for_rows,
+    spread_over_cores,
+    unsorted_writes,
+)
 from barmill.sources.storage import StoragePath
 
 DELIVERIES = 3
+ROWS_PER_FILE = ROWS_PER_TASK // 2
 
 StreamingJob = Callable[[DataFrame], DataStreamWriter]
 
@@ -31,20 +38,22 @@ def replay(rows: DataFrame, job: StreamingJob, delivery: Column | None = None) -
     waiting = folder / "waiting"
     delivery = at_random() if delivery is None else delivery
     dealt = spread_over_cores(rows.withColumn("delivery", delivery), rows.columns[0])
+    writer = dealt.write.partitionBy("delivery").option("maxRecordsPerFile", ROWS_PER_FILE)
     with unsorted_writes(spark):
-        dealt.write.partitionBy("delivery").parquet(str(waiting))
+        writer.parquet(str(waiting))
 
-    def resume() -> None:
+    def resume(n_arrived: int) -> None:
         arrivals = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
-        run_available(job(arrivals.parquet(str(inbox))), str(folder / "progress"))
+        with splits_for_rows(spark, n_arrived):
+            run_available(job(arrivals.parquet(str(inbox))), str(folder / "progress"))
 
     numbers = [name.partition("=")[2] for name in waiting.child_names() if "=" in name]
     for number in sorted(numbers, key=int):
         (waiting / f"delivery={number}").move_to(inbox / number)
-        resume()
+        resume(spark.read.schema(rows.schema).parquet(str(inbox / number)).count())
     if not numbers:
         # Even without rows, the job sets up its tables.
-        resume()
+        resume(0)
 
 
 def at_random(deliveries: int = DELIVERIES) -> Column:

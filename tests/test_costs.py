@@ -72,3 +72,22 @@ def test_deliveries_are_written_without_a_sort(spark):
         replay.replay(rows, job, F.col("id") % 3)
     assert seen == [list(range(first, 300, 3)) for first in range(3)]
     assert costs.memory_while_writing == 0
+
+
+@pytest.fixture
+def small_tasks(spark, monkeypatch):
+    monkeypatch.setattr("barmill.runtime.ROWS_PER_TASK", 100)
+    monkeypatch.setattr(replay, "ROWS_PER_FILE", 50)
+    with session_settings(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        yield
+
+
+def test_a_large_delivery_is_read_by_more_tasks(spark, small_tasks):
+    sizes = []
+
+    def note_sizes(batch, _):
+        sizes.extend(values(batch.groupBy(F.spark_partition_id()).count(), "count"))
+
+    rows = spark.range(1000, numPartitions=spark.sparkContext.defaultParallelism)
+    replay.replay(rows, lambda stream: stream.writeStream.foreachBatch(note_sizes), F.lit(0))
+    assert sum(sizes) == 1000 and max(sizes) <= 200
