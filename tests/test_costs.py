@@ -91,3 +91,11 @@ def test_a_large_delivery_is_read_by_more_tasks(spark, small_tasks):
     rows = spark.range(1000, numPartitions=spark.sparkContext.defaultParallelism)
     replay.replay(rows, lambda stream: stream.writeStream.foreachBatch(note_sizes), F.lit(0))
     assert sum(sizes) == 1000 and max(sizes) <= 200
+
+
+def test_the_latest_line_wins_across_the_tasks_of_a_large_delivery(spark, database, small_tasks):
+    lines = [builders.line(number, on=number % 2, close=number + 1.0) for number in range(600)]
+    tables = f"{database}.silver", f"{database}.withdrawn"
+    rows = table(spark, "bronze_bars", lines)
+    replay.replay(rows, lambda stream: silver.upsert_lines(stream, *tables, 1), F.lit(0))
+    assert values(warehouse.read(spark, tables[0]), "close") == [599, 600]
