@@ -99,3 +99,9 @@ def test_the_latest_line_wins_across_the_tasks_of_a_large_delivery(spark, databa
     rows = table(spark, "bronze_bars", lines)
     replay.replay(rows, lambda stream: silver.upsert_lines(stream, *tables, 1), F.lit(0))
     assert values(warehouse.read(spark, tables[0]), "close") == [599, 600]
+
+
+def test_the_last_line_wins_across_compressed_parts(landing):
+    lines = landing.read(landing.newest_name())
+    assert [name.rpartition(".")[2] for name in lines.inputFiles()] == ["gz", "gz"]
+    assert values(cleaning.clean(lines), "close") == [N_LINES]
