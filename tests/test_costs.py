@@ -105,3 +105,11 @@ def test_the_last_line_wins_across_compressed_parts(landing):
     lines = landing.read(landing.newest_name())
     assert [name.rpartition(".")[2] for name in lines.inputFiles()] == ["gz", "gz"]
     assert values(cleaning.clean(lines), "close") == [N_LINES]
+
+
+def test_a_deployment_may_hold_compressed_snapshots(spark, tmp_path):
+    content = builders.csv_file(builders.csv_line("B"), builders.csv_line("A"))
+    (tmp_path / "shop" / "raw").mkdir(parents=True)
+    (tmp_path / "shop" / "raw" / "1.csv.gz").write_bytes(gzip.compress(content.encode()))
+    lines = extract_newest_in_folder(spark, str(tmp_path)).lines
+    assert values(lines, "line_no", "ticker") == [(1, "B"), (2, "A")]
