@@ -14,6 +14,7 @@ from barmill.jobs.ingest import land_snapshot
 from barmill.jobs.progress import ProgressHook, Stopped, log_progress
 from barmill.jobs.rebuild import Layers, buckets_for, publish_layers, stage_gold, stage_silver
 from barmill.operators.quality import rows_per_ticker
+from barmill.runtime import splits_for_rows
 from barmill.sources import warehouse
 from barmill.sources.landing import LandingFolder
 from barmill.sources.quotes import QuoteSource
@@ -66,7 +67,8 @@ def run_daily(
         lines = landing.read(newest)
     with _step("transform"):
         n_buckets = buckets_for(spark, n_lines) if newest == name else 0
-        silver = stage_silver(lines, layers.silver, n_buckets)
+        with splits_for_rows(spark, n_lines):
+            silver = stage_silver(lines, layers.silver, n_buckets)
         gold = stage_gold(spark, silver, layers.gold)
     with _step("load"):
         publish_layers(spark, silver, gold, on_progress)

@@ -20,7 +20,7 @@ from barmill.operators.cleaning import clean
 from barmill.operators.joins import broadcast_if_small
 from barmill.operators.merging import RESTATEMENT_TOLERANCE
 from barmill.operators.metrics import to_gold
-from barmill.runtime import checkpoint
+from barmill.runtime import checkpoint, splits_for_rows
 from barmill.schemas import BAR_KEY, GOLD_COLUMNS, SILVER_COLUMNS
 from barmill.sources import warehouse
 from barmill.sources.landing import LandingFolder
@@ -67,7 +67,8 @@ def top_up(
         requests = tickers.withColumns(period | entry).select(*entry, "ticker", *period)
         landed = land_requests(requests, source, run_time, landing.under(prefix), allow_empty=True)
         failed = landed.skipped.where(F.col("status") == "failed").select("ticker", "error")
-        return checkpoint(clean(landing.read(landed.name))), checkpoint(failed)
+        with splits_for_rows(spark, landed.n_lines):
+            return checkpoint(clean(landing.read(landed.name))), checkpoint(failed)
 
     last_rows = (
         warehouse.read(spark, layers.silver)

@@ -13,7 +13,14 @@ from barmill.functions.times import (
     lookback_start,
     period_start_day,
 )
-from barmill.operators.joins import fan_out_join, lookup_join, salted_join
+from barmill.operators.joins import (
+    BROADCAST_BYTES,
+    fan_out_join,
+    lookup_join,
+    salted_join,
+    size_in_bytes,
+)
+from barmill.runtime import checkpoint
 from barmill.schemas import BRONZE_COLUMNS, BRONZE_NUMBER_COLUMNS, LINE_ORDER_COLUMNS
 from barmill.sources.quotes import Delivery
 from barmill.sources.watchlists import entries
@@ -82,7 +89,8 @@ def entry_status(requests: DataFrame, outcomes: DataFrame) -> DataFrame:
 def quotes_in_period(requests: DataFrame, quotes: DataFrame) -> DataFrame:
     """One row per entry and quote in its period."""
     readable = requests.where(F.isnotnull("start"))
-    return fan_out_join(readable, quotes, ["ticker"], spread_by=_ENTRY).where(_is_in_period())
+    wanted = _in_any_period(quotes, readable)
+    return fan_out_join(readable, wanted, ["ticker"], spread_by=_ENTRY).where(_is_in_period())
 
 
 def fetch_quotes(requests: DataFrame, delivery: Delivery) -> DataFrame:
@@ -110,6 +118,15 @@ def snapshot_lines(requests: DataFrame, delivery: Delivery, run_time: datetime)
     return lines.select(*BRONZE_COLUMNS, *LINE_ORDER_COLUMNS)
 
 
+def _in_any_period(quotes: DataFrame, requests: DataFrame) -> DataFrame:
+    """Leave out the quotes that no entry asks for, unless that would itself take a shuffle."""
+    reach = F.min("start").alias("start"), F.max("end").alias("end")
+    longest = checkpoint(requests.groupBy("ticker").agg(*reach))
+    if size_in_bytes(longest) > BROADCAST_BYTES:
+        return quotes
+    return quotes.join(F.broadcast(longest), "ticker").where(_is_in_period()).drop("start", "end")
+
+
 def _distinct_periods(requests: DataFrame) -> DataFrame:
     return requests.groupBy("ticker", "start", "end").agg(F.count("*").alias("n_entries"))
 

@@ -113,3 +113,13 @@ def test_a_deployment_may_hold_compressed_snapshots(spark, tmp_path):
     (tmp_path / "shop" / "raw" / "1.csv.gz").write_bytes(gzip.compress(content.encode()))
     lines = extract_newest_in_folder(spark, str(tmp_path)).lines
     assert values(lines, "line_no", "ticker") == [(1, "B"), (2, "A")]
+
+
+def test_quotes_that_no_entry_asks_for_are_not_shuffled(spark):
+    feed = [builders.quote(number, "AB"[number % 2], number // 2) for number in range(2000)]
+    lists = table(spark, "watchlists", [{"watchlist_id": 1, "tickers": "A,A", "lookback": "2d"}])
+    requests = ingestion.fetch_requests(lists, builders.RUN_TIME)
+    with measured(spark) as costs:
+        quotes = ingestion.quotes_in_period(requests, table(spark, "quote_feed", feed))
+        assert values(quotes, "quote_id") == [0, 0, 2, 2]
+    assert costs.shuffled_rows < 100
