@@ -115,6 +115,12 @@ def test_a_deployment_may_hold_compressed_snapshots(spark, tmp_path):
     assert values(lines, "line_no", "ticker") == [(1, "B"), (2, "A")]
 
 
+def test_a_snapshot_is_counted_from_a_fraction_of_its_bytes(landing, tmp_path):
+    assert values(landing.catalog(), "n_lines") == [N_LINES]
+    stored = sum(part.stat().st_size for part in tmp_path.glob("shop/raw/1.csv/part-*"))
+    assert 0 < stored < N_LINES * len(builders.csv_line()) / 4
+
+
 def test_quotes_that_no_entry_asks_for_are_not_shuffled(spark):
     feed = [builders.quote(number, "AB"[number % 2], number // 2) for number in range(2000)]
     lists = table(spark, "watchlists", [{"watchlist_id": 1, "tickers": "A,A", "lookback": "2d"}])
