@@ -299,7 +299,8 @@ def _version_folders(spark: SparkSession, table: str) -> dict[str, StoragePath]:
 
 def _create(spark: SparkSession, table: str, layout: TableLayout, folder: StoragePath) -> None:
     folder.make_folder()
-    statement = f"CREATE TABLE {sql_name(table)} {layout.declaration()} LOCATION ?"
+    storage = "OPTIONS (compression 'zstd') LOCATION ?"
+    statement = f"CREATE TABLE {sql_name(table)} {layout.declaration()} {storage}"
     spark.sql(statement, args=[str(folder)])
 
 

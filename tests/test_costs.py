@@ -129,3 +129,10 @@ def test_quotes_that_no_entry_asks_for_are_not_shuffled(spark):
         quotes = ingestion.quotes_in_period(requests, table(spark, "quote_feed", feed))
         assert values(quotes, "quote_id") == [0, 0, 2, 2]
     assert costs.shuffled_rows < 100
+
+
+def test_layers_are_stored_with_zstandard(spark, layers):
+    load_prices(table(spark, "stored_prices", builders.series("A", [1, 2])), layers)
+    for name in (layers.silver, layers.gold):
+        (file,) = warehouse.read(spark, name).inputFiles()
+        assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
