@@ -140,6 +140,18 @@ def splits_for_rows(spark: SparkSession, n_rows: int) -> AbstractContextManager[
     return session_settings(spark, {_MIN_SPLITS_SETTING: str(splits)})
 
 
+@contextmanager
+def tasks_for_rows(spark: SparkSession, n_rows: int) -> Iterator[None]:
+    """:func:`splits_for_rows` for shuffles too, which get more pieces if the session's are too few.
+
+    Adaptive execution merges small pieces, but never cuts up those of an aggregate or a sort.
+    """
+    pieces = max(shuffle_partitions(spark), math.ceil(n_rows / ROWS_PER_TASK))
+    shuffles = {"spark.sql.shuffle.partitions": str(pieces)}
+    with splits_for_rows(spark, n_rows), session_settings(spark, shuffles):
+        yield
+
+
 def steady_splits(spark: SparkSession) -> AbstractContextManager[None]:
     """A block in which files are always split alike, even if executors come or go meanwhile."""
     return splits_for_rows(spark, 0)

@@ -10,7 +10,7 @@ from barmill.operators import cleaning
 from barmill.operators.deployments import screen_files
 from barmill.operators.history import ARCHIVE_ORDER
 from barmill.operators.joins import broadcast_if_small
-from barmill.runtime import cached
+from barmill.runtime import cached, tasks_for_rows
 from barmill.schemas import BAR_KEY, SILVER_COLUMNS, SILVER_SCHEMA
 from barmill.sources.live_tables import LiveTable
 from barmill.sources.partitions import month_of
@@ -28,7 +28,7 @@ def upsert_lines(
 
     Each Silver row records its source line, and ``withdrawn_table`` records the invalid ones, so
     that an older line which arrives later neither overwrites nor revives a day. The tables are
-    thus the only state.
+    thus the only state. Its sorts get more tasks as batches and tables grow.
     """
     spark = lines.sparkSession
     layout = {"period": month_of("date"), "shard_by": "ticker", "shards": shards}
@@ -37,18 +37,20 @@ def upsert_lines(
     withdrawn = LiveTable.create(spark, withdrawn_table, days, **layout)
 
     def apply(batch: DataFrame) -> None:
-        with cached(_latest(batch)) as arrived:
+        session, n_lines = batch.sparkSession, batch.count()
+        typed = cleaning.keyed_lines(batch).select(*SILVER_COLUMNS, *ARCHIVE_ORDER)
+        with tasks_for_rows(session, n_lines), cached(_latest(typed)) as arrived:
             invalid = arrived.where(~rules.is_valid_bar()).select(*BAR_KEY, *ARCHIVE_ORDER)
             withdrawn.append_unseen(invalid, ARCHIVE_ORDER)
 
             touched = silver.partitions_of(arrived)
-            held = silver.read(batch.sparkSession, touched)
-            vetoes = withdrawn.read(batch.sparkSession, withdrawn.partitions_of(arrived))
+            held = silver.read(session, touched)
+            vetoes = withdrawn.read(session, withdrawn.partitions_of(arrived))
             rivals = arrived.unionByName(held).unionByName(vetoes, allowMissingColumns=True)
-            silver.overwrite(touched, cleaning.to_silver(_latest(rivals), ARCHIVE_ORDER))
+            with tasks_for_rows(session, rivals.count()):
+                silver.overwrite(touched, cleaning.to_silver(_latest(rivals), ARCHIVE_ORDER))
 
-    typed = cleaning.keyed_lines(lines.where(is_snapshot()))
-    return for_each_batch(typed.select(*SILVER_COLUMNS, *ARCHIVE_ORDER), apply)
+    return for_each_batch(lines.where(is_snapshot()), apply)
 
 
 def refresh_from_files(

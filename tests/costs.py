@@ -13,6 +13,7 @@ class Costs:
     shuffled_bytes: int = 0
     shuffled_rows: int = 0
     memory_while_writing: int = 0
+    shuffled_rows_per_task: float = 0
 
 
 @contextmanager
@@ -31,5 +32,7 @@ def measured(spark: SparkSession) -> Iterator[Costs]:
         stage = core.statusStore().lastStageAttempt(stage_id)
         costs.shuffled_bytes += stage.shuffleWriteBytes()
         costs.shuffled_rows += stage.shuffleWriteRecords()
+        per_task = stage.shuffleReadRecords() / max(stage.numTasks(), 1)
+        costs.shuffled_rows_per_task = max(costs.shuffled_rows_per_task, per_task)
         if stage.outputRecords():
             costs.memory_while_writing += stage.peakExecutionMemory()

@@ -101,6 +101,26 @@ def test_the_latest_line_wins_across_the_tasks_of_a_large_delivery(spark, databa
     assert values(warehouse.read(spark, tables[0]), "close") == [599, 600]
 
 
+def test_an_upsert_gets_more_tasks_for_a_large_batch_or_table(
+    spark, database, small_tasks, monkeypatch
+):
+    monkeypatch.setattr(silver, "for_each_batch", lambda lines, handle: handle(lines))
+    tables = f"{database}.silver", f"{database}.withdrawn"
+    large = [builders.line(number, f"T{number}") for number in range(600)]
+    small = [builders.line(600, "T0", close=7.0), builders.line(601, "T1", close=-1.0)]
+    one_piece = {
+        "spark.sql.shuffle.partitions": "1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, one_piece):
+        for batch in (large, small):
+            with measured(spark) as costs:
+                silver.upsert_lines(table(spark, "bronze_bars", batch), *tables, 1)
+            assert 0 < costs.shuffled_rows_per_task <= 100
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "1"
+    assert values(warehouse.read(spark, tables[0]), "close") == [7] + [10] * 598
+
+
 def test_the_last_line_wins_across_compressed_parts(landing):
     lines = landing.read(landing.newest_name())
     assert [name.rpartition(".")[2] for name in lines.inputFiles()] == ["gz", "gz"]
