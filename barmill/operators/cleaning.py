@@ -99,8 +99,14 @@ def keep_last(
         # With fixed-width buffers, Spark aggregates in a hash table and need not sort the lines.
         last_values = (F.max_by(name, order[0]).alias(name) for name in values.names)
         return typed.groupBy(*keys).agg(*last_values, n_lines)
-    last_line = F.max_by(F.struct(*values.names), F.struct(*order)).alias("last")
-    return typed.groupBy(*keys).agg(last_line, n_lines).select(*keys, "last.*", "n_lines")
+    # The place of a line in a folder of parts is wider than its bar. Kept apart from the other
+    # values, it is shuffled a second time only for callers that read it.
+    place, others = F.struct(*order), [name for name in values.names if name not in order]
+    last_lines = typed.groupBy(*keys).agg(
+        F.max_by(F.struct(*others), place).alias("_bar"), F.max(place).alias("_place"), n_lines
+    )
+    unpacked = last_lines.select(*keys, "_bar.*", "_place.*", "n_lines")
+    return unpacked.select(*keys, *values.names, "n_lines")
 
 
 def fill_corporate_actions(bars: DataFrame) -> DataFrame:

@@ -127,6 +127,18 @@ def test_the_last_line_wins_across_compressed_parts(landing):
     assert values(cleaning.clean(lines), "close") == [N_LINES]
 
 
+def test_cleaning_shuffles_the_place_of_a_line_once(spark):
+    # Made-up places, too long for the compression of a shuffle to hide a second copy.
+    random = np.random.default_rng(0)
+    places = sorted(random.bytes(100_000).hex() for _ in range(2))
+    ids = spark.createDataFrame(list(enumerate(places)), "number BIGINT, place STRING")
+    bar = {name: F.lit(value) for name, value in builders.line(0).items()}
+    lines = ids.withColumns({**bar, "line_id": ids.place, "close": ids.number + 1.0})
+    with measured(spark) as costs:
+        assert [row.close for row in cleaning.clean(lines).collect()] == [2]
+    assert 0 < costs.shuffled_bytes < 1.5 * sum(map(len, places))
+
+
 def test_a_deployment_may_hold_compressed_snapshots(spark, tmp_path):
     content = builders.csv_file(builders.csv_line("B"), builders.csv_line("A"))
     (tmp_path / "shop" / "raw").mkdir(parents=True)
