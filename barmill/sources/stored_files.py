@@ -7,14 +7,14 @@ the task that reads that row to parse it, in Spark's own expressions. The listin
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barmill.functions.csv_text import header_names, names_only_in, split_fields, split_records
 from barmill.functions.snapshots import COMPLETE_MARKER, PART_PREFIX, is_snapshot
 from barmill.operators.joins import broadcast_if_small, lookup_join
 from barmill.operators.ranking import with_position
-from barmill.runtime import checkpoint
+from barmill.runtime import checkpoint, tasks_for_rows
 from barmill.schemas import BRONZE_COLUMNS, LINE_ORDER_COLUMNS, SILVER_COLUMNS
 from barmill.sources.fields import parse_numbers
 from barmill.sources.storage import StoragePath, as_pattern
@@ -72,15 +72,50 @@ def read_listed(listing: DataFrame) -> DataFrame:
     """:func:`read_lines` for some rows of :func:`list_folder`. No other file is opened.
 
     ``line_no`` runs through all parts of a snapshot, in the order of lines that a run has stored
-    in it, or else by the parts' names. Compressed files are unpacked.
+    in it, or else by the parts' names. Only the former takes a sort: other lines are numbered where
+    they are read, from one count per part. Compressed files are unpacked.
     """
-    listing = checkpoint(listing.select(*FILE_KEY, "path", "address"))
+    parts = checkpoint(_counted_parts(checkpoint(listing.select(*FILE_KEY, "path", "address"))))
+    lines = _lines_in_file_order(parts.where(~F.col("stores_order")))
+    scattered = parts.where("stores_order")
+    if n_scattered := scattered.agg(F.sum("n_lines")).first()[0]:
+        with tasks_for_rows(listing.sparkSession, n_scattered):
+            return lines.unionByName(_lines_in_stored_order(scattered))
+    return lines
+
+
+def _with_content(listing: DataFrame) -> DataFrame:
     paths = [as_pattern(row.path) for row in listing.select("path").collect()]
     contents = listing.sparkSession.read.text(paths, wholetext=True).select(
         F.col("_metadata.file_path").alias("address"), F.col("value").alias("content")
     )
-    parts = contents.join(broadcast_if_small(listing), "address")
-    lines = read_lines(parts, carried=["path"], extra_fields=LINE_ORDER_COLUMNS)
+    return contents.join(broadcast_if_small(listing), "address")
+
+
+def _counted_parts(listing: DataFrame) -> DataFrame:
+    """Add a part's ``n_lines``, the ``n_before`` it, and whether its snapshot ``stores_order``."""
+    content, snapshot = F.col("content"), Window.partitionBy(*FILE_KEY)
+    has_order = F.arrays_overlap(header_names(content), F.lit(list(LINE_ORDER_COLUMNS)))
+    counted = _with_content(listing).select(
+        *listing.columns,
+        F.greatest(F.size(split_records(content)) - 1, F.lit(0)).alias("n_lines"),
+        has_order.alias("stores_order"),
+    )
+    return counted.withColumns(
+        {
+            "n_before": F.sum("n_lines").over(snapshot.orderBy("path")) - F.col("n_lines"),
+            "stores_order": F.bool_or("stores_order").over(snapshot),
+        }
+    )
+
+
+def _lines_in_file_order(parts: DataFrame) -> DataFrame:
+    lines = read_lines(_with_content(parts), carried=["n_before"])
+    return lines.withColumn("line_no", F.col("n_before") + F.col("line_no")).drop("n_before")
+
+
+def _lines_in_stored_order(parts: DataFrame) -> DataFrame:
+    lines = read_lines(_with_content(parts), carried=["path"], extra_fields=LINE_ORDER_COLUMNS)
     stored_order = (F.col(name).try_cast("bigint") for name in LINE_ORDER_COLUMNS)
     numbered = with_position(lines, *FILE_KEY, *stored_order, "path", "line_no")
     firsts = numbered.groupBy(*FILE_KEY).agg(F.min("position").alias("first"))

@@ -147,6 +147,45 @@ def test_a_deployment_may_hold_compressed_snapshots(spark, tmp_path):
     assert values(lines, "line_no", "ticker") == [(1, "B"), (2, "A")]
 
 
+def test_extraction_shuffles_only_lines_that_are_out_of_order(spark, landing, tmp_path):
+    order = {"watchlist_id": F.lit(1), "entry_no": F.lit(1), "quote_id": F.floor("close")}
+    other = LandingFolder(spark, str(tmp_path / "stall"))
+    other.write_parts(lines_closing_at(spark, 3, 0, -1).withColumns(order), "raw/1.csv")
+    other.mark_complete("raw/1.csv")
+    with measured(spark) as costs:
+        lines = extract_newest_in_folder(spark, str(tmp_path)).lines.collect()
+    assert sorted((line.container, line.line_no, line.close) for line in lines) == [
+        *(("shop", number, number) for number in range(1, N_LINES + 1)),
+        *(("stall", number, number) for number in range(1, 4)),
+    ]
+    assert costs.shuffled_rows < 100
+
+
+def test_line_numbers_run_on_past_empty_parts_and_quoted_line_breaks(spark, tmp_path):
+    parts = [
+        builders.csv_file(builders.csv_line('"two\nlines"'), "", builders.csv_line("B")),
+        "",
+        "\n",
+        builders.csv_file(),
+        builders.csv_file("A", header="Ticker"),
+    ]
+    snapshot = tmp_path / "shop" / "raw" / "1.csv"
+    snapshot.mkdir(parents=True)
+    for number, content in enumerate(parts):
+        (snapshot / f"part-{number}.csv").write_text(content)
+    (snapshot / "_SUCCESS").touch()
+    lines = extract_newest_in_folder(spark, str(tmp_path)).lines
+    assert values(lines, "line_no", "ticker") == [(1, "two\nlines"), (2, "B"), (3, "A")]
+
+
+def test_extraction_when_every_snapshot_stores_its_order(spark, tmp_path):
+    (tmp_path / "shop" / "raw").mkdir(parents=True)
+    content = builders.csv_file("A,2", "B,1", header="ticker,quote_id")
+    (tmp_path / "shop" / "raw" / "1.csv").write_text(content)
+    lines = extract_newest_in_folder(spark, str(tmp_path)).lines
+    assert values(lines, "line_no", "ticker") == [(1, "B"), (2, "A")]
+
+
 def test_a_snapshot_is_counted_from_a_fraction_of_its_bytes(landing, tmp_path):
     assert values(landing.catalog(), "n_lines") == [N_LINES]
     stored = sum(part.stat().st_size for part in tmp_path.glob("shop/raw/1.csv/part-*"))
