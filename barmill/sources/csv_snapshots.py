@@ -155,11 +155,14 @@ def _scans_of(group: Snapshots) -> list[Scan]:
         if first and _stores_order(first[0]) and not group.are_files:
             return [Scan(group, first[0], spans_lines=True)]
 
+    # A compressed part is one split, so all its lines get here. With ``collect_set`` among the
+    # aggregates Spark keeps one entry per snapshot, where ``bool_or`` would have it sort the lines.
+    any_left_open = F.array_contains(F.collect_set(ends_within_quotes(line)), True)
     facts = (
         lines.where((F.col("_metadata.file_block_start") == 0) | ends_within_quotes(line))
         .select(group.name_of_row(), _place(), line)
         .groupBy("blob_name")
-        .agg(split_fields(F.min_by(line, "place")), F.bool_or(ends_within_quotes(line)))
+        .agg(split_fields(F.min_by(line, "place")), any_left_open)
     )
     forms = {name: (tuple(header), spans_lines) for name, header, spans_lines in facts.collect()}
     by_form = defaultdict(list)

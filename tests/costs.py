@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 class Costs:
     shuffled_bytes: int = 0
     shuffled_rows: int = 0
+    memory_while_reading: int = 0
     memory_while_writing: int = 0
     shuffled_rows_per_task: float = 0
 
@@ -34,5 +35,7 @@ def measured(spark: SparkSession) -> Iterator[Costs]:
         costs.shuffled_rows += stage.shuffleWriteRecords()
         per_task = stage.shuffleReadRecords() / max(stage.numTasks(), 1)
         costs.shuffled_rows_per_task = max(costs.shuffled_rows_per_task, per_task)
+        if stage.inputRecords():
+            costs.memory_while_reading += stage.peakExecutionMemory()
         if stage.outputRecords():
             costs.memory_while_writing += stage.peakExecutionMemory()

@@ -192,6 +192,13 @@ def test_a_snapshot_is_counted_from_a_fraction_of_its_bytes(landing, tmp_path):
     assert 0 < stored < N_LINES * len(builders.csv_line()) / 4
 
 
+def test_the_header_of_compressed_parts_is_found_without_a_sort(spark, landing):
+    with measured(spark) as costs:
+        lines = landing.read_all(landing.snapshot_names())
+    assert costs.shuffled_rows > 0 and costs.memory_while_reading == 0
+    assert values(lines, "close") == list(range(1, N_LINES + 1))
+
+
 def test_quotes_that_no_entry_asks_for_are_not_shuffled(spark):
     feed = [builders.quote(number, "AB"[number % 2], number // 2) for number in range(2000)]
     lists = table(spark, "watchlists", [{"watchlist_id": 1, "tickers": "A,A", "lookback": "2d"}])
